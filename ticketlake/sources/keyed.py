@@ -1,0 +1,40 @@
+"""A table with one row per key, in which an upsert costs as much as the rows it changes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ticketlake.sources.versioned import WRITE_COLUMN, VersionedTable
+
+
+class KeyedTable:
+    """Upserts are stored beside the base rows and take their place on reading.
+
+    After `max_pending` upserts they are folded into a new base, which keeps reads short.
+    """
+
+    def __init__(self, versions: VersionedTable, keys: Sequence[str], max_pending: int = 24) -> None:
+        self.versions = versions
+        self.keys = list(keys)
+        self._max_pending = max_pending
+
+    def upsert(self, rows: DataFrame, mark: int | None = None) -> None:
+        """Insert the rows, at most one per key, replacing stored rows with the same key."""
+        self.versions.append(rows, mark)
+        if len(self.versions.folders) > 1 + self._max_pending:
+            self.versions.replace(self.read())
+
+    def read(self) -> DataFrame:
+        """The current row of every key. Null keys equal each other."""
+        folders = self.versions.folders
+        base = self.versions.read_folders(folders[:1]).drop(WRITE_COLUMN)
+        if len(folders) <= 1:
+            return base
+        pending = self.versions.read_folders(folders[1:])
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(WRITE_COLUMN))
+        changed = pending.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
+        untouched = base.join(pending, [base[key].eqNullSafe(pending[key]) for key in self.keys], "left_anti")
+        return untouched.unionByName(changed.select(base.columns))

@@ -1,0 +1,166 @@
+"""Parquet tables that change without ever being half written.
+
+Overwriting a folder in place leaves readers with nothing while the job runs, and with nothing at all
+if it dies. Here each write goes to a new folder, and a small commit file then names the folders that
+make up the table. A table has one writer at a time and any number of readers.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from datetime import timedelta
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ticketlake.errors import MissingTableError
+from ticketlake.sources.files import Files, OwnFolder
+
+# Data folders are named like a partition of this column, whose values sort in the order of writing.
+WRITE_COLUMN = "table_write"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One state of a table. `mark` says how much input it covers, usually as the last batch id."""
+
+    version: int
+    folders: list[str]
+    schema: dict[str, Any]
+    mark: int | None
+
+
+class VersionedTable:
+    """A Parquet table that is replaced, extended or patched by partition, each in one step.
+
+    Folders that this object wrote are removed once they have been out of use for `keep_replaced`.
+    Those of earlier runs are left alone; :meth:`unused_folders` lists them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep_replaced: timedelta = timedelta(minutes=30)) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._files = Files(spark)
+        self._commits = f"{self.path}/_commits"
+        self._keep_seconds = keep_replaced.total_seconds()
+        self._last_used: dict[OwnFolder, float] = {}
+        self._latest: Commit | None = None
+
+    def current(self) -> Commit | None:
+        """The latest commit, or None if the table was never written."""
+        known = self._latest
+        if known is None or self._files.exists(self._commit_path(known.version + 1)):
+            names = self._files.names(self._commits)
+            if names:
+                self._latest = Commit(**json.loads(self._files.read_text(f"{self._commits}/{names[-1]}")))
+        return self._latest
+
+    @property
+    def mark(self) -> int | None:
+        """The mark of the latest commit."""
+        commit = self.current()
+        return commit.mark if commit else None
+
+    @property
+    def folders(self) -> list[str]:
+        """The folders that make up the table, oldest first."""
+        commit = self.current()
+        return commit.folders if commit else []
+
+    def covers(self, mark: int) -> bool:
+        """Whether input up to this mark is in the table already."""
+        reached = self.mark
+        return reached is not None and reached >= mark
+
+    def read(self) -> DataFrame:
+        """The rows of the latest commit."""
+        return self.read_folders(self.folders).drop(WRITE_COLUMN)
+
+    def read_as_stored(self) -> DataFrame:
+        """The rows of the latest commit with the schema found in the files, not the one in the commit."""
+        paths = (f"{self.path}/{folder}" for folder in self._required_commit().folders)
+        return self.spark.read.option("basePath", self.path).parquet(*paths).drop(WRITE_COLUMN)
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, with the write that stored them in `WRITE_COLUMN`."""
+        return self._scan(folders, StructType.fromJson(self._required_commit().schema))
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the latest append added."""
+        return self.read_folders(self.folders[-1:]).drop(WRITE_COLUMN)
+
+    def replace(self, rows: DataFrame, mark: int | None = None) -> None:
+        """Make the rows the whole table."""
+        self._commit([self._write(rows).name], rows.schema, mark)
+
+    def append(self, rows: DataFrame, mark: int | None = None) -> None:
+        """Add the rows to the table."""
+        self._commit([*self.folders, self._write(rows).name], rows.schema, mark)
+
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        column: str,
+        mark: int | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Replace the partitions that occur in the rows; all others keep their files.
+
+        `verify` is given the new files before any reader is, and keeps them out by raising.
+        """
+        written = self._write(rows, column)
+        partitions = set(self._files.names(written.path))
+        fresh = [f"{written.name}/{partition}" for partition in sorted(partitions)]
+        if verify:
+            verify(self._scan(fresh, rows.schema).drop(WRITE_COLUMN))
+        kept = [folder for folder in self.folders if folder.partition("/")[2] not in partitions]
+        self._commit(kept + fresh, rows.schema, mark)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that the latest commit does not need: replaced versions and writes that never finished."""
+        used = {folder.partition("/")[0] for folder in self.folders}
+        return [f"{self.path}/{name}" for name in self._files.names(self.path) if name not in used]
+
+    def _required_commit(self) -> Commit:
+        commit = self.current()
+        if commit is None:
+            raise MissingTableError(f"{self.path.rpartition('/')[2]} is missing: no data was committed in {self.path}")
+        return commit
+
+    def _next_version(self) -> int:
+        commit = self.current()
+        return commit.version + 1 if commit else 1
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self._commits}/{version:012d}.json"
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        with_write = StructType(list(schema)).add(WRITE_COLUMN, "string")
+        reader = self.spark.read.schema(with_write).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(with_write.names)
+
+    def _write(self, rows: DataFrame, *partition_by: str) -> OwnFolder:
+        folder = OwnFolder(self._files, self.path, f"{WRITE_COLUMN}={self._next_version():012d}")
+        rows.write.parquet(folder.path, partitionBy=partition_by or None)
+        self._last_used[folder] = time.monotonic()
+        return folder
+
+    def _commit(self, folders: list[str], schema: StructType, mark: int | None) -> None:
+        in_use = {folder.partition("/")[0] for folder in (*self.folders, *folders)}
+        commit = Commit(self._next_version(), folders, schema.jsonValue(), self.mark if mark is None else mark)
+        self._files.create_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
+        self._latest = commit
+        self._remove_expired(in_use)
+
+    def _remove_expired(self, in_use: set[str]) -> None:
+        now = time.monotonic()
+        for folder, last_used in list(self._last_used.items()):
+            if folder.name in in_use:
+                self._last_used[folder] = now
+            elif now - last_used >= self._keep_seconds:
+                folder.remove()
+                del self._last_used[folder]
