@@ -6,13 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Row
 
+# A longer value pushes the rest of its own line aside instead of widening the whole column.
+_WIDEST_COLUMN = 40
+
 
 def text_table(title: str, rows: Sequence[Row]) -> str:
     """A few rows under a title, in aligned columns and with no value cut short."""
     if not rows:
         return f"{title}: no rows"
     lines = [list(rows[0].asDict()), *([_cell(value) for value in row] for row in rows)]
-    widths = [max(map(len, column)) for column in zip(*lines)]
+    widths = [min(max(map(len, column)), _WIDEST_COLUMN) for column in zip(*lines)]
     aligned = ("  ".join(cell.ljust(width) for cell, width in zip(line, widths)).rstrip() for line in lines)
     return "\n".join([title, *(f"  {line}" for line in aligned)])
 

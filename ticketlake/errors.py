@@ -5,6 +5,10 @@ class TicketLakeError(Exception):
     """Base class of every error this package raises on purpose."""
 
 
+class UsageError(TicketLakeError, ValueError):
+    """A job was asked for something that it cannot do with what it was given."""
+
+
 class MissingTableError(TicketLakeError):
     """A table that a job reads does not exist or has no data files."""
 

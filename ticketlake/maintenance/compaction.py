@@ -10,65 +10,79 @@ from pyspark.sql import functions as F
 from ticketlake.errors import VerificationError
 from ticketlake.functions.numbers import sum_or_zero
 from ticketlake.functions.times import utc_date
+from ticketlake.operators.joins import broadcast_if_small, total_bytes
 from ticketlake.operators.layers import to_silver
 from ticketlake.plans.feeds import EVENTS
 from ticketlake.plans.layers import SILVER
+from ticketlake.session import side_by_side
+from ticketlake.sources.files import Files
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.parquet import ParquetSource
+from ticketlake.sources.scratch import pin_and_measure
 from ticketlake.sources.versioned import VersionedTable
 from ticketlake.tables import Tables
 
 TARGET_FILE_BYTES = 256 << 20
 
-_FILES_PER_CORE_BEFORE = 8
+_SCATTERED_FILES_PER_CORE = 16
 
 
 def compact_by_day(
     source: ParquetSource, compacted: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> None:
-    """Store a layer's rows by the UTC `sent_date` of `kafka_timestamp`, in files of about the target size.
+    """Store an append-only layer by the UTC `sent_date` of `kafka_timestamp`, in files of up to the target size.
 
-    Rows are cut into equal ranges of time, so a busy day is written by as many tasks as it needs. The
-    new files are compared with the source before readers of `compacted` switch over. The source is
-    only read; files that a running stream adds meanwhile are picked up by the next compaction.
+    Only days that have gained rows since the last compaction are written, a busy one by as many tasks
+    as it needs files. The new files are compared with the source before readers of `compacted` switch
+    over. The source is only read, so its stream can keep running.
     """
-    rows = source.read()
-    expected = _fingerprint(rows, rows.columns)
+    rows = source.read().withColumn("sent_date", utc_date("kafka_timestamp"))
+    days = _days_to_write(rows, compacted, Files(source.spark).size(source.path) / target_file_bytes)
+    days, planned = pin_and_measure(days, files=sum_or_zero("files"), since=F.min("since"), size=total_bytes(days))
+    if compacted.current() and not planned["files"]:
+        return
+
+    # A row's place in the source spreads even exact copies, and is the same when a task is retried.
+    due = (
+        rows.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        .where(F.col("kafka_timestamp") >= F.timestamp_micros(F.lit(planned["since"]).cast("bigint")))
+        .join(broadcast_if_small(days, planned["size"]), "sent_date")
+    )
+    writers = max(planned["files"], source.spark.sparkContext.defaultParallelism)
+    arranged = due.repartition(writers, "sent_date", F.pmod("place", "files")).select(rows.columns)
 
     def verify(written: DataFrame) -> None:
-        actual = _fingerprint(written, rows.columns)
-        if (actual.row_count, actual.checksum) != (expected.row_count, expected.checksum):
+        expected, actual = side_by_side(source.spark, _fingerprint, [due.select(rows.columns), written])
+        if actual != expected:
             raise VerificationError(f"compacted {source.name} differs from its source: {actual} against {expected}")
 
-    ranges = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(expected.file_bytes / target_file_bytes))
-    # The position in the source splits even exact copies, and is the same when a task is retried.
-    placed = rows.withColumn("_position", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    days = (
-        placed.repartitionByRange(ranges, "kafka_timestamp", "_position")
-        .select(*rows.columns, utc_date("kafka_timestamp").alias("sent_date"))
-        .sortWithinPartitions("sent_date", "kafka_timestamp")
-    )
-    compacted.replace_partitions(days, "sent_date", verify=verify)
+    compacted.replace_partitions(arranged.sortWithinPartitions("sent_date", "kafka_timestamp"), "sent_date", None, verify)
 
 
-def _fingerprint(rows: DataFrame, columns: list[str]) -> Row:
-    """The row count, a checksum that ignores order but not repeats, and the bytes of the files read."""
-    row_hash = F.xxhash64(*(part for name in columns for part in (F.col(name), F.isnull(name))))
-    files = rows.groupBy("_metadata.file_path", "_metadata.file_size").agg(
-        F.count("*").alias("row_count"), F.sum(row_hash.cast("decimal(28,0)")).alias("checksum")
-    )
-    totals = {"row_count": "row_count", "checksum": "checksum", "file_bytes": "file_size"}
-    return files.agg(*(sum_or_zero(column).alias(name) for name, column in totals.items())).first()
+def _days_to_write(rows: DataFrame, compacted: VersionedTable, files_in_all: float) -> DataFrame:
+    """The days whose row count differs from that in `compacted`, with their earliest time and share of the files."""
+    days = rows.groupBy("sent_date").agg(F.count("*").alias("count"), F.min(F.unix_micros("kafka_timestamp")).alias("since"))
+    days, totals = pin_and_measure(days, rows=sum_or_zero("count"))
+    if compacted.current():
+        days = days.join(compacted.read().groupBy("sent_date").count(), ["sent_date", "count"], "left_anti")
+    rows_per_file = max(1, math.floor(totals["rows"] / files_in_all))
+    return days.select("sent_date", "since", F.ceil(F.col("count") / rows_per_file).alias("files"))
+
+
+def _fingerprint(rows: DataFrame) -> Row:
+    """The row count and a checksum that ignores the order of rows but not their repeats."""
+    row_hash = F.xxhash64(*(part for name in rows.columns for part in (F.col(name), F.isnull(name))))
+    return rows.agg(F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(28,0)")).alias("checksum")).first()
 
 
 def silver_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Store silver events in many files, compact them by day and measure every day of the result."""
     lake = Lake.in_scratch(spark, "compaction")
     silver = to_silver(Tables(spark, data_dir).bronze(EVENTS), EVENTS)
-    scattered = silver.repartition(_FILES_PER_CORE_BEFORE * spark.sparkContext.defaultParallelism)
+    scattered = silver.repartition(_SCATTERED_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
     scattered.write.parquet(lake.target(SILVER, EVENTS).table)
 
-    compacted = VersionedTable(spark, lake.job_folder("compacted-silver-events"))
+    compacted = lake.compacted_table(SILVER, EVENTS)
     compact_by_day(lake.source(SILVER, EVENTS), compacted, target_file_bytes)
     return (
         compacted.read()

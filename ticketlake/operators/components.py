@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.sources.scratch import pin, scratch_folder, store_and_measure
+from ticketlake.sources.scratch import pin, scratch_folder, store
 
 
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -23,9 +23,8 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
         paths = (f"{folder}/{number}" for number in itertools.count())
         labelled = nodes.withColumn("component", F.col("node"))
         while True:
-            links = links.select("source", "target").where(F.col("source") != F.col("target"))
-            links, remaining = store_and_measure(links, next(paths), F.count("*"))
-            if not remaining:
+            links = store(links.select("source", "target").where(F.col("source") != F.col("target")), next(paths))
+            if links.isEmpty():
                 return pin(labelled)
             roots = _roots(links, paths)
             labelled = _moved_to_root(labelled, "component", roots)
@@ -37,10 +36,9 @@ def _roots(links: DataFrame, paths: Iterator[str]) -> DataFrame:
     hooks = links.groupBy(F.greatest("source", "target").alias("child")).agg(
         F.min(F.least("source", "target")).alias("root")
     )
-    roots, unsettled = store_and_measure(hooks, next(paths), F.count("*"))
-    while unsettled:
-        jumped = _moved_to_root(roots.withColumn("before", F.col("root")), "root", roots)
-        roots, unsettled = store_and_measure(jumped, next(paths), F.count_if(F.col("root") != F.col("before")))
+    roots = store(hooks, next(paths))
+    while not roots.join(roots.select(F.col("child").alias("root")), "root", "left_semi").isEmpty():
+        roots = store(_moved_to_root(roots, "root", roots), next(paths))
     return roots
 
 

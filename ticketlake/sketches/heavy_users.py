@@ -27,16 +27,14 @@ def heavy_users(bookings: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("n"))
     )
-    merged = parts.agg(
+    # Spark fails to combine no sketches at all, as an ungrouped aggregation would in a task without rows.
+    merged = parts.groupBy(F.col("n") > 0).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("n").alias("all_bookings"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
-    return (
-        merged.where(F.col("all_bookings") > 0)
-        .select(F.inline(leaders).alias("user_name", "approx_bookings"), "all_bookings")
-        .where(F.col("approx_bookings") >= F.col("all_bookings") * (0.75 * share))
-    )
+    counts = merged.select(F.inline(leaders).alias("user_name", "approx_bookings"), "all_bookings")
+    return counts.where(F.col("approx_bookings") >= F.col("all_bookings") * (0.75 * share))
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:

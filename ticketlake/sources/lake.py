@@ -68,6 +68,10 @@ class Lake:
         """One stored gold table."""
         return VersionedTable(self.spark, f"{self.target(GOLD, table.feed).table}/{table.name}")
 
+    def compacted_table(self, layer: str, feed: Feed) -> VersionedTable:
+        """The copy of a layer's table in large files. A reset clears it along with the table."""
+        return VersionedTable(self.spark, f"{self._folder(layer, feed, self._generation(layer, feed))}/compacted")
+
     def job_folder(self, job: str) -> str:
         """The folder of a job that keeps tables of its own beside the layers."""
         return f"{self.root}/jobs/{job}"

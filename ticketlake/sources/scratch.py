@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ticketlake.errors import StorageError
 from ticketlake.sources.files import Files, OwnFolder
@@ -40,20 +40,12 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def pin_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`pin` rows and evaluate aggregates over all of them in the same pass."""
-    observation = Observation()
-    pinned = pin(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return pinned, observation.get
+    """:func:`pin` rows and evaluate aggregates over all of them."""
+    pinned = pin(rows)
+    return pinned, pinned.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and read them back. Unlike :func:`pin`, this tells Spark their size."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def store_and_measure(rows: DataFrame, path: str, aggregate: Column) -> tuple[DataFrame, Any]:
-    """:func:`store` rows and evaluate an aggregate over all of them in the same pass."""
-    observation = Observation()
-    stored = store(rows.observe(observation, aggregate.alias("value")), path)
-    return stored, observation.get["value"]

@@ -29,8 +29,8 @@ class BacklogCatchUp:
         self._feed = feed
         self._period = period
         self._folder = lake.job_folder(f"backlog-{feed.name}-by-{period}")
-        self._log_target = StreamTarget.under(f"{self._folder}/log")
-        self.batch_log = VersionedTable(lake.spark, self._log_target.table)
+        self.log_target = StreamTarget.under(f"{self._folder}/log")
+        self.batch_log = VersionedTable(lake.spark, self.log_target.table)
 
     def run(self, bronze: DataFrame) -> DataFrame:
         """Work off the backlog, stop, and return the batch log."""
@@ -47,7 +47,7 @@ class BacklogCatchUp:
         """Start the ordinary silver stream and, on the same batches, the stream that keeps the log."""
         silver = start_silver(periods.source, self._feed, self._lake.target(SILVER, self._feed), periods.pace)
         log = start_batches(
-            periods.stream(), self.log_batch, self.batch_log, self._log_target, periods.pace, TRIGGER_SECONDS[SILVER]
+            periods.stream(), self.log_batch, self.batch_log, self.log_target, periods.pace, TRIGGER_SECONDS[SILVER]
         )
         return StreamGroup([silver, log])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.errors import UsageError
 from ticketlake.functions.numbers import sum_or_zero
 from ticketlake.functions.times import DAY, HOUR, micros, utc_date
 from ticketlake.plans.feeds import BOOKINGS
@@ -48,7 +49,7 @@ class DailyClose(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Set late rows aside, add the others to the open days and close those whose time has come."""
         if self.closed.covers(_END_OF_INPUT):
-            raise ValueError(f"all days in {self.folder} were closed for good; use a new folder for more input")
+            raise UsageError(f"all days in {self.folder} were closed for good; use a new folder for more input")
         is_late = F.unix_micros("ingested_at") >= _closing_micros()
         if not self.late.covers(batch_id):
             self.late.append(batch.where(is_late), batch_id)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketlake.errors import UsageError
 from ticketlake.plans.feeds import BOOKINGS, EVENTS, FEEDS, MATCHES, Feed
 from ticketlake.plans.layers import BRONZE, GOLD, LANDING, LAYERS, upstream_of
 from ticketlake.sources.broker import Broker, FolderBroker
@@ -36,9 +37,9 @@ def start_layers(
     be started, those started before it are stopped.
     """
     if unknown := set(layers) - set(LAYERS):
-        raise ValueError(f"unknown layers: {sorted(unknown)}")
+        raise UsageError(f"unknown layers: {sorted(unknown)}")
     if LANDING in layers and broker is None:
-        raise ValueError("the landing layer needs a broker to read from")
+        raise UsageError("the landing layer needs a broker to read from")
 
     def start(layer: str, feed: Feed) -> StreamingQuery:
         if layer == LANDING:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.display import text_table
+from ticketlake.errors import UsageError
 from ticketlake.operators.gold import add_totals, presentation_order, stack_tables, table_rows, totals_of
 from ticketlake.operators.layers import to_silver
 from ticketlake.plans.feeds import BOOKINGS, EVENTS, MATCHES, Feed
@@ -63,7 +64,7 @@ class GoldWriter:
 
     def __init__(self, lake: Lake, feed: Feed, mode: str, report: Callable[[BatchReport], None] = log_report) -> None:
         if mode not in GOLD_MODES:
-            raise ValueError(f"gold mode must be one of {GOLD_MODES}, not {mode!r}")
+            raise UsageError(f"gold mode must be one of {GOLD_MODES}, not {mode!r}")
         self.totals = VersionedTable(lake.spark, f"{lake.target(GOLD, feed).table}/totals")
         self._feed = feed
         self._mode = mode

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketlake.errors import UsageError
 from ticketlake.operators.layers import clean_sales, to_bronze, to_landing
 from ticketlake.plans.feeds import Feed
 from ticketlake.plans.layers import BROKER, BRONZE, GOLD, TRIGGER_SECONDS
@@ -63,7 +64,7 @@ class StreamJob(ABC):
         """Start or resume the job on a live lake, or on the broker if that is what it reads."""
         if self.layer == BROKER:
             if broker is None:
-                raise ValueError(f"{type(self).__name__} needs a broker to read from")
+                raise UsageError(f"{type(self).__name__} needs a broker to read from")
             return self.start(*(broker.subscribe([feed.topic], pace) for feed in self.feeds), pace=pace)
         sources = [lake.source(self.layer, feed) for feed in self.feeds]
         # A file limit could split one bronze batch, whose rows count as arriving together.
