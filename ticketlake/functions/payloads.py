@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticketlake.plans.layers import ddl
+
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The field that `from_json` fills when it meets an error anywhere in a text.
+_FAULTY = "_faulty"
+
 
 def is_standard_json(raw: Column) -> Column:
     """Whether bytes are valid UTF-8 holding exactly one standard JSON value. Never null.
@@ -30,25 +35,41 @@ def object_fields(text: Column) -> Column:
     return F.from_json(text, "map<string,string>")
 
 
-def without_leftovers(parsed: Column, text: Column, field_types: Mapping[str, str]) -> Column:
-    """A struct that `from_json` made of the text, less the values that it kept despite an error.
+def typed_fields(text: Column, field_types: Mapping[str, str]) -> Column:
+    """The "string" and "int" fields of a JSON object as a struct; null for anything but an object.
 
-    `from_json` carries on after a field fails. It can then return parts of a malformed object, or
-    the earlier value of a repeated integer field. Only rows that show a sign of either are parsed again.
+    A missing or mistyped field is null, and the last value of a repeated one counts. After an error
+    `from_json` carries on, and may keep parts of a malformed object or the earlier value of a repeated
+    field. So the few texts in which it meets one are read again with more care, and all others only once.
     """
-    incomplete = reduce(operator.or_, (parsed[name].isNull() for name in field_types))
-    fields = (
-        (_last_integer(parsed[name], text, name) if kind == "int" else parsed[name]).alias(name)
-        for name, kind in field_types.items()
-    )
-    return F.when(~incomplete | object_fields(text).isNotNull(), F.struct(*fields))
+    quick = F.from_json(text, ddl({**field_types, _FAULTY: "string"}), {"columnNameOfCorruptRecord": _FAULTY})
+
+    def settled(parsed: Column) -> Column:
+        kept_something = reduce(operator.or_, (parsed[name].isNotNull() for name in field_types))
+        doubtful = parsed[_FAULTY].isNotNull() & kept_something
+        return F.when(doubtful, _checked_fields(text, field_types)).otherwise(parsed)
+
+    return _using(quick, settled)
+
+
+def _checked_fields(text: Column, field_types: Mapping[str, str]) -> Column:
+    """Integers are read as variants, which take any value, so that no field fails and the last one always wins."""
+    any_value = {name: "variant" if kind == "int" else kind for name, kind in field_types.items()}
+
+    def checked(parsed: Column, name: str) -> Column:
+        if field_types[name] != "int":
+            return parsed[name]
+        return F.when(F.schema_of_variant(parsed[name]) == "BIGINT", parsed[name].try_cast("int"))
+
+    def fields(parsed: Column) -> Column:
+        return F.struct(*(checked(parsed, name).alias(name) for name in field_types), text.alias(_FAULTY))
+
+    return F.when(object_fields(text).isNotNull(), _using(F.from_json(text, ddl(any_value)), fields))
 
 
-def _last_integer(parsed: Column, text: Column, name: str) -> Column:
-    named_once = F.substring_index(text, name, 2) == text
-    last = F.from_json(text, f"`{name}` variant")[name]
-    is_integer = F.schema_of_variant(last) == "BIGINT"
-    return F.when(named_once, parsed).when(is_integer, F.try_variant_get(last, "$", "int"))
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """An expression of a value that is computed once, however often the expression names it."""
+    return F.transform(F.array(value), expression)[0]
 
 
 def mark_strings(text: Column) -> Column:

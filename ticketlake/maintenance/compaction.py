@@ -19,7 +19,7 @@ from ticketlake.sources.files import Files
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.parquet import ParquetSource
 from ticketlake.sources.scratch import pin_and_measure
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.staged import DayTable
 from ticketlake.tables import Tables
 
 TARGET_FILE_BYTES = 256 << 20
@@ -27,9 +27,7 @@ TARGET_FILE_BYTES = 256 << 20
 _SCATTERED_FILES_PER_CORE = 16
 
 
-def compact_by_day(
-    source: ParquetSource, compacted: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES
-) -> None:
+def compact_by_day(source: ParquetSource, compacted: DayTable, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Store an append-only layer by the UTC `sent_date` of `kafka_timestamp`, in files of up to the target size.
 
     Only days that have gained rows since the last compaction are written, a busy one by as many tasks
@@ -39,7 +37,7 @@ def compact_by_day(
     rows = source.read().withColumn("sent_date", utc_date("kafka_timestamp"))
     days = _days_to_write(rows, compacted, Files(source.spark).size(source.path) / target_file_bytes)
     days, planned = pin_and_measure(days, files=sum_or_zero("files"), since=F.min("since"), size=total_bytes(days))
-    if compacted.current() and not planned["files"]:
+    if compacted.exists() and not planned["files"]:
         return
 
     # A row's place in the source spreads even exact copies, and is the same when a task is retried.
@@ -56,14 +54,15 @@ def compact_by_day(
         if actual != expected:
             raise VerificationError(f"compacted {source.name} differs from its source: {actual} against {expected}")
 
-    compacted.replace_partitions(arranged.sortWithinPartitions("sent_date", "kafka_timestamp"), "sent_date", None, verify)
+    compacted.replace_days(arranged.sortWithinPartitions("sent_date", "kafka_timestamp"), verify)
 
 
-def _days_to_write(rows: DataFrame, compacted: VersionedTable, files_in_all: float) -> DataFrame:
+def _days_to_write(rows: DataFrame, compacted: DayTable, files_in_all: float) -> DataFrame:
     """The days whose row count differs from that in `compacted`, with their earliest time and share of the files."""
-    days = rows.groupBy("sent_date").agg(F.count("*").alias("count"), F.min(F.unix_micros("kafka_timestamp")).alias("since"))
+    since = F.min(F.unix_micros("kafka_timestamp"))
+    days = rows.groupBy("sent_date").agg(F.count("*").alias("count"), since.alias("since"))
     days, totals = pin_and_measure(days, rows=sum_or_zero("count"))
-    if compacted.current():
+    if compacted.exists():
         days = days.join(compacted.read().groupBy("sent_date").count(), ["sent_date", "count"], "left_anti")
     rows_per_file = max(1, math.floor(totals["rows"] / files_in_all))
     return days.select("sent_date", "since", F.ceil(F.col("count") / rows_per_file).alias("files"))

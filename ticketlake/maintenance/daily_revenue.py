@@ -9,59 +9,79 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.times import utc_date
 from ticketlake.plans.feeds import BOOKINGS
-from ticketlake.sources.scratch import pin_and_measure, scratch_folder
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.scratch import folder_to_keep, pin_and_measure
+from ticketlake.sources.staged import DayTable
 from ticketlake.tables import Tables
 
 FIRST_LOAD_UNTIL = datetime(2026, 3, 23, tzinfo=timezone.utc)
 
-_KEYS = ("booking_date", "movie")
-_TOTALS = ("total_bookings", "total_revenue")
+_COLUMNS = {
+    "booking_date": "date",
+    "movie": "string",
+    "total_bookings": "bigint",
+    "total_revenue": "bigint",
+    "last_ingested_at": "timestamp",
+    "refreshed": "boolean",
+}
 
 
 class DailyRevenue:
     """Bookings and revenue per movie in one folder per day; bookings without a time have a day of their own.
 
-    The table is marked with the latest `ingested_at` that it covers. Bronze only ever gains rows with
-    later ones, so a refresh reads just those and can be repeated without counting anything twice.
+    Rows note the latest `ingested_at` that they cover. Bronze only ever gains rows with later ones,
+    so a refresh reads just those and can be repeated without counting anything twice.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path)
+        self.table = DayTable(spark, path, "booking_date", _COLUMNS)
 
     def refresh(self, bookings: DataFrame) -> None:
         """Add the bookings that the table does not cover yet, rewriting only their days.
 
         Every row of a day that is rewritten after the first load has `refreshed` set.
         """
-        is_refresh = self.table.current() is not None
-        if self.table.mark is not None:
-            bookings = bookings.where(F.col("ingested_at") > F.timestamp_micros(F.lit(self.table.mark)))
-        additions = bookings.groupBy(utc_date("booking_timestamp").alias("booking_date"), "movie").agg(
-            F.count("*").alias("total_bookings"),
-            F.sum("total_amount").alias("total_revenue"),
-            F.max(F.unix_micros("ingested_at")).alias("covered"),
-        )
-        day = F.col("booking_date")
+        if not self.table.exists():
+            self._store(_day_totals(bookings), refreshed=False)
+            return
+
+        stored, day = self.table.read(), F.unix_date("booking_date")
+        (covered,) = stored.agg(F.max(F.unix_micros("last_ingested_at"))).first()
+        if covered is not None:
+            bookings = bookings.where(F.col("ingested_at") > F.timestamp_micros(F.lit(covered)))
         additions, found = pin_and_measure(
-            additions, covered=F.max("covered"), days=F.collect_set(F.unix_date(day)), undated=F.bool_or(day.isNull())
+            _day_totals(bookings), days=F.collect_set(day), undated=F.count_if(day.isNull()) > 0
         )
-        if is_refresh and found["covered"] is None:
-            return
+        if found["days"] or found["undated"]:
+            touched = stored.where(day.isin(list(found["days"])) | (day.isNull() & F.lit(found["undated"])))
+            self._store(additions.unionByName(touched.select(additions.columns)), refreshed=True)
+
+    def read(self) -> DataFrame:
+        """The totals of every day and movie."""
+        return self.table.read().drop("last_ingested_at")
+
+    def _store(self, totals: DataFrame, refreshed: bool) -> None:
+        """Add totals up and write each day as one file. A day has at most two rows per movie here."""
+        writers = totals.sparkSession.sparkContext.defaultParallelism
+        days = totals.repartition(writers, "booking_date").groupBy("booking_date", "movie")
+        sums = (F.sum(name).alias(name) for name in ("total_bookings", "total_revenue"))
+        latest = F.max("last_ingested_at").alias("last_ingested_at")
+        self.table.replace_days(days.agg(*sums, latest, F.lit(refreshed).alias("refreshed")))
+
 
-        rows = additions.select(*_KEYS, *_TOTALS)
-        if is_refresh:
-            touched = F.unix_date(day).isin(list(found["days"])) | (day.isNull() & F.lit(found["undated"]))
-            rows = rows.unionByName(self.table.read().where(touched).select(rows.columns))
-        writers = rows.sparkSession.sparkContext.defaultParallelism
-        days = rows.repartition(writers, day).groupBy(*_KEYS).agg(*(F.sum(name).alias(name) for name in _TOTALS))
-        self.table.replace_partitions(days.withColumn("refreshed", F.lit(is_refresh)), "booking_date", found["covered"])
+def _day_totals(bookings: DataFrame) -> DataFrame:
+    return bookings.groupBy(utc_date("booking_timestamp").alias("booking_date"), "movie").agg(
+        F.count("*").alias("total_bookings"),
+        F.sum("total_amount").alias("total_revenue"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )
 
 
-def daily_gold_late_refresh(spark: SparkSession, data_dir: str, loaded_until: datetime = FIRST_LOAD_UNTIL) -> DataFrame:
-    """Store daily revenue as it stood at `loaded_until`, refresh it with all later arrivals and return it."""
+def daily_gold_late_refresh(
+    spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_LOAD_UNTIL, keep_in: str | None = None
+) -> DataFrame:
+    """Store daily revenue as it stood at the cutoff, refresh it with all later arrivals and return it."""
     bookings = Tables(spark, data_dir).sales(BOOKINGS)
-    daily = DailyRevenue(spark, scratch_folder(spark, "daily-revenue").path)
-    daily.refresh(bookings.where(F.col("ingested_at") < loaded_until))
+    daily = DailyRevenue(spark, folder_to_keep(spark, keep_in, "daily-revenue"))
+    daily.refresh(bookings.where(F.col("ingested_at") < cutoff))
     daily.refresh(bookings)
-    return daily.table.read()
+    return daily.read()

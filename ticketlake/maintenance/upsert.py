@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators.layers import clean_names, to_bronze, valid_sales
 from ticketlake.plans.feeds import BOOKINGS
-from ticketlake.sources.keyed import KeyedTable
-from ticketlake.sources.scratch import scratch_folder, store
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.scratch import folder_to_keep, scratch_folder, store
+from ticketlake.sources.staged import KeyedTable
 from ticketlake.tables import Tables
 
 # Of two rows with one id, the one that is greater in these columns wins; "landed" sorts after "bronze".
@@ -25,7 +24,7 @@ class CurrentBookings:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.table = KeyedTable(VersionedTable(spark, path), ["booking_id"])
+        self.table = KeyedTable(spark, path, ["booking_id"])
 
     def merge_bronze(self, bronze: DataFrame) -> None:
         """Merge parsed rows, such as the history that the table starts from."""
@@ -41,7 +40,7 @@ class CurrentBookings:
         return self.table.read().select("booking_id", *_VALUES, "kafka_timestamp", "origin")
 
     def _merge(self, incoming: DataFrame) -> None:
-        if not self.table.versions.current():
+        if not self.table.exists():
             self.table.upsert(incoming)
             return
         with scratch_folder(self.spark, "incoming") as path:
@@ -59,10 +58,10 @@ def _latest_per_id(bronze: DataFrame, origin: str) -> DataFrame:
     return clean_names(latest.select("booking_id", "latest.*"), BOOKINGS)
 
 
-def booking_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_upsert(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Store the current bookings from bronze, merge the newly landed messages in and return the table."""
     tables = Tables(spark, data_dir)
-    current = CurrentBookings(spark, scratch_folder(spark, "current-bookings").path)
+    current = CurrentBookings(spark, folder_to_keep(spark, keep_in, "current-bookings"))
     current.merge_bronze(tables.bronze(BOOKINGS))
     current.merge_landed(tables.landed(BOOKINGS))
     return current.read()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.numbers import mean_to_cents
 from ticketlake.operators.frames import stack, top_rows
 from ticketlake.operators.layers import clean_names, valid_sales
-from ticketlake.plans.gold import MEAN_PRICE, QUANTITY, REVENUE, ROWS, GoldTable, Measure
+from ticketlake.plans.gold import MEAN_PRICE, QUANTITY, REVENUE, ROWS, UPDATED_AT, GoldTable, Measure
 
 _TOTALS = (ROWS.total, REVENUE.total, QUANTITY.total, MEAN_PRICE.total)
 
@@ -53,10 +53,15 @@ def totals_from_bronze(bronze: DataFrame, tables: Sequence[GoldTable]) -> DataFr
     return add_totals(clean_names(per_spelling, feed))
 
 
-def table_rows(totals: DataFrame, table: GoldTable) -> DataFrame:
+def stamped(totals: DataFrame) -> DataFrame:
+    """Totals with the time at which they are computed, which all tables made of them then share."""
+    return totals.withColumn(UPDATED_AT, F.current_timestamp())
+
+
+def table_rows(totals: DataFrame, table: GoldTable, *extra_columns: str) -> DataFrame:
     """One gold table's key and measures."""
     measures = (_value_of(measure).alias(name) for name, measure in table.measures.items())
-    return totals.where(F.col("grouped_by") == table.key).select(table.key, *measures)
+    return totals.where(F.col("grouped_by") == table.key).select(table.key, *measures, *extra_columns)
 
 
 def presentation_order(table: GoldTable) -> list[Column]:

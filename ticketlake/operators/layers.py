@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.payloads import without_leftovers
+from ticketlake.functions.payloads import typed_fields
 from ticketlake.functions.text import clean_name, routing_key, utf8_text
 from ticketlake.functions.times import parse_iso_time, utc_date, utc_hour
 from ticketlake.plans.feeds import Feed
@@ -30,7 +30,6 @@ def with_payload(landed: DataFrame, feed: Feed) -> DataFrame:
 
     A message that is not a JSON object is null in all seven; a missing or mistyped field only in its own.
     """
-    text = F.col("msg_value")
     json_types = {
         feed.json_name(column): "string" if column == feed.event_time else kind
         for column, kind in feed.payload_types.items()
@@ -38,11 +37,8 @@ def with_payload(landed: DataFrame, feed: Feed) -> DataFrame:
     fields = {column: F.col("_payload")[feed.json_name(column)] for column in feed.payload_types}
     fields[feed.event_time] = parse_iso_time(fields[feed.event_time])
     # Spark would push each later filter down as a JSON parse of its own; it pushes none through an explode.
-    return (
-        landed.withColumn("_parsed", F.from_json(text, ddl(json_types)))
-        .withColumn("_payload", F.explode(F.array(without_leftovers(F.col("_parsed"), text, json_types))))
-        .select(*landed.columns, *(value.alias(column) for column, value in fields.items()))
-    )
+    parsed = landed.withColumn("_payload", F.explode(F.array(typed_fields(F.col("msg_value"), json_types))))
+    return parsed.select(*landed.columns, *(value.alias(column) for column, value in fields.items()))
 
 
 def to_bronze(landed: DataFrame, feed: Feed) -> DataFrame:

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 
 from ticketlake.plans.feeds import BOOKINGS, EVENTS, MATCHES, Feed
 
+# The column of a stored gold table that says when it was computed.
+UPDATED_AT = "gold_updated_at"
+
 
 @dataclass(frozen=True)
 class Measure:

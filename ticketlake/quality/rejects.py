@@ -12,8 +12,8 @@ from ticketlake.operators.frames import stack
 from ticketlake.operators.layers import is_valid, to_silver, validation_rules, with_payload
 from ticketlake.plans.feeds import FEEDS, Feed
 from ticketlake.session import side_by_side
-from ticketlake.sources.scratch import scratch_folder
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.scratch import folder_to_keep
+from ticketlake.sources.staged import SnapshotTable
 from ticketlake.tables import Tables, across_feeds
 
 
@@ -42,7 +42,7 @@ def with_reject_reason(landed: DataFrame, feed: Feed) -> DataFrame:
     return with_payload(landed, feed).withColumn("reason", reason)
 
 
-def split_off_rejects(landed: DataFrame, feed: Feed, silver: VersionedTable, quarantine: VersionedTable) -> None:
+def split_off_rejects(landed: DataFrame, feed: Feed, silver: SnapshotTable, quarantine: SnapshotTable) -> None:
     """Store every landed message in one of two tables, parsing it once, and verify that none went missing."""
     rejected = F.col("reason").isNotNull()
     judged = (
@@ -65,13 +65,13 @@ def split_off_rejects(landed: DataFrame, feed: Feed, silver: VersionedTable, qua
         raise VerificationError(f"{expected} {feed.name} were landed but {stored} are in silver or quarantine")
 
 
-def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_quarantine(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Split every feed's landed messages into silver and quarantine, and return the quarantined ones."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "quarantine").path
+    tables, folder = Tables(spark, data_dir), folder_to_keep(spark, keep_in, "quarantine")
 
     def split(feed: Feed) -> DataFrame:
-        quarantine = VersionedTable(spark, f"{folder}/quarantine/{feed.name}")
-        split_off_rejects(tables.landed(feed), feed, VersionedTable(spark, f"{folder}/silver/{feed.name}"), quarantine)
+        quarantine = SnapshotTable(spark, f"{folder}/quarantine/{feed.name}")
+        split_off_rejects(tables.landed(feed), feed, SnapshotTable(spark, f"{folder}/silver/{feed.name}"), quarantine)
         return quarantine.read()
 
     return stack(side_by_side(spark, split, FEEDS))

@@ -8,23 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.operators.frames import stack
-from ticketlake.operators.gold import leading_rows, presentation_order, table_rows, totals_from_bronze
+from ticketlake.operators.gold import leading_rows, presentation_order, stamped, table_rows, totals_from_bronze
 from ticketlake.plans import gold
 from ticketlake.plans.feeds import BOOKINGS, Feed
-from ticketlake.plans.gold import GOLD_TABLES, ROWS, GoldTable
+from ticketlake.plans.gold import GOLD_TABLES, ROWS, UPDATED_AT, GoldTable
 from ticketlake.session import side_by_side
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.scratch import pin
-from ticketlake.streaming.gold import publish_table
 from ticketlake.tables import Tables
 
 
 def rebuild_gold(bronze: DataFrame, tables: Sequence[GoldTable], lake: Lake) -> None:
     """Replace some of a feed's gold tables by summaries of all of bronze, which is scanned once."""
-    totals = totals_from_bronze(bronze, tables)
+    totals = stamped(totals_from_bronze(bronze, tables))
     if len(tables) > 1:
         totals = pin(totals)
-    side_by_side(lake.spark, lambda table: publish_table(totals, table, lake.gold_table(table)), tables)
+
+    def publish(table: GoldTable) -> None:
+        lake.gold_table(table).replace(table_rows(totals, table, UPDATED_AT))
+
+    side_by_side(lake.spark, publish, tables)
 
 
 def gold_report(lake: Lake, feed: Feed) -> DataFrame:
@@ -47,7 +50,7 @@ def gold_report(lake: Lake, feed: Feed) -> DataFrame:
 def _rebuilt(spark: SparkSession, data_dir: str, table: GoldTable) -> DataFrame:
     lake = Lake.in_scratch(spark, table.name)
     rebuild_gold(Tables(spark, data_dir).bronze(table.feed), [table], lake)
-    return lake.gold_table(table).read().drop("gold_updated_at").orderBy(presentation_order(table))
+    return lake.gold_table(table).read().drop(UPDATED_AT).orderBy(presentation_order(table))
 
 
 def _leaders(spark: SparkSession, data_dir: str, table: GoldTable) -> DataFrame:

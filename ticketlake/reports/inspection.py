@@ -40,9 +40,8 @@ def stored_tables(lake: Lake, feed: Feed, layers: Sequence[str] = LAYERS) -> lis
     found = []
     for layer in layers:
         if layer == GOLD:
-            found += [
-                StoredTable(table.name, GOLD, lake.gold_table(table).read_as_stored()) for table in GOLD_TABLES[feed]
-            ]
+            folders = {table.name: lake.gold_table(table).current_folder() for table in GOLD_TABLES[feed]}
+            found += [StoredTable(name, GOLD, lake.spark.read.parquet(folder)) for name, folder in folders.items()]
         else:
             found.append(StoredTable(layer, layer, lake.source(layer, feed).read_as_stored()))
     return found

@@ -1,11 +1,9 @@
-"""Spark sessions for the command line and the tests, and running independent actions side by side."""
+"""Opening and tuning Spark sessions, and running independent actions side by side."""
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,7 +12,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_DEFAULTS = {
+_NEW_SESSION = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 encoding, this one has statistics, so filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -24,9 +22,23 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SINGLE_MACHINE = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+_NEW_LOCAL_SESSION = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+
+_TUNING = {
+    # The JVM's case mappings, which Spark 3 used too, clean names four times as fast as those of ICU.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # No job here drops late rows, so state only grows. RocksDB keeps it off the heap and saves only changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state, for a metric only, takes one more lookup per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Split the hot keys of a join even where the step after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+_LOCAL_TUNING = {
     # Without Hadoop's native library, the default manager starts several processes per checkpoint file.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -35,30 +47,27 @@ _SINGLE_MACHINE = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
-_SETTINGS_LOCK = threading.RLock()
-
 
 def open_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that `spark-submit` names, or on this machine if `local_cores` is given."""
-    builder = SparkSession.builder.appName("ticketlake").config(map=_DEFAULTS)
+    builder = SparkSession.builder.appName("ticketlake").config(map=_NEW_SESSION)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config(map=_SINGLE_MACHINE)
+        builder = builder.master(f"local[{local_cores}]").config(map=_NEW_LOCAL_SESSION)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
-
-
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of the settings that the session leaves unset."""
-    with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    return tune(builder.config(map=dict(settings or {})).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session the settings that the jobs run best with, wherever it has no value of its own."""
+    for name, value in (_TUNING | _LOCAL_TUNING if is_local(spark) else _TUNING).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.times import utc_date
 from ticketlake.plans.feeds import BOOKINGS
-from ticketlake.sources.scratch import scratch_folder
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.scratch import folder_to_keep
+from ticketlake.sources.staged import SnapshotTable
 from ticketlake.streaming.job import UpsertJob
 from ticketlake.tables import Tables
 
@@ -42,14 +42,14 @@ class DailyUsers:
     """One stored sketch of users per day on which bookings were sent."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path)
+        self.table = SnapshotTable(spark, path)
 
     def add(self, bookings: DataFrame) -> None:
         """Merge bookings into the stored sketches. A user who is added again still counts once."""
         days = bookings.groupBy(utc_date("kafka_timestamp").alias("sent_date")).agg(
             F.hll_sketch_agg(F.xxhash64("user_name"), _HLL_BITS).alias("users")
         )
-        if self.table.current():
+        if self.table.exists():
             days = days.unionByName(self.table.read()).groupBy("sent_date").agg(F.hll_union_agg("users").alias("users"))
         self.table.replace(days)
 
@@ -70,8 +70,8 @@ def approx_users_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     return MovieAudience(spark).backfill(Tables(spark, data_dir))
 
 
-def approx_rolling_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_users(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Store a sketch of each day's users and estimate daily, weekly and four-week active users from them."""
-    daily = DailyUsers(spark, scratch_folder(spark, "daily-users").path)
+    daily = DailyUsers(spark, folder_to_keep(spark, keep_in, "daily-users"))
     daily.add(Tables(spark, data_dir).sales(BOOKINGS))
     return daily.active_users()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators.layers import to_bronze
 from ticketlake.plans.feeds import BOOKINGS
-from ticketlake.sources.scratch import scratch_folder
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.scratch import folder_to_keep
+from ticketlake.sources.staged import SnapshotTable
 from ticketlake.tables import Tables
 
 # A block is eight 64-bit words and an id sets one bit in each. At 16 bits per id about 0.1% of unknown ids pass.
@@ -28,20 +28,22 @@ class IdFilter:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path)
+        self.table = SnapshotTable(spark, path)
 
     def build(self, rows: DataFrame, column: str) -> None:
-        """Store the filter of a column's non-null values, marked with its number of blocks."""
+        """Store the filter of a column's non-null values. Blocks without a set bit are left out."""
         ids = rows.where(F.col(column).isNotNull())
         blocks = max(1, math.ceil(ids.count() / _IDS_PER_BLOCK))
         words = (F.bit_or(bit).alias(word) for word, bit in _bits(column).items())
-        self.table.replace(ids.groupBy(_block(column, blocks).alias("block")).agg(*words), mark=blocks)
+        filled = ids.groupBy(_block(column, blocks).alias("block")).agg(*words)
+        self.table.replace(filled.withColumn("block_count", F.lit(blocks)))
 
     def screen(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows with `maybe_known`, which is true for every known value and for few others."""
         words = self.table.read()
+        (blocks,) = words.select("block_count").first() or (1,)
         all_set = reduce(operator.and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(column).items()))
-        probed = rows.withColumn("block", _block(column, self.table.mark)).join(words, "block", "left")
+        probed = rows.withColumn("block", _block(column, blocks)).join(words, "block", "left")
         return probed.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias("maybe_known"))
 
 
@@ -59,10 +61,10 @@ def _bits(column: str) -> dict[str, Column]:
     }
 
 
-def approx_known_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_known_bookings(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Store a filter of bronze's booking ids and flag the newly landed ids that may be among them."""
     tables = Tables(spark, data_dir)
-    known = IdFilter(spark, scratch_folder(spark, "known-ids").path)
+    known = IdFilter(spark, folder_to_keep(spark, keep_in, "known-ids"))
     known.build(tables.bronze(BOOKINGS), "booking_id")
     landed = to_bronze(tables.landed(BOOKINGS), BOOKINGS).where(F.col("booking_id").isNotNull())
     return known.screen(landed.groupBy("booking_id").agg(F.count("*").alias("messages")), "booking_id")

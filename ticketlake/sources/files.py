@@ -44,6 +44,10 @@ class Files:
             return []
         return sorted(filter(_is_visible, (entry.getPath().getName() for entry in system.listStatus(located))))
 
+    def numbered(self, folder: str, prefix: str) -> list[int]:
+        """The numbers, lowest first, of the entries in a folder that are named by a prefix and a number."""
+        return sorted(int(name.removeprefix(prefix)) for name in self.names(folder) if name.startswith(prefix))
+
     def require_data(self, path: str, table: str) -> None:
         """Raise an error that names the table unless the path, which may be a glob, holds a data file."""
         system, located = self._locate(path)
@@ -104,8 +108,12 @@ class OwnFolder:
 
     def __init__(self, files: Files, parent: str, prefix: str) -> None:
         self._files = files
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+
+    def publish_as(self, path: str) -> None:
+        """Give the finished folder the name under which readers find it. That name must not be taken."""
+        self._files.rename(self.path, path)
+        self.path = path
 
     def remove(self) -> None:
         """Remove the folder with everything that was written into it."""

@@ -15,12 +15,13 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from ticketlake.plans.feeds import Feed
-from ticketlake.plans.gold import GoldTable
+from ticketlake.plans.gold import GOLD_TABLES, GoldTable
 from ticketlake.plans.layers import GOLD, ddl, layer_columns
+from ticketlake.session import tune
 from ticketlake.sources.files import Files
 from ticketlake.sources.parquet import ParquetSource
-from ticketlake.sources.scratch import scratch_folder
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.scratch import folder_to_keep
+from ticketlake.sources.staged import DayTable, SnapshotTable
 
 _GENERATION = "generation-"
 
@@ -42,14 +43,14 @@ class Lake:
     """The stored layers of all feeds under one root."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+        self.spark = tune(spark)
         self.root = root.rstrip("/")
         self._files = Files(spark)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, purpose: str) -> Lake:
         """A new, empty lake in the shared scratch folder."""
-        return cls(spark, scratch_folder(spark, purpose).path)
+        return cls(spark, folder_to_keep(spark, None, purpose))
 
     def has(self, layer: str, feed: Feed) -> bool:
         """Whether the layer was ever started for the feed."""
@@ -64,13 +65,18 @@ class Lake:
         path, schema = self.target(layer, feed).table, ddl(layer_columns(layer, feed))
         return ParquetSource(self.spark, f"{layer} {feed.name}", path, schema, may_be_empty)
 
-    def gold_table(self, table: GoldTable) -> VersionedTable:
+    def gold_table(self, table: GoldTable) -> SnapshotTable:
         """One stored gold table."""
-        return VersionedTable(self.spark, f"{self.target(GOLD, table.feed).table}/{table.name}")
+        return SnapshotTable(self.spark, f"{self.target(GOLD, table.feed).table}/{table.name}")
 
-    def compacted_table(self, layer: str, feed: Feed) -> VersionedTable:
-        """The copy of a layer's table in large files. A reset clears it along with the table."""
-        return VersionedTable(self.spark, f"{self._folder(layer, feed, self._generation(layer, feed))}/compacted")
+    def gold_totals(self, feed: Feed) -> SnapshotTable:
+        """The sums from which the gold stream derives a feed's tables, as of the batch that numbers the version."""
+        return SnapshotTable(self.spark, f"{self.target(GOLD, feed).table}/totals")
+
+    def compacted_table(self, layer: str, feed: Feed) -> DayTable:
+        """The copy of a layer's table in large files, by `sent_date`. A reset clears it along with the table."""
+        path = f"{self._folder(layer, feed, self._generation(layer, feed))}/compacted"
+        return DayTable(self.spark, path, "sent_date", {**layer_columns(layer, feed), "sent_date": "date"})
 
     def job_folder(self, job: str) -> str:
         """The folder of a job that keeps tables of its own beside the layers."""
@@ -86,6 +92,16 @@ class Lake:
         self._files.create_text(note, datetime.now(timezone.utc).isoformat())
         return self._folder(layer, feed, generation)
 
+    def unused_folders(self, layer: str, feed: Feed) -> list[str]:
+        """What resets and replaced tables have left behind in a layer, for its owner to archive or delete."""
+        if layer == GOLD:
+            tables = [self.gold_totals(feed), *map(self.gold_table, GOLD_TABLES[feed])]
+        else:
+            tables = [self.compacted_table(layer, feed)]
+        retired = self._files.numbered(self._home(layer, feed), _GENERATION)[:-1]
+        replaced = [folder for table in tables for folder in table.unused_folders()]
+        return [self._folder(layer, feed, generation) for generation in retired] + replaced
+
     def _home(self, layer: str, feed: Feed) -> str:
         return f"{self.root}/{layer}/{feed.name}"
 
@@ -93,5 +109,4 @@ class Lake:
         return f"{self._home(layer, feed)}/{_GENERATION}{generation}"
 
     def _generation(self, layer: str, feed: Feed) -> int:
-        names = self._files.names(self._home(layer, feed))
-        return max((int(name.removeprefix(_GENERATION)) for name in names if name.startswith(_GENERATION)), default=1)
+        return max(self._files.numbered(self._home(layer, feed), _GENERATION), default=1)

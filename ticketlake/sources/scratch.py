@@ -6,21 +6,25 @@ tasks and not the job.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ticketlake.errors import StorageError
+from ticketlake.session import is_local
 from ticketlake.sources.files import Files, OwnFolder
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. A single-machine session without one gets a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ticketlake-")
     if context.getCheckpointDir() is None:
@@ -33,6 +37,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(Files(spark), f"{shared_folder(spark)}/ticketlake", purpose)
 
 
+def folder_to_keep(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """Where a job keeps its tables or model: in the chosen folder, or else in a new scratch folder."""
+    folder = chosen or scratch_folder(spark, purpose).path
+    log.info("%s: storing in %s", purpose, folder)
+    return folder
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
@@ -40,9 +51,10 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def pin_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`pin` rows and evaluate aggregates over all of them."""
-    pinned = pin(rows)
-    return pinned, pinned.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
+    """:func:`pin` rows and evaluate aggregates over all of them in the same pass."""
+    measured = Observation()
+    pinned = pin(rows.observe(measured, *(value.alias(name) for name, value in aggregates.items())))
+    return pinned, measured.get
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

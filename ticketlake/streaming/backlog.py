@@ -11,7 +11,7 @@ from ticketlake.operators.layers import is_valid, sale_amount
 from ticketlake.plans.feeds import MATCHES, Feed
 from ticketlake.plans.layers import SILVER, TRIGGER_SECONDS
 from ticketlake.sources.lake import Lake, StreamTarget
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.staged import BatchTable
 from ticketlake.streaming.layers import start_silver
 from ticketlake.streaming.replay import Replay, play, replay_by_period
 from ticketlake.streaming.runner import StreamGroup, start_batches
@@ -30,7 +30,7 @@ class BacklogCatchUp:
         self._period = period
         self._folder = lake.job_folder(f"backlog-{feed.name}-by-{period}")
         self.log_target = StreamTarget.under(f"{self._folder}/log")
-        self.batch_log = VersionedTable(lake.spark, self.log_target.table)
+        self.batch_log = BatchTable(lake.spark, self.log_target.table)
 
     def run(self, bronze: DataFrame) -> DataFrame:
         """Work off the backlog, stop, and return the batch log."""
@@ -53,8 +53,7 @@ class BacklogCatchUp:
 
     def log_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch's counts to the log unless they are there."""
-        if self.batch_log.covers(batch_id):
-            return
+        earlier_rows = self.batch_log.read_batch(batch_id - 1).first().silver_rows if batch_id else 0
         kept = is_valid(self._feed)
         entry = batch.agg(
             utc_period(F.min("ingested_at"), self._period).alias(f"{self._period}_start"),
@@ -62,13 +61,10 @@ class BacklogCatchUp:
             F.count("*").alias("input_rows"),
             F.count_if(kept).alias("kept_rows"),
             sum_or_zero(F.when(kept, sale_amount(self._feed))).alias("batch_revenue"),
-            (F.count_if(kept) + self._silver_rows_so_far()).alias("silver_rows"),
+            (F.count_if(kept) + earlier_rows).alias("silver_rows"),
         )
         self.batch_log.append(entry.where(F.col("input_rows") > 0), batch_id)
 
-    def _silver_rows_so_far(self) -> int:
-        return self.batch_log.read_last_write().first().silver_rows if self.batch_log.current() else 0
-
 
 def backlog_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all bronze matches into silver a week at a time and return the log of the batches."""

@@ -10,7 +10,7 @@ from ticketlake.functions.numbers import sum_or_zero
 from ticketlake.functions.times import DAY, HOUR, micros, utc_date
 from ticketlake.plans.feeds import BOOKINGS
 from ticketlake.sources.scratch import pin_and_measure
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.staged import BatchTable, SnapshotTable
 from ticketlake.streaming.job import StreamJob
 from ticketlake.tables import Tables
 
@@ -18,6 +18,7 @@ from ticketlake.tables import Tables
 GRACE = 6 * HOUR
 
 _KEYS = ("booking_date", "city")
+# The batch id under which the days are closed that are still open when the input ends.
 _END_OF_INPUT = 2**63 - 1
 
 
@@ -34,8 +35,9 @@ class DailyClose(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.closed = VersionedTable(spark, f"{self.folder}/closed")
-        self.late = VersionedTable(spark, f"{self.folder}/late")
+        self.table = SnapshotTable(spark, self.target.table)
+        self.closed = BatchTable(spark, f"{self.folder}/closed")
+        self.late = BatchTable(spark, f"{self.folder}/late")
 
     def changes(self, bookings: DataFrame) -> DataFrame:
         """The bookings that have a time, with their day."""
@@ -48,11 +50,10 @@ class DailyClose(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Set late rows aside, add the others to the open days and close those whose time has come."""
-        if self.closed.covers(_END_OF_INPUT):
+        if self.closed.has(_END_OF_INPUT):
             raise UsageError(f"all days in {self.folder} were closed for good; use a new folder for more input")
         is_late = F.unix_micros("ingested_at") >= _closing_micros()
-        if not self.late.covers(batch_id):
-            self.late.append(batch.where(is_late), batch_id)
+        self.late.append(batch.where(is_late), batch_id)
 
         on_time = batch.select(
             *_KEYS,
@@ -60,7 +61,7 @@ class DailyClose(StreamJob):
             F.when(~is_late, F.col("total_amount")).alias("closed_revenue"),
             F.col("ingested_at").alias("last_arrival"),
         )
-        if self.table.current():
+        if self.table.exists():
             on_time = on_time.unionByName(self.table.read())
         totals = on_time.groupBy(*_KEYS).agg(
             F.sum("closed_bookings").alias("closed_bookings"),
@@ -70,14 +71,12 @@ class DailyClose(StreamJob):
         totals, measured = pin_and_measure(totals, clock=F.max(F.unix_micros("last_arrival")))
         totals = totals.where(F.col("closed_bookings").isNotNull())
         is_due = _closing_micros() <= F.lit(measured["clock"])
-        if not self.closed.covers(batch_id):
-            self.closed.append(totals.where(is_due), batch_id)
+        self.closed.append(totals.where(is_due), batch_id)
         self.table.replace(totals.where(~is_due), batch_id)
 
     def close_all(self) -> None:
         """Close the days that are still open, once the input has ended."""
-        if not self.closed.covers(_END_OF_INPUT):
-            self.closed.append(self.table.read(), _END_OF_INPUT)
+        self.closed.append(self.table.read(), _END_OF_INPUT)
 
     def read(self) -> DataFrame:
         """The closed totals per day and city beside those of the bookings that came too late."""

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.plans.feeds import BOOKINGS
-from ticketlake.streaming.job import StreamJob
+from ticketlake.streaming.job import AppendJob
 from ticketlake.tables import Tables
 
 _ARRIVAL = ("ingested_at", "msg_partition", "msg_offset")
 _VALUES = ("user_name", "movie", "city", "seats", "price", "total_amount", "booking_timestamp")
 
 
-class FirstBookings(StreamJob):
+class FirstBookings(AppendJob):
     """Appends the first valid row of every booking id and drops all later ones, however late.
 
     `dropDuplicates` would keep an arbitrary row of a batch and send all copies of an id to one task.

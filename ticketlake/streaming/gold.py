@@ -12,17 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.display import text_table
 from ticketlake.errors import UsageError
-from ticketlake.operators.gold import add_totals, presentation_order, stack_tables, table_rows, totals_of
+from ticketlake.operators.gold import add_totals, presentation_order, stack_tables, stamped, table_rows, totals_of
 from ticketlake.operators.layers import to_silver
 from ticketlake.plans.feeds import BOOKINGS, EVENTS, MATCHES, Feed
-from ticketlake.plans.gold import GOLD_TABLES, GoldTable
+from ticketlake.plans.gold import GOLD_TABLES, UPDATED_AT, GoldTable
 from ticketlake.plans.layers import GOLD, TRIGGER_SECONDS
 from ticketlake.session import side_by_side
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.pace import LIVE, Pace
 from ticketlake.sources.parquet import ParquetSource
 from ticketlake.sources.scratch import scratch_folder
-from ticketlake.sources.versioned import VersionedTable
 from ticketlake.streaming.guards import require_same_input
 from ticketlake.streaming.replay import play, replay_by_period
 from ticketlake.streaming.runner import StreamGroup, start_batches
@@ -50,22 +49,17 @@ def log_report(report: BatchReport) -> None:
     log.info("\n".join([heading, *(text_table(name, rows) for name, rows in report.leading.items())]))
 
 
-def publish_table(totals: DataFrame, table: GoldTable, stored: VersionedTable, mark: int | None = None) -> None:
-    """Replace a stored gold table by what the totals say, stamped with `gold_updated_at`."""
-    stored.replace(table_rows(totals, table).withColumn("gold_updated_at", F.current_timestamp()), mark)
-
-
 class GoldWriter:
     """Applies batches of silver rows to a feed's gold tables, each exactly once.
 
-    The totals are stored first, marked with the batch id, and the four tables are derived from the
-    stored totals. A batch that is repeated after a stop only completes the steps that are missing.
+    The totals are stored first, under the batch id, and the four tables are derived from the stored
+    totals. A batch that is repeated after a stop finds its totals there and gives the same tables.
     """
 
     def __init__(self, lake: Lake, feed: Feed, mode: str, report: Callable[[BatchReport], None] = log_report) -> None:
         if mode not in GOLD_MODES:
             raise UsageError(f"gold mode must be one of {GOLD_MODES}, not {mode!r}")
-        self.totals = VersionedTable(lake.spark, f"{lake.target(GOLD, feed).table}/totals")
+        self.totals = lake.gold_totals(feed)
         self._feed = feed
         self._mode = mode
         self._report = report
@@ -74,23 +68,21 @@ class GoldWriter:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with a batch and report it. An empty batch changes no row."""
         row_count = batch.count()
-        tables_exist = all(stored.current() for stored in self._stored.values())
-        leading = self._update(batch, batch_id) if row_count or not tables_exist else {}
+        is_news = row_count or not all(stored.exists() for stored in self._stored.values())
+        leading = self._update(batch, batch_id) if is_news else {}
         self._report(BatchReport(self._feed, batch_id, row_count, leading))
 
     def _update(self, batch: DataFrame, batch_id: int) -> dict[str, list[Row]]:
         tables = GOLD_TABLES[self._feed]
-        if not self.totals.covers(batch_id):
-            fresh = totals_of(batch, tables)
-            if self._mode == CUMULATIVE and self.totals.current():
-                fresh = add_totals(fresh, self.totals.read())
-            self.totals.replace(fresh, batch_id)
+        fresh = totals_of(batch, tables)
+        if self._mode == CUMULATIVE and self.totals.exists():
+            fresh = add_totals(fresh, self.totals.read().drop(UPDATED_AT))
+        self.totals.replace(stamped(fresh), batch_id)
         totals = self.totals.read()
 
         def publish(table: GoldTable) -> tuple[str, list[Row]]:
             stored = self._stored[table]
-            if not stored.covers(batch_id):
-                publish_table(totals, table, stored, batch_id)
+            stored.replace(table_rows(totals, table, UPDATED_AT))
             return table.name, stored.read().orderBy(presentation_order(table)).take(table.leading)
 
         return dict(side_by_side(totals.sparkSession, publish, tables))

@@ -14,11 +14,10 @@ from ticketlake.operators.layers import clean_sales, to_bronze, to_landing
 from ticketlake.plans.feeds import Feed
 from ticketlake.plans.layers import BROKER, BRONZE, GOLD, TRIGGER_SECONDS
 from ticketlake.sources.broker import Broker
-from ticketlake.sources.keyed import KeyedTable
 from ticketlake.sources.lake import Lake, StreamTarget
 from ticketlake.sources.pace import LIVE, Pace
-from ticketlake.sources.scratch import scratch_folder
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.scratch import folder_to_keep, scratch_folder
+from ticketlake.sources.staged import BatchTable, KeyedTable, StagedTable
 from ticketlake.streaming.guards import require_same_input
 from ticketlake.streaming.replay import DEFAULT_BATCHES, Replay, play, replay_in_any_order, replay_in_order
 from ticketlake.streaming.runner import StreamGroup, start_batches
@@ -28,31 +27,31 @@ from ticketlake.tables import Tables
 class StreamJob(ABC):
     """A streaming query with its checkpoint and result table in one folder, a scratch folder by default.
 
-    A subclass says what it reads, turns the streams of valid, cleaned sales into `changes`, and may
-    override how a batch of those is stored. Every batch takes effect once, however often it is tried.
+    A subclass says what it reads, turns the streams of valid, cleaned sales into `changes`, and stores
+    each batch of those in its `table`. Every batch takes effect once, however often it is tried.
     """
 
     feeds: ClassVar[tuple[Feed, ...]]
     layer: ClassVar[str] = BRONZE
     needs_arrival_order: ClassVar[bool] = False
+    table: StagedTable
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
-        self.folder = folder or scratch_folder(spark, type(self).__name__).path
+        self.folder = folder_to_keep(spark, folder, type(self).__name__)
         self.target = StreamTarget.under(self.folder)
-        self.table = VersionedTable(spark, self.target.table)
 
     @abstractmethod
     def changes(self, *sales: DataFrame) -> DataFrame:
         """The stream to store, given one stream of sales per feed."""
 
+    @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of changes. The last step must mark `table` with the batch id."""
-        self.table.append(batch, batch_id)
+        """Store one batch of changes. The last step must write to `table` under the batch id."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
-        return self.table.read()
 
     def start(self, *inputs: DataFrame, pace: Pace = LIVE) -> StreamingQuery:
         """Start or resume the job on one stream per feed, with the columns of `layer`."""
@@ -95,13 +94,29 @@ class StreamJob(ABC):
         return clean_sales(rows if self.layer == BRONZE else to_bronze(rows, feed), feed)
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.covers(batch_id):
+        if self.table.has(batch_id):
             # The rows are stored already, but Spark saves a batch's state only while they are computed.
             batch.write.format("noop").mode("append").save()
         else:
             self.store(batch, batch_id)
 
 
+class AppendJob(StreamJob):
+    """A job whose rows, once written, never change."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self.table = BatchTable(spark, self.target.table)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the new rows."""
+        self.table.append(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self.table.read()
+
+
 class UpsertJob(StreamJob):
     """A job whose changes are a streaming aggregation by `keys`, each batch upserting the groups it touched.
 
@@ -110,10 +125,14 @@ class UpsertJob(StreamJob):
 
     keys: ClassVar[tuple[str, ...]]
 
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self.table = KeyedTable(spark, self.target.table, self.keys)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the changed groups."""
-        KeyedTable(self.table, self.keys).upsert(batch, batch_id)
+        self.table.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         """The current row of every group."""
-        return KeyedTable(self.table, self.keys).read()
+        return self.table.read()

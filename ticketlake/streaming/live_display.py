@@ -18,7 +18,7 @@ from ticketlake.sources.lake import Lake, StreamTarget
 from ticketlake.sources.pace import LIVE, Pace
 from ticketlake.sources.parquet import ParquetSource
 from ticketlake.sources.scratch import pin, scratch_folder
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.staged import BatchTable
 from ticketlake.streaming.flow import start_layers
 from ticketlake.streaming.guards import require_same_input
 from ticketlake.streaming.replay import play, replay_in_any_order
@@ -37,7 +37,7 @@ class LiveDisplay:
     def __init__(self, spark: SparkSession, feed: Feed, folder: str) -> None:
         self._feed = feed
         self._target = StreamTarget.under(folder)
-        self.looks = VersionedTable(spark, self._target.table)
+        self.looks = BatchTable(spark, self._target.table)
 
     def start(self, silver: ParquetSource, pace: Pace = LIVE) -> StreamingQuery:
         """Start looking, every 20 seconds unless the pace says otherwise."""
@@ -46,13 +46,11 @@ class LiveDisplay:
         return start_batches(sales, self._look, self.looks, self._target, pace, TRIGGER_SECONDS[GOLD])
 
     def _look(self, batch: DataFrame, batch_id: int) -> None:
-        if self.looks.covers(batch_id):
-            return
         tables = GOLD_TABLES[self._feed]
         totals = pin(totals_of(batch, tables))
         leading = stack_tables({table: leading_rows(table_rows(totals, table), table) for table in tables}, "row_rank")
         self.looks.append(leading.select(F.lit(batch_id + 1).alias("look_number"), "*"), batch_id)
-        shown = self.looks.read_last_write().drop("look_number")
+        shown = self.looks.read_batch(batch_id).drop("look_number")
         rows = shown.orderBy("gold_table", "row_rank").take(sum(table.leading for table in tables))
         log.info(text_table(f"{self._feed.name}, look {batch_id + 1}", rows))
 

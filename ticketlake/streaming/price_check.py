@@ -13,8 +13,8 @@ from ticketlake.plans.layers import LANDING
 from ticketlake.sources.broker import Broker
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.pace import LIVE, Pace
-from ticketlake.sources.versioned import VersionedTable
-from ticketlake.streaming.job import StreamJob
+from ticketlake.sources.staged import SnapshotTable
+from ticketlake.streaming.job import AppendJob
 from ticketlake.streaming.replay import DEFAULT_BATCHES
 from ticketlake.tables import Tables
 
@@ -22,7 +22,7 @@ from ticketlake.tables import Tables
 ALERT_FACTOR = 2
 
 
-class PriceAlerts(StreamJob):
+class PriceAlerts(AppendJob):
     """Checks landed bookings against median prices that are learnt once and then stay fixed."""
 
     feeds = (BOOKINGS,)
@@ -30,11 +30,11 @@ class PriceAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.usual_prices = VersionedTable(spark, f"{self.folder}/usual_prices")
+        self.usual_prices = SnapshotTable(spark, f"{self.folder}/usual_prices")
 
     def learn(self, history: DataFrame) -> None:
         """Store each movie's median price, unless an earlier start has."""
-        if not self.usual_prices.current():
+        if not self.usual_prices.exists():
             medians = exact_percentiles(history, ["movie"], "price", usual_price=50)
             self.usual_prices.replace(medians.select("movie", "usual_price"))
 

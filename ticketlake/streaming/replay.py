@@ -42,11 +42,11 @@ class Replay:
         if self.folder is None:
             return False
         files = Files(self.source.spark)
-        waiting = [int(name.partition("=")[2]) for name in files.names(f"{self.folder}/waiting")]
+        waiting = files.numbered(f"{self.folder}/waiting", f"{_BATCH}=")
         if not waiting:
             return False
         files.create_folder(f"{self.folder}/released")
-        files.rename(f"{self.folder}/waiting/{_BATCH}={min(waiting)}", f"{self.folder}/released/batch{min(waiting)}")
+        files.rename(f"{self.folder}/waiting/{_BATCH}={waiting[0]}", f"{self.folder}/released/batch{waiting[0]}")
         return True
 
 
@@ -58,11 +58,11 @@ def replay_by(rows: DataFrame, batch_number: Column, folder: str) -> Replay:
     spark = rows.sparkSession
     files = Files(spark)
     if not files.exists(f"{folder}/waiting"):
-        draft = OwnFolder(files, folder, "draft").path
-        rows.withColumn(_BATCH, batch_number).write.parquet(draft, partitionBy=_BATCH)
-        if not files.names(draft):
-            rows.limit(0).write.parquet(f"{draft}/{_BATCH}=0")
-        files.rename(draft, f"{folder}/waiting")
+        draft = OwnFolder(files, folder, "draft")
+        rows.withColumn(_BATCH, batch_number).write.parquet(draft.path, partitionBy=_BATCH)
+        if not files.names(draft.path):
+            rows.limit(0).write.parquet(f"{draft.path}/{_BATCH}=0")
+        draft.publish_as(f"{folder}/waiting")
     source = ParquetSource(spark, "replayed input", f"{folder}/released/*", rows.schema)
     replay = Replay(source, Pace(seconds=0, max_files=None), folder)
     if not files.names(f"{folder}/released"):

@@ -12,28 +12,20 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketlake.session import default_settings
+from ticketlake.session import tune
 from ticketlake.sources.lake import StreamTarget
 from ticketlake.sources.pace import Pace
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.staged import StagedTable
 from ticketlake.streaming.guards import last_logged_batch, require_matching_checkpoint
 
 log = logging.getLogger(__name__)
 
-# No job here drops late rows, so state only grows. RocksDB keeps it off the heap and saves only changes.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _POLL_SECONDS = 0.2
 
 
 def start_appending(rows: DataFrame, target: StreamTarget, pace: Pace, default_seconds: float) -> StreamingQuery:
     """Append a stream to a Parquet folder, each row exactly once."""
-    spark = rows.sparkSession
+    spark = tune(rows.sparkSession)
     require_matching_checkpoint(spark, target, last_logged_batch(spark, f"{target.table}/_spark_metadata"))
     writer = pace.schedule(rows.writeStream, default_seconds)
     return writer.start(target.table, format="parquet", checkpointLocation=target.checkpoint)
@@ -42,17 +34,16 @@ def start_appending(rows: DataFrame, target: StreamTarget, pace: Pace, default_s
 def start_batches(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],
-    progress: VersionedTable,
+    progress: StagedTable,
     target: StreamTarget,
     pace: Pace,
     default_seconds: float,
 ) -> StreamingQuery:
-    """Pass each batch's new or changed rows to a function, which marks `progress` with the batch id."""
-    spark = rows.sparkSession
-    require_matching_checkpoint(spark, target, progress.mark)
+    """Pass each batch's new or changed rows to a function, which writes to `progress` under the batch id."""
+    spark = tune(rows.sparkSession)
+    require_matching_checkpoint(spark, target, progress.latest())
     writer = pace.schedule(rows.writeStream.foreachBatch(handle), default_seconds)
-    with default_settings(spark, _STATE_STORE):
-        return writer.start(outputMode="update", checkpointLocation=target.checkpoint)
+    return writer.start(outputMode="update", checkpointLocation=target.checkpoint)
 
 
 class StreamGroup:

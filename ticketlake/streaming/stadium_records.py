@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlake.operators.joins import lookup_side
 from ticketlake.operators.running import max_before, with_running
 from ticketlake.plans.feeds import MATCHES
-from ticketlake.streaming.job import StreamJob
+from ticketlake.sources.staged import SnapshotTable
+from ticketlake.streaming.job import AppendJob
 from ticketlake.tables import Tables
 
 _ARRIVAL = ("ingested_at", "msg_partition", "msg_offset")
+_CONTENDER = ("stadium", "standing_record", "records_so_far", "tickets_sold")
 
 
-class StadiumRecords(StreamJob):
-    """Appends each record in the batch that brings it. The records stored so far are the job's state."""
+class StadiumRecords(AppendJob):
+    """Appends each record in the batch that brings it. The `standing` record of each stadium is the job's state."""
 
     feeds = (MATCHES,)
     needs_arrival_order = True
 
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self.standing = SnapshotTable(spark, f"{self.folder}/standing")
+
     def changes(self, matches: DataFrame) -> DataFrame:
         """The columns that decide and describe a record."""
         return matches.select("stadium", "match_id", "tickets_sold", *_ARRIVAL)
@@ -28,7 +33,7 @@ class StadiumRecords(StreamJob):
         """Append the matches that beat both the standing record and all earlier matches of the batch."""
         # Of the matches with equal tickets only the first can be a record.
         first = F.min(F.struct(*_ARRIVAL, "match_id")).alias("first")
-        contenders = self._above_standing_record(batch.groupBy("stadium", "tickets_sold").agg(first))
+        contenders = self._above_standing_record(batch, batch_id).groupBy(*_CONTENDER).agg(first)
         compared = with_running(contenders, ["stadium"], ["first"], best_before=max_before("tickets_sold"))
         beaten = F.greatest("best_before", "standing_record")
         rising = Window.partitionBy("stadium").orderBy("tickets_sold")
@@ -42,17 +47,23 @@ class StadiumRecords(StreamJob):
         )
         self.table.append(records, batch_id)
 
-    def _above_standing_record(self, matches: DataFrame) -> DataFrame:
-        if not self.table.current():
+    def _above_standing_record(self, matches: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id == 0:
             return matches.withColumns(dict.fromkeys(("standing_record", "records_so_far"), F.lit(None).cast("int")))
-        standing = (
-            self.table.read()
-            .groupBy("stadium")
-            .agg(F.max("tickets_sold").alias("standing_record"), F.max("record_number").alias("records_so_far"))
-        )
-        joined = matches.join(lookup_side(standing), "stadium", "left")
+        joined = matches.join(self._standing_before(batch_id), "stadium", "left")
         return joined.where(F.col("tickets_sold") > F.zeroifnull("standing_record"))
 
+    def _standing_before(self, batch_id: int) -> DataFrame:
+        """The standing records, brought up to date with those that the batch before announced."""
+        records = self.table.read_batch(batch_id - 1).select(
+            "stadium", F.col("tickets_sold").alias("standing_record"), F.col("record_number").alias("records_so_far")
+        )
+        if self.standing.exists():
+            records = records.unionByName(self.standing.read())
+        highest = (F.max(name).alias(name) for name in ("standing_record", "records_so_far"))
+        self.standing.replace(records.groupBy("stadium").agg(*highest), batch_id)
+        return self.standing.read()
+
 
 def stream_stadium_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream matches in order of arrival and list each that sold more than any before it in its stadium."""
