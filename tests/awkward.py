@@ -67,7 +67,8 @@ def _sales(random: Random, feed: Feed, count: int, offsets_used: int) -> list[Va
             "price": random.choice([None, 0, -7, 2**31 - 1, 50, 200, 201, 49, *[100] * 20, *range(95, 105)]),
             feed.event_time: random.choice([None, utc("1969-12-31T23:59:59"), *(sent - delay for delay in _DELAYS)]),
         }
-        rows.append({**row, "msg_key": random.choice([None, row[first], row[second], f"{row[first]}_vs_{row[second]}"])})
+        key = random.choice([None, row[first], row[second], f"{row[first]}_vs_{row[second]}"])
+        rows.append({**row, "msg_key": key})
     return rows
 
 
@@ -111,7 +112,8 @@ def _record(random: Random, row: Values, feed: Feed) -> Values:
         return None if text is None else text.encode().replace(b"Ash", random.choice([b"Ash"] * 5 + [b"A\xffsh"]))
 
     topic = random.choice([feed.topic] * 20 + [feed.topic.title(), f"{feed.topic} "])
-    return {**row, "topic": topic, "msg_key": encoded(row["msg_key"]), "msg_value": encoded(_payload(random, row, feed))}
+    key = encoded(row["msg_key"])
+    return {**row, "topic": topic, "msg_key": key, "msg_value": encoded(_payload(random, row, feed))}
 
 
 def _commit(random: Random, record: Values) -> Values:

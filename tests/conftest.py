@@ -22,6 +22,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # Tests run many plans on few rows, so the JVM's optimising compiler never pays for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     with open_session(os.cpu_count(), settings) as session:
         session.sparkContext.setLogLevel("OFF")

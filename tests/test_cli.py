@@ -52,6 +52,7 @@ def test_rows_go_from_a_table_to_the_broker_through_the_lake_and_into_reports(sp
 
     run(f"reset bookings gold {lake}")
     assert "revenue_per_movie is missing" in run(f"report bookings {lake}", exit_code=1)
+    assert run(f"unused {lake}").split() == [f"{tmp_path}/lake/gold/bookings/generation-1"]
     run(f"rebuild-gold bookings {lake}")
     assert "|revenue_per_movie|2       |Ember" in run(f"report bookings {lake}")
 
@@ -64,6 +65,14 @@ def test_a_backlog_is_worked_off_by_the_chosen_period(run, tmp_path):
     assert "|2026-03-01 |1" in run(f"catch-up bookings --data {data} --lake {tmp_path}/lake --period month")
 
 
+def test_a_job_takes_a_cutoff_and_a_folder_to_keep_its_tables_in(run, tmp_path):
+    data = write_tables(tmp_path / "data", bronze_bookings=[sale()])
+    job = f"job daily_gold_late_refresh --data {data}"
+    assert "|true " in run(f"{job} --cutoff 2026-03-01 --keep-in {tmp_path}/daily")
+    assert list((tmp_path / "daily").glob("*/booking_date=2026-03-02"))
+    assert "takes no --keep-in" in run(f"job offset_lag --data {data} --keep-in {tmp_path}/lag", exit_code=1)
+
+
 def test_mistakes_end_with_a_message_and_exit_code_1(run, tmp_path):
     assert "landing events is missing" in run(f"inspect events --lake {tmp_path}", exit_code=1)
     assert "needs a broker" in run(f"run --lake {tmp_path}", exit_code=1)

@@ -19,10 +19,10 @@ from ticketlake.reports.inspection import layer_totals
 from ticketlake.sources.broker import FolderBroker
 from ticketlake.sources.lake import Lake, StreamTarget
 from ticketlake.sources.pace import DRAIN, Pace
-from ticketlake.streaming import gold
+from ticketlake.sources.staged import SnapshotTable
 from ticketlake.streaming.backlog import BacklogCatchUp, backlog_catch_up
 from ticketlake.streaming.flow import start_layers
-from ticketlake.streaming.gold import CUMULATIVE, LATEST_BATCH, GoldWriter
+from ticketlake.streaming.gold import CUMULATIVE, LATEST_BATCH, GoldWriter, stacked_gold
 from ticketlake.streaming.live_display import LiveDisplay
 from ticketlake.streaming.routing import start_routing
 from ticketlake.tables import Tables
@@ -114,18 +114,18 @@ def test_a_report_holds_the_leading_rows_of_each_table(spark, site):
 def test_a_gold_batch_that_died_between_its_tables_is_completed(spark, site, monkeypatch):
     silver = to_silver(frame(spark, "bronze_bookings", [sale()]), BOOKINGS)
     GoldWriter(site.lake, BOOKINGS, CUMULATIVE).apply(silver, 0)
-    publish_table = gold.publish_table
+    replace = SnapshotTable.replace
 
-    def publish_all_but_one(totals, table, stored, mark):
-        if table is SEATS_PER_MOVIE:
+    def replace_all_but_one(stored, *arguments):
+        if stored.name == SEATS_PER_MOVIE.name:
             raise OSError("disk gone")
-        publish_table(totals, table, stored, mark)
+        replace(stored, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(gold, "publish_table", publish_all_but_one)
+        patch.setattr(SnapshotTable, "replace", replace_all_but_one)
         GoldWriter(site.lake, BOOKINGS, CUMULATIVE).apply(silver, 1)
     GoldWriter(site.lake, BOOKINGS, CUMULATIVE).apply(silver, 1)
-    assert rows_of(gold.stacked_gold(site.lake, BOOKINGS), "total_rows") == [(2,)] * 4
+    assert rows_of(stacked_gold(site.lake, BOOKINGS), "total_rows") == [(2,)] * 4
 
 
 @pytest.mark.parametrize("layer", [BRONZE, SILVER, GOLD])
@@ -192,9 +192,9 @@ def test_each_look_shows_only_what_is_new(spark, site, tmp_path):
         site.run(LAYERS[:3])
         display.start(site.lake.source(SILVER, BOOKINGS), DRAIN).awaitTermination()
     shown = display.looks.read()
-    per_movie = shown.where("gold_table = 'revenue_per_movie'")
+    movies = shown.where("gold_table = 'revenue_per_movie'")
     assert shown.count() == 8
-    assert rows_of(per_movie, "look_number", "total_rows", "total_revenue", "average") == [(1, 2, 60, 15), (2, 1, 14, 7)]
+    assert rows_of(movies, "look_number", "total_rows", "total_revenue", "average") == [(1, 2, 60, 15), (2, 1, 14, 7)]
 
 
 def test_a_backlog_that_was_cut_short_is_finished_without_repeats(spark, awkward_dir, tmp_path):

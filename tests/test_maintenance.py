@@ -20,17 +20,21 @@ from ticketlake.plans.feeds import BOOKINGS, EVENTS
 from ticketlake.plans.layers import BRONZE
 from ticketlake.quality.rejects import split_off_rejects
 from ticketlake.sources.lake import Lake
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.staged import SnapshotTable
 from ticketlake.tables import Tables
 
 DAY = timedelta(days=1)
 
 
-class LossyTable(VersionedTable):
-    """A table that loses the repeats among the rows that it is given."""
+def lossy(table):
+    """The table, made to lose the repeats among the rows that it is given."""
+    write = table._write
+    table._write = lambda rows, *arguments, **options: write(rows.distinct(), *arguments, **options)
+    return table
 
-    def _write(self, rows, *partition_by):
-        return super()._write(rows.distinct(), *partition_by)
+
+def compacted_in(spark, folder):
+    return Lake(spark, str(folder)).compacted_table(BRONZE, BOOKINGS)
 
 
 def test_merging_in_any_portions_and_order_gives_the_same_table(spark, awkward_dir, tmp_path):
@@ -54,10 +58,10 @@ def test_a_merge_writes_only_new_and_newer_rows(spark, tmp_path):
         message(booking_id="new"),
     ]
     current.merge_landed(frame(spark, "landed_bookings", arrivals))
-    written = rows_of(current.table.versions.read_last_write(), "booking_id", "city")
+    written = rows_of(current.table.read_last_upsert(), "booking_id", "city")
     assert written == [("corrected", None), ("new", "Port Ash"), ("tied", "Port Ash")]
     current.merge_landed(frame(spark, "landed_bookings", arrivals))
-    assert current.table.versions.read_last_write().isEmpty()
+    assert current.table.read_last_upsert().isEmpty()
     assert current.read().count() == 5
 
 
@@ -94,7 +98,7 @@ def scattered(spark, tmp_path):
 def test_compaction_keeps_every_row_and_follows_the_target_size(spark, scattered, tmp_path):
     file_counts = []
     for target_bytes in (1 << 30, 2_000):
-        compacted = VersionedTable(spark, f"{tmp_path}/compacted-{target_bytes}")
+        compacted = compacted_in(spark, tmp_path / str(target_bytes))
         compact_by_day(scattered, compacted, target_bytes)
         compact_by_day(scattered, compacted, target_bytes)
         assert_same_rows(compacted.read().drop("sent_date"), scattered.read())
@@ -104,15 +108,15 @@ def test_compaction_keeps_every_row_and_follows_the_target_size(spark, scattered
 
 
 def test_readers_never_see_a_compaction_that_differs_from_its_source(spark, scattered, tmp_path):
-    compact_by_day(scattered, VersionedTable(spark, f"{tmp_path}/compacted"))
+    compact_by_day(scattered, compacted_in(spark, tmp_path))
     add_file(scattered.path, "bronze_bookings", [sale()])
     with pytest.raises(VerificationError):
-        compact_by_day(scattered, LossyTable(spark, f"{tmp_path}/compacted"))
-    assert VersionedTable(spark, f"{tmp_path}/compacted").read().count() == 400
+        compact_by_day(scattered, lossy(compacted_in(spark, tmp_path)))
+    assert compacted_in(spark, tmp_path).read().count() == 400
 
 
 def test_a_later_compaction_rewrites_only_the_days_that_gained_rows(spark, scattered, tmp_path):
-    compacted = VersionedTable(spark, f"{tmp_path}/compacted")
+    compacted = compacted_in(spark, tmp_path)
     compact_by_day(scattered, compacted)
     before = set(compacted.read().inputFiles())
     add_file(scattered.path, "bronze_bookings", [sale(), sale(kafka_timestamp=NOON + 5 * DAY)])
@@ -131,9 +135,9 @@ def test_compacted_silver_adds_up_per_day(spark, awkward_dir):
 
 def test_quarantine_and_silver_share_the_landed_rows_between_them(spark, awkward_dir, tmp_path):
     landed = Tables(spark, awkward_dir).landed(EVENTS)
-    silver, quarantine = VersionedTable(spark, f"{tmp_path}/silver"), VersionedTable(spark, f"{tmp_path}/quarantine")
+    silver, quarantine = SnapshotTable(spark, f"{tmp_path}/silver"), SnapshotTable(spark, f"{tmp_path}/quarantine")
     split_off_rejects(landed, EVENTS, silver, quarantine)
     stamps = ("bronze_ingested_at", "silver_ingested_at")
     assert_same_rows(silver.read().drop(*stamps), to_silver(to_bronze(landed, EVENTS), EVENTS).drop(*stamps))
     with pytest.raises(VerificationError):
-        split_off_rejects(landed, EVENTS, silver, LossyTable(spark, f"{tmp_path}/lossy"))
+        split_off_rejects(landed, EVENTS, silver, lossy(SnapshotTable(spark, f"{tmp_path}/lossy")))

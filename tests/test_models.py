@@ -8,7 +8,6 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import sale, sales_frame, write_tables
 from tests.comparing import rows_of
@@ -152,7 +151,8 @@ def test_a_stored_segmentation_places_new_users(spark, tmp_path):
     known = [sale(user_name=name, price=price) for name, price in (("a", 10), ("b", 10), ("c", 1000))]
     Segmentation.fit(user_habits(sales_frame(spark, known))).save(spark, f"{tmp_path}/segments.json")
     everybody = user_habits(sales_frame(spark, [*known, sale(user_name="new", price=900, seats=5)]))
-    segments = dict(rows_of(Segmentation.load(spark, f"{tmp_path}/segments.json").place(everybody), "user_name", "segment"))
+    placed = Segmentation.load(spark, f"{tmp_path}/segments.json").place(everybody)
+    segments = dict(rows_of(placed, "user_name", "segment"))
     assert segments["A"] == segments["B"] != segments["C"] == segments["New"]
 
 

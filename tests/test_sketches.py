@@ -104,8 +104,8 @@ def test_heavy_users_are_all_found(spark, folder):
 
 
 def test_heavy_users_are_found_among_more_users_than_the_sketch_tracks(split_spark):
-    user = "CASE WHEN id % 500 = 0 THEN '' WHEN id % 1001 = 1 THEN 'light' WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"
-    bookings = split_spark.range(500_000, numPartitions=5).selectExpr(f"{user} AS user_name")
+    frequent = "CASE WHEN id % 500 = 0 THEN '' WHEN id % 1001 = 1 THEN 'light' WHEN id % 3 = 0 THEN 'hot' END"
+    bookings = split_spark.range(500_000, numPartitions=5).selectExpr(f"coalesce({frequent}, string(id)) AS user_name")
     assert_heavy_users(heavy_users(bookings), dict(rows_of(bookings.groupBy("user_name").count())))
 
 

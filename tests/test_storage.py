@@ -13,53 +13,59 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from ticketlake.errors import MissingTableError, StorageError
 from ticketlake.sources.files import Files
-from ticketlake.sources.keyed import KeyedTable
 from ticketlake.sources.scratch import scratch_folder, shared_folder
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.staged import BatchTable, DayTable, KeyedTable, SnapshotTable
 
 
 def pairs(spark, *rows):
     return spark.createDataFrame(list(rows), "key string, value int").coalesce(1)
 
 
-def test_a_table_is_replaced_and_extended_with_its_mark(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    reader = VersionedTable(spark, str(tmp_path))
-    table.replace(pairs(spark, ("old", 0)), mark=0)
+def test_a_snapshot_is_replaced_once_per_version(spark, tmp_path):
+    table, reader = SnapshotTable(spark, str(tmp_path)), SnapshotTable(spark, str(tmp_path))
+    table.replace(pairs(spark, ("old", 0)))
     assert rows_of(reader.read()) == [("old", 0)]
-    table.replace(pairs(spark, ("a", 1)), mark=4)
-    table.append(pairs(spark, ("b", 2)))
-    assert rows_of(reader.read()) == rows_of(reader.read_as_stored()) == [("a", 1), ("b", 2)]
-    assert rows_of(reader.read_last_write()) == [("b", 2)]
-    assert reader.covers(4) and not reader.covers(5)
+    table.replace(pairs(spark, ("a", 1)), version=4)
+    table.replace(pairs(spark, ("repeated", 2)), version=4)
+    assert rows_of(reader.read()) == [("a", 1)]
+    assert reader.has(4) and not reader.has(5)
+
+
+def test_a_batch_is_appended_once(spark, tmp_path):
+    table, reader = BatchTable(spark, str(tmp_path)), BatchTable(spark, str(tmp_path))
+    for batch_id, key in ((0, "a"), (1, "b"), (1, "repeated")):
+        table.append(pairs(spark, (key, batch_id)), batch_id)
+    assert rows_of(reader.read()) == [("a", 0), ("b", 1)]
+    assert rows_of(reader.read_batch(1)) == [("b", 1)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
+    table = SnapshotTable(spark, str(tmp_path))
     table.replace(pairs(spark, ("a", 1)))
     with pytest.raises(PySparkException):
         table.replace(pairs(spark, ("b", 2)).withColumn("value", F.raise_error("lost").cast("int")))
-    assert rows_of(VersionedTable(spark, str(tmp_path)).read()) == [("a", 1)]
+    assert rows_of(SnapshotTable(spark, str(tmp_path)).read()) == [("a", 1)]
+    assert [folder.name for folder in tmp_path.iterdir()] == ["version-0"]
 
 
-def test_untouched_partitions_keep_their_files(spark, tmp_path):
+def test_untouched_days_keep_their_files(spark, tmp_path):
     first, second = date(2026, 3, 1), date(1969, 12, 31)
-    table = VersionedTable(spark, str(tmp_path))
-    table.replace_partitions(spark.createDataFrame([(first, 1), (second, 2), (None, 3)], "day date, n int"), "day")
+    table = DayTable(spark, str(tmp_path), "day", {"day": "date", "n": "int"})
+    table.replace_days(spark.createDataFrame([(first, 1), (second, 2), (None, 3)], "day date, n int"))
     before = set(table.read().inputFiles())
-    table.replace_partitions(spark.createDataFrame([(second, 20), (None, 30)], "day date, n int"), "day")
+    table.replace_days(spark.createDataFrame([(second, 20), (None, 30)], "day date, n int"))
     assert rows_of(table.read()) == [(None, 30), (second, 20), (first, 1)]
     assert [Path(file).parent.name for file in before & set(table.read().inputFiles())] == ["day=2026-03-01"]
+    assert [Path(folder).parent.name for folder in table.unused_folders()] == ["version=0"] * 2
 
 
 def test_a_writer_removes_only_what_it_wrote_itself(spark, tmp_path):
-    VersionedTable(spark, str(tmp_path)).replace(pairs(spark, ("earlier run", 0)))
-    (earlier,) = tmp_path.glob("table_write=*")
-    table = VersionedTable(spark, str(tmp_path), keep_replaced=timedelta(0))
+    SnapshotTable(spark, str(tmp_path)).replace(pairs(spark, ("earlier run", 0)))
+    table = SnapshotTable(spark, str(tmp_path), keep_replaced=timedelta(0))
     for value in range(4):
         table.replace(pairs(spark, ("a", value)))
-    assert len(list(tmp_path.glob("table_write=*"))) == 3
-    assert str(earlier) in table.unused_folders()
+    assert table.numbers() == [0, 3, 4]
+    assert table.folder(0) in table.unused_folders()
     assert rows_of(table.read()) == [("a", 3)]
 
 
@@ -71,13 +77,13 @@ def test_a_small_file_is_never_replaced(spark, tmp_path):
     assert files.read_text(f"{tmp_path}/note") == "première"
 
 
-def test_upserts_replace_rows_by_key_before_and_after_folding(spark, tmp_path):
-    table = KeyedTable(VersionedTable(spark, str(tmp_path)), ["key"], max_pending=2)
+def test_upserts_replace_rows_by_key_before_and_after_merging(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], merge_every=3)
     expected, folder_counts = {}, []
     for changes in ({"a": 1, "b": 1, None: 1}, {"a": 2, "c": 2}, {"a": 3, None: 3}, {"": 4}, {}, {"c": 6}):
         table.upsert(pairs(spark, *changes.items()))
         expected |= changes
-        folder_counts.append(len(table.versions.folders))
+        folder_counts.append(len({Path(file).parent for file in table.read().inputFiles()}))
         assert sorted(rows_of(table.read()), key=repr) == sorted(expected.items(), key=repr)
     assert folder_counts == [1, 2, 3, 1, 2, 3]
 
@@ -93,7 +99,7 @@ def test_missing_and_empty_inputs_are_named(spark, tmp_path):
     (tmp_path / "day=1" / "part.parquet").write_text("data")
     files.require_data(str(tmp_path), "landing events")
     with pytest.raises(MissingTableError, match="totals is missing"):
-        VersionedTable(spark, f"{tmp_path}/totals").read()
+        SnapshotTable(spark, f"{tmp_path}/totals").read()
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_clean_up(spark):

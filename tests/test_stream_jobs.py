@@ -82,14 +82,15 @@ def test_a_crash_and_other_batch_cuts_change_nothing(spark, awkward_dir, tmp_pat
 
     whole = UNINTERRUPTED_RUNS[job_class]
     assert len(finished_batches(job.target)) == 1 + len(halves)
-    assert_same_rows(job.read(), expected_by_sql(whole, awkward_dir) if equivalent_sql(whole) else whole(spark, awkward_dir))
+    expected = expected_by_sql(whole, awkward_dir) if equivalent_sql(whole) else whole(spark, awkward_dir)
+    assert_same_rows(job.read(), expected)
 
 
 def test_a_batch_writes_only_the_keys_that_it_changes(deliver):
     deliver(totals.ArtistLocationTotals, sale(EVENTS, artist="quiet"), sale(EVENTS, artist="busy", price=1))
     job = deliver(totals.ArtistLocationTotals, sale(EVENTS, artist="busy", price=2), sale(EVENTS, artist="new"))
     columns = ("artist", "total_events", "avg_ticket_price")
-    assert rows_of(job.table.read_last_write(), *columns) == [("Busy", 2, 1.5), ("New", 1, 100)]
+    assert rows_of(job.table.read_last_upsert(), *columns) == [("Busy", 2, 1.5), ("New", 1, 100)]
     assert rows_of(job.read(), *columns) == [("Busy", 2, 1.5), ("New", 1, 100), ("Quiet", 1, 100)]
 
 
@@ -106,7 +107,7 @@ def test_an_id_passes_once_and_an_invalid_row_does_not_use_it_up(deliver):
     deliver(FirstBookings, sale(booking_id="a", seats=1), sale(booking_id="a", seats=2), sale(booking_id="b", seats=0))
     out_of_order = sale(booking_id="a", seats=3, ingested_at=NOON - timedelta(days=400))
     job = deliver(FirstBookings, out_of_order, sale(booking_id="b", seats=4))
-    assert rows_of(job.table.read_last_write(), "booking_id") == [("b",)]
+    assert rows_of(job.table.read_batch(1), "booking_id") == [("b",)]
     assert rows_of(job.read(), "booking_id", "seats") == [("a", 1), ("b", 4)]
 
 
@@ -121,7 +122,7 @@ def test_a_day_closes_at_six_and_stays_as_it_was(deliver):
     assert closed == [(date(2026, 3, 2), 2, 400)]
 
     job = deliver(DailyClose, sale(booking_id="later", ingested_at=closing + timedelta(days=9)))
-    assert job.closed.read_last_write().isEmpty()
+    assert job.closed.read_batch(2).isEmpty()
     assert rows_of(job.late.read(), "booking_id") == [("late",), ("later",)]
     job.close_all()
     job.close_all()
@@ -131,5 +132,5 @@ def test_a_day_closes_at_six_and_stays_as_it_was(deliver):
 def test_a_record_is_announced_in_the_batch_that_brings_it(deliver):
     deliver(StadiumRecords, *(sale(MATCHES, tickets_sold=tickets) for tickets in (5, 9, 7)))
     job = deliver(StadiumRecords, *(sale(MATCHES, tickets_sold=tickets) for tickets in (9, 12, 11, 12, 13)))
-    announced = rows_of(job.table.read_last_write(), "record_number", "tickets_sold", "previous_record")
+    announced = rows_of(job.table.read_batch(1), "record_number", "tickets_sold", "previous_record")
     assert announced == [(3, 12, 9), (4, 13, 12)]

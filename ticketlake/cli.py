@@ -6,6 +6,7 @@ import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 import pyspark
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,7 @@ def build_parser() -> ArgumentParser:
 
     reset = add("reset", commands.reset_layers, _feed, _lake)
     reset.add_argument("layers", nargs="+", choices=LAYERS)
+    add("unused", commands.list_unused, _lake, _feeds, _layers)
     add("rebuild-gold", commands.rebuild_tables, _feed, _lake)
     catch_up = add("catch-up", commands.catch_up, _feed, _data, _lake, _result)
     catch_up.add_argument("--period", choices=("day", "week", "month"), default="week", help="the intake per batch")
@@ -93,6 +95,8 @@ def build_parser() -> ArgumentParser:
 
     job = add("job", commands.run_job, _data, _result)
     job.add_argument("name", choices=all_jobs(), metavar="NAME", help="one of the jobs below")
+    job.add_argument("--cutoff", type=_utc_time, metavar="TIME", help="where a job's history ends; UTC by default")
+    job.add_argument("--keep-in", metavar="FOLDER", help="where a job keeps its model or tables (default: scratch)")
     job.epilog = f"jobs:\n{commands.describe_jobs()}"
     return parser
 
@@ -152,6 +156,11 @@ def _feed_named(name: str) -> Feed:
     raise ArgumentTypeError(f"{name!r} is not one of {_FEED_NAMES}")
 
 
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import inspect
+import itertools
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketlake.errors import UsageError
 from ticketlake.jobs import all_jobs
 from ticketlake.maintenance.compaction import compact_by_day
 from ticketlake.maintenance.daily_revenue import DailyRevenue
@@ -101,6 +103,14 @@ def reset_layers(spark: SparkSession, options: Namespace) -> None:
         print(f"{layer} {options.feed.name} is reset; {retired} is no longer used")
 
 
+def list_unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that resets and replaced tables have left behind, to archive or delete."""
+    lake = Lake(spark, options.lake)
+    for feed, layer in itertools.product(options.feeds, options.layers):
+        for folder in lake.unused_folders(layer, feed):
+            print(folder)
+
+
 def rebuild_tables(spark: SparkSession, options: Namespace) -> None:
     """Replace a feed's gold tables by summaries of all of bronze, in one batch job."""
     lake = Lake(spark, options.lake)
@@ -124,7 +134,7 @@ def refresh_daily(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add new and late bookings to the lake's table of revenue per day and movie."""
     daily = DailyRevenue(spark, Lake(spark, options.lake).job_folder("daily-revenue"))
     daily.refresh(Tables(spark, options.lake).sales(BOOKINGS))
-    return daily.table.read()
+    return daily.read()
 
 
 def publish_bronze(spark: SparkSession, options: Namespace) -> None:
@@ -135,7 +145,11 @@ def publish_bronze(spark: SparkSession, options: Namespace) -> None:
 
 def run_job(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one job of the catalogue on a lake or on exported tables."""
-    return all_jobs()[options.name](spark, options.data)
+    job = all_jobs()[options.name]
+    chosen = {name: value for name in ("cutoff", "keep_in") if (value := getattr(options, name))}
+    for name in chosen.keys() - inspect.signature(job).parameters.keys():
+        raise UsageError(f"{options.name} takes no --{name.replace('_', '-')}")
+    return job(spark, options.data, **chosen)
 
 
 def describe_jobs() -> str:

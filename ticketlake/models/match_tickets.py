@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.times import utc_date, utc_hour
 from ticketlake.models.holdout import DEFAULT_CUTOFF, sent_before
+from ticketlake.models.storing import stored
 from ticketlake.plans.feeds import MATCHES
-from ticketlake.sources.scratch import pin_and_measure, scratch_folder
+from ticketlake.sources.scratch import pin_and_measure
 from ticketlake.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -27,8 +28,8 @@ _PRIOR_MATCHES = 3
 _MAX_LOG_TICKETS = math.log(2**31)
 
 
-def fit_ticket_model(matches: DataFrame) -> LinearRegressionModel | None:
-    """A ridge regression of log tickets with one effect per trait; None without matches.
+def fit_ticket_model(matches: DataFrame, keep_in: str | None = None) -> LinearRegressionModel | None:
+    """A stored ridge regression of log tickets with one effect per trait; None without matches.
 
     Traits are hashed, so the model has a fixed size however many names occur, and a new name has no
     effect. Matches with equal traits are merged into one weighted row before the fit iterates.
@@ -39,15 +40,16 @@ def fit_ticket_model(matches: DataFrame) -> LinearRegressionModel | None:
     if not totals["matches"]:
         return None
     penalty = _PRIOR_MATCHES / totals["matches"]
-    return LinearRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4).fit(cells)
+    regression = LinearRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4)
+    return stored(matches.sparkSession, regression.fit(cells), keep_in)
 
 
 def with_predicted_tickets(matches: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
     """Matches with `predicted_tickets`, which is 0 if there is no model."""
     if model is None:
         return matches.withColumn("predicted_tickets", F.lit(0.0))
-    predicted = F.exp(F.least("prediction", F.lit(_MAX_LOG_TICKETS)))
-    return model.transform(_hashed(_with_traits(matches))).select(*matches.columns, predicted.alias("predicted_tickets"))
+    predicted = F.exp(F.least("prediction", F.lit(_MAX_LOG_TICKETS))).alias("predicted_tickets")
+    return model.transform(_hashed(_with_traits(matches))).select(*matches.columns, predicted)
 
 
 def _with_traits(matches: DataFrame) -> DataFrame:
@@ -66,17 +68,13 @@ def _hashed(rows: DataFrame) -> DataFrame:
     return hasher.setOutputCol("features").transform(rows)
 
 
-def match_ticket_model(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def match_ticket_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, keep_in: str | None = None
+) -> DataFrame:
     """Fit and store a ticket model on earlier matches, predict the later ones and log its error."""
     matches = Tables(spark, data_dir).sales(MATCHES)
     earlier = matches.where(sent_before(cutoff))
-    model = fit_ticket_model(earlier)
-    if model is not None:
-        path = scratch_folder(spark, "ticket-model").path
-        model.save(path)
-        model = LinearRegressionModel.load(path)
-
-    predictions = with_predicted_tickets(matches.where(~sent_before(cutoff)), model)
+    predictions = with_predicted_tickets(matches.where(~sent_before(cutoff)), fit_ticket_model(earlier, keep_in))
     sold, mean_sold = F.col("tickets_sold"), earlier.agg(F.zeroifnull(F.avg("tickets_sold"))).first()[0]
     predictions, errors = pin_and_measure(
         predictions.select("match_id", "msg_partition", "msg_offset", sold, "predicted_tickets"),

@@ -24,8 +24,8 @@ from ticketlake.operators.joins import broadcast_if_small, total_bytes
 from ticketlake.operators.overlap import shared_members
 from ticketlake.operators.running import sum_before, with_running
 from ticketlake.plans.feeds import BOOKINGS
-from ticketlake.sources.scratch import pin, pin_and_measure, scratch_folder
-from ticketlake.sources.versioned import VersionedTable
+from ticketlake.sources.scratch import folder_to_keep, pin, pin_and_measure
+from ticketlake.sources.staged import SnapshotTable
 from ticketlake.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ class Recommender:
         return best.join(catalogue.movies, "position").select("user_name", "row_rank", "movie", "score")
 
     def _first_unseen(self, catalogue: _Catalogue, start: int) -> DataFrame:
-        """Enough unseen movies from a position on: the user's own can push the list back by no more than their number."""
+        """Enough unseen movies from a position on: each movie that a user has seen pushes the list back by one."""
         position = F.col("position")
         last = F.least(F.count_if(position >= start) + start + self._count, F.lit(catalogue.size)) - 1
         users = catalogue.seen.groupBy("user_name").agg(last.cast("int").alias("last"))
@@ -133,11 +133,13 @@ def count_hits(recommendations: DataFrame, later_bookings: DataFrame) -> int:
     return recommendations.join(booked, ["user_name", "movie"], "left_semi").select("user_name").distinct().count()
 
 
-def movie_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def movie_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, keep_in: str | None = None
+) -> DataFrame:
     """Store ten movies for every user known at the cutoff, and log their hits against recommending by audience."""
     bookings = Tables(spark, data_dir).sales(BOOKINGS)
     recommender = Recommender(bookings, cutoff)
-    stored = VersionedTable(spark, scratch_folder(spark, "recommendations").path)
+    stored = SnapshotTable(spark, folder_to_keep(spark, keep_in, "recommendations"))
     stored.replace(recommender.by_taste())
     later = bookings.where(~sent_before(cutoff))
     hits = count_hits(stored.read(), later), count_hits(recommender.by_audience(), later)

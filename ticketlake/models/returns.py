@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.models.holdout import DEFAULT_CUTOFF, HORIZON, age_in_days, sent_before
+from ticketlake.models.storing import stored
 from ticketlake.plans.feeds import BOOKINGS
-from ticketlake.sources.scratch import pin_and_measure, scratch_folder
+from ticketlake.sources.scratch import pin_and_measure
 from ticketlake.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -45,12 +46,17 @@ def user_histories(bookings: DataFrame, moment: datetime) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(users).drop(*features)
 
 
-def fit_return_model(bookings: DataFrame, cutoff: datetime) -> LogisticRegressionModel | None:
-    """A logistic regression on the last period whose outcome is known at the cutoff; None without such users."""
+def fit_return_model(
+    bookings: DataFrame, cutoff: datetime, keep_in: str | None = None
+) -> LogisticRegressionModel | None:
+    """A stored logistic regression on the last period whose outcome is known at the cutoff; None without users."""
     users = user_histories(bookings, cutoff - HORIZON)
     examples = users.select("features", F.col("booked_again").cast("double").alias("label"))
     examples, found = pin_and_measure(examples, users=F.count("*"))
-    return LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(examples) if found["users"] else None
+    if not found["users"]:
+        return None
+    regression = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
+    return stored(bookings.sparkSession, regression.fit(examples), keep_in)
 
 
 def with_return_probability(users: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
@@ -61,15 +67,12 @@ def with_return_probability(users: DataFrame, model: LogisticRegressionModel | N
     return model.transform(users).select(*users.drop("features").columns, probability)
 
 
-def user_return_model(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def user_return_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, keep_in: str | None = None
+) -> DataFrame:
     """Fit and store a return model, score every user known at the cutoff and log the area under its ROC curve."""
     bookings = Tables(spark, data_dir).sales(BOOKINGS)
-    model = fit_return_model(bookings, cutoff)
-    if model is not None:
-        path = scratch_folder(spark, "return-model").path
-        model.save(path)
-        model = LogisticRegressionModel.load(path)
-
+    model = fit_return_model(bookings, cutoff, keep_in)
     scores = with_return_probability(user_histories(bookings, cutoff), model)
     scores, found = pin_and_measure(scores, both_outcomes=F.min("booked_again") < F.max("booked_again"))
     if found["both_outcomes"]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.plans.feeds import BOOKINGS
 from ticketlake.sources.files import Files
-from ticketlake.sources.scratch import pin, scratch_folder
+from ticketlake.sources.scratch import folder_to_keep, pin
 from ticketlake.tables import Tables
 
 _HABITS = ("total_bookings", "avg_seats", "avg_price")
@@ -67,9 +67,9 @@ class Segmentation:
         return habits.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_segments(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Find five segments of users, store their centres and place every user in one."""
     habits = pin(user_habits(Tables(spark, data_dir).sales(BOOKINGS)))
-    path = f"{scratch_folder(spark, 'segments').path}/segmentation.json"
+    path = f"{folder_to_keep(spark, keep_in, 'segments')}/segmentation.json"
     Segmentation.fit(habits).save(spark, path)
     return Segmentation.load(spark, path).place(habits)

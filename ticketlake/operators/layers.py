@@ -15,7 +15,7 @@ from ticketlake.functions.payloads import typed_fields
 from ticketlake.functions.text import clean_name, routing_key, utf8_text
 from ticketlake.functions.times import parse_iso_time, utc_date, utc_hour
 from ticketlake.plans.feeds import Feed
-from ticketlake.plans.layers import BRONZE, RECORD_COLUMNS, SILVER, ddl, layer_columns
+from ticketlake.plans.layers import BRONZE, RECORD_COLUMNS, SILVER, layer_columns
 
 _PAYLOAD_TIME_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 

@@ -70,9 +70,13 @@ class StagedTable:
         if self.has(number):
             return
         draft = OwnFolder(self._files, self.path, "_draft")
-        rows.write.parquet(draft.path, partitionBy=partition_by or None)
-        if verify:
-            verify(draft.path)
+        try:
+            rows.write.parquet(draft.path, partitionBy=partition_by or None)
+            if verify:
+                verify(draft.path)
+        except Exception:
+            draft.remove()
+            raise
         draft.publish_as(self.folder(number))
         self._written[number], self._schema = draft, rows.schema
 

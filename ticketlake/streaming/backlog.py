@@ -14,7 +14,7 @@ from ticketlake.sources.lake import Lake, StreamTarget
 from ticketlake.sources.staged import BatchTable
 from ticketlake.streaming.layers import start_silver
 from ticketlake.streaming.replay import Replay, play, replay_by_period
-from ticketlake.streaming.runner import StreamGroup, start_batches
+from ticketlake.streaming.runner import StreamGroup, start_batches, starting_together
 from ticketlake.tables import Tables
 
 
@@ -45,11 +45,12 @@ class BacklogCatchUp:
 
     def start(self, periods: Replay) -> StreamGroup:
         """Start the ordinary silver stream and, on the same batches, the stream that keeps the log."""
-        silver = start_silver(periods.source, self._feed, self._lake.target(SILVER, self._feed), periods.pace)
-        log = start_batches(
-            periods.stream(), self.log_batch, self.batch_log, self.log_target, periods.pace, TRIGGER_SECONDS[SILVER]
-        )
-        return StreamGroup([silver, log])
+        pace, silver, log = periods.pace, self._lake.target(SILVER, self._feed), self.log_target
+        with starting_together() as streams:
+            streams.queries.append(start_silver(periods.source, self._feed, silver, pace))
+            bronze, seconds = periods.stream(), TRIGGER_SECONDS[SILVER]
+            streams.queries.append(start_batches(bronze, self.log_batch, self.batch_log, log, pace, seconds))
+        return streams
 
     def log_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch's counts to the log unless they are there."""

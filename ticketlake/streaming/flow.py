@@ -17,7 +17,7 @@ from ticketlake.sources.scratch import scratch_folder
 from ticketlake.streaming.gold import CUMULATIVE, BatchReport, log_report, stacked_gold, start_gold
 from ticketlake.streaming.layers import start_bronze, start_landing, start_silver
 from ticketlake.streaming.replay import play, replay_in_any_order
-from ticketlake.streaming.runner import StreamGroup
+from ticketlake.streaming.runner import StreamGroup, starting_together
 from ticketlake.tables import Tables
 
 
@@ -50,16 +50,12 @@ def start_layers(
             return start_gold(source, feed, lake, pace, gold_mode, report)
         return (start_bronze if layer == BRONZE else start_silver)(source, feed, lake.target(layer, feed), pace)
 
-    streams = StreamGroup()
-    try:
+    with starting_together() as streams:
         for layer in sorted(set(layers), key=LAYERS.index):
             if pace.drain:
                 streams.await_end()
             for feed in feeds:
                 streams.queries.append(start(layer, feed))
-    except BaseException:
-        streams.stop()
-        raise
     return streams
 
 

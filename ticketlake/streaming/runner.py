@@ -91,6 +91,17 @@ class StreamGroup:
         self.stop()
 
 
+@contextmanager
+def starting_together() -> Iterator[StreamGroup]:
+    """A group to start queries in. If one cannot be started, those started before it are stopped."""
+    streams = StreamGroup()
+    try:
+        yield streams
+    except BaseException:
+        streams.stop()
+        raise
+
+
 def _is_working(query: StreamingQuery) -> bool:
     status = query.status
     return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]
