@@ -167,8 +167,10 @@ def test_recommendations_beat_the_most_watched_movies(spark, data_dir, caplog):
     assert f"{hits(by_taste)} by taste, {hits(by_audience)} by audience" in caplog.text
 
 
-def test_movies_outside_the_taste_matrix_are_recommended_too(split_spark, awkward_dir):
+@pytest.mark.parametrize("taste_movies", [3, 14])
+def test_movies_outside_the_taste_matrix_are_recommended_too(split_spark, awkward_dir, taste_movies):
     seen = movies_by_user(before_and_after(split_spark, awkward_dir)[0])
-    recommender = Recommender(Tables(split_spark, awkward_dir).sales(BOOKINGS), DEFAULT_CUTOFF, taste_movies=3)
+    bookings = Tables(split_spark, awkward_dir).sales(BOOKINGS)
+    recommender = Recommender(bookings, DEFAULT_CUTOFF, taste_movies=taste_movies)
     checked_lists(recommender.by_taste(), seen)
     assert checked_lists(recommender.by_audience(), seen) == most_watched_unseen(seen)

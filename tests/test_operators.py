@@ -66,16 +66,36 @@ def test_one_huge_group_is_spread_over_tasks(split_spark):
     rows = split_spark.range(7000).withColumn("key", F.lit("only"))
     result = with_running(rows, ["key"], ["id"], earlier=sum_before("id"))
     loads = result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("earlier")).collect()
-    assert max(load.rows for load in loads) < 3500
+    assert len(loads) == 7 and max(load.rows for load in loads) < 1500
+
+
+def close_large_values():
+    """Values that only several passes tell apart, beside the largest and smallest that there are."""
+    random = Random(5)
+    extremes = [("extremes", value) for value in (-(2**63), 1 - 2**63, 2 - 2**63, 0, 2**63 - 2, 2**63 - 1)]
+    centres = {"seconds": 10**7, "hours": 10**10, None: 2**62, "negative": -(2**62)}
+    return extremes + [
+        (key, centre + random.randrange(1 + (abs(centre) >> random.choice([14, 14, 31, 48, 60]))))
+        for key, centre in centres.items()
+        for _ in range(500)
+    ]
 
 
-def test_percentiles_are_values_at_exact_positions(split_spark):
-    rows = [(key, value) for key, _, value in skewed_rows() if value is not None] + [("single", 3)]
+@pytest.mark.parametrize(
+    ("kind", "rows"),
+    [
+        ("int", [(key, value) for key, _, value in skewed_rows() if value is not None] + [("single", 3)]),
+        ("bigint", close_large_values()),
+    ],
+)
+def test_percentiles_are_values_at_exact_positions(split_spark, kind, rows):
     groups = defaultdict(list)
     for key, value in rows:
         groups[key].append(value)
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
-    result = exact_percentiles(split_spark.createDataFrame(rows, "key string, value int"), ["key"], "value", **percents)
+    values = split_spark.createDataFrame(rows, f"key string, value {kind}")
+    result = exact_percentiles(values, ["key"], "value", **percents)
+    assert dict(result.dtypes)["p50"] == kind
     assert {row[0]: row[1:] for row in rows_of(result)} == {
         key: (len(values), *(sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in percents.values()))
         for key, values in groups.items()

@@ -17,6 +17,7 @@ WEEK = timedelta(weeks=1)
 
 _ISO_DATE = r"\A\d{4}-\d\d-\d\d"
 _ISO_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_USUAL_CLOCK = r"T\d\d:\d\d:\d\d(?:\.\d+)?"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -56,11 +57,12 @@ def parse_iso_time(text: Column) -> Column:
     A bare cast would apply the session's zone, and would put today's date on a clock time, so that
     a replay gave other rows than the first run.
     """
-    text = F.trim(text)
+    trimmed = F.trim(text)
     zoned = (
-        F.when(text.rlike(rf"{_ISO_DATE}{_ISO_CLOCK}\z"), F.concat(_with_seconds(text), F.lit("Z")))
-        .when(text.rlike(rf"{_ISO_DATE}{_ISO_CLOCK}{_ISO_ZONE}\z"), _with_seconds(text))
-        .when(text.rlike(rf"{_ISO_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        F.when(text.rlike(rf"{_ISO_DATE}{_USUAL_CLOCK}\z"), F.concat(text, F.lit("Z")))
+        .when(trimmed.rlike(rf"{_ISO_DATE}{_ISO_CLOCK}\z"), F.concat(_with_seconds(trimmed), F.lit("Z")))
+        .when(trimmed.rlike(rf"{_ISO_DATE}{_ISO_CLOCK}{_ISO_ZONE}\z"), _with_seconds(trimmed))
+        .when(trimmed.rlike(rf"{_ISO_DATE}\z"), F.concat(trimmed, F.lit("T00:00:00Z")))
     )
     return zoned.try_cast("timestamp")
 

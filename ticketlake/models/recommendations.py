@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.numbers import sum_or_zero
 from ticketlake.models.holdout import DEFAULT_CUTOFF, age_in_days, sent_before
 from ticketlake.operators.frames import top_rows_per_group
-from ticketlake.operators.joins import broadcast_if_small, total_bytes
+from ticketlake.operators.joins import broadcast_if_small, lookup_side, total_bytes
 from ticketlake.operators.overlap import shared_members
 from ticketlake.operators.running import sum_before, with_running
 from ticketlake.plans.feeds import BOOKINGS
@@ -34,6 +34,8 @@ _DEMAND_HALF_LIFE_IN_DAYS = 4
 _SMALLEST_DEMAND = 1e-300
 # Added to both the observed and the expected users of a pair, so that rare pairs say little.
 _PRIOR_USERS = 5
+# The score of a movie that the user has booked.
+_SEEN = float("-inf")
 
 
 class Recommender:
@@ -49,58 +51,39 @@ class Recommender:
     def by_taste(self) -> DataFrame:
         """Each user's best movies by demand and taste."""
         catalogue = _Catalogue(self._seen, F.log(F.sum("weight") + _SMALLEST_DEMAND))
-        picks = self._best_by_taste(catalogue)
-        if catalogue.size > self._taste_movies:
-            picks = picks.unionByName(self._first_unseen(catalogue, self._taste_movies))
-        return self._ranked(picks, catalogue)
+        size = min(catalogue.size, self._taste_movies)
+        memberships = catalogue.seen.where(F.col("position") < size).toDF("member", "item")
+        return self._best(catalogue, _taste_matrix(shared_members(memberships, size, catalogue.bookings), size))
 
     def by_audience(self) -> DataFrame:
         """The baseline: each user's movies with the most users so far."""
         catalogue = _Catalogue(self._seen, F.count("*").cast("double"))
-        return self._ranked(self._first_unseen(catalogue, 0), catalogue)
-
-    def _ranked(self, picks: DataFrame, catalogue: _Catalogue) -> DataFrame:
-        best = top_rows_per_group(picks, ["user_name"], [F.desc("score"), F.asc("position")], self._count)
-        return best.join(catalogue.movies, "position").select("user_name", "row_rank", "movie", "score")
-
-    def _first_unseen(self, catalogue: _Catalogue, start: int) -> DataFrame:
+        size = min(catalogue.size, self._taste_movies)
+        return self._best(catalogue, np.zeros((size, size)))
+
+    def _best(self, catalogue: _Catalogue, tastes: np.ndarray) -> DataFrame:
+        """Only the few lists that a movie outside the matrix could enter are shuffled and ranked again."""
+        picks = _best_in_matrix(catalogue, tastes, self._count)
+        if catalogue.size > len(tastes):
+            picks = pin(picks)
+            unsettled = picks.where(~F.col("settled"))
+            outside = self._first_unseen(catalogue, unsettled.where(F.col("row_rank") == 1), len(tastes))
+            contenders = outside.unionByName(unsettled.select(outside.columns))
+            ranked = top_rows_per_group(contenders, ["user_name"], [F.desc("score"), F.asc("position")], self._count)
+            picks = ranked.unionByName(picks.where("settled").drop("settled"))
+        unseen = picks.where(F.col("score") > _SEEN)
+        return unseen.join(catalogue.movies, "position").select("user_name", "row_rank", "movie", "score")
+
+    def _first_unseen(self, catalogue: _Catalogue, users: DataFrame, start: int) -> DataFrame:
         """Enough unseen movies from a position on: each movie that a user has seen pushes the list back by one."""
         position = F.col("position")
+        seen = catalogue.seen.join(lookup_side(users.select("user_name")), "user_name", "left_semi")
         last = F.least(F.count_if(position >= start) + start + self._count, F.lit(catalogue.size)) - 1
-        users = catalogue.seen.groupBy("user_name").agg(last.cast("int").alias("last"))
-        candidates = users.select("user_name", F.explode(F.sequence(F.lit(start), "last")).alias("position"))
-        unseen = candidates.join(catalogue.seen, ["user_name", "position"], "left_anti")
+        reach = seen.groupBy("user_name").agg(last.cast("int").alias("last"))
+        candidates = reach.select("user_name", F.explode(F.sequence(F.lit(start), "last")).alias("position"))
+        unseen = candidates.join(seen, ["user_name", "position"], "left_anti")
         return unseen.join(catalogue.movies, "position").select("user_name", position, F.col("appeal").alias("score"))
 
-    def _best_by_taste(self, catalogue: _Catalogue) -> DataFrame:
-        size, count = min(catalogue.size, self._taste_movies), self._count
-        in_matrix = F.col("position") < size
-        appeal = catalogue.movies.where(in_matrix).select("position", "appeal").toArrow().sort_by("position")["appeal"]
-        memberships = catalogue.seen.where(in_matrix).toDF("member", "item")
-        taste = _taste_matrix(shared_members(memberships, size, catalogue.bookings), size)
-        model = memberships.sparkSession.sparkContext.broadcast((appeal.to_numpy(), taste))
-
-        def best_movies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            appeals, tastes = model.value
-            for users in batches:
-                booked = np.zeros((len(users), size), bool)
-                rows = np.repeat(np.arange(len(users)), users["positions"].map(len))
-                booked[rows, np.concatenate(users["positions"].to_numpy()).astype(int)] = True
-                scores = np.where(booked, -np.inf, appeals + booked.astype(float) @ tastes)
-                top = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-                picks = pd.DataFrame(
-                    {
-                        "user_name": users["user_name"].to_numpy().repeat(top.shape[1]),
-                        "position": top.ravel(),
-                        "score": np.take_along_axis(scores, top, axis=1).ravel(),
-                    }
-                )
-                yield picks[np.isfinite(picks["score"])]
-
-        positions = F.collect_list(F.when(in_matrix, F.col("position"))).alias("positions")
-        users = catalogue.seen.groupBy("user_name").agg(positions)
-        return users.mapInPandas(best_movies, "user_name string, position int, score double")
-
 
 class _Catalogue:
     """Movies numbered from 0 by falling `appeal`, and every user's movies by those numbers."""
@@ -117,6 +100,36 @@ class _Catalogue:
         self.seen = seen.join(self.movies, "movie").select("user_name", "position")
 
 
+def _best_in_matrix(catalogue: _Catalogue, tastes: np.ndarray, count: int) -> DataFrame:
+    """Each user's best movies among those of the taste matrix. A list is `settled` if no other movie can enter it."""
+    size, position = len(tastes), F.col("position")
+    leading = catalogue.movies.where(position <= size).select(position, "appeal").toArrow().sort_by("position")
+    appeals, outside = np.split(leading["appeal"].to_numpy(), [size])
+    best_outside = outside.max(initial=_SEEN)
+    model = catalogue.seen.sparkSession.sparkContext.broadcast(tastes)
+
+    def scores_of(booked: pd.Series) -> np.ndarray:
+        scores = np.empty((len(booked), size))
+        for row, positions in zip(scores, booked):
+            row[:] = appeals + model.value[positions].sum(axis=0)
+            row[positions] = _SEEN
+        return scores
+
+    def best_movies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for users in batches:
+            scores, rows, ranks = scores_of(users["positions"]), np.arange(len(users)), []
+            for rank in range(1, count + 1):
+                best = scores.argmax(axis=1)
+                ranks.append(users[["user_name"]].assign(row_rank=rank, position=best, score=scores[rows, best]))
+                scores[rows, best] = _SEEN
+            settled = ranks[-1]["score"] >= best_outside
+            yield from (picks.assign(settled=settled) for picks in ranks)
+
+    positions = F.sort_array(F.collect_list(F.when(position < size, position))).alias("positions")
+    users = catalogue.seen.groupBy("user_name").agg(positions)
+    return users.mapInPandas(best_movies, "user_name string, row_rank int, position int, score double, settled boolean")
+
+
 def _taste_matrix(pairs: DataFrame, size: int) -> np.ndarray:
     """Log ratios of observed to expected shared users, from the at most size squared / 2 rows of `pairs`."""
     first, second, shared = (column.to_numpy() for column in pairs.toArrow().columns)

@@ -12,6 +12,7 @@ from ticketlake.functions.times import DAY, HOUR, MINUTE, SECOND, WEEK, micros,
 from ticketlake.operators.joins import lookup_side
 from ticketlake.operators.quantiles import exact_percentiles
 from ticketlake.plans.feeds import Feed
+from ticketlake.sources.scratch import pin
 from ticketlake.tables import Tables, across_feeds
 
 # Bands of delay from sale to broker, each with the longest delay in it in microseconds.
@@ -30,7 +31,8 @@ def daily_latency(times: DataFrame) -> DataFrame:
     messages = times.groupBy("feed", "msg_partition", "msg_offset", "kafka_timestamp").agg(
         utc_date("kafka_timestamp").alias("sent_date"), latency.alias("latency")
     )
-    days = exact_percentiles(messages, ["feed", "sent_date"], "latency", p50_micros=50, p95_micros=95, max_micros=100)
+    latencies = pin(messages.select("feed", "sent_date", "latency"))
+    days = exact_percentiles(latencies, ["feed", "sent_date"], "latency", p50_micros=50, p95_micros=95, max_micros=100)
     return days.withColumnRenamed("row_count", "messages")
 
 

@@ -1,29 +1,86 @@
-"""Exact percentiles per group, without gathering a group's values in one place."""
+"""Exact percentiles per group, without sorting a group or gathering it in one place.
+
+A percentile is a position among the values of a range, at first the whole group. Each pass counts that
+range's values in a bounded number of buckets and keeps the bucket that holds the position, until it
+holds one value only. Nothing but counts is shuffled.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.operators.running import group_sum, sum_before, with_running
+from ticketlake.functions.numbers import floor_div
+from ticketlake.operators.joins import broadcast_if_small, total_bytes
+from ticketlake.sources.scratch import pin_and_measure
+
+# The first pass uses logarithmic buckets, so fine that every value up to about this one has its own.
+_RESOLUTION = 1 << 12
+# Each later pass cuts what is left of a range into this many buckets.
+_BUCKETS = 1 << 16
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
-    """One row per group with `row_count` and one column per requested percentile of a non-null value.
+    """One row per group with `row_count` and one column per requested percentile of a non-null whole number.
 
-    Percentile p is the value at position ceil(p / 100 * n) of the n values in ascending order. It is
-    read off the running count of the group's histogram, so only distinct values are shuffled.
+    Percentile p is the value at position ceil(p / 100 * n) of the n values in ascending order. The rows
+    are read once for percentiles below 4,000, twice for those below 250 million, and five times at most.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    counted = with_running(histogram, keys, [value], _below=sum_before("_rows"), _total=group_sum("_rows"))
+    values = rows.select(*keys, F.col(value).cast("bigint").alias("_value"))
+    is_open = F.col("_low") < F.col("_high")
+    ranges = _first_ranges(values, keys, sorted(set(percents.values())))
+    while True:
+        ranges, found = pin_and_measure(ranges, open=F.count_if(is_open), size=total_bytes(ranges))
+        if not found["open"]:
+            break
+        still_open = broadcast_if_small(ranges.where(is_open), found["size"])
+        ranges = ranges.where(~is_open).unionByName(_narrowed(values, keys, still_open))
 
     def percentile(percent: int) -> Column:
-        reached = (F.col("_below") + F.col("_rows")) * 100 >= F.col("_total") * percent
-        return F.min(F.when(reached, F.col(value)))
+        return F.max(F.when(F.col("_percent") == percent, F.col("_low"))).cast(rows.schema[value].dataType)
+
+    return ranges.groupBy(*keys, "row_count").agg(*(percentile(p).alias(name) for name, p in percents.items()))
+
+
+def _first_ranges(values: DataFrame, keys: Sequence[str], percents: list[int]) -> DataFrame:
+    value = F.col("_value").cast("double")
+    buckets = (
+        _histogram(values, keys, F.signum(value) * F.floor(F.log1p(F.abs(value)) * _RESOLUTION))
+        .withColumn("row_count", F.sum("_rows").over(Window.partitionBy(*keys)))
+        .withColumn("_percent", F.explode(F.lit(percents)))
+        .withColumn("_position", floor_div(F.col("row_count") * F.col("_percent") + 99, 100))
+    )
+    return _holding_position(buckets, keys)
+
+
+def _narrowed(values: DataFrame, keys: Sequence[str], ranges: DataFrame) -> DataFrame:
+    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    other_keys = {key: f"_range_{key}" for key in keys}
+    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in other_keys.items()]
+    inside = values.join(ranges.withColumnsRenamed(other_keys), [*same_group, value.between(low, high)])
+    bucket = floor_div(value - low, floor_div(high - low, _BUCKETS) + 1)
+    return _holding_position(_histogram(inside, [*keys, "row_count", "_percent", "_position"], bucket), keys)
+
+
+def _histogram(values: DataFrame, groups: Sequence[str], bucket: Column) -> DataFrame:
+    """Per group and bucket its `_rows`, their `_low` and `_high` value, and the rows `_below` it."""
+    buckets = values.groupBy(*groups, bucket.alias("_bucket")).agg(
+        F.count("*").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+    )
+    up_to_here = Window.partitionBy(*groups).orderBy("_low")
+    return buckets.withColumn("_below", F.sum("_rows").over(up_to_here) - F.col("_rows"))
+
 
-    return counted.groupBy(*keys).agg(
-        F.sum("_rows").alias("row_count"),
-        *(percentile(percent).alias(name) for name, percent in percents.items()),
+def _holding_position(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The bucket that holds each `_position`, and the position within it. At either end the value is known."""
+    position, rows, low, high = F.col("_position") - F.col("_below"), F.col("_rows"), F.col("_low"), F.col("_high")
+    return buckets.where(position.between(1, rows)).select(
+        *keys,
+        "row_count",
+        "_percent",
+        position.alias("_position"),
+        F.when(position == rows, high).otherwise(low).alias("_low"),
+        F.when(position == 1, low).otherwise(high).alias("_high"),
     )

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticketlake.sources.scratch import pin
+from ticketlake.sources.scratch import pin_and_measure
 
 _SLICE = "_slice"
 
@@ -59,11 +59,13 @@ def with_running(
     """
     ranged = rows.repartitionByRange(*keys, *order)
     # Range bounds are sampled. Pinning makes sure that both readers, and retried tasks, see the same slices.
-    sliced = pin(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    sliced, slices = pin_and_measure(ranged.withColumn(_SLICE, F.spark_partition_id()), last=F.max(_SLICE))
     carried = _carried_over(sliced, keys, outputs)
 
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    local = sliced.withColumns({name: output.over(output.value, in_slice) for name, output in outputs.items()})
+    # The window's own shuffle would hash several slices of a hot group into one task and none into others.
+    one_per_task = sliced.repartitionById((slices["last"] or 0) + 1, _SLICE)
+    local = one_per_task.withColumns({name: output.over(output.value, in_slice) for name, output in outputs.items()})
     same_part = [F.col(name).eqNullSafe(F.col(_carried(name))) for name in (_SLICE, *keys)]
     combined = (output.combine(F.col(_carried(name)), F.col(name)).alias(name) for name, output in outputs.items())
     return local.join(F.broadcast(carried), same_part, "left").select(*rows.columns, *combined)

@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 
 _NEW_SESSION = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Unlike the legacy INT96 encoding, this one has statistics, so filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets Spark remove pinned intermediate results, of which a stream would otherwise leave one per batch.
@@ -22,8 +24,6 @@ _NEW_SESSION = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_NEW_LOCAL_SESSION = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-
 _TUNING = {
     # The JVM's case mappings, which Spark 3 used too, clean names four times as fast as those of ICU.
     "spark.sql.icu.caseMappings.enabled": "false",
@@ -36,6 +36,8 @@ _TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Split the hot keys of a join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes to a few partition folders keeps a file open in each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 _LOCAL_TUNING = {
@@ -52,14 +54,18 @@ def open_session(local_cores: int | None = None, settings: Mapping[str, str] | N
     """A session on the cluster that `spark-submit` names, or on this machine if `local_cores` is given."""
     builder = SparkSession.builder.appName("ticketlake").config(map=_NEW_SESSION)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config(map=_NEW_LOCAL_SESSION)
-        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.master(f"local[{local_cores}]")
     return tune(builder.config(map=dict(settings or {})).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Give a session the settings that the jobs run best with, wherever it has no value of its own."""
-    for name, value in (_TUNING | _LOCAL_TUNING if is_local(spark) else _TUNING).items():
+    settings = _TUNING
+    if is_local(spark):
+        # A stateful stream never merges its partitions, and the default of 200 would swamp one machine.
+        cores = spark.sparkContext.defaultParallelism
+        settings = {**_TUNING, **_LOCAL_TUNING, "spark.sql.shuffle.partitions": str(cores)}
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -67,7 +73,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:

@@ -68,10 +68,14 @@ class KafkaBroker:
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Records kept as Parquet, for replays, backfills and work without a broker."""
+    """Records kept as Parquet, for replays, backfills and work without a broker.
+
+    With an `intake`, the folder is read within its limits in place of the subscriber's.
+    """
 
     spark: SparkSession
     path: str
+    intake: Pace | None = None
 
     @property
     def records(self) -> ParquetSource:
@@ -80,7 +84,7 @@ class FolderBroker:
 
     def subscribe(self, topics: Sequence[str] | None, pace: Pace = LIVE) -> DataFrame:
         """Stream the records whose topic is exactly one of those given."""
-        records = self.records.stream(pace)
+        records = self.records.stream(self.intake or pace)
         return records if topics is None else records.where(F.col("topic").isin(*topics))
 
     def publish(self, records: DataFrame) -> None:

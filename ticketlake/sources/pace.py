@@ -33,3 +33,4 @@ class Pace:
 
 LIVE = Pace()
 DRAIN = Pace(drain=True)
+AT_ONCE = Pace(seconds=0, max_files=None)

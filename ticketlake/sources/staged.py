@@ -190,14 +190,15 @@ class KeyedTable(StagedTable):
     """A table with one row per key, in which an upsert writes only the rows that it changes.
 
     Upserts take the place of older rows on reading. Every `merge_every` upserts they are merged into
-    a new base, provided that they have grown to a fair share of it; so however large the table gets,
-    rewriting it costs no more than a fixed multiple of what the upserts wrote.
+    a new base, provided that they have grown to a fair share of it or become too many to list quickly.
+    A large table is therefore rewritten rarely.
     """
 
     prefix = "upsert-"
 
     _NUMBER = "upsert_number"
     _SHARE_WORTH_MERGING = 0.25
+    _MOST_UNMERGED = 2000
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merge_every: int = 24) -> None:
         super().__init__(spark, path)
@@ -239,6 +240,6 @@ class KeyedTable(StagedTable):
 
     def _merge_if_worthwhile(self, number: int) -> None:
         base_bytes, *later_bytes = map(self._files.size, self._folders_in_use())
-        if sum(later_bytes) >= base_bytes * self._SHARE_WORTH_MERGING:
+        if sum(later_bytes) >= base_bytes * self._SHARE_WORTH_MERGING or len(later_bytes) > self._MOST_UNMERGED:
             self.base.replace(self._current_rows(), number)
         self._drop_replaced(below=self.base.latest() or 0)

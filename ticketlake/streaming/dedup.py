@@ -17,22 +17,25 @@ class FirstBookings(AppendJob):
     """Appends the first valid row of every booking id and drops all later ones, however late.
 
     `dropDuplicates` would keep an arbitrary row of a batch and send all copies of an id to one task.
-    A running minimum per id picks the right row and folds copies together before the shuffle.
+    The state here is one count per id: an id is new if the current batch holds all its rows so far.
+    Both the count and the choice of the first row fold copies together before their shuffle.
     """
 
     feeds = (BOOKINGS,)
     needs_arrival_order = True
 
     def changes(self, bookings: DataFrame) -> DataFrame:
-        """The ids whose first row came with the current batch."""
-        # In a stream this is the batch's start time, which the checkpoint keeps for a repeated batch.
-        batch_time = F.current_timestamp()
-        stamped = bookings.withColumn("batch_time", batch_time)
-        firsts = stamped.groupBy("booking_id").agg(F.min(F.struct("batch_time", *_ARRIVAL, *_VALUES)).alias("first"))
-        first = F.col("first")
-        return firsts.where(first["batch_time"] == batch_time).select(
-            "booking_id", *(first[name].alias(name) for name in (*_VALUES, "ingested_at"))
-        )
+        """Every arriving `row`, and once for each of their ids its `rows_so_far`."""
+        arrived = bookings.select("booking_id", F.struct(*_ARRIVAL, *_VALUES).alias("row"))
+        counted = bookings.groupBy("booking_id").agg(F.count("*").alias("rows_so_far"))
+        return arrived.unionByName(counted, allowMissingColumns=True)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the first row of each new id."""
+        is_new = F.count("row") == F.max("rows_so_far")
+        ids = batch.groupBy("booking_id").agg(F.min("row").alias("first"), is_new.alias("is_new"))
+        firsts = ids.where("is_new").select("booking_id", *(f"first.{name}" for name in (*_VALUES, "ingested_at")))
+        self.table.append(firsts, batch_id)
 
 
 def stream_booking_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

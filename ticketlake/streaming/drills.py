@@ -17,7 +17,6 @@ from ticketlake.errors import CheckpointMismatchError, VerificationError
 from ticketlake.plans.feeds import BOOKINGS, EVENTS, FEEDS
 from ticketlake.plans.layers import BRONZE, LANDING
 from ticketlake.reports.inspection import layer_totals
-from ticketlake.sources.broker import FolderBroker
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.pace import DRAIN
 from ticketlake.sources.scratch import scratch_folder
@@ -44,7 +43,7 @@ def all_feeds_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.in_scratch(spark, "restart-drill")
     with scratch_folder(spark, "replay") as folder:
         halves = replay_in_order(Tables(spark, data_dir).records(), "kafka_timestamp", folder, batches=2)
-        broker = FolderBroker(spark, halves.source.path)
+        broker = halves.as_broker()
         with start_layers(lake, broker, pace=DRAIN, report=_stop_bookings_gold) as streams:
             for query in streams.queries:
                 try:

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketlake.errors import UsageError
 from ticketlake.plans.feeds import BOOKINGS, EVENTS, FEEDS, MATCHES, Feed
 from ticketlake.plans.layers import BRONZE, GOLD, LANDING, LAYERS, upstream_of
-from ticketlake.sources.broker import Broker, FolderBroker
+from ticketlake.sources.broker import Broker
 from ticketlake.sources.lake import Lake
-from ticketlake.sources.pace import LIVE, Pace
+from ticketlake.sources.pace import AT_ONCE, LIVE, Pace
 from ticketlake.sources.scratch import scratch_folder
 from ticketlake.streaming.gold import CUMULATIVE, BatchReport, log_report, stacked_gold, start_gold
 from ticketlake.streaming.layers import start_bronze, start_landing, start_silver
@@ -63,7 +63,7 @@ def _broker_to_gold(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame
     lake = Lake.in_scratch(spark, f"broker-to-gold-{feed.name}")
     with scratch_folder(spark, "replay") as folder:
         records = replay_in_any_order(Tables(spark, data_dir).broker.records, folder)
-        with start_layers(lake, FolderBroker(spark, records.source.path), [feed], pace=records.pace) as streams:
+        with start_layers(lake, records.as_broker(), [feed], pace=AT_ONCE) as streams:
             # Landing takes the next batch while the later layers are still busy with the one before.
             play([records], StreamGroup(streams.queries[:1]))
             streams.catch_up()

@@ -13,9 +13,8 @@ from ticketlake.operators.gold import leading_rows, stack_tables, table_rows, to
 from ticketlake.plans.feeds import BOOKINGS, Feed
 from ticketlake.plans.gold import GOLD_TABLES
 from ticketlake.plans.layers import BRONZE, GOLD, LANDING, SILVER, TRIGGER_SECONDS
-from ticketlake.sources.broker import FolderBroker
 from ticketlake.sources.lake import Lake, StreamTarget
-from ticketlake.sources.pace import LIVE, Pace
+from ticketlake.sources.pace import AT_ONCE, LIVE, Pace
 from ticketlake.sources.parquet import ParquetSource
 from ticketlake.sources.scratch import pin, scratch_folder
 from ticketlake.sources.staged import BatchTable
@@ -61,8 +60,7 @@ def gold_live_display(spark: SparkSession, data_dir: str) -> DataFrame:
     display = LiveDisplay(spark, BOOKINGS, lake.job_folder("watch-bookings"))
     with scratch_folder(spark, "replay") as folder:
         records = replay_in_any_order(Tables(spark, data_dir).broker.records, folder)
-        broker = FolderBroker(spark, records.source.path)
-        with start_layers(lake, broker, [BOOKINGS], [LANDING, BRONZE, SILVER], records.pace) as streams:
-            streams.queries.append(display.start(lake.source(SILVER, BOOKINGS, may_be_empty=True), records.pace))
+        with start_layers(lake, records.as_broker(), [BOOKINGS], [LANDING, BRONZE, SILVER], AT_ONCE) as streams:
+            streams.queries.append(display.start(lake.source(SILVER, BOOKINGS, may_be_empty=True), AT_ONCE))
             play([records], streams)
     return display.looks.read()

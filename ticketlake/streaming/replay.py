@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.numbers import floor_div
 from ticketlake.functions.times import utc_period
+from ticketlake.sources.broker import FolderBroker
 from ticketlake.sources.files import Files, OwnFolder
-from ticketlake.sources.pace import Pace
+from ticketlake.sources.pace import AT_ONCE, Pace
 from ticketlake.sources.parquet import ParquetSource
 from ticketlake.streaming.runner import StreamGroup
 
@@ -37,6 +38,10 @@ class Replay:
         """The replayed rows as a stream."""
         return self.source.stream(self.pace)
 
+    def as_broker(self) -> FolderBroker:
+        """Replayed records as a broker to subscribe to."""
+        return FolderBroker(self.source.spark, self.source.path, self.pace)
+
     def release(self) -> bool:
         """Let the next batch through; False if none was waiting."""
         if self.folder is None:
@@ -64,7 +69,7 @@ def replay_by(rows: DataFrame, batch_number: Column, folder: str) -> Replay:
             rows.limit(0).write.parquet(f"{draft.path}/{_BATCH}=0")
         draft.publish_as(f"{folder}/waiting")
     source = ParquetSource(spark, "replayed input", f"{folder}/released/*", rows.schema)
-    replay = Replay(source, Pace(seconds=0, max_files=None), folder)
+    replay = Replay(source, AT_ONCE, folder)
     if not files.names(f"{folder}/released"):
         replay.release()
     return replay
