@@ -1,4 +1,4 @@
-"""How routing keys spread records over partitions, and whether senders use the right ones."""
+"""What each topic holds, how routing keys spread it over partitions, and whether senders use the right keys."""
 
 from __future__ import annotations
 
@@ -7,10 +7,31 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.numbers import sum_or_zero, sum_where
 from ticketlake.functions.text import name_with_highest, routing_key, utf8_text
-from ticketlake.plans.feeds import Feed
+from ticketlake.functions.times import MINUTE, period_number
+from ticketlake.plans.feeds import FEEDS, Feed
 from ticketlake.tables import Tables, across_feeds
 
 
+def topic_loads(records: DataFrame) -> DataFrame:
+    """Each topic's feed (null if no feed reads it), size, span of time and busiest clock minute."""
+    minutes = records.groupBy("topic", period_number("kafka_timestamp", MINUTE)).agg(
+        F.count("*").alias("records"),
+        F.sum(F.length("msg_value")).alias("bytes"),
+        F.min("kafka_timestamp").alias("first"),
+        F.max("kafka_timestamp").alias("last"),
+    )
+    volumes = minutes.groupBy("topic").agg(
+        F.sum("records").alias("record_count"),
+        sum_or_zero("bytes").alias("value_bytes"),
+        F.min("first").alias("first_record_at"),
+        F.max("last").alias("last_record_at"),
+        F.max("records").alias("peak_minute_records"),
+    )
+    reader = F.coalesce(*(F.when(F.col("topic") == feed.topic, feed.name) for feed in FEEDS))
+    topics = records.groupBy("topic").agg(reader.alias("feed"), F.count_distinct("msg_partition").alias("partitions"))
+    return topics.join(volumes, "topic")
+
+
 def partition_loads(records: DataFrame) -> DataFrame:
     """Records, bytes and keys per partition, with its share of the topic and its most frequent key."""
     key, key_records = F.col("msg_key"), F.col("key_records")
@@ -43,6 +64,11 @@ def key_verdicts(bronze: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the broker's topics with their size and peak rate, to size batches and to spot topics that nobody reads."""
+    return topic_loads(Tables(spark, data_dir).records())
+
+
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how evenly records and bytes are spread over each topic's partitions, and name the hottest keys."""
     return partition_loads(Tables(spark, data_dir).records())

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.functions.numbers import sum_or_zero
+from ticketlake.functions.text import clean_name
 from ticketlake.operators.joins import lookup_side
 from ticketlake.operators.layers import valid_sales
-from ticketlake.plans.feeds import Feed
+from ticketlake.plans.feeds import BOOKINGS, Feed
 from ticketlake.tables import Tables, across_feeds
 
 _MESSAGE = ("msg_partition", "msg_offset")
+# Of several rows with one id, the last in these columns is the one that counts.
+_SENDING_ORDER = ("kafka_timestamp", *_MESSAGE, "ingested_at")
 
 
 def sale_versions(bronze: DataFrame, feed: Feed) -> DataFrame:
@@ -34,7 +38,7 @@ def repeated_ids(sales: DataFrame) -> DataFrame:
     """
     hashed = sales.withColumn("id_hash", F.xxhash64("feed", "record_id"))
     suspects = hashed.groupBy("id_hash").count().where(F.col("count") > 1).select("id_hash")
-    last = F.max(F.struct("kafka_timestamp", *_MESSAGE, "ingested_at", "amount"))
+    last = F.max(F.struct(*_SENDING_ORDER, "amount"))
     messages, versions = F.count_distinct(*_MESSAGE), F.count_distinct("version")
     return (
         hashed.join(lookup_side(suspects), "id_hash", "left_semi")
@@ -50,6 +54,27 @@ def repeated_ids(sales: DataFrame) -> DataFrame:
     )
 
 
+def gross_and_net(bronze: DataFrame) -> DataFrame:
+    """Bookings and revenue per movie as gold counts them, beside those of only the last row of every id."""
+    sales = valid_sales(bronze, BOOKINGS)
+    last = sales.groupBy("booking_id").agg(F.max(F.struct(*_SENDING_ORDER, "movie", "total_amount")).alias("last"))
+
+    def per_spelling(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.groupBy("movie").agg(
+            F.count("*").alias(f"{kind}_bookings"), F.sum("total_amount").alias(f"{kind}_revenue")
+        )
+
+    gross, net = per_spelling(sales, "gross"), per_spelling(last.select("last.*"), "net")
+    both = gross.unionByName(net, allowMissingColumns=True)
+    measures = (sum_or_zero(name).alias(name) for name in both.drop("movie").columns)
+    return both.groupBy(clean_name("movie").alias("movie")).agg(*measures)
+
+
+def net_revenue_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each movie really earned, with resends, replays and corrected bookings counted once."""
+    return gross_and_net(Tables(spark, data_dir).bronze(BOOKINGS))
+
+
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that gold counts more than once, telling replays, resends and corrections apart."""
     return repeated_ids(across_feeds(Tables(spark, data_dir).bronze, sale_versions))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticketlake.operators.frames import stack
 from ticketlake.operators.gold import leading_rows, presentation_order, stamped, table_rows, totals_from_bronze
 from ticketlake.plans import gold
-from ticketlake.plans.feeds import BOOKINGS, Feed
+from ticketlake.plans.feeds import BOOKINGS, EVENTS, MATCHES, Feed
 from ticketlake.plans.gold import GOLD_TABLES, ROWS, UPDATED_AT, GoldTable
 from ticketlake.session import side_by_side
 from ticketlake.sources.lake import Lake
@@ -18,16 +18,18 @@ from ticketlake.sources.scratch import pin
 from ticketlake.tables import Tables
 
 
-def rebuild_gold(bronze: DataFrame, tables: Sequence[GoldTable], lake: Lake) -> None:
-    """Replace some of a feed's gold tables by summaries of all of bronze, which is scanned once."""
+def rebuild_gold(bronze: DataFrame, tables: Sequence[GoldTable], lake: Lake) -> list[DataFrame]:
+    """Replace some of a feed's gold tables by summaries of all of bronze, in one scan, and read them back."""
     totals = stamped(totals_from_bronze(bronze, tables))
     if len(tables) > 1:
         totals = pin(totals)
 
-    def publish(table: GoldTable) -> None:
-        lake.gold_table(table).replace(table_rows(totals, table, UPDATED_AT))
+    def publish(table: GoldTable) -> DataFrame:
+        stored = lake.gold_table(table)
+        stored.replace(table_rows(totals, table, UPDATED_AT))
+        return stored.read()
 
-    side_by_side(lake.spark, publish, tables)
+    return side_by_side(lake.spark, publish, tables)
 
 
 def gold_report(lake: Lake, feed: Feed) -> DataFrame:
@@ -48,9 +50,14 @@ def gold_report(lake: Lake, feed: Feed) -> DataFrame:
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, table: GoldTable) -> DataFrame:
-    lake = Lake.in_scratch(spark, table.name)
-    rebuild_gold(Tables(spark, data_dir).bronze(table.feed), [table], lake)
-    return lake.gold_table(table).read().drop(UPDATED_AT).orderBy(presentation_order(table))
+    (rows,) = rebuild_gold(Tables(spark, data_dir).bronze(table.feed), [table], Lake.in_scratch(spark, table.name))
+    return rows.drop(UPDATED_AT).orderBy(presentation_order(table))
+
+
+def _reported(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    lake = Lake.in_scratch(spark, f"gold-report-{feed.name}")
+    rebuild_gold(Tables(spark, data_dir).bronze(feed), GOLD_TABLES[feed], lake)
+    return gold_report(lake, feed)
 
 
 def _leaders(spark: SparkSession, data_dir: str, table: GoldTable) -> DataFrame:
@@ -60,9 +67,17 @@ def _leaders(spark: SparkSession, data_dir: str, table: GoldTable) -> DataFrame:
 
 def gold_bookings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four bookings gold tables and list their leading rows."""
-    lake = Lake.in_scratch(spark, "gold-report")
-    rebuild_gold(Tables(spark, data_dir).bronze(BOOKINGS), GOLD_TABLES[BOOKINGS], lake)
-    return gold_report(lake, BOOKINGS)
+    return _reported(spark, data_dir, BOOKINGS)
+
+
+def gold_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the four events gold tables and list their leading rows."""
+    return _reported(spark, data_dir, EVENTS)
+
+
+def gold_matches_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the four matches gold tables and list their leading rows."""
+    return _reported(spark, data_dir, MATCHES)
 
 
 def gold_revenue_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
