@@ -7,7 +7,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.builders import NOON, add_file, frame, message, sale
+from tests.builders import NOON, add_file, frame, message, sale, write_tables
 from tests.comparing import assert_same_rows, expected_by_sql, rows_of
 from tests.crashes import finished_batches, forget_last_batch
 from ticketlake.errors import CheckpointMismatchError, MissingTableError, UsageError
@@ -23,6 +23,7 @@ from ticketlake.sources.staged import SnapshotTable
 from ticketlake.streaming.backlog import BacklogCatchUp, backlog_catch_up
 from ticketlake.streaming.flow import start_layers
 from ticketlake.streaming.gold import CUMULATIVE, LATEST_BATCH, GoldWriter, stacked_gold
+from ticketlake.streaming.layers import silver_bookings_stream
 from ticketlake.streaming.live_display import LiveDisplay
 from ticketlake.streaming.routing import start_routing
 from ticketlake.tables import Tables
@@ -176,6 +177,13 @@ def test_live_layers_run_at_their_own_pace_and_stop_together(spark, site):
     assert not spark.streams.active
 
 
+def test_a_layer_job_in_a_kept_lake_takes_only_new_files(spark, tmp_path):
+    data, lake = write_tables(tmp_path / "data", bronze_bookings=[sale(price=1)]), f"{tmp_path}/lake"
+    silver_bookings_stream(spark, data, lake)
+    add_file(f"{data}/bronze_bookings.parquet", "bronze_bookings", [sale(price=2)])
+    assert rows_of(silver_bookings_stream(spark, data, lake), "price") == [(1,), (2,)]
+
+
 def test_routing_resumes_where_it_stopped(spark, site, tmp_path):
     target = StreamTarget.under(f"{tmp_path}/routes")
     for record in (message(), message(topic="parking", msg_value=b"\xff")):

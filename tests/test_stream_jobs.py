@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.builders import NOON, add_file, sale, utc
+from tests.builders import NOON, add_file, sale, utc, write_tables
 from tests.comparing import assert_same_rows, expected_by_sql, rows_of
 from tests.crashes import finished_batches, forget_last_batch
 from ticketlake.equivalent_sql import equivalent_sql
+from ticketlake.errors import CheckpointMismatchError
 from ticketlake.plans.feeds import EVENTS, MATCHES
 from ticketlake.plans.layers import BRONZE
 from ticketlake.sketches.audience import MovieAudience, approx_users_per_movie
@@ -86,6 +88,32 @@ def test_a_crash_and_other_batch_cuts_change_nothing(spark, awkward_dir, tmp_pat
     assert_same_rows(job.read(), expected)
 
 
+@pytest.mark.parametrize("job_class", [totals.HourlyRevenue, FirstBookings], ids=["in place", "from a copy"])
+def test_a_backfill_resumes_after_a_failure_and_is_never_repeated(spark, awkward_dir, tmp_path, job_class):
+    class FailsInSecondBatch(job_class):
+        def store(self, batch, batch_id):
+            if batch_id == 1:
+                raise OSError("disk gone")
+            super().store(batch, batch_id)
+
+    failing = FailsInSecondBatch(spark, str(tmp_path))
+    with pytest.raises(StreamingQueryException, match="disk gone"):
+        failing.backfill(Tables(spark, awkward_dir))
+    whole = UNINTERRUPTED_RUNS[job_class]
+    for _ in range(2):
+        assert_same_rows(whole(spark, awkward_dir, str(tmp_path)), expected_by_sql(whole, awkward_dir))
+    assert finished_batches(failing.target) == [0, 1, 2]
+
+
+def test_a_finished_backfill_removes_its_copy_and_takes_no_other_input(spark, tmp_path, deliver):
+    tables = Tables(spark, write_tables(tmp_path / "data", bronze_bookings=[sale()]))
+    for _ in range(2):
+        assert rows_of(totals.HourlyRevenue(spark, f"{tmp_path}/job").backfill(tables), "total_bookings") == [(1,)]
+    assert not list((tmp_path / "job" / "replay").rglob("*.parquet"))
+    with pytest.raises(CheckpointMismatchError):
+        deliver(totals.HourlyRevenue, sale())
+
+
 def test_a_batch_writes_only_the_keys_that_it_changes(deliver):
     deliver(totals.ArtistLocationTotals, sale(EVENTS, artist="quiet"), sale(EVENTS, artist="busy", price=1))
     job = deliver(totals.ArtistLocationTotals, sale(EVENTS, artist="busy", price=2), sale(EVENTS, artist="new"))

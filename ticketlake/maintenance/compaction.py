@@ -76,7 +76,7 @@ def _fingerprint(rows: DataFrame) -> Row:
 
 def silver_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Store silver events in many files, compact them by day and measure every day of the result."""
-    lake = Lake.in_scratch(spark, "compaction")
+    lake = Lake.for_job(spark, "compaction")
     silver = to_silver(Tables(spark, data_dir).bronze(EVENTS), EVENTS)
     scattered = silver.repartition(_SCATTERED_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
     scattered.write.parquet(lake.target(SILVER, EVENTS).table)

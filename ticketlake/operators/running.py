@@ -62,7 +62,7 @@ def with_running(
     sliced, slices = pin_and_measure(ranged.withColumn(_SLICE, F.spark_partition_id()), last=F.max(_SLICE))
     carried = _carried_over(sliced, keys, outputs)
 
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     # The window's own shuffle would hash several slices of a hot group into one task and none into others.
     one_per_task = sliced.repartitionById((slices["last"] or 0) + 1, _SLICE)
     local = one_per_task.withColumns({name: output.over(output.value, in_slice) for name, output in outputs.items()})

@@ -50,12 +50,12 @@ def gold_report(lake: Lake, feed: Feed) -> DataFrame:
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, table: GoldTable) -> DataFrame:
-    (rows,) = rebuild_gold(Tables(spark, data_dir).bronze(table.feed), [table], Lake.in_scratch(spark, table.name))
+    (rows,) = rebuild_gold(Tables(spark, data_dir).bronze(table.feed), [table], Lake.for_job(spark, table.name))
     return rows.drop(UPDATED_AT).orderBy(presentation_order(table))
 
 
 def _reported(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lake.in_scratch(spark, f"gold-report-{feed.name}")
+    lake = Lake.for_job(spark, f"gold-report-{feed.name}")
     rebuild_gold(Tables(spark, data_dir).bronze(feed), GOLD_TABLES[feed], lake)
     return gold_report(lake, feed)
 

@@ -89,7 +89,7 @@ def layer_totals(lake: Lake, feeds: Sequence[Feed]) -> DataFrame:
 
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and gold for the bookings feed, then report the shape of all its seven tables."""
-    inputs, lake = Tables(spark, data_dir), Lake.in_scratch(spark, "layer-summary")
+    inputs, lake = Tables(spark, data_dir), Lake.for_job(spark, "layer-summary")
     given = [StoredTable(layer, layer, inputs.source(layer, BOOKINGS).read_as_stored()) for layer in (LANDING, BRONZE)]
     bronze = inputs.bronze(BOOKINGS)
     to_silver(bronze, BOOKINGS).write.parquet(lake.target(SILVER, BOOKINGS).table)

@@ -65,9 +65,9 @@ class DailyUsers:
         return days.agg(F.min(age).alias("age"), *estimates).where(age == 0).drop("age")
 
 
-def approx_users_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_users_per_movie(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Stream bookings and estimate every movie's audience without remembering its users."""
-    return MovieAudience(spark).backfill(Tables(spark, data_dir))
+    return MovieAudience(spark, keep_in).backfill(Tables(spark, data_dir))
 
 
 def approx_rolling_users(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:

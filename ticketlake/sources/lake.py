@@ -48,9 +48,9 @@ class Lake:
         self._files = Files(spark)
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, purpose: str) -> Lake:
-        """A new, empty lake in the shared scratch folder."""
-        return cls(spark, folder_to_keep(spark, None, purpose))
+    def for_job(cls, spark: SparkSession, purpose: str, keep_in: str | None = None) -> Lake:
+        """The lake in the chosen folder, or else a new, empty one in the shared scratch folder."""
+        return cls(spark, folder_to_keep(spark, keep_in, purpose))
 
     def has(self, layer: str, feed: Feed) -> bool:
         """Whether the layer was ever started for the feed."""

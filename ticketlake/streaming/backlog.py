@@ -13,7 +13,7 @@ from ticketlake.plans.layers import SILVER, TRIGGER_SECONDS
 from ticketlake.sources.lake import Lake, StreamTarget
 from ticketlake.sources.staged import BatchTable
 from ticketlake.streaming.layers import start_silver
-from ticketlake.streaming.replay import Replay, play, replay_by_period
+from ticketlake.streaming.replay import Replay, play_once, replay_by_period
 from ticketlake.streaming.runner import StreamGroup, start_batches, starting_together
 from ticketlake.tables import Tables
 
@@ -34,9 +34,7 @@ class BacklogCatchUp:
 
     def run(self, bronze: DataFrame) -> DataFrame:
         """Work off the backlog, stop, and return the batch log."""
-        periods = self.queue(bronze)
-        with self.start(periods) as streams:
-            play([periods], streams)
+        play_once(self._lake.spark, self._folder, lambda: [self.queue(bronze)], self.start)
         return self.batch_log.read()
 
     def queue(self, bronze: DataFrame) -> Replay:
@@ -67,7 +65,7 @@ class BacklogCatchUp:
         self.batch_log.append(entry.where(F.col("input_rows") > 0), batch_id)
 
 
-def backlog_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_catch_up(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Take all bronze matches into silver a week at a time and return the log of the batches."""
-    catch_up = BacklogCatchUp(Lake.in_scratch(spark, "backlog"), MATCHES)
+    catch_up = BacklogCatchUp(Lake.for_job(spark, "backlog", keep_in), MATCHES)
     return catch_up.run(Tables(spark, data_dir).bronze(MATCHES))

@@ -92,9 +92,9 @@ def _closing_micros() -> Column:
     return F.unix_date("booking_date") * micros(DAY) + micros(DAY + GRACE)
 
 
-def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_close(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Stream bookings in order of arrival, closing each day six hours after its end."""
-    books = DailyClose(spark)
+    books = DailyClose(spark, keep_in)
     books.backfill(Tables(spark, data_dir))
     books.close_all()
     return books.read()

@@ -38,6 +38,6 @@ class FirstBookings(AppendJob):
         self.table.append(firsts, batch_id)
 
 
-def stream_booking_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_booking_dedup(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Stream bookings in order of arrival and keep the first valid row of every id."""
-    return FirstBookings(spark).backfill(Tables(spark, data_dir))
+    return FirstBookings(spark, keep_in).backfill(Tables(spark, data_dir))

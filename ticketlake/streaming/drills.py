@@ -40,7 +40,7 @@ def _stop_bookings_gold(report: BatchReport) -> None:
 
 def all_feeds_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop all twelve layer streams half way, one in mid-batch, restart them and count what each layer holds."""
-    lake = Lake.in_scratch(spark, "restart-drill")
+    lake = Lake.for_job(spark, "restart-drill")
     with scratch_folder(spark, "replay") as folder:
         halves = replay_in_order(Tables(spark, data_dir).records(), "kafka_timestamp", folder, batches=2)
         broker = halves.as_broker()
@@ -59,7 +59,7 @@ def all_feeds_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reset_and_rebuild_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lose a bronze checkpoint, see the restart refused, reset the layer, rebuild it and count it per partition."""
-    lake = Lake.in_scratch(spark, "reset-drill")
+    lake = Lake.for_job(spark, "reset-drill")
     landing = Tables(spark, data_dir).source(LANDING, EVENTS)
     with scratch_folder(spark, "first-attempt") as folder:
         oldest_part = replay_in_order(landing.read(), "kafka_timestamp", folder).source

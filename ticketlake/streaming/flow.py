@@ -60,7 +60,7 @@ def start_layers(
 
 
 def _broker_to_gold(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lake.in_scratch(spark, f"broker-to-gold-{feed.name}")
+    lake = Lake.for_job(spark, f"broker-to-gold-{feed.name}")
     with scratch_folder(spark, "replay") as folder:
         records = replay_in_any_order(Tables(spark, data_dir).broker.records, folder)
         with start_layers(lake, records.as_broker(), [feed], pace=AT_ONCE) as streams:

@@ -109,7 +109,7 @@ def stacked_gold(lake: Lake, feed: Feed) -> DataFrame:
 
 
 def _gold_of_last_month(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lake.in_scratch(spark, f"gold-{feed.name}")
+    lake = Lake.for_job(spark, f"gold-{feed.name}")
     silver = to_silver(Tables(spark, data_dir).bronze(feed), feed)
     with scratch_folder(spark, "replay") as folder:
         months = replay_by_period(silver, "kafka_timestamp", "month", folder)

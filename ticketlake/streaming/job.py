@@ -15,11 +15,11 @@ from ticketlake.plans.feeds import Feed
 from ticketlake.plans.layers import BROKER, BRONZE, GOLD, TRIGGER_SECONDS
 from ticketlake.sources.broker import Broker
 from ticketlake.sources.lake import Lake, StreamTarget
-from ticketlake.sources.pace import LIVE, Pace
-from ticketlake.sources.scratch import folder_to_keep, scratch_folder
+from ticketlake.sources.pace import AT_ONCE, LIVE, Pace
+from ticketlake.sources.scratch import folder_to_keep
 from ticketlake.sources.staged import BatchTable, KeyedTable, StagedTable
 from ticketlake.streaming.guards import require_same_input
-from ticketlake.streaming.replay import DEFAULT_BATCHES, Replay, play, replay_in_any_order, replay_in_order
+from ticketlake.streaming.replay import DEFAULT_BATCHES, Replay, play_once, replay_in_any_order, replay_in_order
 from ticketlake.streaming.runner import StreamGroup, start_batches
 from ticketlake.tables import Tables
 
@@ -72,21 +72,23 @@ class StreamJob(ABC):
         require_same_input(self.target, *sources)
         return self.start(*inputs, pace=pace)
 
-    def replays(self, tables: Tables, folder: str, batches: int = DEFAULT_BATCHES) -> list[Replay]:
-        """The job's stored inputs, cut into batches under a folder."""
-        sources = {f"{folder}/{feed.name}": tables.source(self.layer, feed) for feed in self.feeds}
+    def backfill(self, tables: Tables, batches: int = DEFAULT_BATCHES) -> DataFrame:
+        """Stream whole stored tables through the job, stop, and return its result.
+
+        In the folder of an earlier backfill, it carries on from that one's checkpoint and state.
+        """
+        play_once(self.spark, self.folder, lambda: self._replays(tables, batches), self._start_on_replays)
+        return self.read()
+
+    def _replays(self, tables: Tables, batches: int) -> list[Replay]:
+        sources = {f"{self.folder}/replay/{feed.name}": tables.source(self.layer, feed) for feed in self.feeds}
         if self.needs_arrival_order:
             return [replay_in_order(source.read(), "ingested_at", path, batches) for path, source in sources.items()]
         return [replay_in_any_order(source, path, batches) for path, source in sources.items()]
 
-    def backfill(self, tables: Tables, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Stream whole stored tables through the job, stop, and return its result."""
-        with scratch_folder(self.spark, "replay") as folder:
-            replays = self.replays(tables, folder, batches)
-            query = self.start(*(replay.stream() for replay in replays), pace=replays[0].pace)
-            with StreamGroup([query]) as streams:
-                play(replays, streams)
-        return self.read()
+    def _start_on_replays(self, *replays: Replay) -> StreamGroup:
+        require_same_input(self.target, *(replay.source for replay in replays))
+        return StreamGroup([self.start(*(replay.stream() for replay in replays), pace=AT_ONCE)])
 
     def _as_sales(self, rows: DataFrame, feed: Feed) -> DataFrame:
         if self.layer == BROKER:

@@ -1,4 +1,8 @@
-"""The append-only layers as streams: landing, bronze and silver."""
+"""The append-only layers as streams: landing, bronze and silver.
+
+The jobs at the end work off what is there and stop. Run again with the same lake as `keep_in`, they take
+only the files that have been added since.
+"""
 
 from __future__ import annotations
 
@@ -37,66 +41,66 @@ def start_silver(bronze: ParquetSource, feed: Feed, target: StreamTarget, pace:
     return start_appending(cleaned, target, pace, TRIGGER_SECONDS[SILVER])
 
 
-def _landing_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lake.in_scratch(spark, f"landing-{feed.name}")
+def _landing_table(spark: SparkSession, data_dir: str, feed: Feed, keep_in: str | None) -> DataFrame:
+    lake = Lake.for_job(spark, f"landing-{feed.name}", keep_in)
     start_landing(Tables(spark, data_dir).broker, feed, lake.target(LANDING, feed), DRAIN).awaitTermination()
     return lake.source(LANDING, feed).read()
 
 
-def _bronze_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lake.in_scratch(spark, f"bronze-{feed.name}")
+def _bronze_table(spark: SparkSession, data_dir: str, feed: Feed, keep_in: str | None) -> DataFrame:
+    lake = Lake.for_job(spark, f"bronze-{feed.name}", keep_in)
     landing = Tables(spark, data_dir).source(LANDING, feed)
     start_bronze(landing, feed, lake.target(BRONZE, feed), DRAIN).awaitTermination()
     return lake.source(BRONZE, feed).read().drop("ingested_at")
 
 
-def _silver_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lake.in_scratch(spark, f"silver-{feed.name}")
+def _silver_table(spark: SparkSession, data_dir: str, feed: Feed, keep_in: str | None) -> DataFrame:
+    lake = Lake.for_job(spark, f"silver-{feed.name}", keep_in)
     bronze = Tables(spark, data_dir).source(BRONZE, feed)
     start_silver(bronze, feed, lake.target(SILVER, feed), DRAIN).awaitTermination()
     return lake.source(SILVER, feed).read().drop("silver_ingested_at")
 
 
-def landing_bookings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the broker's booking records into a new landing table and return it."""
-    return _landing_table(spark, data_dir, BOOKINGS)
+def landing_bookings_stream(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Stream the broker's booking records into a landing table and return it."""
+    return _landing_table(spark, data_dir, BOOKINGS, keep_in)
 
 
-def landing_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the broker's event records into a new landing table and return it."""
-    return _landing_table(spark, data_dir, EVENTS)
+def landing_events_stream(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Stream the broker's event records into a landing table and return it."""
+    return _landing_table(spark, data_dir, EVENTS, keep_in)
 
 
-def landing_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the broker's match records into a new landing table and return it."""
-    return _landing_table(spark, data_dir, MATCHES)
+def landing_matches_stream(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Stream the broker's match records into a landing table and return it."""
+    return _landing_table(spark, data_dir, MATCHES, keep_in)
 
 
-def bronze_bookings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream landed bookings into a new bronze table and return it without its batch times."""
-    return _bronze_table(spark, data_dir, BOOKINGS)
+def bronze_bookings_stream(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Stream landed bookings into a bronze table and return it without its batch times."""
+    return _bronze_table(spark, data_dir, BOOKINGS, keep_in)
 
 
-def bronze_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream landed events into a new bronze table and return it without its batch times."""
-    return _bronze_table(spark, data_dir, EVENTS)
+def bronze_events_stream(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Stream landed events into a bronze table and return it without its batch times."""
+    return _bronze_table(spark, data_dir, EVENTS, keep_in)
 
 
-def bronze_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream landed matches into a new bronze table and return it without its batch times."""
-    return _bronze_table(spark, data_dir, MATCHES)
+def bronze_matches_stream(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Stream landed matches into a bronze table and return it without its batch times."""
+    return _bronze_table(spark, data_dir, MATCHES, keep_in)
 
 
-def silver_bookings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream bronze bookings into a new silver table and return it without its batch times."""
-    return _silver_table(spark, data_dir, BOOKINGS)
+def silver_bookings_stream(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Stream bronze bookings into a silver table and return it without its batch times."""
+    return _silver_table(spark, data_dir, BOOKINGS, keep_in)
 
 
-def silver_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream bronze events into a new silver table and return it without its batch times."""
-    return _silver_table(spark, data_dir, EVENTS)
+def silver_events_stream(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Stream bronze events into a silver table and return it without its batch times."""
+    return _silver_table(spark, data_dir, EVENTS, keep_in)
 
 
-def silver_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream bronze matches into a new silver table and return it without its batch times."""
-    return _silver_table(spark, data_dir, MATCHES)
+def silver_matches_stream(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Stream bronze matches into a silver table and return it without its batch times."""
+    return _silver_table(spark, data_dir, MATCHES, keep_in)

@@ -56,7 +56,7 @@ class LiveDisplay:
 
 def gold_live_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the bookings feed while the broker's records are replayed, and return what each look showed."""
-    lake = Lake.in_scratch(spark, "live-display")
+    lake = Lake.for_job(spark, "live-display")
     display = LiveDisplay(spark, BOOKINGS, lake.job_folder("watch-bookings"))
     with scratch_folder(spark, "replay") as folder:
         records = replay_in_any_order(Tables(spark, data_dir).broker.records, folder)

@@ -59,6 +59,6 @@ class PriceAlerts(AppendJob):
         return super().backfill(tables, batches)
 
 
-def stream_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_check(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Stream landed bookings and list those at over twice or under half their movie's median price."""
-    return PriceAlerts(spark).backfill(Tables(spark, data_dir))
+    return PriceAlerts(spark, keep_in).backfill(Tables(spark, data_dir))

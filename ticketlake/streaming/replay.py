@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.numbers import floor_div
@@ -17,6 +19,8 @@ from ticketlake.sources.pace import AT_ONCE, Pace
 from ticketlake.sources.parquet import ParquetSource
 from ticketlake.streaming.runner import StreamGroup
 
+log = logging.getLogger(__name__)
+
 DEFAULT_BATCHES = 3
 
 _BATCH = "replay_batch"
@@ -28,11 +32,13 @@ class Replay:
 
     Where batches have to be cut by value, each is a folder of any number of files that waits under
     `folder` until :meth:`release` moves it into the source. The position survives a restart.
+    `own_copy` is that folder, if this run wrote it.
     """
 
     source: ParquetSource
     pace: Pace
     folder: str | None = None
+    own_copy: OwnFolder | None = None
 
     def stream(self) -> DataFrame:
         """The replayed rows as a stream."""
@@ -61,16 +67,17 @@ def replay_by(rows: DataFrame, batch_number: Column, folder: str) -> Replay:
     The rows are written once, without a shuffle. The first batch is released at once.
     """
     spark = rows.sparkSession
-    files = Files(spark)
-    if not files.exists(f"{folder}/waiting"):
-        draft = OwnFolder(files, folder, "draft")
-        rows.withColumn(_BATCH, batch_number).write.parquet(draft.path, partitionBy=_BATCH)
-        if not files.names(draft.path):
-            rows.limit(0).write.parquet(f"{draft.path}/{_BATCH}=0")
-        draft.publish_as(f"{folder}/waiting")
-    source = ParquetSource(spark, "replayed input", f"{folder}/released/*", rows.schema)
-    replay = Replay(source, AT_ONCE, folder)
-    if not files.names(f"{folder}/released"):
+    files, batches, copy = Files(spark), f"{folder}/batches", None
+    if not files.exists(batches):
+        copy = OwnFolder(files, folder, "draft")
+        waiting = f"{copy.path}/waiting"
+        rows.withColumn(_BATCH, batch_number).write.parquet(waiting, partitionBy=_BATCH)
+        if not files.names(waiting):
+            rows.limit(0).write.parquet(f"{waiting}/{_BATCH}=0")
+        copy.publish_as(batches)
+    source = ParquetSource(spark, "replayed input", f"{batches}/released/*", rows.schema)
+    replay = Replay(source, AT_ONCE, batches, copy)
+    if not files.names(f"{batches}/released"):
         replay.release()
     return replay
 
@@ -101,3 +108,24 @@ def play(replays: Sequence[Replay], streams: StreamGroup) -> None:
     streams.catch_up()
     while sum(replay.release() for replay in replays):
         streams.catch_up()
+
+
+def play_once(
+    spark: SparkSession, folder: str, queue: Callable[[], Sequence[Replay]], start: Callable[..., StreamGroup]
+) -> None:
+    """Queue replays, start streams on them, play them to the end and remove the copies that this run made.
+
+    A run that was cut short is resumed by running it again. A finished one leaves a note in `folder`
+    and is not repeated, because the streams would take a fresh copy of the same rows for new ones.
+    """
+    files, note = Files(spark), f"{folder}/replayed_at"
+    if files.exists(note):
+        log.warning("nothing is replayed: %s finished its replay at %s", folder, files.read_text(note))
+        return
+    replays = queue()
+    with start(*replays) as streams:
+        play(replays, streams)
+    files.create_text(note, datetime.now(timezone.utc).isoformat())
+    for replay in replays:
+        if replay.own_copy:
+            replay.own_copy.remove()

@@ -57,6 +57,6 @@ class UserSessions(UpsertJob):
         )
 
 
-def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_sessions(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Stream bookings into sessions per user, split by pauses of more than 30 minutes."""
-    return UserSessions(spark).backfill(Tables(spark, data_dir))
+    return UserSessions(spark, keep_in).backfill(Tables(spark, data_dir))

@@ -65,6 +65,6 @@ class StadiumRecords(AppendJob):
         return self.standing.read()
 
 
-def stream_stadium_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stadium_records(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Stream matches in order of arrival and list each that sold more than any before it in its stadium."""
-    return StadiumRecords(spark).backfill(Tables(spark, data_dir))
+    return StadiumRecords(spark, keep_in).backfill(Tables(spark, data_dir))

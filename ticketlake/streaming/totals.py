@@ -102,21 +102,21 @@ class CrowdedPlaces(UpsertJob):
         )
 
 
-def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_revenue(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Stream bookings into totals per movie and clock hour."""
-    return HourlyRevenue(spark).backfill(Tables(spark, data_dir))
+    return HourlyRevenue(spark, keep_in).backfill(Tables(spark, data_dir))
 
 
-def stream_sliding_event_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_event_tickets(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Stream the broker's events into ticket totals per event type and sliding hour."""
-    return SlidingEventTickets(spark).backfill(Tables(spark, data_dir))
+    return SlidingEventTickets(spark, keep_in).backfill(Tables(spark, data_dir))
 
 
-def stream_artist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_artist_upsert(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Stream events into totals per artist and location, writing only those that each batch changes."""
-    return ArtistLocationTotals(spark).backfill(Tables(spark, data_dir))
+    return ArtistLocationTotals(spark, keep_in).backfill(Tables(spark, data_dir))
 
 
-def stream_place_day_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_place_day_join(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Stream events and matches to find the places and days that have both."""
-    return CrowdedPlaces(spark).backfill(Tables(spark, data_dir))
+    return CrowdedPlaces(spark, keep_in).backfill(Tables(spark, data_dir))
