@@ -38,6 +38,8 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task that writes to a few partition folders keeps a file open in each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A stream that waits for a replay would otherwise list its input up to a hundred times a second.
+    "spark.sql.streaming.pollingDelay": "200ms",
 }
 
 _LOCAL_TUNING = {
@@ -47,7 +49,9 @@ _LOCAL_TUNING = {
     ),
     # A local disk is listed faster than a job to list it starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.streaming.pollingDelay": "30ms",
 }
+_FEWEST_LOCAL_PARTITIONS = 8
 
 
 def open_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -63,8 +67,8 @@ def tune(spark: SparkSession) -> SparkSession:
     settings = _TUNING
     if is_local(spark):
         # A stateful stream never merges its partitions, and the default of 200 would swamp one machine.
-        cores = spark.sparkContext.defaultParallelism
-        settings = {**_TUNING, **_LOCAL_TUNING, "spark.sql.shuffle.partitions": str(cores)}
+        partitions = max(spark.sparkContext.defaultParallelism, _FEWEST_LOCAL_PARTITIONS)
+        settings = {**_TUNING, **_LOCAL_TUNING, "spark.sql.shuffle.partitions": str(partitions)}
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -73,7 +77,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return spark.sparkContext.master.startswith("local")
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
