@@ -90,9 +90,10 @@ def test_a_running_lake_finishes_its_batch_and_stops_on_an_interrupt(spark, tmp_
     ) as process:
         watchdog = threading.Timer(180, process.kill)
         watchdog.start()
+        landed = any("landing/bookings/generation-1/table: batch 0 scanned 1 rows" in line for line in process.stdout)
         reached_gold = any("bookings batch 0: 1 rows" in line for line in process.stdout)
         process.send_signal(signal.SIGINT)
         process.wait()
         watchdog.cancel()
-    assert reached_gold and process.returncode == 0
+    assert landed and reached_gold and process.returncode == 0
     assert finished_batches(Lake(spark, f"{tmp_path}/lake").target(GOLD, BOOKINGS)) == [0]

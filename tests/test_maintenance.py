@@ -19,6 +19,7 @@ from ticketlake.operators.layers import to_bronze, to_silver
 from ticketlake.plans.feeds import BOOKINGS, EVENTS
 from ticketlake.plans.layers import BRONZE
 from ticketlake.quality.rejects import split_off_rejects
+from ticketlake.sources.files import Files
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.staged import SnapshotTable
 from ticketlake.tables import Tables
@@ -107,6 +108,14 @@ def test_compaction_keeps_every_row_and_follows_the_target_size(spark, scattered
     assert file_counts[1] > 20
 
 
+def test_a_busy_day_of_copies_is_spread_evenly_over_its_files(spark, scattered, tmp_path):
+    compacted = compacted_in(spark, tmp_path)
+    compact_by_day(scattered, compacted, Files(spark).size(scattered.path) // 8 + 1)
+    files = compacted.read().groupBy("sent_date", "_metadata.file_path").count()
+    assert rows_of(files, "sent_date") == [(date(2026, 3, 2),)] * 6 + [(date(2026, 3, 3),)] * 2
+    assert all(20 < rows < 90 for (rows,) in rows_of(files, "count"))
+
+
 def test_readers_never_see_a_compaction_that_differs_from_its_source(spark, scattered, tmp_path):
     compact_by_day(scattered, compacted_in(spark, tmp_path))
     add_file(scattered.path, "bronze_bookings", [sale()])

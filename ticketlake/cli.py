@@ -20,6 +20,7 @@ from ticketlake.plans.layers import BRONZE, LANDING, LAYERS, SILVER
 from ticketlake.session import open_session
 from ticketlake.sources.pace import LIVE
 from ticketlake.streaming.gold import CUMULATIVE, GOLD_MODES
+from ticketlake.streaming.progress import progress_logged
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -35,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = dict(options.conf)
     if options.local and getattr(options, "kafka", None):
         settings.setdefault("spark.jars.packages", _KAFKA_CONNECTOR)
-    with open_session(options.local, settings) as spark:
+    with open_session(options.local, settings) as spark, progress_logged(spark):
         return execute(spark, options)
 
 

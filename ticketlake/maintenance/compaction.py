@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.errors import VerificationError
@@ -24,11 +24,13 @@ from ticketlake.tables import Tables
 
 TARGET_FILE_BYTES = 256 << 20
 
-_SCATTERED_FILES_PER_CORE = 16
+# Silver is stored in about this many files, or in more where a file would exceed the rows of a usual batch.
+_FEWEST_SMALL_FILES = 64
+_ROWS_PER_BATCH = 200_000
 
 
 def compact_by_day(source: ParquetSource, compacted: DayTable, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Store an append-only layer by the UTC `sent_date` of `kafka_timestamp`, in files of up to the target size.
+    """Store an append-only layer by the UTC `sent_date` of `kafka_timestamp`, in files of about the target size.
 
     Only days that have gained rows since the last compaction are written, a busy one by as many tasks
     as it needs files. The new files are compared with the source before readers of `compacted` switch
@@ -46,8 +48,8 @@ def compact_by_day(source: ParquetSource, compacted: DayTable, target_file_bytes
         .where(F.col("kafka_timestamp") >= F.timestamp_micros(F.lit(planned["since"]).cast("bigint")))
         .join(broadcast_if_small(days, planned["size"]), "sent_date")
     )
-    writers = max(planned["files"], source.spark.sparkContext.defaultParallelism)
-    arranged = due.repartition(writers, "sent_date", F.pmod("place", "files")).select(rows.columns)
+    file_number = (F.col("first_file") + F.pmod("place", "files")).cast("int")
+    arranged = due.repartitionById(max(planned["files"], 1), file_number).select(rows.columns)
 
     def verify(written: DataFrame) -> None:
         expected, actual = side_by_side(source.spark, _fingerprint, [due.select(rows.columns), written])
@@ -65,7 +67,9 @@ def _days_to_write(rows: DataFrame, compacted: DayTable, files_in_all: float) ->
     if compacted.exists():
         days = days.join(compacted.read().groupBy("sent_date").count(), ["sent_date", "count"], "left_anti")
     rows_per_file = max(1, math.floor(totals["rows"] / files_in_all))
-    return days.select("sent_date", "since", F.ceil(F.col("count") / rows_per_file).alias("files"))
+    days = days.select("sent_date", "since", F.ceil(F.col("count") / rows_per_file).alias("files"))
+    # One row per calendar day, so this window is small.
+    return days.withColumn("first_file", F.sum("files").over(Window.orderBy("sent_date")) - F.col("files"))
 
 
 def _fingerprint(rows: DataFrame) -> Row:
@@ -77,9 +81,10 @@ def _fingerprint(rows: DataFrame) -> Row:
 def silver_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Store silver events in many files, compact them by day and measure every day of the result."""
     lake = Lake.for_job(spark, "compaction")
-    silver = to_silver(Tables(spark, data_dir).bronze(EVENTS), EVENTS)
-    scattered = silver.repartition(_SCATTERED_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
-    scattered.write.parquet(lake.target(SILVER, EVENTS).table)
+    bronze = Tables(spark, data_dir).bronze(EVENTS)
+    rows_per_file = min(math.ceil(bronze.count() / _FEWEST_SMALL_FILES), _ROWS_PER_BATCH)
+    writer = to_silver(bronze, EVENTS).write.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(lake.target(SILVER, EVENTS).table)
 
     compacted = lake.compacted_table(SILVER, EVENTS)
     compact_by_day(lake.source(SILVER, EVENTS), compacted, target_file_bytes)

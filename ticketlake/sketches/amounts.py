@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.plans.feeds import Feed
+from ticketlake.sketches.merging import in_few_tasks
 from ticketlake.tables import Tables, across_feeds
 
 _PERCENTS = (50, 90, 99)
@@ -16,7 +17,7 @@ _ACCURACY = 4000
 def hourly_quantiles(sales: DataFrame, feed: Feed) -> DataFrame:
     """Per hour of the day, the exact number of sales and estimated percentiles of their amounts."""
     estimates = F.percentile_approx(feed.amount, [percent / 100 for percent in _PERCENTS], _ACCURACY)
-    return sales.groupBy(F.col(feed.time_part("hour")).alias("sale_hour")).agg(
+    return in_few_tasks(sales).groupBy(F.col(feed.time_part("hour")).alias("sale_hour")).agg(
         F.count("*").alias("row_count"),
         *(estimates[index].alias(f"p{percent}_amount") for index, percent in enumerate(_PERCENTS)),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.times import utc_date
 from ticketlake.plans.feeds import BOOKINGS
+from ticketlake.sketches.merging import in_few_tasks
 from ticketlake.sources.scratch import folder_to_keep
 from ticketlake.sources.staged import SnapshotTable
 from ticketlake.streaming.job import UpsertJob
@@ -35,7 +36,8 @@ class MovieAudience(UpsertJob):
     def changes(self, bookings: DataFrame) -> DataFrame:
         """The exact count and the estimate per movie."""
         users = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("user_name"), _THETA_BITS))
-        return bookings.groupBy("movie").agg(F.count("*").alias("total_bookings"), users.alias("approx_users"))
+        movies = in_few_tasks(bookings).groupBy("movie")
+        return movies.agg(F.count("*").alias("total_bookings"), users.alias("approx_users"))
 
 
 class DailyUsers:
@@ -46,7 +48,7 @@ class DailyUsers:
 
     def add(self, bookings: DataFrame) -> None:
         """Merge bookings into the stored sketches. A user who is added again still counts once."""
-        days = bookings.groupBy(utc_date("kafka_timestamp").alias("sent_date")).agg(
+        days = in_few_tasks(bookings).groupBy(utc_date("kafka_timestamp").alias("sent_date")).agg(
             F.hll_sketch_agg(F.xxhash64("user_name"), _HLL_BITS).alias("users")
         )
         if self.table.exists():

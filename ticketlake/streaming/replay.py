@@ -15,7 +15,7 @@ from ticketlake.functions.numbers import floor_div
 from ticketlake.functions.times import utc_period
 from ticketlake.sources.broker import FolderBroker
 from ticketlake.sources.files import Files, OwnFolder
-from ticketlake.sources.pace import AT_ONCE, Pace
+from ticketlake.sources.pace import AT_ONCE, LIVE, Pace
 from ticketlake.sources.parquet import ParquetSource
 from ticketlake.streaming.runner import StreamGroup
 
@@ -100,7 +100,7 @@ def replay_in_any_order(source: ParquetSource, folder: str, batches: int = DEFAU
     file_count = len(rows.inputFiles())
     if file_count < batches:
         return replay_in_order(rows, "kafka_timestamp", folder, batches)
-    return Replay(source, Pace(seconds=0, max_files=math.ceil(file_count / batches)))
+    return Replay(source, Pace(seconds=0, max_files=min(math.ceil(file_count / batches), LIVE.max_files)))
 
 
 def play(replays: Sequence[Replay], streams: StreamGroup) -> None:

@@ -28,7 +28,7 @@ def start_appending(rows: DataFrame, target: StreamTarget, pace: Pace, default_s
     spark = tune(rows.sparkSession)
     require_matching_checkpoint(spark, target, last_logged_batch(spark, f"{target.table}/_spark_metadata"))
     writer = pace.schedule(rows.writeStream, default_seconds)
-    return writer.start(target.table, format="parquet", checkpointLocation=target.checkpoint)
+    return writer.start(target.table, format="parquet", queryName=target.table, checkpointLocation=target.checkpoint)
 
 
 def start_batches(
@@ -43,7 +43,7 @@ def start_batches(
     spark = tune(rows.sparkSession)
     require_matching_checkpoint(spark, target, progress.latest())
     writer = pace.schedule(rows.writeStream.foreachBatch(handle), default_seconds)
-    return writer.start(outputMode="update", checkpointLocation=target.checkpoint)
+    return writer.start(outputMode="update", queryName=target.table, checkpointLocation=target.checkpoint)
 
 
 class StreamGroup:

@@ -36,6 +36,7 @@ class StadiumRecords(AppendJob):
         contenders = self._above_standing_record(batch, batch_id).groupBy(*_CONTENDER).agg(first)
         compared = with_running(contenders, ["stadium"], ["first"], best_before=max_before("tickets_sold"))
         beaten = F.greatest("best_before", "standing_record")
+        # Each record sells more than the one before, so a stadium has no more records than seats.
         rising = Window.partitionBy("stadium").orderBy("tickets_sold")
         records = compared.where(beaten.isNull() | (F.col("tickets_sold") > beaten)).select(
             "stadium",
