@@ -140,9 +140,8 @@ def _taste_matrix(pairs: DataFrame, size: int) -> np.ndarray:
     return np.log((observed + _PRIOR_USERS) / (expected + _PRIOR_USERS))
 
 
-def count_hits(recommendations: DataFrame, later_bookings: DataFrame) -> int:
+def count_hits(recommendations: DataFrame, booked: DataFrame) -> int:
     """How many users went on to book a movie that was recommended to them."""
-    booked = later_bookings.select("user_name", "movie").distinct()
     return recommendations.join(booked, ["user_name", "movie"], "left_semi").select("user_name").distinct().count()
 
 
@@ -154,7 +153,7 @@ def movie_recommendations(
     recommender = Recommender(bookings, cutoff)
     stored = SnapshotTable(spark, folder_to_keep(spark, keep_in, "recommendations"))
     stored.replace(recommender.by_taste())
-    later = bookings.where(~sent_before(cutoff))
+    later = pin(bookings.where(~sent_before(cutoff)).select("user_name", "movie").distinct())
     hits = count_hits(stored.read(), later), count_hits(recommender.by_audience(), later)
     log.info("users who booked a recommended movie: %d by taste, %d by audience alone", *hits)
     return stored.read()

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.sources.scratch import pin, scratch_folder, store
+from ticketlake.sources.scratch import pin, scratch_folder, store, store_and_count
 
 
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -23,8 +23,9 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
         paths = (f"{folder}/{number}" for number in itertools.count())
         labelled = nodes.withColumn("component", F.col("node"))
         while True:
-            links = store(links.select("source", "target").where(F.col("source") != F.col("target")), next(paths))
-            if links.isEmpty():
+            links = links.select("source", "target").where(F.col("source") != F.col("target"))
+            links, link_count = store_and_count(links, next(paths))
+            if not link_count:
                 return pin(labelled)
             roots = _roots(links, paths)
             labelled = _moved_to_root(labelled, "component", roots)
@@ -37,9 +38,11 @@ def _roots(links: DataFrame, paths: Iterator[str]) -> DataFrame:
         F.min(F.least("source", "target")).alias("root")
     )
     roots = store(hooks, next(paths))
-    while not roots.join(roots.select(F.col("child").alias("root")), "root", "left_semi").isEmpty():
-        roots = store(_moved_to_root(roots, "root", roots), next(paths))
-    return roots
+    while True:
+        jumped = _moved_to_root(roots.withColumn("before", F.col("root")), "root", roots)
+        roots, moved = store_and_count(jumped, next(paths), F.col("root") != F.col("before"))
+        if not moved:
+            return roots
 
 
 def _moved_to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def shared_members(
     item_count: int,
     row_count: int,
     items_per_tile: int = 1024,
-    rows_per_block: int = 1_000_000,
+    rows_per_block: int = 250_000,
 ) -> DataFrame:
     """`item_a` < `item_b` and the number of members that they have `shared`, if any.
 

@@ -60,14 +60,16 @@ def with_running(
     ranged = rows.repartitionByRange(*keys, *order)
     # Range bounds are sampled. Pinning makes sure that both readers, and retried tasks, see the same slices.
     sliced, slices = pin_and_measure(ranged.withColumn(_SLICE, F.spark_partition_id()), last=F.max(_SLICE))
-    carried = _carried_over(sliced, keys, outputs)
+    slice_count = (slices["last"] or 0) + 1
+    carried = _carried_over(sliced if slice_count > 1 else sliced.limit(0), keys, outputs)
 
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     # The window's own shuffle would hash several slices of a hot group into one task and none into others.
-    one_per_task = sliced.repartitionById((slices["last"] or 0) + 1, _SLICE)
+    one_per_task = sliced.repartitionById(slice_count, _SLICE)
     local = one_per_task.withColumns({name: output.over(output.value, in_slice) for name, output in outputs.items()})
     same_part = [F.col(name).eqNullSafe(F.col(_carried(name))) for name in (_SLICE, *keys)]
     combined = (output.combine(F.col(_carried(name)), F.col(name)).alias(name) for name, output in outputs.items())
+    # At most two rows per shuffle partition are carried, whatever the size of the data.
     return local.join(F.broadcast(carried), same_part, "left").select(*rows.columns, *combined)
 
 

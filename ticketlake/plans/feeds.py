@@ -56,6 +56,7 @@ class Feed:
         return "timestamp" if column == self.event_time else _JSON_NAMES.get(column, column)
 
 
+# Each feed's topic, routing label and column names, as its senders and readers know them.
 BOOKINGS = Feed(
     name="bookings",
     topic="movies",

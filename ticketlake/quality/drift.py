@@ -13,31 +13,45 @@ from ticketlake.tables import Tables, across_feeds
 def field_usage(landed: DataFrame, feed: Feed) -> DataFrame:
     """How many messages have each top-level field with each JSON type, and from when to when.
 
-    A field that a message repeats counts once, with its last value.
+    A field that a message repeats counts once, with its last value. Most messages have the same shape,
+    so shapes are counted first and only then taken apart into fields.
     """
-    text, names, position = F.col("msg_value"), F.col("names"), F.col("pos")
-    messages = landed.select("kafka_timestamp", text, F.explode(F.array(object_fields(mark_strings(text)))))
-    messages = messages.withColumn("names", F.map_keys("col"))
-    messages = messages.withColumn("has_repeats", F.size(F.array_distinct(names)) < F.size(names))
-    entries = messages.select("kafka_timestamp", text, names, "has_repeats", F.posexplode("col"))
-
-    marked_name = F.col("key")
-    comes_again = F.array_contains(F.slice(names, position + 2, F.size(names)), marked_name)
-    # Marking puts a space in front of a name. It alters one with quotes further, so that is read unmarked.
-    has_quotes = marked_name.contains('"') | marked_name.contains("'")
-    name = F.when(has_quotes, F.get(F.map_keys(object_fields(text)), position)).otherwise(F.substr("key", F.lit(2)))
+    shapes = _shapes(landed).groupBy("names", "types")
+    shapes = shapes.agg(
+        F.count("*").alias("messages"),
+        F.min("kafka_timestamp").alias("first_seen"),
+        F.max("kafka_timestamp").alias("last_seen"),
+    )
+    names, position = F.col("names"), F.col("position")
+    comes_again = F.array_contains(F.slice(names, position + 2, F.size(names)), F.col("field_name"))
     usage = (
-        entries.where(~(F.col("has_repeats") & comes_again))
-        .groupBy(name.alias("field_name"), marked_type(F.col("value")).alias("json_type"))
+        shapes.select("*", F.posexplode(names).alias("position", "field_name"))
+        .where(~comes_again)
+        .groupBy("field_name", F.get("types", position).alias("json_type"))
         .agg(
-            F.count("*").alias("messages"),
-            F.min("kafka_timestamp").alias("first_seen"),
-            F.max("kafka_timestamp").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
     return usage.withColumn("declared", F.col("field_name").isin(*map(feed.json_name, feed.payload_types)))
 
 
+def _shapes(landed: DataFrame) -> DataFrame:
+    """The `names` and `types` of each message's fields, repeats included; null unless it is an object."""
+    text = F.col("msg_value")
+    messages = landed.withColumn("marked", F.explode(F.array(object_fields(mark_strings(text)))))
+    marked_names = F.map_keys("marked")
+    # Marking puts a space in front of a name. It alters one with quotes further, so that is read unmarked.
+    has_quotes = F.array_join(marked_names, "").rlike("[\"']")
+    unmarked_names = F.transform(marked_names, lambda name: F.substr(name, F.lit(2)))
+    return messages.select(
+        "kafka_timestamp",
+        F.when(has_quotes, F.map_keys(object_fields(text))).otherwise(unmarked_names).alias("names"),
+        F.transform(F.map_values("marked"), marked_type).alias("types"),
+    )
+
+
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types in every feed's landed messages, and whether bronze knows them."""
     return across_feeds(Tables(spark, data_dir).landed, field_usage)

@@ -45,21 +45,21 @@ def with_reject_reason(landed: DataFrame, feed: Feed) -> DataFrame:
 def split_off_rejects(landed: DataFrame, feed: Feed, silver: SnapshotTable, quarantine: SnapshotTable) -> None:
     """Store every landed message in one of two tables, parsing it once, and verify that none went missing."""
     rejected = F.col("reason").isNotNull()
-    judged = (
+    checked = (
         with_reject_reason(landed, feed)
         .withColumns({"msg_value": F.when(rejected, F.col("msg_value")), "ingested_at": F.current_timestamp()})
         .drop("msg_key", "topic")
         .persist(StorageLevel.DISK_ONLY)
     )
     try:
-        silver.replace(to_silver(judged.where(~rejected), feed))
+        silver.replace(to_silver(checked.where(~rejected), feed))
         quarantine.replace(
-            judged.where(rejected).select(
+            checked.where(rejected).select(
                 F.lit(feed.name).alias("feed"), "msg_partition", "msg_offset", "kafka_timestamp", "msg_value", "reason"
             )
         )
     finally:
-        judged.unpersist()
+        checked.unpersist()
     expected, stored = landed.count(), silver.read().count() + quarantine.read().count()
     if stored != expected:
         raise VerificationError(f"{expected} {feed.name} were landed but {stored} are in silver or quarantine")

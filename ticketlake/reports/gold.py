@@ -20,9 +20,12 @@ from ticketlake.tables import Tables
 
 def rebuild_gold(bronze: DataFrame, tables: Sequence[GoldTable], lake: Lake) -> list[DataFrame]:
     """Replace some of a feed's gold tables by summaries of all of bronze, in one scan, and read them back."""
-    totals = stamped(totals_from_bronze(bronze, tables))
-    if len(tables) > 1:
-        totals = pin(totals)
+    return publish_totals(totals_from_bronze(bronze, tables), tables, lake)
+
+
+def publish_totals(totals: DataFrame, tables: Sequence[GoldTable], lake: Lake) -> list[DataFrame]:
+    """Replace gold tables by what the totals, which are computed once, hold for each, and read them back."""
+    totals = pin(stamped(totals)) if len(tables) > 1 else stamped(totals)
 
     def publish(table: GoldTable) -> DataFrame:
         stored = lake.gold_table(table)

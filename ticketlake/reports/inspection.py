@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from ticketlake.display import text_table
 from ticketlake.functions.numbers import sum_or_zero
 from ticketlake.operators.frames import stack
+from ticketlake.operators.gold import totals_of
 from ticketlake.operators.layers import to_silver
 from ticketlake.plans.feeds import BOOKINGS, Feed
 from ticketlake.plans.gold import GOLD_TABLES, REVENUE, ROWS
 from ticketlake.plans.layers import BRONZE, GOLD, LANDING, LAYERS, SILVER
-from ticketlake.reports.gold import rebuild_gold
+from ticketlake.reports.gold import publish_totals
 from ticketlake.session import side_by_side
 from ticketlake.sources.lake import Lake
 from ticketlake.tables import Tables
@@ -91,7 +92,7 @@ def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and gold for the bookings feed, then report the shape of all its seven tables."""
     inputs, lake = Tables(spark, data_dir), Lake.for_job(spark, "layer-summary")
     given = [StoredTable(layer, layer, inputs.source(layer, BOOKINGS).read_as_stored()) for layer in (LANDING, BRONZE)]
-    bronze = inputs.bronze(BOOKINGS)
-    to_silver(bronze, BOOKINGS).write.parquet(lake.target(SILVER, BOOKINGS).table)
-    rebuild_gold(bronze, GOLD_TABLES[BOOKINGS], lake)
+    silver, gold_tables = lake.source(SILVER, BOOKINGS), GOLD_TABLES[BOOKINGS]
+    to_silver(inputs.bronze(BOOKINGS), BOOKINGS).write.parquet(silver.path)
+    publish_totals(totals_of(silver.read(), gold_tables), gold_tables, lake)
     return summarise(given + stored_tables(lake, BOOKINGS, (SILVER, GOLD)))

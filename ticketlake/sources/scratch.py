@@ -11,6 +11,7 @@ import tempfile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlake.errors import StorageError
 from ticketlake.session import is_local
@@ -52,12 +53,22 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def pin_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`pin` rows and evaluate aggregates over all of them in the same pass."""
-    measured = Observation()
-    pinned = pin(rows.observe(measured, *(value.alias(name) for name, value in aggregates.items())))
-    return pinned, measured.get
+    observed, measured = _observed(rows, aggregates)
+    return pin(observed), measured.get
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and read them back. Unlike :func:`pin`, this tells Spark their size."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_and_count(rows: DataFrame, path: str, where: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`store` rows and count them, or those that meet a condition, in the same pass."""
+    observed, measured = _observed(rows, {"count": F.count("*") if where is None else F.count_if(where)})
+    return store(observed, path), measured.get["count"]
+
+
+def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    measured = Observation()
+    return rows.observe(measured, *(value.alias(name) for name, value in aggregates.items())), measured

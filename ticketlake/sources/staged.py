@@ -217,6 +217,10 @@ class KeyedTable(StagedTable):
         """The current row of every key. Null keys equal each other."""
         return self._current_rows().drop(self._NUMBER)
 
+    def read_shuffled_by(self, key: str) -> DataFrame:
+        """The current rows, for a reader that would shuffle them by one of the keys anyway; it then need not."""
+        return self._newest(self._read(*self._folders_in_use()).repartition(key)).drop(self._NUMBER)
+
     def read_last_upsert(self) -> DataFrame:
         """The rows that the latest upsert inserted or changed."""
         return self._read(self.folder(self._required_numbers()[-1])).drop(self._NUMBER)
@@ -233,10 +237,12 @@ class KeyedTable(StagedTable):
         if not later:
             return base
         upserts = self._read(*later)
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(self._NUMBER))
-        changed = upserts.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         untouched = base.join(upserts, [base[key].eqNullSafe(upserts[key]) for key in self._keys], "left_anti")
-        return untouched.unionByName(changed.select(base.columns))
+        return untouched.unionByName(self._newest(upserts))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        last_number = F.max(self._NUMBER).over(Window.partitionBy(*self._keys))
+        return rows.withColumn("_is_newest", F.col(self._NUMBER) == last_number).where("_is_newest").drop("_is_newest")
 
     def _merge_if_worthwhile(self, number: int) -> None:
         base_bytes, *later_bytes = map(self._files.size, self._folders_in_use())

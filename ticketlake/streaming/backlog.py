@@ -52,15 +52,19 @@ class BacklogCatchUp:
 
     def log_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch's counts to the log unless they are there."""
-        earlier_rows = self.batch_log.read_batch(batch_id - 1).first().silver_rows if batch_id else 0
         kept = is_valid(self._feed)
-        entry = batch.agg(
+        amount = F.when(kept, sale_amount(self._feed))
+        rows = batch.select("ingested_at", amount.alias("amount"), kept.cast("bigint").alias("silver_rows"))
+        if batch_id:
+            so_far = self.batch_log.read_batch(batch_id - 1).select("silver_rows")
+            rows = rows.unionByName(so_far, allowMissingColumns=True)
+        entry = rows.agg(
             utc_period(F.min("ingested_at"), self._period).alias(f"{self._period}_start"),
             F.lit(batch_id + 1).alias("batch_number"),
-            F.count("*").alias("input_rows"),
-            F.count_if(kept).alias("kept_rows"),
-            sum_or_zero(F.when(kept, sale_amount(self._feed))).alias("batch_revenue"),
-            (F.count_if(kept) + earlier_rows).alias("silver_rows"),
+            F.count("ingested_at").alias("input_rows"),
+            F.count("amount").alias("kept_rows"),
+            sum_or_zero("amount").alias("batch_revenue"),
+            F.sum("silver_rows").alias("silver_rows"),
         )
         self.batch_log.append(entry.where(F.col("input_rows") > 0), batch_id)
 

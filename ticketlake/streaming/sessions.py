@@ -43,7 +43,7 @@ class UserSessions(UpsertJob):
         """One row per session as of the last finished batch, open sessions included."""
         in_order = Window.partitionBy("user_name").orderBy("slot")
         pause = F.unix_micros("first_booking") - F.unix_micros(F.lag("last_booking").over(in_order))
-        slots = super().read().withColumn("starts_session", pause > micros(SESSION_GAP))
+        slots = self.table.read_shuffled_by("user_name").withColumn("starts_session", pause > micros(SESSION_GAP))
         return (
             slots.withColumn("session", F.count_if("starts_session").over(in_order))
             .groupBy("user_name", "session")
