@@ -6,6 +6,7 @@ import shutil
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import NOON, add_file, frame, message, sale, write_tables
 from tests.comparing import assert_same_rows, expected_by_sql, rows_of
@@ -15,13 +16,14 @@ from ticketlake.operators.layers import to_silver
 from ticketlake.plans.feeds import BOOKINGS, MATCHES
 from ticketlake.plans.gold import GOLD_TABLES, REVENUE_PER_MOVIE, SEATS_PER_MOVIE
 from ticketlake.plans.layers import BRONZE, GOLD, LANDING, LAYERS, SILVER, upstream_of
+from ticketlake.reports.gold import rebuild_gold
 from ticketlake.reports.inspection import layer_totals
 from ticketlake.sources.broker import FolderBroker
 from ticketlake.sources.lake import Lake, StreamTarget
 from ticketlake.sources.pace import DRAIN, Pace
 from ticketlake.sources.staged import SnapshotTable
 from ticketlake.streaming.backlog import BacklogCatchUp, backlog_catch_up
-from ticketlake.streaming.flow import start_layers
+from ticketlake.streaming.flow import broker_to_gold_matches, start_layers
 from ticketlake.streaming.gold import CUMULATIVE, LATEST_BATCH, GoldWriter, stacked_gold
 from ticketlake.streaming.layers import silver_bookings_stream
 from ticketlake.streaming.live_display import LiveDisplay
@@ -97,6 +99,27 @@ def test_latest_batch_gold_shows_the_last_batch_that_had_rows(site):
         site.run([GOLD], gold_mode=CUMULATIVE)
 
 
+def test_an_empty_first_batch_leaves_rebuilt_tables_alone_and_the_stream_restartable(spark, site):
+    rebuild_gold(frame(spark, "bronze_bookings", [sale(movie="rebuilt")]), GOLD_TABLES[BOOKINGS], site.lake)
+    site.send(message(seats=0))
+    site.run(gold_mode=LATEST_BATCH)
+    assert site.revenue() == [("Rebuilt", 200)]
+    site.send(message())
+    site.run(gold_mode=LATEST_BATCH)
+    assert site.revenue() == [("Nebula", 200)]
+
+
+def test_a_replay_through_all_layers_resumes_after_gold_failed(spark, awkward_dir, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("disk gone")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk gone"):
+        patch.setattr(GoldWriter, "_publish", fail)
+        broker_to_gold_matches(spark, awkward_dir, str(tmp_path))
+    resumed = broker_to_gold_matches(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(resumed, expected_by_sql(broker_to_gold_matches, awkward_dir))
+
+
 def test_a_report_holds_the_leading_rows_of_each_table(spark, site):
     rows = [
         sale(movie=f"m{n}", city=f"c{n}", price=n + 1, booking_timestamp=NOON + timedelta(hours=n)) for n in range(30)

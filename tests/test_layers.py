@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, message, sale, utc
+from tests.builders import frame, message, sale, utc, write_tables
 from tests.comparing import assert_same_rows, rows_of
 from ticketlake.maintenance.publishing import publish_feed_messages
 from ticketlake.operators.gold import add_totals, totals_from_bronze, totals_of
@@ -120,6 +120,12 @@ def test_totals_of_parts_add_up_to_the_totals_of_the_whole(spark, awkward_dir, f
     assert_same_rows(added, totals_from_bronze(tables.bronze(feed), GOLD_TABLES[feed]))
 
 
+def test_a_rebuild_replaces_the_kept_gold_table(spark, tmp_path):
+    for city in ("Ash", "Elm"):
+        data = write_tables(tmp_path / city, bronze_bookings=[sale(city=city)])
+        assert rows_of(gold_revenue_per_city(spark, data, f"{tmp_path}/lake"), "city") == [(city,)]
+
+
 def test_gold_tables_are_presented_in_order(spark, awkward_dir):
     revenue = [row.total_revenue for row in gold_revenue_per_city(spark, awkward_dir).collect()]
     hours = [row.booking_hour for row in gold_bookings_by_hour(spark, awkward_dir).collect()]

@@ -15,6 +15,7 @@ from ticketlake.plans.gold import GOLD_TABLES
 from ticketlake.quality.sampling import stratified_booking_sample
 from ticketlake.reports.gold import top_artists_by_revenue
 from ticketlake.reports.revenue import top_movies_per_city
+from ticketlake.streaming.sessions import stream_user_sessions
 from ticketlake.tables import Tables
 
 
@@ -55,6 +56,10 @@ def test_four_gold_tables_take_one_scan_and_one_shuffle(tables, plan_of):
     assert "partial_sum" in plan
 
 
+def test_stored_slots_become_sessions_in_one_shuffle(spark, awkward_dir, plan_of):
+    assert steps(plan_of(stream_user_sessions(spark, awkward_dir)), "Exchange") == 1
+
+
 def test_a_top_list_is_not_a_global_sort(spark, data_dir, plan_of):
     plan = plan_of(top_artists_by_revenue(spark, data_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

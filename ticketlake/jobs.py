@@ -1,4 +1,8 @@
-"""The catalogue of jobs. A job is a public function of `(spark, data_dir)` that returns a DataFrame."""
+"""The catalogue of jobs. A job is a public function of `(spark, data_dir)` that returns a DataFrame.
+
+Most jobs that store something also take `keep_in`: the folder for their tables, checkpoints or model.
+Without it they use a new scratch folder.
+"""
 
 from __future__ import annotations
 

@@ -52,13 +52,14 @@ def gold_report(lake: Lake, feed: Feed) -> DataFrame:
     )
 
 
-def _rebuilt(spark: SparkSession, data_dir: str, table: GoldTable) -> DataFrame:
-    (rows,) = rebuild_gold(Tables(spark, data_dir).bronze(table.feed), [table], Lake.for_job(spark, table.name))
+def _rebuilt(spark: SparkSession, data_dir: str, table: GoldTable, keep_in: str | None) -> DataFrame:
+    lake = Lake.for_job(spark, table.name, keep_in)
+    (rows,) = rebuild_gold(Tables(spark, data_dir).bronze(table.feed), [table], lake)
     return rows.drop(UPDATED_AT).orderBy(presentation_order(table))
 
 
-def _reported(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lake.for_job(spark, f"gold-report-{feed.name}")
+def _reported(spark: SparkSession, data_dir: str, feed: Feed, keep_in: str | None) -> DataFrame:
+    lake = Lake.for_job(spark, f"gold-report-{feed.name}", keep_in)
     rebuild_gold(Tables(spark, data_dir).bronze(feed), GOLD_TABLES[feed], lake)
     return gold_report(lake, feed)
 
@@ -68,79 +69,79 @@ def _leaders(spark: SparkSession, data_dir: str, table: GoldTable) -> DataFrame:
     return leading_rows(table_rows(totals, table), table)
 
 
-def gold_bookings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_bookings_report(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Store the four bookings gold tables and list their leading rows."""
-    return _reported(spark, data_dir, BOOKINGS)
+    return _reported(spark, data_dir, BOOKINGS, keep_in)
 
 
-def gold_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_events_report(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Store the four events gold tables and list their leading rows."""
-    return _reported(spark, data_dir, EVENTS)
+    return _reported(spark, data_dir, EVENTS, keep_in)
 
 
-def gold_matches_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_matches_report(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Store the four matches gold tables and list their leading rows."""
-    return _reported(spark, data_dir, MATCHES)
+    return _reported(spark, data_dir, MATCHES, keep_in)
 
 
-def gold_revenue_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_revenue_per_movie(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Rebuild the table of revenue, bookings, mean price and seats per movie."""
-    return _rebuilt(spark, data_dir, gold.REVENUE_PER_MOVIE)
+    return _rebuilt(spark, data_dir, gold.REVENUE_PER_MOVIE, keep_in)
 
 
-def gold_revenue_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_revenue_per_city(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Rebuild the table of revenue, bookings and mean booking value per city."""
-    return _rebuilt(spark, data_dir, gold.REVENUE_PER_CITY)
+    return _rebuilt(spark, data_dir, gold.REVENUE_PER_CITY, keep_in)
 
 
-def gold_seats_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_seats_per_movie(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Rebuild the table of seats sold and mean seats per booking for each movie."""
-    return _rebuilt(spark, data_dir, gold.SEATS_PER_MOVIE)
+    return _rebuilt(spark, data_dir, gold.SEATS_PER_MOVIE, keep_in)
 
 
-def gold_bookings_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_bookings_by_hour(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Rebuild the table of bookings and revenue per hour of the day."""
-    return _rebuilt(spark, data_dir, gold.BOOKINGS_BY_HOUR)
+    return _rebuilt(spark, data_dir, gold.BOOKINGS_BY_HOUR, keep_in)
 
 
-def gold_revenue_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_revenue_per_artist(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Rebuild the table of revenue, events, mean price and tickets per artist."""
-    return _rebuilt(spark, data_dir, gold.REVENUE_PER_ARTIST)
+    return _rebuilt(spark, data_dir, gold.REVENUE_PER_ARTIST, keep_in)
 
 
-def gold_revenue_per_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_revenue_per_event_type(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Rebuild the table of revenue, events and tickets per event type."""
-    return _rebuilt(spark, data_dir, gold.REVENUE_PER_EVENT_TYPE)
+    return _rebuilt(spark, data_dir, gold.REVENUE_PER_EVENT_TYPE, keep_in)
 
 
-def gold_tickets_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_tickets_per_location(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Rebuild the table of tickets, events and revenue per location."""
-    return _rebuilt(spark, data_dir, gold.TICKETS_PER_LOCATION)
+    return _rebuilt(spark, data_dir, gold.TICKETS_PER_LOCATION, keep_in)
 
 
-def gold_events_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_events_by_hour(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Rebuild the table of events and revenue per hour of the day."""
-    return _rebuilt(spark, data_dir, gold.EVENTS_BY_HOUR)
+    return _rebuilt(spark, data_dir, gold.EVENTS_BY_HOUR, keep_in)
 
 
-def gold_revenue_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_revenue_per_team(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Rebuild the table of revenue, matches, mean price and tickets per first-listed team."""
-    return _rebuilt(spark, data_dir, gold.REVENUE_PER_TEAM)
+    return _rebuilt(spark, data_dir, gold.REVENUE_PER_TEAM, keep_in)
 
 
-def gold_revenue_per_stadium(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_revenue_per_stadium(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Rebuild the table of revenue, matches and tickets per stadium."""
-    return _rebuilt(spark, data_dir, gold.REVENUE_PER_STADIUM)
+    return _rebuilt(spark, data_dir, gold.REVENUE_PER_STADIUM, keep_in)
 
 
-def gold_tickets_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_tickets_per_team(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Rebuild the table of tickets sold and mean tickets per match for each first-listed team."""
-    return _rebuilt(spark, data_dir, gold.TICKETS_PER_TEAM)
+    return _rebuilt(spark, data_dir, gold.TICKETS_PER_TEAM, keep_in)
 
 
-def gold_matches_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_matches_by_hour(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Rebuild the table of matches and revenue per hour of the day."""
-    return _rebuilt(spark, data_dir, gold.MATCHES_BY_HOUR)
+    return _rebuilt(spark, data_dir, gold.MATCHES_BY_HOUR, keep_in)
 
 
 def top_artists_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,9 @@ from ticketlake.plans.layers import BRONZE, GOLD, LANDING, LAYERS, upstream_of
 from ticketlake.sources.broker import Broker
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.pace import AT_ONCE, LIVE, Pace
-from ticketlake.sources.scratch import scratch_folder
 from ticketlake.streaming.gold import CUMULATIVE, BatchReport, log_report, stacked_gold, start_gold
 from ticketlake.streaming.layers import start_bronze, start_landing, start_silver
-from ticketlake.streaming.replay import play, replay_in_any_order
+from ticketlake.streaming.replay import play_once, replay_in_any_order
 from ticketlake.streaming.runner import StreamGroup, starting_together
 from ticketlake.tables import Tables
 
@@ -59,27 +58,29 @@ def start_layers(
     return streams
 
 
-def _broker_to_gold(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lake.for_job(spark, f"broker-to-gold-{feed.name}")
-    with scratch_folder(spark, "replay") as folder:
-        records = replay_in_any_order(Tables(spark, data_dir).broker.records, folder)
-        with start_layers(lake, records.as_broker(), [feed], pace=AT_ONCE) as streams:
-            # Landing takes the next batch while the later layers are still busy with the one before.
-            play([records], StreamGroup(streams.queries[:1]))
-            streams.catch_up()
+def _broker_to_gold(spark: SparkSession, data_dir: str, feed: Feed, keep_in: str | None) -> DataFrame:
+    lake = Lake.for_job(spark, f"broker-to-gold-{feed.name}", keep_in)
+    folder = lake.job_folder(f"replay-records-{feed.name}")
+    play_once(
+        spark,
+        folder,
+        queue=lambda: [replay_in_any_order(Tables(spark, data_dir).broker.records, folder)],
+        start=lambda records: start_layers(lake, records.as_broker(), [feed], pace=AT_ONCE),
+        overlap=True,
+    )
     return stacked_gold(lake, feed)
 
 
-def broker_to_gold_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_to_gold_bookings(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Take the broker's bookings through all four layers and return gold tables that cover all of them."""
-    return _broker_to_gold(spark, data_dir, BOOKINGS)
+    return _broker_to_gold(spark, data_dir, BOOKINGS, keep_in)
 
 
-def broker_to_gold_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_to_gold_events(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Take the broker's events through all four layers and return gold tables that cover all of them."""
-    return _broker_to_gold(spark, data_dir, EVENTS)
+    return _broker_to_gold(spark, data_dir, EVENTS, keep_in)
 
 
-def broker_to_gold_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_to_gold_matches(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Take the broker's matches through all four layers and return gold tables that cover all of them."""
-    return _broker_to_gold(spark, data_dir, MATCHES)
+    return _broker_to_gold(spark, data_dir, MATCHES, keep_in)

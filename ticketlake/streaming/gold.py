@@ -20,9 +20,8 @@ from ticketlake.session import side_by_side
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.pace import LIVE, Pace
 from ticketlake.sources.parquet import ParquetSource
-from ticketlake.sources.scratch import scratch_folder
 from ticketlake.streaming.guards import require_same_input
-from ticketlake.streaming.replay import play, replay_by_period
+from ticketlake.streaming.replay import play_once, replay_by_period
 from ticketlake.streaming.runner import StreamGroup, start_batches
 from ticketlake.tables import Tables
 
@@ -67,16 +66,18 @@ class GoldWriter:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with a batch and report it. An empty batch changes no row."""
         row_count = batch.count()
-        is_news = row_count or not all(stored.exists() for stored in self._stored.values())
-        leading = self._update(batch, batch_id) if is_news else {}
-        self._report(BatchReport(self._feed, batch_id, row_count, leading))
+        if row_count or not self.totals.exists():
+            self._add_to_totals(batch, batch_id)
+        due = [table for table, stored in self._stored.items() if row_count or not stored.exists()]
+        self._report(BatchReport(self._feed, batch_id, row_count, self._publish(due) if due else {}))
 
-    def _update(self, batch: DataFrame, batch_id: int) -> dict[str, list[Row]]:
-        tables = GOLD_TABLES[self._feed]
-        fresh = totals_of(batch, tables)
+    def _add_to_totals(self, batch: DataFrame, batch_id: int) -> None:
+        totals = totals_of(batch, GOLD_TABLES[self._feed])
         if self._mode == CUMULATIVE and self.totals.exists():
-            fresh = add_totals(fresh, self.totals.read().drop(UPDATED_AT))
-        self.totals.replace(stamped(fresh), batch_id)
+            totals = add_totals(totals, self.totals.read().drop(UPDATED_AT))
+        self.totals.replace(stamped(totals), batch_id)
+
+    def _publish(self, tables: list[GoldTable]) -> dict[str, list[Row]]:
         totals = self.totals.read()
 
         def publish(table: GoldTable) -> tuple[str, list[Row]]:
@@ -108,26 +109,29 @@ def stacked_gold(lake: Lake, feed: Feed) -> DataFrame:
     return stack_tables({table: lake.gold_table(table).read() for table in GOLD_TABLES[feed]})
 
 
-def _gold_of_last_month(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lake = Lake.for_job(spark, f"gold-{feed.name}")
+def _gold_of_last_month(spark: SparkSession, data_dir: str, feed: Feed, keep_in: str | None) -> DataFrame:
+    lake = Lake.for_job(spark, f"gold-{feed.name}", keep_in)
+    folder = lake.job_folder(f"replay-silver-{feed.name}")
     silver = to_silver(Tables(spark, data_dir).bronze(feed), feed)
-    with scratch_folder(spark, "replay") as folder:
-        months = replay_by_period(silver, "kafka_timestamp", "month", folder)
-        with StreamGroup([start_gold(months.source, feed, lake, months.pace, LATEST_BATCH)]) as streams:
-            play([months], streams)
+    play_once(
+        spark,
+        folder,
+        queue=lambda: [replay_by_period(silver, "kafka_timestamp", "month", folder)],
+        start=lambda months: StreamGroup([start_gold(months.source, feed, lake, months.pace, LATEST_BATCH)]),
+    )
     return stacked_gold(lake, feed)
 
 
-def gold_bookings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_bookings_stream(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Stream silver bookings month by month into gold tables that show the latest batch."""
-    return _gold_of_last_month(spark, data_dir, BOOKINGS)
+    return _gold_of_last_month(spark, data_dir, BOOKINGS, keep_in)
 
 
-def gold_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_events_stream(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Stream silver events month by month into gold tables that show the latest batch."""
-    return _gold_of_last_month(spark, data_dir, EVENTS)
+    return _gold_of_last_month(spark, data_dir, EVENTS, keep_in)
 
 
-def gold_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_matches_stream(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Stream silver matches month by month into gold tables that show the latest batch."""
-    return _gold_of_last_month(spark, data_dir, MATCHES)
+    return _gold_of_last_month(spark, data_dir, MATCHES, keep_in)

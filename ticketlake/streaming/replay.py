@@ -103,15 +103,24 @@ def replay_in_any_order(source: ParquetSource, folder: str, batches: int = DEFAU
     return Replay(source, Pace(seconds=0, max_files=min(math.ceil(file_count / batches), LIVE.max_files)))
 
 
-def play(replays: Sequence[Replay], streams: StreamGroup) -> None:
-    """Release the replays' batches one at a time, each once the streams have finished the one before."""
-    streams.catch_up()
+def play(replays: Sequence[Replay], streams: StreamGroup, overlap: bool = False) -> None:
+    """Release the replays' batches one at a time, each once the streams have finished the one before.
+
+    With `overlap`, the first stream takes the next batch while those after it are still busy.
+    """
+    awaited = StreamGroup(streams.queries[:1]) if overlap else streams
+    awaited.catch_up()
     while sum(replay.release() for replay in replays):
-        streams.catch_up()
+        awaited.catch_up()
+    streams.catch_up()
 
 
 def play_once(
-    spark: SparkSession, folder: str, queue: Callable[[], Sequence[Replay]], start: Callable[..., StreamGroup]
+    spark: SparkSession,
+    folder: str,
+    queue: Callable[[], Sequence[Replay]],
+    start: Callable[..., StreamGroup],
+    overlap: bool = False,
 ) -> None:
     """Queue replays, start streams on them, play them to the end and remove the copies that this run made.
 
@@ -124,7 +133,7 @@ def play_once(
         return
     replays = queue()
     with start(*replays) as streams:
-        play(replays, streams)
+        play(replays, streams, overlap)
     files.create_text(note, datetime.now(timezone.utc).isoformat())
     for replay in replays:
         if replay.own_copy:

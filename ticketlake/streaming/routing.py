@@ -14,7 +14,7 @@ from ticketlake.plans.layers import LANDING, TRIGGER_SECONDS
 from ticketlake.sources.broker import Broker
 from ticketlake.sources.lake import StreamTarget
 from ticketlake.sources.pace import DRAIN, LIVE, Pace
-from ticketlake.sources.scratch import scratch_folder
+from ticketlake.sources.scratch import folder_to_keep
 from ticketlake.streaming.runner import start_appending
 from ticketlake.tables import Tables
 
@@ -40,8 +40,8 @@ def start_routing(
     return start_appending(label_records(broker.subscribe(topics, pace)), target, pace, TRIGGER_SECONDS[LANDING])
 
 
-def route_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_by_topic(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Stream every broker record and label it with its feed and whether its payload can be decoded."""
-    target = StreamTarget.under(scratch_folder(spark, "routes").path)
+    target = StreamTarget.under(folder_to_keep(spark, keep_in, "routes"))
     start_routing(Tables(spark, data_dir).broker, target, DRAIN).awaitTermination()
     return spark.read.parquet(target.table)
