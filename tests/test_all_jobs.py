@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +14,8 @@ from ticketlake.jobs import all_jobs
 
 JOBS = all_jobs()
 SESSIONS = {"data_dir": "spark", "awkward_dir": "split_spark", "empty_dir": "spark"}
+CATALOGUE = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` .* \| (.+) \|$", CATALOGUE, re.MULTILINE))
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +40,7 @@ def results(request):
 @pytest.mark.parametrize("folder", SESSIONS)
 def test_job(request, results, name, folder):
     result = results[name, folder].result()
+    assert ", ".join(result.column_names) == DOCUMENTED_COLUMNS[name]
     if equivalent_sql(JOBS[name]):
         assert_same_rows(result, expected_by_sql(JOBS[name], request.getfixturevalue(folder)))
     elif folder == "empty_dir":

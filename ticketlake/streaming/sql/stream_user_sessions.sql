@@ -3,7 +3,8 @@ WITH pauses AS (
     FROM clean_bookings
     WHERE sold_at IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY user_name ORDER BY sold_at) AS sitting FROM pauses
+    SELECT *, sum(CASE WHEN pause > 1800000000 THEN 1 ELSE 0 END) OVER (PARTITION BY user_name ORDER BY sold_at) AS sitting
+    FROM pauses
 )
 SELECT user_name, min(booking_timestamp) AS session_start, max(booking_timestamp) AS session_end,
        count(*) AS total_bookings, sum(amount)::BIGINT AS total_amount
