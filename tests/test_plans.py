@@ -15,6 +15,7 @@ from ticketlake.plans.gold import GOLD_TABLES
 from ticketlake.quality.sampling import stratified_booking_sample
 from ticketlake.reports.gold import top_artists_by_revenue
 from ticketlake.reports.revenue import top_movies_per_city
+from ticketlake.session import tune
 from ticketlake.streaming.sessions import stream_user_sessions
 from ticketlake.tables import Tables
 
@@ -77,3 +78,23 @@ def test_a_lookup_is_broadcast_only_within_its_measured_size(split_spark, plan_o
     session.conf.set(BROADCAST_LIMIT_SETTING, limit)
     megabyte = session.range(1000).withColumn("text", F.repeat(F.lit("x"), 1000))
     assert join in plan_of(session.range(10).join(lookup_side(megabyte), "id"))
+
+
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
+    session = tune(spark.newSession())
+    settings = {
+        BROADCAST_LIMIT_SETTING: -1,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    numbers = session.range(300_000, numPartitions=20)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS x")
+    joined = rows.join(lookup_side(rows.groupBy("key").count()), "key")
+    loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("x")).collect()
+    assert sum(load.rows for load in loads) == 300_000
+    assert max(load.rows for load in loads) < 30_000

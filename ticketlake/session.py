@@ -32,6 +32,8 @@ _TUNING = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # All partitions of an executor share one memory budget; otherwise each has its own, outside any limit.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     # Counting the rows of the state, for a metric only, takes one more lookup per write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Split the hot keys of a join even where the step after it then needs a shuffle of its own.
