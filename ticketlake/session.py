@@ -55,6 +55,11 @@ _LOCAL_TUNING = {
 }
 _FEWEST_LOCAL_PARTITIONS = 8
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Rows take several times as much room in a shuffle as in Parquet.
+_STORED_BYTES_PER_PARTITION = 32 << 20
+_MOST_PARTITIONS = 1 << 16
+
 
 def open_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that `spark-submit` names, or on this machine if `local_cores` is given."""
@@ -77,6 +82,17 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_shuffles(spark: SparkSession, stored_bytes: Callable[[], int]) -> None:
+    """Start shuffles with enough partitions for large input, unless the session says how many to start with.
+
+    Adaptive execution merges partitions that turn out small, but never divides those of an aggregation.
+    """
+    if spark.conf.get(_INITIAL_PARTITIONS, None) is None:
+        needed = min(stored_bytes() // _STORED_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+        if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            spark.conf.set(_INITIAL_PARTITIONS, needed)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.startswith("local")

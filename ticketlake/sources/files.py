@@ -33,9 +33,9 @@ class Files:
         return system.makeQualified(located).toString()
 
     def size(self, path: str) -> int:
-        """The bytes stored under a path."""
+        """The bytes stored under a path; 0 if it is missing."""
         system, located = self._locate(path)
-        return system.getContentSummary(located).getLength()
+        return system.getContentSummary(located).getLength() if system.exists(located) else 0
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder that Spark does not treat as hidden; none if it is missing."""

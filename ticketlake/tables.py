@@ -11,7 +11,9 @@ from ticketlake.operators.frames import stack
 from ticketlake.operators.layers import clean_sales
 from ticketlake.plans.feeds import FEEDS, Feed
 from ticketlake.plans.layers import BROKER, BRONZE, COMMIT_COLUMNS, LANDING, ddl, layer_columns
+from ticketlake.session import size_shuffles
 from ticketlake.sources.broker import FolderBroker
+from ticketlake.sources.files import Files
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.parquet import ParquetSource
 
@@ -29,6 +31,7 @@ class Tables:
         self.spark = spark
         self._lake = Lake(spark, str(data_dir))
         self.broker = FolderBroker(spark, self._export_path("broker_records"))
+        size_shuffles(spark, self._stored_bytes)
 
     def source(self, layer: str, feed: Feed) -> ParquetSource:
         """A feed's landing or bronze table, or the broker's records of all topics."""
@@ -60,6 +63,12 @@ class Tables:
         """A feed's valid, cleaned sales."""
         return clean_sales(self.bronze(feed), feed)
 
+    def _stored_bytes(self) -> int:
+        """The size of the largest stage of the data, all feeds together."""
+        files = Files(self.spark)
+        stages = ({self.source(layer, feed).path for feed in FEEDS} for layer in (BROKER, LANDING, BRONZE))
+        return max(sum(map(files.size, paths)) for paths in stages)
+
     def _export_path(self, table: str) -> str:
         return f"{self._lake.root}/{table}.parquet"
 
