@@ -20,6 +20,8 @@ _NEW_SESSION = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets Spark remove pinned intermediate results, of which a stream would otherwise leave one per batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Twelve streams in one session generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line behind every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
