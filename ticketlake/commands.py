@@ -147,8 +147,8 @@ def run_job(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one job of the catalogue on a lake or on exported tables."""
     job = all_jobs()[options.name]
     chosen = {name: value for name in ("cutoff", "keep_in") if (value := getattr(options, name))}
-    for name in chosen.keys() - inspect.signature(job).parameters.keys():
-        raise UsageError(f"{options.name} takes no --{name.replace('_', '-')}")
+    if unwanted := chosen.keys() - inspect.signature(job).parameters.keys():
+        raise UsageError(f"{options.name} takes no --{min(unwanted).replace('_', '-')}")
     return job(spark, options.data, **chosen)
 
 

@@ -109,10 +109,11 @@ def _best_in_matrix(catalogue: _Catalogue, tastes: np.ndarray, count: int) -> Da
     model = catalogue.seen.sparkSession.sparkContext.broadcast(tastes)
 
     def scores_of(booked: pd.Series) -> np.ndarray:
-        scores = np.empty((len(booked), size))
-        for row, positions in zip(scores, booked):
-            row[:] = appeals + model.value[positions].sum(axis=0)
-            row[positions] = _SEEN
+        rows, movies = np.repeat(np.arange(len(booked)), booked.map(len)), np.concatenate(booked.to_numpy())
+        scores = np.tile(appeals, (len(booked), 1))
+        for movie in np.unique(movies):
+            scores[rows[movies == movie]] += model.value[movie]
+        scores[rows, movies] = _SEEN
         return scores
 
     def best_movies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,7 +126,8 @@ def _best_in_matrix(catalogue: _Catalogue, tastes: np.ndarray, count: int) -> Da
             settled = ranks[-1]["score"] >= best_outside
             yield from (picks.assign(settled=settled) for picks in ranks)
 
-    positions = F.sort_array(F.collect_list(F.when(position < size, position))).alias("positions")
+    # However much a user books, the list is no longer than a row of the matrix.
+    positions = F.collect_list(F.when(position < size, position)).alias("positions")
     users = catalogue.seen.groupBy("user_name").agg(positions)
     return users.mapInPandas(best_movies, "user_name string, row_rank int, position int, score double, settled boolean")
 

@@ -24,15 +24,18 @@ class ProgressLog(StreamingQueryListener):
         self._names = {}
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """Log the start and remember the name, which the event at the end lacks."""
         self._names[event.runId] = event.name
         log.info("%s: started", event.name)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        """Log a batch. Rows that a job scans twice count twice."""
         batch = event.progress
         seconds = batch.batchDuration / 1000
         log.info("%s: batch %d scanned %d rows in %.1f s", batch.name, batch.batchId, batch.numInputRows, seconds)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        """Log how the stream ended."""
         log.info("%s: %s", self._names.pop(event.runId, event.id), "failed" if event.exception else "stopped")
 
 
