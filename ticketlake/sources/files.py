@@ -67,12 +67,16 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """:meth:`create` a small UTF-8 file."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         system, located = self._locate(draft)
         stream = system.create(located, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.rename(draft, path)
