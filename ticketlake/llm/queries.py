@@ -7,14 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm import secret_scan
-from ticketlake.llm.corpus import read_table
+from ticketlake.llm import pii_labelers, secret_scan
+from ticketlake.llm.corpus import held_out, read_table, training_labels
+from ticketlake.llm.decontamination import Decontaminator
+from ticketlake.llm.embedding_dedup import EmbeddingDedup
 from ticketlake.llm.expressions import span_summary
+from ticketlake.llm.jaccard_join import JaccardJoin
 from ticketlake.llm.license_scan import find_license_notices
 from ticketlake.llm.main_text import extract_main_text
 from ticketlake.llm.markov import RandomnessModel, samples_from_corpus
 from ticketlake.llm.mixing import Mix
+from ticketlake.llm.pii import find_personal_data
 from ticketlake.llm.token_output import read_tokens, write_tokens
+from ticketlake.llm.toxicity import ToxicityModel
 from ticketlake.sources.scratch import folder_to_keep
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
@@ -38,6 +43,11 @@ def export_tokens(documents: DataFrame, keep_in: str | None = None, tokenizer_di
     return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its links to others of its label at a cosine of 0.98 or more, and the group that they form."""
+    return EmbeddingDedup(threshold=0.98).groups(read_table(spark, data_dir, "embeddings"))
+
+
 def token_shards(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Store all documents as compressed token ids, and report what the files hold for each."""
     return export_tokens(read_table(spark, data_dir, "documents"), keep_in)
@@ -48,11 +58,29 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, how many, and the closest of them."""
+    return Decontaminator().report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the personal data that fixed rules find, and the spans of all of it."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *span_summary(F.col("spans"), pii_labelers.RULE_KINDS))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from every document, beside its source's target."""
     return training_mix(read_table(spark, data_dir, "documents")).allotments()
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity by a model that has not seen the held-out labels, and the nearest examples."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = ToxicityModel.fit(documents, training_labels(spark, data_dir)).score(documents, threshold=0.7)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "evidence")
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the exact places of three common notices, and the labels and best score of all notices."""
 
@@ -78,3 +106,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     found = secret_scan.find_secrets(documents, RandomnessModel.fit(samples_from_corpus(documents)))
     return found.select("doc_id", *span_summary(F.col("spans"), secret_scan.RULE_KINDS))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its links to others that share 85% of their 4-word shingles, and the group that they form."""
+    return JaccardJoin(shingle_words=4, threshold=0.85).groups(read_table(spark, data_dir, "documents"))
