@@ -4,9 +4,9 @@
    (:mod:`ticketlake.llm.pii_labelers`).
 2. Expectation-maximisation estimates from their agreements how reliable each labeler is for each
    shape. It needs only the counts of the few thousand possible patterns of votes, over all documents.
-3. The resulting probabilities train a logistic span classifier on the words in and around spans. It
-   sees every example with and without its context votes, so it learns to recognise, for instance, a
-   name that is in no list once that name has often followed "Dr".
+3. The resulting probabilities train a logistic span classifier on the words in and around spans. The
+   context votes are hidden from it in training, so it learns to recognise, for instance, a name that
+   is in no list once that name has often followed "Dr".
 """
 
 from __future__ import annotations
@@ -96,9 +96,8 @@ class SpanModel:
         shapes, votes, features = map(np.array, zip(*examples))
         evidence = votes * _log_odds(accuracies)[shapes]
         without_context = evidence[:, [not labeler.name.startswith("context") for labeler in LABELERS]]
-        offsets = np.concatenate([evidence.sum(axis=1), without_context.sum(axis=1)])
-        targets = np.tile(sigmoid(evidence.sum(axis=1)), 2)
-        return cls(accuracies, fit_hashed(np.tile(features, (2, 1)), offsets, targets, FEATURE_SLOTS))
+        targets = sigmoid(evidence.sum(axis=1))
+        return cls(accuracies, fit_hashed(features, without_context.sum(axis=1), targets, FEATURE_SLOTS))
 
     def probability(self, candidate: Column) -> Column:
         """How likely a candidate is personal data."""

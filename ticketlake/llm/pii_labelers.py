@@ -261,6 +261,7 @@ def _candidates_of(number: int, shape: Shape, text: Column) -> Column:
 
 def _judged(number: int, shape: Shape, span: Span, start: Column) -> Column:
     traits = (
+        span.value,
         F.regexp_replace(F.regexp_replace(F.left(span.value, F.lit(_CONTEXT)), "[0-9]", "9"), r"\p{L}++", "a"),
         F.regexp_extract(span.value, r"[\p{L}0-9]++", 0),
         F.regexp_extract(F.reverse(span.value), r"[\p{L}0-9]++", 0),
