@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import utc
@@ -21,8 +22,14 @@ def assert_maps(spark, kind, expression, cases):
     assert dict(zip(cases, (result for _, result in outputs))) == cases
 
 
-def test_names_lose_outer_spaces_and_get_one_capital_per_word(spark):
+@pytest.mark.parametrize("icu", [True, False])
+def test_names_lose_outer_spaces_and_get_one_capital_per_word(spark, icu):
+    session = spark.newSession()
+    session.conf.set("spark.sql.icu.caseMappings.enabled", icu)
     cases = {
+        "\U0001e922\U0001e901 \U00010428": "\U0001e900\U0001e923 \U00010400",
+        "ßa": "Ssa",
+        "ÖZ-ÇELIK": "Öz-çelik",
         "VKH": "Vkh",
         "  o'lor del-VESH ": "O'lor Del-vesh",
         "\tada  lin": "\tada  Lin",
@@ -31,7 +38,7 @@ def test_names_lose_outer_spaces_and_get_one_capital_per_word(spark):
         "   ": "",
         None: None,
     }
-    assert_maps(spark, "string", clean_name, cases)
+    assert_maps(session, "string", clean_name, cases)
 
 
 def test_invalid_bytes_become_replacement_characters(spark):

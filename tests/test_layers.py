@@ -33,6 +33,9 @@ PAYLOADS = {
     '{"booking_id": "a", "booking_id": "b", "seats": 1, "seats": 2}': ("b", None, 2),
     '{"booking_id": "a", "seats": 1, "seats": "2"}': ("a", None, None),
     '{"booking_id": "a", "seats": 1, "seats": 2.0}': ("a", None, None),
+    '{"booking_id": "a", "seats": 1, "seats": {"a": 1, "a": 2}}': ("a", None, None),
+    '{"booking_id": 12345678901234567890.5, "user": ": 1.50", "seats": 2}': ("12345678901234567890.5", ": 1.50", 2),
+    '{"booking_id": "1.50", "user": 1e2, "seats": 1e2}': ("1.50", "1e2", None),
     '{"booking_id": "a", "seats": "x", "seats": 2}': ("a", None, 2),
     '{"booking_id": "seats", "seats": -2147483648}': ("seats", None, -(2**31)),
     '{"seats": "2", "user": "after"}': (None, "after", None),

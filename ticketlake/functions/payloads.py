@@ -16,6 +16,12 @@ _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "
 # The field that `from_json` fills when it meets an error anywhere in a text.
 _FAULTY = "_faulty"
 
+_FRACTION = r"-?\d++(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
+# Everything up to the next field whose value is a fraction, with strings skipped whole, and that fraction.
+_UP_TO_FRACTION = (
+    rf"""\G((?:[^"':]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})"""
+)
+
 
 def is_standard_json(raw: Column) -> Column:
     """Whether bytes are valid UTF-8 holding exactly one standard JSON value. Never null.
@@ -35,36 +41,54 @@ def object_fields(text: Column) -> Column:
     return F.from_json(text, "map<string,string>")
 
 
+def one_line_json(text: Column) -> Column:
+    """Standard JSON rewritten as one line, with a repeated field once and letters in place of their escapes."""
+    return F.coalesce(F.to_json(F.try_parse_json(text)), F.translate(text, "\r\n", "  "))
+
+
 def typed_fields(text: Column, field_types: Mapping[str, str]) -> Column:
     """The "string" and "int" fields of a JSON object as a struct; null for anything but an object.
 
     A missing or mistyped field is null, and the last value of a repeated one counts. After an error
     `from_json` carries on, and may keep parts of a malformed object or the earlier value of a repeated
-    field. So the few texts in which it meets one are read again with more care, and all others only once.
+    field. It also rounds a fraction on its way into a text field. So the few texts in which it meets
+    either are read again with more care, and all others only once.
     """
     quick = F.from_json(text, ddl({**field_types, _FAULTY: "string"}), {"columnNameOfCorruptRecord": _FAULTY})
 
     def settled(parsed: Column) -> Column:
         kept_something = reduce(operator.or_, (parsed[name].isNotNull() for name in field_types))
-        doubtful = parsed[_FAULTY].isNotNull() & kept_something
+        fractions = (_is_fraction(parsed[name]) for name, kind in field_types.items() if kind == "string")
+        doubtful = reduce(operator.or_, fractions, parsed[_FAULTY].isNotNull() & kept_something)
         return F.when(doubtful, _checked_fields(text, field_types)).otherwise(parsed)
 
     return _using(quick, settled)
 
 
+def _is_fraction(value: Column) -> Column:
+    """Whether a text is a double as Java prints it. The first test spares nearly all texts the pattern."""
+    return value.contains(".") & value.rlike(rf"\A{_FRACTION}\z")
+
+
 def _checked_fields(text: Column, field_types: Mapping[str, str]) -> Column:
-    """Integers are read as variants, which take any value, so that no field fails and the last one always wins."""
-    any_value = {name: "variant" if kind == "int" else kind for name, kind in field_types.items()}
+    """Every field is read as text, which takes any value, so that no field fails and the last one always wins."""
+    as_text = ddl(dict.fromkeys(field_types, "string"))
+    readings = F.struct(
+        F.from_json(text, as_text).alias("plain"),
+        F.from_json(mark_strings(text), ddl({f" {name}": "string" for name in field_types})).alias("marked"),
+        F.from_json(F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"'), as_text).alias("as_written"),
+    )
 
-    def checked(parsed: Column, name: str) -> Column:
-        if field_types[name] != "int":
-            return parsed[name]
-        return F.when(F.schema_of_variant(parsed[name]) == "BIGINT", parsed[name].try_cast("int"))
+    def checked(read: Column, name: str) -> Column:
+        marked = read["marked"][f" {name}"]
+        if field_types[name] == "int":
+            return F.when(marked.rlike(r"\A-?\d++\z"), marked.try_cast("int"))
+        return F.when(marked_type(marked) == "number", read["as_written"][name]).otherwise(read["plain"][name])
 
-    def fields(parsed: Column) -> Column:
-        return F.struct(*(checked(parsed, name).alias(name) for name in field_types), text.alias(_FAULTY))
+    def fields(read: Column) -> Column:
+        return F.struct(*(checked(read, name).alias(name) for name in field_types), text.alias(_FAULTY))
 
-    return F.when(object_fields(text).isNotNull(), _using(F.from_json(text, ddl(any_value)), fields))
+    return F.when(object_fields(text).isNotNull(), _using(readings, fields))
 
 
 def _using(value: Column, expression: Callable[[Column], Column]) -> Column:

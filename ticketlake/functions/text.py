@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +16,20 @@ def utf8_text(raw: Column) -> Column:
 
 
 def clean_name(name: Column | str) -> Column:
-    """A name without outer spaces and with only the first letter of each word in upper case."""
-    return F.initcap(F.trim(name))
+    """A name without outer spaces and with only the first letter of each word in upper case.
+
+    Beyond ASCII, a collation selects Unicode's full case mappings, whichever ones the session prefers.
+    """
+
+    def mapped(change_case: Callable[[Column], Column], text: Column) -> Column:
+        return F.collate(change_case(F.collate(text, "UTF8_LCASE")), "UTF8_BINARY")
+
+    def capitalised(word: Column) -> Column:
+        return F.concat(mapped(F.initcap, F.left(word, F.lit(1))), F.substr(word, F.lit(2)))
+
+    trimmed = F.trim(name)
+    any_script = F.array_join(F.transform(F.split(mapped(F.lower, trimmed), " "), capitalised), " ")
+    return F.when(F.length(name) == F.octet_length(name), F.initcap(trimmed)).otherwise(any_script)
 
 
 def routing_key(feed: Feed) -> Column:
