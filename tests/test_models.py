@@ -12,7 +12,7 @@ import pytest
 from tests.builders import sale, sales_frame, write_tables
 from tests.comparing import rows_of
 from ticketlake.models.elasticity import price_elasticity
-from ticketlake.models.forecast import daily_bookings_forecast, day_factors, forecast_by_city
+from ticketlake.models.forecast import coming_totals, daily_bookings_forecast, forecast_by_city
 from ticketlake.models.holdout import DEFAULT_CUTOFF, HORIZON, sent_before
 from ticketlake.models.match_tickets import match_ticket_model
 from ticketlake.models.recommendations import Recommender, movie_recommendations
@@ -105,12 +105,18 @@ def test_the_forecast_ignores_later_bookings(spark, awkward_dir):
     assert all(0 <= forecast < np.inf for *_, forecast in blind)
 
 
-def test_day_factors_follow_the_week_and_shrug_off_a_rush_day():
+def test_coming_totals_follow_the_week_and_shrug_off_a_rush_day():
     week = np.array([10.0, 10, 10, 10, 20, 40, 0])
     history = np.tile(week, 10)
     history[30] = 500
-    assert np.array(day_factors(history, 14)) * history.mean() == pytest.approx(np.tile(week, 2), rel=0.02)
-    assert day_factors(np.zeros(70), 2) == [1, 1]
+    assert coming_totals(history, 14) == pytest.approx(np.tile(week, 2), rel=0.02)
+    assert coming_totals(np.array([3.0]), 2) == pytest.approx([3, 3])
+
+
+def test_bookings_of_long_ago_inform_the_forecast(spark):
+    rows = [sale(kafka_timestamp=DEFAULT_CUTOFF - age * DAY) for age in range(71, 200)]
+    forecast = rows_of(forecast_by_city(sales_frame(spark, rows), DEFAULT_CUTOFF), "forecast_bookings", "baseline")
+    assert forecast == [(pytest.approx(0.53, abs=0.01), 0)] * 14
 
 
 def test_return_probabilities_rank_users_and_ignore_later_bookings(spark, data_dir, caplog):
@@ -147,6 +153,21 @@ def test_segments_are_tight_and_users_are_in_the_nearest(spark, data_dir):
     assert distances[users.index, users.segment].sum() <= 0.6 * (points**2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("users", range(1, 6))
+def test_a_few_users_get_a_segment_each(spark, users):
+    habits = user_habits(sales_frame(spark, [sale(user_name=f"u{n}", price=3**n, seats=n + 1) for n in range(users)]))
+    assert rows_of(Segmentation.fit(habits).place(habits), "segment") == list(zip(range(users)))
+
+
+@pytest.mark.parametrize("job", [match_ticket_model, user_return_model, user_segments])
+def test_a_model_is_refitted_as_a_new_version(spark, tmp_path, job):
+    early = {"kafka_timestamp": DEFAULT_CUTOFF - 20 * DAY}
+    data = write_tables(tmp_path / "data", bronze_matches=[sale(MATCHES)], bronze_bookings=[sale(**early)])
+    for _ in range(2):
+        job(spark, data, keep_in=f"{tmp_path}/model")
+    assert sorted(folder.name for folder in (tmp_path / "model").iterdir()) == ["version-0", "version-1"]
+
+
 def test_a_stored_segmentation_places_new_users(spark, tmp_path):
     known = [sale(user_name=name, price=price) for name, price in (("a", 10), ("b", 10), ("c", 1000))]
     Segmentation.fit(user_habits(sales_frame(spark, known))).save(spark, f"{tmp_path}/segments.json")
@@ -167,10 +188,18 @@ def test_recommendations_beat_the_most_watched_movies(spark, data_dir, caplog):
     assert f"{hits(by_taste)} by taste, {hits(by_audience)} by audience" in caplog.text
 
 
-@pytest.mark.parametrize("taste_movies", [3, 14])
-def test_movies_outside_the_taste_matrix_are_recommended_too(split_spark, awkward_dir, taste_movies):
+def test_lists_are_complete_when_nothing_is_broadcast(split_spark, awkward_dir):
     seen = movies_by_user(before_and_after(split_spark, awkward_dir)[0])
-    bookings = Tables(split_spark, awkward_dir).sales(BOOKINGS)
-    recommender = Recommender(bookings, DEFAULT_CUTOFF, taste_movies=taste_movies)
+    recommender = Recommender(Tables(split_spark, awkward_dir).sales(BOOKINGS), DEFAULT_CUTOFF)
     checked_lists(recommender.by_taste(), seen)
     assert checked_lists(recommender.by_audience(), seen) == most_watched_unseen(seen)
+
+
+def test_a_niche_pair_in_a_large_catalogue_is_recommended_by_taste(spark):
+    def bookings(movie, fans, count):
+        return [sale(movie=movie, user_name=f"{fans}-{number}") for number in range(count)]
+
+    hits = [row for number in range(1050) for row in bookings(f"hit{number}", number, 9)]
+    rows = [*hits, *bookings("niche a", "fan", 8), *bookings("niche b", "fan", 7)]
+    best = Recommender(sales_frame(spark, rows), DEFAULT_CUTOFF, count=1).by_taste()
+    assert rows_of(best.where("user_name = 'Fan-7'"), "movie") == [("Niche B",)]

@@ -1,16 +1,17 @@
 """Each city's daily bookings for the next two weeks.
 
 A single city has too few bookings to show a weekly pattern or a trend, so both are learnt from all
-cities together and applied to each city's own level.
+cities together and applied to each city's share of the bookings.
 """
 
 from __future__ import annotations
 
 import logging
 from datetime import datetime
+from typing import TypeVar
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.numbers import sum_where
@@ -22,22 +23,33 @@ from ticketlake.tables import Tables
 
 log = logging.getLogger(__name__)
 
-_HISTORY_DAYS = 70
+Day = TypeVar("Day", np.ndarray, Column)
+
+_BASELINE_DAYS = 70
+# Every earlier day informs the model, with a weight that halves over this many days.
+_HALF_LIFE_IN_DAYS = 140
 # In fitting the trend, a rush day or an outage counts as no more than this far from its weekday's median.
 _MAX_DEVIATION = 0.25
 
 
-def day_factors(history: np.ndarray, days_ahead: int) -> list[float]:
-    """The bookings expected on each coming day, as multiples of the mean of whole weeks of daily totals."""
-    weeks = history.reshape(-1, 7)
-    weeks = weeks[np.argmax(weeks.any(axis=1)) :]
-    usual = np.median(weeks, axis=0)
+def coming_totals(history: np.ndarray, days_ahead: int) -> np.ndarray:
+    """The bookings expected on each coming day, from the daily totals since the first booking."""
+    days, ahead = np.arange(-len(history), 0), np.arange(days_ahead)
+    weights = _weight(days)
+    usual = np.zeros(7)
+    if len(history) >= 7:
+        for weekday in range(7):
+            same = days % 7 == weekday
+            usual[weekday] = np.quantile(history[same], 0.5, weights=weights[same], method="inverted_cdf")
     if not usual.any():
-        return [1.0] * days_ahead
-    ratios = np.divide(weeks, usual, out=np.ones(weeks.shape), where=usual > 0).ravel()
-    trend = np.polyfit(np.arange(-ratios.size, 0), ratios.clip(1 - _MAX_DEVIATION, 1 + _MAX_DEVIATION), 1)
-    ahead = np.arange(days_ahead)
-    return (usual[ahead % 7] * np.polyval(trend, ahead).clip(0) / history.mean()).tolist()
+        return np.full(days_ahead, np.average(history, weights=weights))
+    ratios = np.divide(history, usual[days % 7], out=np.ones(len(days)), where=usual[days % 7] > 0)
+    trend = np.polyfit(days, ratios.clip(1 - _MAX_DEVIATION, 1 + _MAX_DEVIATION), 1, w=np.sqrt(weights))
+    return usual[ahead % 7] * np.polyval(trend, ahead).clip(0)
+
+
+def _weight(day: Day) -> Day:
+    return 2 ** (day / _HALF_LIFE_IN_DAYS)
 
 
 def forecast_by_city(bookings: DataFrame, cutoff: datetime) -> DataFrame:
@@ -48,19 +60,23 @@ def forecast_by_city(bookings: DataFrame, cutoff: datetime) -> DataFrame:
         .groupBy("city", F.datediff(utc_date("kafka_timestamp"), first_date).alias("day"))
         .agg(F.count("*").alias("bookings"))
     )
-    in_history = day.between(-_HISTORY_DAYS, -1)
-    history = np.zeros(_HISTORY_DAYS)
-    for total in daily.where(in_history).groupBy(day).agg(F.sum("bookings").alias("bookings")).take(_HISTORY_DAYS):
-        history[total.day] = total.bookings
-
-    cities = daily.where(day < 0).groupBy("city")
-    cities = cities.agg((sum_where(in_history, "bookings") / _HISTORY_DAYS).alias("baseline"))
-    coming = cities.select("*", F.posexplode(F.lit(day_factors(history, HORIZON.days))).alias("day", "factor"))
+    earlier = daily.where(day < 0)
+    # One number per calendar day.
+    totals = dict(earlier.groupBy(day).agg(F.sum("bookings")).collect()) or {-1: 1}
+    days = np.arange(min(totals), 0)
+    history = np.array([totals.get(number, 0) for number in days], float)
+    factors = coming_totals(history, HORIZON.days) / (history @ _weight(days))
+
+    cities = earlier.groupBy("city").agg(
+        F.sum(F.col("bookings") * _weight(day)).alias("level"),
+        (sum_where(day >= -_BASELINE_DAYS, "bookings") / _BASELINE_DAYS).alias("baseline"),
+    )
+    coming = cities.select("*", F.posexplode(F.lit(factors.tolist())).alias("day", "factor"))
     return coming.join(daily, ["city", "day"], "left").select(
         "city",
         F.date_add(first_date, day).alias("forecast_date"),
         F.zeroifnull("bookings").alias("actual_bookings"),
-        (F.col("baseline") * F.col("factor")).alias("forecast_bookings"),
+        (F.col("level") * F.col("factor")).alias("forecast_bookings"),
         "baseline",
     )
 

@@ -6,7 +6,7 @@ import logging
 import math
 from datetime import datetime
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ from ticketlake.tables import Tables
 
 log = logging.getLogger(__name__)
 
-_TRAITS = ["team1", "team2", "stadium", "price_band", "weekday", "day_part"]
-_HASHED_FEATURES = 1 << 16
+# The slots into which each trait is hashed. No trait shares any with another, however many names it gains.
+_SLOTS = {"team1": 1 << 12, "team2": 1 << 12, "stadium": 1 << 16, "price_band": 1 << 14, "weekday": 256, "day_part": 256}
+_TRAITS = list(_SLOTS)
 _BANDS_PER_DOUBLING = 6
 # Each effect is pulled towards zero as if by this many average matches, which tames rare names.
 _PRIOR_MATCHES = 3
@@ -64,8 +65,10 @@ def _with_traits(matches: DataFrame) -> DataFrame:
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=_TRAITS, categoricalCols=_TRAITS)
-    return hasher.setOutputCol("features").transform(rows)
+    parts = [f"{trait}_slots" for trait in _TRAITS]
+    for (trait, slots), part in zip(_SLOTS.items(), parts):
+        rows = FeatureHasher(numFeatures=slots, inputCols=[trait], categoricalCols=[trait], outputCol=part).transform(rows)
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(rows).drop(*parts)
 
 
 def match_ticket_model(

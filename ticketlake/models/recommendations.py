@@ -1,25 +1,21 @@
 """Movies to recommend to each user.
 
-A movie's score for a user is the logarithm of its current demand, plus one term for every movie the
-user has booked: the logarithm of how much more often than by chance the two share a user. Those taste
-terms are learnt among the movies most in demand, a matrix of fixed size. All other movies compete
-on demand alone, so each user's list is exactly the best of the whole catalogue.
+A movie's score for a user is the logarithm of its current demand, plus one term for every related
+movie that the user has booked: the logarithm of how much more often than by chance the two share a
+user. Both are tables over all movies.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from datetime import datetime
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.numbers import sum_or_zero
 from ticketlake.models.holdout import DEFAULT_CUTOFF, age_in_days, sent_before
-from ticketlake.operators.frames import top_rows_per_group
+from ticketlake.operators.frames import stack, top_rows_per_group
 from ticketlake.operators.joins import broadcast_if_small, lookup_side, total_bytes
 from ticketlake.operators.overlap import shared_members
 from ticketlake.operators.running import sum_before, with_running
@@ -34,112 +30,62 @@ _DEMAND_HALF_LIFE_IN_DAYS = 4
 _SMALLEST_DEMAND = 1e-300
 # Added to both the observed and the expected users of a pair, so that rare pairs say little.
 _PRIOR_USERS = 5
-# The score of a movie that the user has booked.
-_SEEN = float("-inf")
 
 
 class Recommender:
     """Recommendations from the bookings before a cutoff. Nobody is offered a movie that they have booked."""
 
-    def __init__(self, bookings: DataFrame, cutoff: datetime, count: int = 10, taste_movies: int = 1024) -> None:
+    def __init__(self, bookings: DataFrame, cutoff: datetime, count: int = 10) -> None:
         self._count = count
-        self._taste_movies = taste_movies
         weight = F.pow(0.5, age_in_days(cutoff) / _DEMAND_HALF_LIFE_IN_DAYS)
         seen = bookings.where(sent_before(cutoff)).groupBy("user_name", "movie").agg(F.max(weight).alias("weight"))
         self._seen = pin(seen).where((F.col("user_name") != "") & (F.col("movie") != ""))
 
     def by_taste(self) -> DataFrame:
         """Each user's best movies by demand and taste."""
-        catalogue = _Catalogue(self._seen, F.log(F.sum("weight") + _SMALLEST_DEMAND))
-        size = min(catalogue.size, self._taste_movies)
-        memberships = catalogue.seen.where(F.col("position") < size).toDF("member", "item")
-        return self._best(catalogue, _taste_matrix(shared_members(memberships, size, catalogue.bookings), size))
+        liked = self._seen.select("user_name", F.col("movie").alias("liked"))
+        related = liked.join(lookup_side(self.related_movies()), "liked")
+        return self._best(F.log(F.sum("weight") + _SMALLEST_DEMAND), related.select("user_name", "movie", "taste"))
 
     def by_audience(self) -> DataFrame:
         """The baseline: each user's movies with the most users so far."""
-        catalogue = _Catalogue(self._seen, F.count("*").cast("double"))
-        size = min(catalogue.size, self._taste_movies)
-        return self._best(catalogue, np.zeros((size, size)))
-
-    def _best(self, catalogue: _Catalogue, tastes: np.ndarray) -> DataFrame:
-        """Only the few lists that a movie outside the matrix could enter are shuffled and ranked again."""
-        picks = _best_in_matrix(catalogue, tastes, self._count)
-        if catalogue.size > len(tastes):
-            picks = pin(picks)
-            unsettled = picks.where(~F.col("settled"))
-            outside = self._first_unseen(catalogue, unsettled.where(F.col("row_rank") == 1), len(tastes))
-            contenders = outside.unionByName(unsettled.select(outside.columns))
-            ranked = top_rows_per_group(contenders, ["user_name"], [F.desc("score"), F.asc("position")], self._count)
-            picks = ranked.unionByName(picks.where("settled").drop("settled"))
-        unseen = picks.where(F.col("score") > _SEEN)
-        return unseen.join(catalogue.movies, "position").select("user_name", "row_rank", "movie", "score")
-
-    def _first_unseen(self, catalogue: _Catalogue, users: DataFrame, start: int) -> DataFrame:
-        """Enough unseen movies from a position on: each movie that a user has seen pushes the list back by one."""
-        position = F.col("position")
-        seen = catalogue.seen.join(lookup_side(users.select("user_name")), "user_name", "left_semi")
-        last = F.least(F.count_if(position >= start) + start + self._count, F.lit(catalogue.size)) - 1
-        reach = seen.groupBy("user_name").agg(last.cast("int").alias("last"))
-        candidates = reach.select("user_name", F.explode(F.sequence(F.lit(start), "last")).alias("position"))
-        unseen = candidates.join(seen, ["user_name", "position"], "left_anti")
-        return unseen.join(catalogue.movies, "position").select("user_name", position, F.col("appeal").alias("score"))
-
-
-class _Catalogue:
-    """Movies numbered from 0 by falling `appeal`, and every user's movies by those numbers."""
-
-    def __init__(self, seen: DataFrame, appeal: Column) -> None:
-        movies = seen.groupBy("movie").agg(appeal.alias("appeal"), F.count("*").alias("users"))
-        movies = with_running(movies, [], [F.desc("appeal"), F.asc("movie")], position=sum_before(F.lit(1)))
-        movies = movies.withColumn("position", F.col("position").cast("int"))
-        movies, found = pin_and_measure(
-            movies, count=F.count("*"), bookings=sum_or_zero("users"), size=total_bytes(movies)
+        return self._best(F.count("*").cast("double"))
+
+    def related_movies(self) -> DataFrame:
+        """Each `liked` movie with every `movie` whose shared users exceed chance by a standard deviation."""
+        sizes = self._seen.agg(F.count_distinct("movie"), F.count("*")).first()
+        pairs = pin(shared_members(self._seen.select("user_name", "movie").toDF("member", "item"), *sizes))
+        pairs = pairs.union(pairs.select("item_b", "item_a", "shared")).toDF("liked", "movie", "shared")
+        reach = pairs.groupBy("movie").agg(F.sum("shared").cast("double").alias("reach"))
+        reach, found = pin_and_measure(reach, total=sum_or_zero("reach"), size=total_bytes(reach))
+        reach = broadcast_if_small(reach, found["size"])
+        observed = F.col("shared") + _PRIOR_USERS
+        expected = F.col("reach") * F.col("liked_reach") / max(found["total"], 1) + _PRIOR_USERS
+        return (
+            pairs.join(reach, "movie")
+            .join(reach.toDF("liked", "liked_reach"), "liked")
+            .where(observed > expected + F.sqrt(expected))
+            .select("liked", "movie", F.log(observed / expected).alias("taste"))
         )
-        self.size, self.bookings = found["count"], found["bookings"]
-        self.movies = broadcast_if_small(movies, found["size"])
-        self.seen = seen.join(self.movies, "movie").select("user_name", "position")
-
-
-def _best_in_matrix(catalogue: _Catalogue, tastes: np.ndarray, count: int) -> DataFrame:
-    """Each user's best movies among those of the taste matrix. A list is `settled` if no other movie can enter it."""
-    size, position = len(tastes), F.col("position")
-    leading = catalogue.movies.where(position <= size).select(position, "appeal").toArrow().sort_by("position")
-    appeals, outside = np.split(leading["appeal"].to_numpy(), [size])
-    best_outside = outside.max(initial=_SEEN)
-    model = catalogue.seen.sparkSession.sparkContext.broadcast(tastes)
-
-    def scores_of(booked: pd.Series) -> np.ndarray:
-        rows, movies = np.repeat(np.arange(len(booked)), booked.map(len)), np.concatenate(booked.to_numpy())
-        scores = np.tile(appeals, (len(booked), 1))
-        for movie in np.unique(movies):
-            scores[rows[movies == movie]] += model.value[movie]
-        scores[rows, movies] = _SEEN
-        return scores
-
-    def best_movies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for users in batches:
-            scores, rows, ranks = scores_of(users["positions"]), np.arange(len(users)), []
-            for rank in range(1, count + 1):
-                best = scores.argmax(axis=1)
-                ranks.append(users[["user_name"]].assign(row_rank=rank, position=best, score=scores[rows, best]))
-                scores[rows, best] = _SEEN
-            settled = ranks[-1]["score"] >= best_outside
-            yield from (picks.assign(settled=settled) for picks in ranks)
-
-    # However much a user books, the list is no longer than a row of the matrix.
-    positions = F.collect_list(F.when(position < size, position)).alias("positions")
-    users = catalogue.seen.groupBy("user_name").agg(positions)
-    return users.mapInPandas(best_movies, "user_name string, row_rank int, position int, score double, settled boolean")
-
-
-def _taste_matrix(pairs: DataFrame, size: int) -> np.ndarray:
-    """Log ratios of observed to expected shared users, from the at most size squared / 2 rows of `pairs`."""
-    first, second, shared = (column.to_numpy() for column in pairs.toArrow().columns)
-    observed = np.zeros((size, size))
-    observed[first, second] = observed[second, first] = shared
-    reach = observed.sum(axis=0)
-    expected = np.outer(reach, reach) / max(reach.sum(), 1)
-    return np.log((observed + _PRIOR_USERS) / (expected + _PRIOR_USERS))
+
+    def _best(self, appeal: Column, *tastes: DataFrame) -> DataFrame:
+        """Exactly the best of all movies: one that no taste raises must be among the most appealing unseen ones."""
+        movies = self._seen.groupBy("movie").agg(appeal.alias("appeal"))
+        movies = with_running(movies, [], [F.desc("appeal"), F.asc("movie")], position=sum_before(F.lit(1)))
+        movies = lookup_side(movies)
+        users = self._seen.groupBy("user_name").agg((F.count("*") + self._count - 1).alias("last"))
+        appealing = users.withColumn("position", F.explode(F.sequence(F.lit(0), "last"))).join(movies, "position")
+        terms = [
+            appealing.select("user_name", "movie", F.lit(0.0).alias("taste")),
+            self._seen.select("user_name", "movie", F.lit(None).alias("taste")),
+            *tastes,
+        ]
+        # A null term rules a movie out.
+        taste = F.when(F.count("taste") == F.count("*"), F.sum("taste"))
+        unseen = stack(terms).groupBy("user_name", "movie").agg(taste.alias("taste")).dropna()
+        scored = unseen.join(movies, "movie").withColumn("score", F.col("appeal") + F.col("taste"))
+        best = top_rows_per_group(scored, ["user_name"], [F.desc("score"), F.asc("position")], self._count)
+        return best.select("user_name", "row_rank", "movie", "score")
 
 
 def count_hits(recommendations: DataFrame, booked: DataFrame) -> int:

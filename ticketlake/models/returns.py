@@ -76,7 +76,7 @@ def user_return_model(
     scores = with_return_probability(user_histories(bookings, cutoff), model)
     scores, found = pin_and_measure(scores, both_outcomes=F.min("booked_again") < F.max("booked_again"))
     if found["both_outcomes"]:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="return_probability")
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="return_probability", numBins=0)
         area = evaluator.evaluate(scores.withColumn("label", F.col("booked_again").cast("double")))
         log.info("area under the ROC curve for the two weeks after the cutoff: %.3f", area)
     return scores

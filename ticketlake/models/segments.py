@@ -10,9 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.models.storing import next_version
 from ticketlake.plans.feeds import BOOKINGS
 from ticketlake.sources.files import Files
-from ticketlake.sources.scratch import folder_to_keep, pin
+from ticketlake.sources.scratch import pin
 from ticketlake.tables import Tables
 
 _HABITS = ("total_bookings", "avg_seats", "avg_price")
@@ -43,7 +44,9 @@ class Segmentation:
         if not any(scales):
             return single
         points = habits.select(array_to_vector(F.array(*single.point())).alias("features"))
-        model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, initSteps=3).fit(points)
+        # There cannot be more centres than different users.
+        count = habits.select(*_HABITS).distinct().limit(segments).count()
+        model = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, initSteps=3).fit(points)
         return cls(means, scales, sorted(centre.tolist() for centre in model.clusterCenters()))
 
     @classmethod
@@ -70,6 +73,6 @@ class Segmentation:
 def user_segments(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Find five segments of users, store their centres and place every user in one."""
     habits = pin(user_habits(Tables(spark, data_dir).sales(BOOKINGS)))
-    path = f"{folder_to_keep(spark, keep_in, 'segments')}/segmentation.json"
+    path = f"{next_version(spark, keep_in, 'segments')}/segmentation.json"
     Segmentation.fit(habits).save(spark, path)
     return Segmentation.load(spark, path).place(habits)

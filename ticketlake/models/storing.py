@@ -7,17 +7,23 @@ from typing import TypeVar
 from pyspark.ml import Model
 from pyspark.sql import SparkSession
 
+from ticketlake.sources.files import Files
 from ticketlake.sources.scratch import folder_to_keep
 
 Fitted = TypeVar("Fitted", bound=Model)
 
 
+def next_version(spark: SparkSession, keep_in: str | None, purpose: str) -> str:
+    """Where a newly fitted model goes: `version-<n>` in the chosen folder, beside those of earlier fits."""
+    return Files(spark).next_numbered(folder_to_keep(spark, keep_in, purpose), "version-")
+
+
 def stored(spark: SparkSession, model: Fitted, keep_in: str | None) -> Fitted:
-    """Save a model in a new folder, by default in scratch space, and load it from there.
+    """Save a model as a new version, by default in scratch space, and load it from there.
 
     The loaded model also lacks the training summary, which holds the session and can keep Spark from
     sending the model to its tasks.
     """
-    folder = folder_to_keep(spark, keep_in, type(model).__name__)
+    folder = next_version(spark, keep_in, type(model).__name__)
     model.save(folder)
     return type(model).load(folder)

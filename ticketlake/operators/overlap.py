@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +33,10 @@ def shared_members(
     chunk = _MEMBERS_PER_PRODUCT
 
     def multiply(block: pd.DataFrame) -> pd.DataFrame:
-        members, _ = pd.factorize(block["member"])
-        items, names = pd.factorize(block["item"])
+        # Unlike Arrow, pandas would take names for equal that differ only after a null character.
+        coded = {name: pa.array(block[name]).dictionary_encode() for name in ("member", "item")}
+        members, items = (column.indices.to_numpy() for column in coded.values())
+        names = coded["item"].dictionary.to_numpy(zero_copy_only=False)
         counts = np.zeros((len(names), len(names)), np.float64)
         for rows in block.groupby(members // chunk).indices.values():
             present, columns = np.unique(items[rows], return_inverse=True)

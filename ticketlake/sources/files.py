@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from typing import Any
 
@@ -48,6 +49,10 @@ class Files:
         """The numbers, lowest first, of the entries in a folder that are named by a prefix and a number."""
         return sorted(int(name.removeprefix(prefix)) for name in self.names(folder) if name.startswith(prefix))
 
+    def next_numbered(self, folder: str, prefix: str) -> str:
+        """The path for the entry that follows the highest of :meth:`numbered`."""
+        return f"{folder}/{prefix}{max(self.numbered(folder, prefix), default=-1) + 1}"
+
     def require_data(self, path: str, table: str) -> None:
         """Raise an error that names the table unless the path, which may be a glob, holds a data file."""
         system, located = self._locate(path)
@@ -119,6 +124,13 @@ class OwnFolder:
         self._files.rename(self.path, path)
         self.path = path
 
+    def publish_file(self, name: str, path: str) -> OwnFolder:
+        """Move one finished file out of the folder. It remains this run's own."""
+        file = copy.copy(self)
+        file.path = f"{self.path}/{name}"
+        file.publish_as(path)
+        return file
+
     def remove(self) -> None:
         """Remove the folder with everything that was written into it."""
         system, located = self._files._locate(self.path)
