@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlake.functions.times import utc_date
+from ticketlake.functions.numbers import sum_or_zero
+from ticketlake.functions.times import MINUTE, period_start, utc_date
 from ticketlake.operators.frames import stack
-from ticketlake.operators.joins import lookup_side
+from ticketlake.operators.joins import broadcast_if_small, lookup_side
 from ticketlake.operators.running import max_before, with_running
 from ticketlake.plans.feeds import FEEDS
-from ticketlake.sources.scratch import pin
+from ticketlake.sources.scratch import pin, pin_and_measure
 from ticketlake.tables import Tables
 
 _PARTITION = ["topic", "msg_partition"]
@@ -75,11 +76,23 @@ def _log_from(positions: DataFrame, records: DataFrame) -> DataFrame:
 def daily_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Per group, topic and day, the number of commits and their highest and mean lag at the time they were made.
 
-    Records and commits are merged into one timeline per partition, on which the log end is a running
-    maximum. No commit is ever paired with the records before it.
+    A record counts from the next commit of its minute on, or else from the end of the minute, so all
+    records between two commits fold into one row as they are scanned. Those rows and the commits form one
+    timeline per partition, on which the log end is a running maximum.
     """
-    arrivals = records.groupBy(*_PARTITION, F.col("kafka_timestamp").alias("moment")).agg(
-        (F.max("msg_offset") + 1).alias("next_offset"), F.lit(False).alias("is_commit")
+    sent = F.col("kafka_timestamp")
+    commit_times, measured = pin_and_measure(
+        commits.groupBy(*_PARTITION, period_start("committed_at", MINUTE).alias("minute")).agg(
+            F.collect_set("committed_at").alias("times")
+        ),
+        size=sum_or_zero(F.size("times") * 8 + F.octet_length("topic") + 96),
+    )
+    next_commit = F.array_min(F.filter("times", lambda time: time >= sent))
+    arrivals = (
+        records.withColumn("minute", period_start(sent, MINUTE))
+        .join(broadcast_if_small(commit_times, measured["size"]), [*_PARTITION, "minute"], "left")
+        .groupBy(*_PARTITION, F.coalesce(next_commit, F.col("minute") + F.expr("INTERVAL 1 MINUTE")).alias("moment"))
+        .agg((F.max("msg_offset") + 1).alias("next_offset"), F.lit(False).alias("is_commit"))
     )
     probes = commits.distinct().withColumnRenamed("committed_at", "moment").withColumn("is_commit", F.lit(True))
     timeline = with_running(
