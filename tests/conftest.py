@@ -44,6 +44,8 @@ def split_spark(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Tables of realistic content."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
