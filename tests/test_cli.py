@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import shlex
 import signal
 import subprocess
@@ -45,7 +46,10 @@ def test_rows_go_from_a_table_to_the_broker_through_the_lake_and_into_reports(sp
     assert "|bookings|gold   |2        |214" in run(f"totals {lake} --feeds bookings")
     assert "look 1" in run(f"watch bookings {lake} --drain")
     assert "|2026-03-02  |Ember " in run(f"refresh-daily {lake}")
-    run(f"route {lake} {records} --drain")
+    assert re.search(r'MOVIE BOOKING .*"movie":"Nebula"', run(f"route {lake} {records} --drain"))
+    assert "|movies|bookings|" in run(f"broker-report topic_summary {records} --data {data}")
+    run(f"export {records} --data {tmp_path}/copy")
+    assert "|movies|bookings|" in run(f"job topic_summary --data {tmp_path}/copy")
     run(f"compact bookings silver {lake}")
     run(f"follow hourly-revenue {lake} --drain")
     assert "Ember" in run(f"show hourly-revenue {lake}")
@@ -69,7 +73,7 @@ def test_a_job_takes_a_cutoff_and_a_folder_to_keep_its_tables_in(run, tmp_path):
     data = write_tables(tmp_path / "data", bronze_bookings=[sale()])
     job = f"job daily_gold_late_refresh --data {data}"
     assert "|true " in run(f"{job} --cutoff 2026-03-01 --keep-in {tmp_path}/daily")
-    assert list((tmp_path / "daily").glob("*/booking_date=2026-03-02"))
+    assert list((tmp_path / "daily").glob("table/*/booking_date=2026-03-02"))
     assert "takes no --keep-in" in run(f"job offset_lag --data {data} --keep-in {tmp_path}/lag", exit_code=1)
 
 

@@ -7,11 +7,19 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from tests.builders import frame, sale
 from tests.comparing import rows_of
+from ticketlake.maintenance.broker_export import BrokerCopy
 from ticketlake.maintenance.publishing import publish_rows
+from ticketlake.monitoring.partitions import topic_loads
 from ticketlake.plans.feeds import MATCHES
 from ticketlake.sources.broker import KafkaBroker
 from ticketlake.sources.lake import StreamTarget
@@ -35,6 +43,10 @@ def broker(spark, tmp_path):
         def readBetweenOffsets(self, start, end):
             return iter([(b"key", b"value", "ipl2026", 2, 2**40, datetime.fromtimestamp(0), 0)][start["next"] :])
 
+    class BatchReader(DataSourceReader):
+        def read(self, partition):
+            return Reader().readBetweenOffsets({"next": 0}, None)
+
     class Writer(DataSourceWriter):
         def write(self, rows):
             for row in rows:
@@ -52,6 +64,9 @@ def broker(spark, tmp_path):
         def simpleStreamReader(self, schema):
             return Reader()
 
+        def reader(self, schema):
+            return BatchReader()
+
         def writer(self, schema, overwrite):
             return Writer()
 
@@ -82,6 +97,15 @@ def test_several_topics_share_one_subscription(broker, tmp_path, topics, option)
     assert option in json.loads((tmp_path / "options").read_text()).items()
 
 
+def test_all_topics_can_be_reported_on_and_copied(spark, broker, tmp_path):
+    assert rows_of(topic_loads(broker.read()), "topic", "feed") == [("ipl2026", "matches")]
+    expected = {"subscribepattern": ".*", "startingoffsets": "earliest", "endingoffsets": "latest"}
+    assert expected.items() <= json.loads((tmp_path / "options").read_text()).items()
+    copy = BrokerCopy(spark, f"{tmp_path}/copy")
+    copy.export(broker)
+    assert rows_of(copy.summary()) == [(1, "ipl2026", 2, 2**40, 2**40 + 1, 1, 3, 5, 0)]
+
+
 def test_publishing_sends_topic_key_and_value(spark, broker, tmp_path):
     publish_rows({MATCHES: frame(spark, "bronze_matches", [sale(MATCHES, team1="A", team2="b")])}, broker)
     topic, key, payload = json.loads((tmp_path / "sent").read_text())

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import shutil
-from datetime import timedelta
+import time
+from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.builders import NOON, add_file, frame, message, sale, write_tables
+from tests.builders import NOON, TABLE_COLUMNS, add_file, arrow_table, frame, message, sale, write_tables
 from tests.comparing import assert_same_rows, expected_by_sql, rows_of
 from tests.crashes import finished_batches, forget_last_batch
-from ticketlake.errors import CheckpointMismatchError, MissingTableError, UsageError
+from ticketlake.errors import CheckpointMismatchError, MissingTableError, UsageError, VerificationError
 from ticketlake.operators.layers import to_silver
 from ticketlake.plans.feeds import BOOKINGS, MATCHES
 from ticketlake.plans.gold import GOLD_TABLES, REVENUE_PER_MOVIE, SEATS_PER_MOVIE
@@ -20,13 +25,14 @@ from ticketlake.reports.gold import rebuild_gold
 from ticketlake.reports.inspection import layer_totals
 from ticketlake.sources.broker import FolderBroker
 from ticketlake.sources.lake import Lake, StreamTarget
-from ticketlake.sources.pace import DRAIN, Pace
-from ticketlake.sources.staged import SnapshotTable
+from ticketlake.sources.pace import AT_ONCE, DRAIN, Pace
+from ticketlake.sources.plain import PlainTable
+from ticketlake.streaming import drills
 from ticketlake.streaming.backlog import BacklogCatchUp, backlog_catch_up
-from ticketlake.streaming.flow import broker_to_gold_matches, start_layers
+from ticketlake.streaming.flow import broker_to_gold_bookings, broker_to_gold_matches, start_layers
 from ticketlake.streaming.gold import CUMULATIVE, LATEST_BATCH, GoldWriter, stacked_gold
-from ticketlake.streaming.layers import silver_bookings_stream
-from ticketlake.streaming.live_display import LiveDisplay
+from ticketlake.streaming.layers import landing_bookings_stream, silver_bookings_stream
+from ticketlake.streaming.live_display import LiveDisplay, gold_live_display
 from ticketlake.streaming.routing import start_routing
 from ticketlake.tables import Tables
 
@@ -138,7 +144,7 @@ def test_a_report_holds_the_leading_rows_of_each_table(spark, site):
 def test_a_gold_batch_that_died_between_its_tables_is_completed(spark, site, monkeypatch):
     silver = to_silver(frame(spark, "bronze_bookings", [sale()]), BOOKINGS)
     GoldWriter(site.lake, BOOKINGS, CUMULATIVE).apply(silver, 0)
-    replace = SnapshotTable.replace
+    replace = PlainTable.replace
 
     def replace_all_but_one(stored, *arguments):
         if stored.name == SEATS_PER_MOVIE.name:
@@ -146,7 +152,7 @@ def test_a_gold_batch_that_died_between_its_tables_is_completed(spark, site, mon
         replace(stored, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(SnapshotTable, "replace", replace_all_but_one)
+        patch.setattr(PlainTable, "replace", replace_all_but_one)
         GoldWriter(site.lake, BOOKINGS, CUMULATIVE).apply(silver, 1)
     GoldWriter(site.lake, BOOKINGS, CUMULATIVE).apply(silver, 1)
     assert rows_of(stacked_gold(site.lake, BOOKINGS), "total_rows") == [(2,)] * 4
@@ -228,19 +234,116 @@ def test_each_look_shows_only_what_is_new(spark, site, tmp_path):
     assert rows_of(movies, "look_number", "total_rows", "total_revenue", "average") == [(1, 2, 60, 15), (2, 1, 14, 7)]
 
 
-def test_a_backlog_that_was_cut_short_is_finished_without_repeats(spark, awkward_dir, tmp_path):
-    lake, bronze = Lake(spark, str(tmp_path)), Tables(spark, awkward_dir).bronze(MATCHES)
-    first_run = BacklogCatchUp(lake, MATCHES)
-    weeks = first_run.queue(bronze)
+def test_a_backlog_that_was_cut_short_is_finished_without_repeats_or_a_copy(spark, awkward_dir, tmp_path):
+    lake, bronze = Lake(spark, str(tmp_path)), Tables(spark, awkward_dir).source(BRONZE, MATCHES)
+    first_run = BacklogCatchUp(lake, MATCHES, bronze)
+    weeks = first_run.queue()
+    assert all("match_id" not in pq.read_schema(file).names for file in tmp_path.rglob("*.parquet"))
     with first_run.start(weeks) as streams:
-        streams.catch_up()
-        weeks.release()
-        streams.catch_up()
+        assert len(streams.queries) == 1
+        for _ in range(2):
+            weeks.release()
+            streams.catch_up()
     forget_last_batch(lake.target(SILVER, MATCHES))
-    forget_last_batch(first_run.log_target)
 
-    batch_log = BacklogCatchUp(lake, MATCHES).run(bronze)
+    batch_log = BacklogCatchUp(lake, MATCHES, bronze).run()
     assert_same_rows(batch_log, expected_by_sql(backlog_catch_up, awkward_dir))
     silver = lake.source(SILVER, MATCHES).read().drop("silver_ingested_at")
-    assert_same_rows(silver, to_silver(bronze, MATCHES).drop("silver_ingested_at"))
+    assert_same_rows(silver, to_silver(bronze.read(), MATCHES).drop("silver_ingested_at"))
     assert len(finished_batches(lake.target(SILVER, MATCHES))) == batch_log.count()
+
+
+def test_a_second_catch_up_takes_the_new_week_and_feeds_gold(spark, tmp_path):
+    data, lake = write_tables(tmp_path / "data", bronze_matches=[sale(MATCHES)]), Lake(spark, f"{tmp_path}/lake")
+    backlog_catch_up(spark, data, lake.root)
+    add_file(f"{data}/bronze_matches.parquet", "bronze_matches", [sale(MATCHES, ingested_at=NOON + timedelta(days=7))])
+    batch_log = backlog_catch_up(spark, data, lake.root)
+    assert rows_of(batch_log) == [(date(2026, 3, 2), 1, 1, 1, 200, 1), (date(2026, 3, 9), 2, 1, 1, 200, 2)]
+    start_layers(lake, None, [MATCHES], [GOLD], DRAIN).await_end()
+    assert rows_of(stacked_gold(lake, MATCHES), "total_rows") == [(2,)] * 4
+
+
+def test_a_second_replay_through_all_layers_takes_the_new_records(spark, tmp_path):
+    data, lake = write_tables(tmp_path / "data", broker_records=[message()]), f"{tmp_path}/lake"
+    broker_to_gold_bookings(spark, data, lake)
+    add_file(f"{data}/broker_records.parquet", "broker_records", [message(), message()])
+    assert rows_of(broker_to_gold_bookings(spark, data, lake), "total_rows") == [(3,)] * 4
+    with pytest.raises(CheckpointMismatchError):
+        broker_to_gold_bookings(spark, write_tables(tmp_path / "other"), lake)
+
+
+def test_a_file_that_is_dated_long_ago_is_landed(spark, tmp_path):
+    data, lake = write_tables(tmp_path / "data", broker_records=[message()]), f"{tmp_path}/lake"
+    landing_bookings_stream(spark, data, lake)
+    records = add_file(f"{data}/broker_records.parquet", "broker_records", [message(), message()])
+    long_ago = time.time() - timedelta(days=8).total_seconds()
+    os.utime(max(Path(records).iterdir()), (long_ago, long_ago))
+    assert landing_bookings_stream(spark, data, lake).count() == 3
+
+
+def test_the_looks_do_not_depend_on_the_files_of_the_input(spark, tmp_path):
+    records = [message(kafka_timestamp=NOON + timedelta(hours=n**2)) for n in range(9)]
+    pq.write_table(arrow_table(TABLE_COLUMNS["broker_records"], records), tmp_path / "broker_records.parquet")
+    for data in (str(tmp_path), write_tables(tmp_path / "split", files=3, broker_records=records)):
+        shown = gold_live_display(spark, data, pace=AT_ONCE).where("gold_table = 'revenue_per_movie'")
+        assert rows_of(shown, "look_number", "total_rows") == [(1, 6), (2, 3)]
+
+
+def test_the_display_looks_every_twenty_seconds(spark, tmp_path, monkeypatch):
+    started, start = [], LiveDisplay.start
+    monkeypatch.setattr(LiveDisplay, "start", lambda *arguments: started.append(start(*arguments)) or started[-1])
+    gold_live_display(spark, write_tables(tmp_path, broker_records=[message()]))
+    assert [query._jsq.streamingQuery().trigger().intervalMs() for query in started] == [20_000]
+
+
+def test_gold_is_plain_parquet_at_a_path_that_outlasts_batches_restarts_and_resets(spark, site):
+    path = f"{site.lake.root}/gold/bookings/revenue_per_movie"
+    for bookings in (1, 2, 3):
+        site.send(message())
+        if bookings == 3:
+            site.lake.reset(GOLD, BOOKINGS)
+        site.run()
+        assert pq.read_table(path).column_names == ["movie", *REVENUE_PER_MOVIE.measures, "gold_updated_at"]
+        assert rows_of(pq.read_table(path), "total_bookings") == [(bookings,)]
+    with pytest.raises(PySparkException):
+        site.lake.gold_table(REVENUE_PER_MOVIE).replace(spark.range(1).select(F.raise_error("lost").cast("int")))
+    assert rows_of(spark.read.parquet(path), "total_bookings") == [(3,)]
+
+
+def test_a_small_batch_rewrites_a_small_share_of_a_large_gold_table(spark, site):
+    def silver(movies):
+        row = to_silver(frame(spark, "bronze_bookings", [sale()]), BOOKINGS)
+        return row.withColumn("movie", F.explode(movies.cast("array<string>")))
+
+    def stored_bytes():
+        return {file: file.stat().st_size for file in Path(site.lake.root).rglob("*.parquet")}
+
+    reports = []
+    writer = GoldWriter(site.lake, BOOKINGS, CUMULATIVE, reports.append)
+    writer.apply(silver(F.lit([7, 7])), 0)
+    writer.apply(silver(F.sequence(F.lit(1), F.lit(200_000))), 1)
+    before = stored_bytes()
+    writer.apply(silver(F.lit([5, 0])), 2)
+    written = sum(size for file, size in stored_bytes().items() if file not in before)
+    assert written < sum(before.values()) / 8
+    assert [row.movie for row in reports[-1].leading["revenue_per_movie"][:4]] == ["7", "5", "0", "1"]
+
+    GoldWriter(site.lake, BOOKINGS, CUMULATIVE).apply(silver(F.lit([5, 0])), 2)
+    table = pq.read_table(site.lake.gold_table(REVENUE_PER_MOVIE).path)
+    assert table.column_names == ["movie", *REVENUE_PER_MOVIE.measures, "gold_updated_at"]
+    assert (table.num_rows, sum(table["total_bookings"].to_pylist())) == (200_001, 200_004)
+
+
+def test_a_sum_beyond_64_bits_is_null_and_stops_nothing(site):
+    site.send(*(message(movie="absurd", seats=2**31 - 1, price=2**31 - 1) for _ in range(3)), message())
+    site.run()
+    site.send(message(movie="absurd"), message())
+    site.run()
+    assert site.revenue("total_bookings") == [("Absurd", None, 4), ("Nebula", 400, 2)]
+    assert site.row_counts() == [6] * 4
+
+
+def test_the_restart_drill_fails_if_it_interrupts_nothing(spark, empty_dir, monkeypatch):
+    monkeypatch.setattr(drills, "_stop_bookings_gold", lambda report: None)
+    with pytest.raises(VerificationError, match="no gold batch open"):
+        drills.all_feeds_restart(spark, empty_dir)

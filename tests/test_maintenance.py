@@ -6,22 +6,24 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import NOON, add_file, frame, message, sale, sales_frame
+from tests.builders import NOON, add_file, frame, message, sale, write_tables
 from tests.comparing import assert_same_rows, expected_by_sql, rows_of
-from ticketlake.errors import VerificationError
+from tests.crashes import forget_last_batch
+from ticketlake.errors import CheckpointMismatchError, VerificationError
 from ticketlake.functions.times import utc_date
 from ticketlake.maintenance.compaction import compact_by_day, silver_compaction
 from ticketlake.maintenance.daily_revenue import DailyRevenue
 from ticketlake.maintenance.upsert import CurrentBookings, booking_upsert
 from ticketlake.operators.layers import to_bronze, to_silver
 from ticketlake.plans.feeds import BOOKINGS, EVENTS
-from ticketlake.plans.layers import BRONZE
-from ticketlake.quality.rejects import split_off_rejects
-from ticketlake.sources.files import Files
+from ticketlake.plans.layers import BRONZE, LANDING, SILVER
+from ticketlake.quality.rejects import RejectSplitter, payload_quarantine
 from ticketlake.sources.lake import Lake
-from ticketlake.sources.staged import SnapshotTable
+from ticketlake.sources.pace import DRAIN
+from ticketlake.streaming.layers import silver_events_stream
 from ticketlake.tables import Tables
 
 DAY = timedelta(days=1)
@@ -34,10 +36,6 @@ def lossy(table):
     return table
 
 
-def compacted_in(spark, folder):
-    return Lake(spark, str(folder)).compacted_table(BRONZE, BOOKINGS)
-
-
 def test_merging_in_any_portions_and_order_gives_the_same_table(spark, awkward_dir, tmp_path):
     tables, current = Tables(spark, awkward_dir), CurrentBookings(spark, str(tmp_path))
     landed = tables.landed(BOOKINGS)
@@ -68,13 +66,16 @@ def test_a_merge_writes_only_new_and_newer_rows(spark, tmp_path):
 
 def test_a_refresh_rewrites_only_touched_days_and_can_be_repeated(spark, tmp_path):
     old = [sale(), sale(movie="other"), sale(booking_timestamp=NOON - DAY), sale(booking_timestamp=None)]
-    new = [sale(ingested_at=NOON + DAY), sale(ingested_at=NOON + DAY, booking_timestamp=None)]
-    daily = DailyRevenue(spark, str(tmp_path))
-    daily.refresh(sales_frame(spark, old))
+    new = [sale(ingested_at=NOON), sale(ingested_at=NOON - DAY, booking_timestamp=None)]
+    tables = Tables(spark, write_tables(tmp_path / "data", bronze_bookings=old))
+    daily, bronze = DailyRevenue(spark, f"{tmp_path}/daily"), tables.source(BRONZE, BOOKINGS)
+    daily.refresh(bronze)
     first_files = set(daily.table.read().inputFiles())
-    daily.refresh(sales_frame(spark, old + new))
+    add_file(bronze.path, "bronze_bookings", new)
+    daily.refresh(bronze)
     second_files = set(daily.table.read().inputFiles())
-    daily.refresh(sales_frame(spark, old + new))
+    forget_last_batch(daily.target)
+    daily.refresh(bronze)
 
     assert [Path(file).parent.name for file in first_files & second_files] == ["booking_date=2026-03-01"]
     assert set(daily.table.read().inputFiles()) == second_files
@@ -86,6 +87,17 @@ def test_a_refresh_rewrites_only_touched_days_and_can_be_repeated(spark, tmp_pat
     ]
 
 
+def test_a_refresh_refuses_a_bronze_table_that_was_rebuilt(spark, tmp_path):
+    lake, daily = Lake(spark, f"{tmp_path}/lake"), DailyRevenue(spark, f"{tmp_path}/daily")
+    add_file(lake.target(BRONZE, BOOKINGS).table, "bronze_bookings", [sale()])
+    daily.refresh(lake.source(BRONZE, BOOKINGS))
+    lake.reset(BRONZE, BOOKINGS)
+    add_file(lake.target(BRONZE, BOOKINGS).table, "bronze_bookings", [sale(ingested_at=NOON + DAY)])
+    with pytest.raises(CheckpointMismatchError):
+        daily.refresh(lake.source(BRONZE, BOOKINGS))
+    assert rows_of(daily.read(), "total_bookings") == [(1,)]
+
+
 @pytest.fixture
 def scattered(spark, tmp_path):
     """A bronze table of 40 small files over two days, half of its rows being copies of one."""
@@ -96,42 +108,38 @@ def scattered(spark, tmp_path):
     return lake.source(BRONZE, BOOKINGS)
 
 
-def test_compaction_keeps_every_row_and_follows_the_target_size(spark, scattered, tmp_path):
-    file_counts = []
-    for target_bytes in (1 << 30, 2_000):
-        compacted = compacted_in(spark, tmp_path / str(target_bytes))
-        compact_by_day(scattered, compacted, target_bytes)
-        compact_by_day(scattered, compacted, target_bytes)
-        assert_same_rows(compacted.read().drop("sent_date"), scattered.read())
-        file_counts.append(len(compacted.read().inputFiles()))
-    assert file_counts[0] == 2
-    assert file_counts[1] > 20
+@pytest.mark.parametrize(("target_bytes", "file_counts"), [(1 << 30, [2]), (2_000, range(20, 400))])
+def test_readers_switch_to_compacted_files_of_the_target_size(scattered, target_bytes, file_counts):
+    before = scattered.read().toArrow()
+    for _ in range(2):
+        compact_by_day(scattered, target_bytes)
+    assert_same_rows(scattered.read(), before)
+    assert len(scattered.read().inputFiles()) in file_counts
 
 
-def test_a_busy_day_of_copies_is_spread_evenly_over_its_files(spark, scattered, tmp_path):
-    compacted = compacted_in(spark, tmp_path)
-    compact_by_day(scattered, compacted, Files(spark).size(scattered.path) // 8 + 1)
-    files = compacted.read().groupBy("sent_date", "_metadata.file_path").count()
+def test_a_busy_day_of_copies_is_spread_evenly_over_its_files(scattered):
+    compact_by_day(scattered, scattered.size() // 8 + 1)
+    files = scattered.days.read().groupBy("sent_date", "_metadata.file_path").count()
     assert rows_of(files, "sent_date") == [(date(2026, 3, 2),)] * 6 + [(date(2026, 3, 3),)] * 2
     assert all(20 < rows < 90 for (rows,) in rows_of(files, "count"))
 
 
-def test_readers_never_see_a_compaction_that_differs_from_its_source(spark, scattered, tmp_path):
-    compact_by_day(scattered, compacted_in(spark, tmp_path))
+def test_readers_see_newer_rows_but_never_a_compaction_that_differs_from_its_source(scattered):
+    compact_by_day(scattered)
     add_file(scattered.path, "bronze_bookings", [sale()])
+    lossy(scattered.days)
     with pytest.raises(VerificationError):
-        compact_by_day(scattered, lossy(compacted_in(spark, tmp_path)))
-    assert compacted_in(spark, tmp_path).read().count() == 400
+        compact_by_day(scattered)
+    assert (scattered.days.read().count(), scattered.read().count()) == (400, 401)
 
 
-def test_a_later_compaction_rewrites_only_the_days_that_gained_rows(spark, scattered, tmp_path):
-    compacted = compacted_in(spark, tmp_path)
-    compact_by_day(scattered, compacted)
-    before = set(compacted.read().inputFiles())
+def test_a_later_compaction_rewrites_only_the_days_that_gained_rows(scattered):
+    compact_by_day(scattered)
+    before = set(scattered.read().inputFiles())
     add_file(scattered.path, "bronze_bookings", [sale(), sale(kafka_timestamp=NOON + 5 * DAY)])
-    compact_by_day(scattered, compacted)
-    assert [Path(file).parent.name for file in before & set(compacted.read().inputFiles())] == ["sent_date=2026-03-03"]
-    assert_same_rows(compacted.read().drop("sent_date"), scattered.read())
+    compact_by_day(scattered)
+    assert [Path(file).parent.name for file in before & set(scattered.read().inputFiles())] == ["sent_date=2026-03-03"]
+    assert_same_rows(scattered.read(), scattered.read_as_stored())
 
 
 def test_compacted_silver_adds_up_per_day(spark, awkward_dir):
@@ -142,11 +150,22 @@ def test_compacted_silver_adds_up_per_day(spark, awkward_dir):
     assert rows_of(days.select("file_count").distinct()) == [(1,)]
 
 
-def test_quarantine_and_silver_share_the_landed_rows_between_them(spark, awkward_dir, tmp_path):
-    landed = Tables(spark, awkward_dir).landed(EVENTS)
-    silver, quarantine = SnapshotTable(spark, f"{tmp_path}/silver"), SnapshotTable(spark, f"{tmp_path}/quarantine")
-    split_off_rejects(landed, EVENTS, silver, quarantine)
-    stamps = ("bronze_ingested_at", "silver_ingested_at")
-    assert_same_rows(silver.read().drop(*stamps), to_silver(to_bronze(landed, EVENTS), EVENTS).drop(*stamps))
-    with pytest.raises(VerificationError):
-        split_off_rejects(landed, EVENTS, silver, lossy(SnapshotTable(spark, f"{tmp_path}/lossy")))
+def test_accepted_messages_are_the_silver_table_of_the_lake(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        payload_quarantine(spark, awkward_dir, str(tmp_path))
+    silver, stamps = Lake(spark, str(tmp_path)).source(SILVER, EVENTS), ("bronze_ingested_at", "silver_ingested_at")
+    expected = to_silver(to_bronze(Tables(spark, awkward_dir).landed(EVENTS), EVENTS), EVENTS)
+    assert_same_rows(silver.read().drop(*stamps), expected.drop(*stamps))
+
+
+def test_quarantine_refuses_the_silver_table_of_a_stream(spark, empty_dir, tmp_path):
+    silver_events_stream(spark, empty_dir, str(tmp_path))
+    with pytest.raises(CheckpointMismatchError):
+        payload_quarantine(spark, empty_dir, str(tmp_path))
+
+
+def test_quarantine_notices_missing_messages(spark, awkward_dir, tmp_path):
+    splitter = RejectSplitter(Lake(spark, str(tmp_path)), EVENTS)
+    lossy(splitter.quarantine)
+    with pytest.raises(StreamingQueryException, match="VerificationError"):
+        splitter.start(Tables(spark, awkward_dir).source(LANDING, EVENTS), DRAIN).awaitTermination()

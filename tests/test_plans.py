@@ -57,8 +57,8 @@ def test_four_gold_tables_take_one_scan_and_one_shuffle(tables, plan_of):
     assert "partial_sum" in plan
 
 
-def test_stored_slots_become_sessions_in_one_shuffle(spark, awkward_dir, plan_of):
-    assert steps(plan_of(stream_user_sessions(spark, awkward_dir)), "Exchange") == 1
+def test_sessions_are_stored_and_not_put_together_on_reading(spark, awkward_dir, plan_of):
+    assert "Aggregate" not in plan_of(stream_user_sessions(spark, awkward_dir))
 
 
 def test_a_top_list_is_not_a_global_sort(spark, data_dir, plan_of):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ticketlake import session
+from ticketlake.plans.feeds import BOOKINGS
+from ticketlake.plans.layers import BRONZE
 from ticketlake.session import size_shuffles, tune
 from ticketlake.tables import Tables
 
@@ -27,7 +29,16 @@ def test_shuffles_start_wider_for_larger_input(spark, stored_bytes, partitions):
     assert fresh.conf.get(INITIAL_PARTITIONS, None) == partitions
 
 
-def test_opening_a_data_folder_measures_it(spark, awkward_dir, monkeypatch):
+def test_shuffles_follow_the_largest_input_so_far(spark):
+    fresh = spark.newSession()
+    for stored_bytes in (1 << 35, 1 << 36, 1 << 34):
+        size_shuffles(fresh, stored_bytes.__int__)
+    assert fresh.conf.get(INITIAL_PARTITIONS) == "2048"
+
+
+def test_only_the_tables_that_are_read_are_measured(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", 1000)
-    fresh = Tables(spark.newSession(), awkward_dir).spark
-    assert int(fresh.conf.get(INITIAL_PARTITIONS)) > 20
+    tables = Tables(spark.newSession(), awkward_dir)
+    assert tables.spark.conf.get(INITIAL_PARTITIONS, None) is None
+    bronze = tables.source(BRONZE, BOOKINGS)
+    assert int(tables.spark.conf.get(INITIAL_PARTITIONS)) == bronze.size() // 1000

@@ -10,18 +10,19 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import NOON, add_file, sale, utc, write_tables
 from tests.comparing import assert_same_rows, expected_by_sql, rows_of
 from tests.crashes import finished_batches, forget_last_batch
+from ticketlake import session
 from ticketlake.equivalent_sql import equivalent_sql
 from ticketlake.errors import CheckpointMismatchError
-from ticketlake.plans.feeds import EVENTS, MATCHES
+from ticketlake.plans.feeds import BOOKINGS, EVENTS, MATCHES
 from ticketlake.plans.layers import BRONZE
 from ticketlake.sketches.audience import MovieAudience, approx_users_per_movie
 from ticketlake.sources.lake import Lake
-from ticketlake.sources.pace import DRAIN
+from ticketlake.sources.pace import DRAIN, Pace
 from ticketlake.streaming import totals
 from ticketlake.streaming.daily_close import DailyClose, stream_daily_close
 from ticketlake.streaming.dedup import FirstBookings, stream_booking_dedup
 from ticketlake.streaming.price_check import PriceAlerts, stream_price_check
-from ticketlake.streaming.replay import play, replay_in_order
+from ticketlake.streaming.replay import BATCH_BYTES_SETTING, play, replay_in_order
 from ticketlake.streaming.runner import StreamGroup
 from ticketlake.streaming.sessions import UserSessions, stream_user_sessions
 from ticketlake.streaming.stadium_records import StadiumRecords, stream_stadium_records
@@ -50,7 +51,7 @@ def deliver(spark, tmp_path):
         (feed,) = job_class.feeds
         add_file(lake.target(BRONZE, feed).table, f"bronze_{feed.name}", rows)
         job = job_class(spark, f"{tmp_path}/job")
-        job.follow(lake, pace=DRAIN).awaitTermination()
+        job.follow(lake, pace=DRAIN).await_end()
         return job
 
     return run_batch
@@ -61,7 +62,7 @@ def test_a_crash_and_other_batch_cuts_change_nothing(spark, awkward_dir, tmp_pat
     tables = Tables(spark, awkward_dir)
     order = "ingested_at" if job_class.layer == BRONZE else "kafka_timestamp"
     halves = [
-        replay_in_order(tables.source(job_class.layer, feed).read(), order, f"{tmp_path}/{feed.name}", batches=2)
+        replay_in_order(tables.source(job_class.layer, feed), order, f"{tmp_path}/{feed.name}", batches=2)
         for feed in job_class.feeds
     ]
 
@@ -71,6 +72,8 @@ def test_a_crash_and_other_batch_cuts_change_nothing(spark, awkward_dir, tmp_pat
             job.learn(tables.sales(*job.feeds))
         return job, StreamGroup([job.start(*(half.stream() for half in halves), pace=halves[0].pace)])
 
+    for half in halves:
+        half.release()
     job, streams = started()
     with streams:
         streams.catch_up()
@@ -105,13 +108,40 @@ def test_a_backfill_resumes_after_a_failure_and_is_never_repeated(spark, awkward
     assert finished_batches(failing.target) == [0, 1, 2]
 
 
-def test_a_finished_backfill_removes_its_copy_and_takes_no_other_input(spark, tmp_path, deliver):
-    tables = Tables(spark, write_tables(tmp_path / "data", bronze_bookings=[sale()]))
-    for _ in range(2):
-        assert rows_of(totals.HourlyRevenue(spark, f"{tmp_path}/job").backfill(tables), "total_bookings") == [(1,)]
+def test_a_backfill_removes_its_copy_takes_new_files_and_refuses_other_input(spark, tmp_path, deliver):
+    data = write_tables(tmp_path / "data", bronze_bookings=[sale(booking_id="a")])
+    for new_ids, expected in (("", "a"), ("", "a"), ("ab", "ab")):
+        if new_ids:
+            add_file(f"{data}/bronze_bookings.parquet", "bronze_bookings", [sale(booking_id=key) for key in new_ids])
+        assert rows_of(stream_booking_dedup(spark, data, f"{tmp_path}/job"), "booking_id") == list(zip(expected))
     assert not list((tmp_path / "job" / "replay").rglob("*.parquet"))
     with pytest.raises(CheckpointMismatchError):
-        deliver(totals.HourlyRevenue, sale())
+        deliver(FirstBookings, sale())
+    assert not spark.streams.active
+
+
+def test_batches_and_state_partitions_follow_the_size_of_the_input(spark, awkward_dir, tmp_path, monkeypatch):
+    small = spark.newSession()
+    size = Tables(small, awkward_dir).source(BRONZE, BOOKINGS).size()
+    small.conf.set(BATCH_BYTES_SETTING, size // 5 + 1)
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_STATE_PARTITION", size // 6)
+    job = FirstBookings(small, str(tmp_path))
+    assert_same_rows(job.backfill(Tables(small, awkward_dir)), expected_by_sql(stream_booking_dedup, awkward_dir))
+    assert len(finished_batches(job.target)) == 5
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 6
+
+
+def test_a_file_limit_holds_without_splitting_a_bronze_batch(spark, tmp_path):
+    lake = Lake(spark, f"{tmp_path}/lake")
+    for minute in range(3):
+        for offset in (2, 1):
+            row = sale(booking_id=str(minute), msg_offset=offset, seats=offset, ingested_at=NOON + timedelta(minutes=minute))
+            add_file(lake.target(BRONZE, BOOKINGS).table, "bronze_bookings", [row])
+    job = FirstBookings(spark, f"{tmp_path}/job")
+    with job.follow(lake, pace=Pace(seconds=0, max_files=3)) as streams:
+        streams.catch_up()
+    assert finished_batches(job.target) == [0, 1, 2]
+    assert rows_of(job.read(), "seats") == [(1,)] * 3
 
 
 def test_a_batch_writes_only_the_keys_that_it_changes(deliver):
@@ -126,9 +156,10 @@ def test_a_late_booking_joins_two_sessions(deliver):
     gap, tick = timedelta(minutes=30), timedelta(microseconds=1)
     times = [NOON, NOON + 2 * gap, NOON + 3 * gap + tick]
     assert deliver(UserSessions, *(sale(booking_timestamp=time) for time in times)).read().count() == 3
-    sessions = deliver(UserSessions, sale(booking_timestamp=NOON + gap)).read()
-    spans = rows_of(sessions, "session_start", "session_end", "total_bookings")
+    job = deliver(UserSessions, sale(booking_timestamp=NOON + gap))
+    spans = rows_of(job.read(), "session_start", "session_end", "total_bookings")
     assert spans == [(times[0], times[1], 3), (times[2], times[2], 1)]
+    assert rows_of(job.table.read_last_upsert(), "session_start", "total_bookings") == [(times[0], 3), (times[1], 0)]
 
 
 def test_an_id_passes_once_and_an_invalid_row_does_not_use_it_up(deliver):

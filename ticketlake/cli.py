@@ -92,6 +92,9 @@ def build_parser() -> ArgumentParser:
     compact.add_argument("layer", choices=(LANDING, BRONZE, SILVER))
     compact.add_argument("--file-megabytes", type=int, default=TARGET_FILE_BYTES >> 20, help="the target file size")
     add("refresh-daily", commands.refresh_daily, _lake, _result)
+    add("export", commands.export_broker, _data, _broker, _result)
+    broker_report = add("broker-report", commands.report_broker, _data, _broker, _result)
+    broker_report.add_argument("name", choices=commands.BROKER_REPORTS)
     add("publish", commands.publish_bronze, _data, _feeds, _broker)
 
     job = add("job", commands.run_job, _data, _result)

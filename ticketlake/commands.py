@@ -5,14 +5,19 @@ from __future__ import annotations
 import inspect
 import itertools
 from argparse import Namespace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.errors import UsageError
 from ticketlake.jobs import all_jobs
+from ticketlake.maintenance.broker_export import BrokerCopy
 from ticketlake.maintenance.compaction import compact_by_day
 from ticketlake.maintenance.daily_revenue import DailyRevenue
 from ticketlake.maintenance.publishing import publish_rows
+from ticketlake.monitoring.gaps import lost_offsets
+from ticketlake.monitoring.lag import group_lag
+from ticketlake.monitoring.partitions import partition_loads, topic_loads
 from ticketlake.plans.feeds import BOOKINGS
 from ticketlake.plans.gold import GOLD_TABLES
 from ticketlake.plans.layers import BRONZE, SILVER
@@ -20,7 +25,7 @@ from ticketlake.reports.gold import gold_report, rebuild_gold
 from ticketlake.reports.inspection import layer_totals, stored_tables, summarise
 from ticketlake.sketches.audience import MovieAudience
 from ticketlake.sources.broker import Broker, FolderBroker, KafkaBroker
-from ticketlake.sources.lake import Lake, StreamTarget
+from ticketlake.sources.lake import Lake
 from ticketlake.sources.pace import Pace
 from ticketlake.streaming.backlog import BacklogCatchUp
 from ticketlake.streaming.daily_close import DailyClose
@@ -28,8 +33,8 @@ from ticketlake.streaming.dedup import FirstBookings
 from ticketlake.streaming.flow import start_layers
 from ticketlake.streaming.job import StreamJob
 from ticketlake.streaming.live_display import LiveDisplay
+from ticketlake.streaming.message_log import MessageLog
 from ticketlake.streaming.price_check import PriceAlerts
-from ticketlake.streaming.routing import start_routing
 from ticketlake.streaming.runner import StreamGroup
 from ticketlake.streaming.sessions import UserSessions
 from ticketlake.streaming.stadium_records import StadiumRecords
@@ -49,6 +54,14 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "user-sessions": UserSessions,
 }
 
+# Reports on broker records. The data folder supplies the layers and the consumers' commits.
+BROKER_REPORTS: dict[str, Callable[[DataFrame, Tables], DataFrame]] = {
+    "topic_summary": lambda records, _: topic_loads(records),
+    "partition_balance": lambda records, _: partition_loads(records),
+    "offset_gaps": lost_offsets,
+    "consumer_group_lag": lambda records, tables: group_lag(tables.commits(), records),
+}
+
 
 def run_layers(spark: SparkSession, options: Namespace) -> None:
     """Run layers of feeds until interrupted."""
@@ -64,16 +77,27 @@ def watch_feed(spark: SparkSession, options: Namespace) -> None:
 
 
 def route_records(spark: SparkSession, options: Namespace) -> None:
-    """Label the records of all topics until interrupted."""
-    target = StreamTarget.under(Lake(spark, options.lake).job_folder("routes"))
-    query = start_routing(_broker(spark, options), target, _pace(options), options.topics)
-    StreamGroup([query]).run_until_interrupted()
+    """Log the records of all topics, decoded beside their routes, until interrupted."""
+    consumer, pace = MessageLog(spark, Lake(spark, options.lake).job_folder("message-log")), _pace(options)
+    StreamGroup([consumer.start(_broker(spark, options).subscribe(options.topics, pace), pace)]).run_until_interrupted()
+
+
+def export_broker(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy the broker's new records into a data folder, for the jobs about the broker."""
+    copy = BrokerCopy(spark, options.data)
+    copy.export(_broker(spark, options))
+    return copy.summary()
+
+
+def report_broker(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Report on topics, partitions, lost offsets or consumer lag, straight from the broker or from a copy."""
+    return BROKER_REPORTS[options.name](_broker(spark, options).read(), Tables(spark, options.data))
 
 
 def follow_lake(spark: SparkSession, options: Namespace) -> None:
     """Run a stateful streaming job on a lake until interrupted."""
-    query = _stream_job(spark, options).follow(Lake(spark, options.lake), _broker(spark, options), _pace(options))
-    StreamGroup([query]).run_until_interrupted()
+    streams = _stream_job(spark, options).follow(Lake(spark, options.lake), _broker(spark, options), _pace(options))
+    streams.run_until_interrupted()
 
 
 def read_followed(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -119,21 +143,22 @@ def rebuild_tables(spark: SparkSession, options: Namespace) -> None:
 
 def catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
     """Take a stored bronze backlog into a lake's silver table, one period per batch."""
-    backlog = Tables(spark, options.data).bronze(options.feed)
-    return BacklogCatchUp(Lake(spark, options.lake), options.feed, options.period).run(backlog).orderBy("batch_number")
+    backlog = Tables(spark, options.data).source(BRONZE, options.feed)
+    batch_log = BacklogCatchUp(Lake(spark, options.lake), options.feed, backlog, options.period).run()
+    return batch_log.orderBy("batch_number")
 
 
 def compact_layer(spark: SparkSession, options: Namespace) -> None:
-    """Keep a copy of a layer in large files, one folder per day."""
-    lake = Lake(spark, options.lake)
-    source, compacted = lake.source(options.layer, options.feed), lake.compacted_table(options.layer, options.feed)
-    compact_by_day(source, compacted, options.file_megabytes << 20)
+    """Rewrite a layer's new small files into large ones, one folder per day, for its batch readers."""
+    compact_by_day(Lake(spark, options.lake).source(options.layer, options.feed), options.file_megabytes << 20)
 
 
 def refresh_daily(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add new and late bookings to the lake's table of revenue per day and movie."""
-    daily = DailyRevenue(spark, Lake(spark, options.lake).job_folder("daily-revenue"))
-    daily.refresh(Tables(spark, options.lake).sales(BOOKINGS))
+    lake = Lake(spark, options.lake)
+    # The table lies beside the bronze table that it sums, so a reset of bronze starts it afresh too.
+    daily = DailyRevenue(spark, f"{lake.layer_folder(BRONZE, BOOKINGS)}/daily-revenue")
+    daily.refresh(lake.source(BRONZE, BOOKINGS))
     return daily.read()
 
 

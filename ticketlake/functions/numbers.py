@@ -28,6 +28,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sum_if_it_fits(value: Column | str) -> Column:
+    """The aggregate sum of positive numbers; null if it exceeds 64 bits, or if one of them is such a null."""
+    return F.when(F.count(value) == F.count("*"), F.try_sum(value))
+
+
 def sum_where(condition: Column, value: str) -> Column:
     """The aggregate sum of a column over the rows that meet a condition, 0 where none does."""
     return sum_or_zero(F.when(condition, F.col(value)))

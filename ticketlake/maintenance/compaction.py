@@ -15,11 +15,9 @@ from ticketlake.operators.layers import to_silver
 from ticketlake.plans.feeds import EVENTS
 from ticketlake.plans.layers import SILVER
 from ticketlake.session import side_by_side
-from ticketlake.sources.files import Files
+from ticketlake.sources.compacted import SENT_DATE, CompactedSource
 from ticketlake.sources.lake import Lake
-from ticketlake.sources.parquet import ParquetSource
-from ticketlake.sources.scratch import pin_and_measure
-from ticketlake.sources.staged import DayTable
+from ticketlake.sources.scratch import pin, pin_and_measure
 from ticketlake.tables import Tables
 
 TARGET_FILE_BYTES = 256 << 20
@@ -29,47 +27,52 @@ _FEWEST_SMALL_FILES = 64
 _ROWS_PER_BATCH = 200_000
 
 
-def compact_by_day(source: ParquetSource, compacted: DayTable, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact_by_day(source: CompactedSource, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Store an append-only layer by the UTC `sent_date` of `kafka_timestamp`, in files of about the target size.
 
-    Only days that have gained rows since the last compaction are written, a busy one by as many tasks
-    as it needs files. The new files are compared with the source before readers of `compacted` switch
-    over. The source is only read, so its stream can keep running.
+    Only files that have come since the last compaction are read, and only their days are written. The new
+    files are compared with the old before batch readers of the layer switch over to them. The small files
+    are only read, so the streams that write and follow them can keep running.
     """
-    rows = source.read().withColumn("sent_date", utc_date("kafka_timestamp"))
-    days = _days_to_write(rows, compacted, Files(source.spark).size(source.path) / target_file_bytes)
-    days, planned = pin_and_measure(days, files=sum_or_zero("files"), since=F.min("since"), size=total_bytes(days))
-    if compacted.exists() and not planned["files"]:
+    files, version = pin(source.files()), source.days.latest()
+    arrived = source.rows_beyond(files, version)
+    if arrived is None:
         return
+    rows = arrived.withColumn(SENT_DATE, utc_date("kafka_timestamp"))
+    if version is not None:
+        (days,) = rows.agg(F.collect_set(SENT_DATE)).first()
+        rows = rows.unionByName(source.days.read().where(F.col(SENT_DATE).isin(days)))
+    rewrite_days(source, rows, files, target_file_bytes)
+
+
+def rewrite_days(
+    source: CompactedSource, rows: DataFrame, covered: DataFrame, target_file_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Make the rows the whole of their days, after verifying them. A busy day is written by several tasks."""
+    days, found = pin_and_measure(rows.groupBy(SENT_DATE).count(), rows=sum_or_zero("count"))
+    if source.days.exists():
+        stored = source.days.read().groupBy("_metadata.file_path", "_metadata.file_size").count()
+        size, count = stored.agg(F.sum("file_size"), F.sum("count")).first()
+    else:
+        size, count = source.size(), found["rows"]
+    rows_per_file = max(1, math.floor(target_file_bytes * count / size)) if count else _ROWS_PER_BATCH
+    days = days.select(SENT_DATE, F.ceil(F.col("count") / rows_per_file).alias("files"))
+    # One row per calendar day, so this window is small.
+    days = days.withColumn("first_file", F.sum("files").over(Window.orderBy(SENT_DATE)) - F.col("files"))
+    days, planned = pin_and_measure(days, files=sum_or_zero("files"), size=total_bytes(days))
 
-    # A row's place in the source spreads even exact copies, and is the same when a task is retried.
-    due = (
-        rows.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        .where(F.col("kafka_timestamp") >= F.timestamp_micros(F.lit(planned["since"]).cast("bigint")))
-        .join(broadcast_if_small(days, planned["size"]), "sent_date")
-    )
+    # A row's place in the scan spreads even exact copies, and is the same when a task is retried.
+    placed = rows.withColumn("place", F.xxhash64(F.monotonically_increasing_id()))
     file_number = (F.col("first_file") + F.pmod("place", "files")).cast("int")
-    arranged = due.repartitionById(max(planned["files"], 1), file_number).select(rows.columns)
+    arranged = placed.join(broadcast_if_small(days, planned["size"]), SENT_DATE)
+    arranged = arranged.repartitionById(max(planned["files"], 1), file_number).select(rows.columns)
 
     def verify(written: DataFrame) -> None:
-        expected, actual = side_by_side(source.spark, _fingerprint, [due.select(rows.columns), written])
+        expected, actual = side_by_side(source.spark, _fingerprint, [rows, written.select(rows.columns)])
         if actual != expected:
             raise VerificationError(f"compacted {source.name} differs from its source: {actual} against {expected}")
 
-    compacted.replace_days(arranged.sortWithinPartitions("sent_date", "kafka_timestamp"), verify)
-
-
-def _days_to_write(rows: DataFrame, compacted: DayTable, files_in_all: float) -> DataFrame:
-    """The days whose row count differs from that in `compacted`, with their earliest time and share of the files."""
-    since = F.min(F.unix_micros("kafka_timestamp"))
-    days = rows.groupBy("sent_date").agg(F.count("*").alias("count"), since.alias("since"))
-    days, totals = pin_and_measure(days, rows=sum_or_zero("count"))
-    if compacted.exists():
-        days = days.join(compacted.read().groupBy("sent_date").count(), ["sent_date", "count"], "left_anti")
-    rows_per_file = max(1, math.floor(totals["rows"] / files_in_all))
-    days = days.select("sent_date", "since", F.ceil(F.col("count") / rows_per_file).alias("files"))
-    # One row per calendar day, so this window is small.
-    return days.withColumn("first_file", F.sum("files").over(Window.orderBy("sent_date")) - F.col("files"))
+    source.replace_days(arranged.sortWithinPartitions(SENT_DATE, "kafka_timestamp"), covered, verify)
 
 
 def _fingerprint(rows: DataFrame) -> Row:
@@ -86,11 +89,11 @@ def silver_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int
     writer = to_silver(bronze, EVENTS).write.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(lake.target(SILVER, EVENTS).table)
 
-    compacted = lake.compacted_table(SILVER, EVENTS)
-    compact_by_day(lake.source(SILVER, EVENTS), compacted, target_file_bytes)
+    compact_by_day(lake.source(SILVER, EVENTS), target_file_bytes)
     return (
-        compacted.read()
-        .groupBy("sent_date")
+        lake.source(SILVER, EVENTS)
+        .read()
+        .groupBy(utc_date("kafka_timestamp").alias(SENT_DATE))
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("event_id").alias("distinct_ids"),

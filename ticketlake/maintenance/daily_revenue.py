@@ -7,20 +7,27 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.functions.numbers import sum_if_it_fits
 from ticketlake.functions.times import utc_date
+from ticketlake.operators.layers import clean_sales
 from ticketlake.plans.feeds import BOOKINGS
+from ticketlake.plans.layers import BRONZE
+from ticketlake.sources.lake import StreamTarget
+from ticketlake.sources.pace import AT_ONCE
+from ticketlake.sources.parquet import ParquetSource
 from ticketlake.sources.scratch import folder_to_keep, pin_and_measure
 from ticketlake.sources.staged import DayTable
+from ticketlake.streaming.guards import require_matching_checkpoint, require_same_input
 from ticketlake.tables import Tables
 
 FIRST_LOAD_UNTIL = datetime(2026, 3, 23, tzinfo=timezone.utc)
 
+_KEYS = ("booking_date", "movie")
 _COLUMNS = {
     "booking_date": "date",
     "movie": "string",
     "total_bookings": "bigint",
     "total_revenue": "bigint",
-    "last_ingested_at": "timestamp",
     "refreshed": "boolean",
 }
 
@@ -28,60 +35,66 @@ _COLUMNS = {
 class DailyRevenue:
     """Bookings and revenue per movie in one folder per day; bookings without a time have a day of their own.
 
-    Rows note the latest `ingested_at` that they cover. Bronze only ever gains rows with later ones,
-    so a refresh reads just those and can be repeated without counting anything twice.
+    A checkpoint remembers which bronze files are counted, so a refresh reads just the new ones, whatever
+    times their rows carry, and can be repeated. A bronze table that has been rebuilt is refused. The
+    first load is version 0 of the table, and the additions of batch n are version n + 1.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = DayTable(spark, path, "booking_date", _COLUMNS)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.target = StreamTarget.under(folder)
+        self.table = DayTable(spark, self.target.table, "booking_date", _COLUMNS)
 
-    def refresh(self, bookings: DataFrame) -> None:
+    def refresh(self, bronze: ParquetSource, first_load_until: datetime | None = None) -> None:
         """Add the bookings that the table does not cover yet, rewriting only their days.
 
-        Every row of a day that is rewritten after the first load has `refreshed` set.
+        A new table is first loaded with what entered bronze before `first_load_until`, by default
+        everything. Every row of a day that is rewritten after that has `refreshed` set.
         """
-        if not self.table.exists():
-            self._store(_day_totals(bookings), refreshed=False)
-            return
-
-        stored, day = self.table.read(), F.unix_date("booking_date")
-        (covered,) = stored.agg(F.max(F.unix_micros("last_ingested_at"))).first()
-        if covered is not None:
-            bookings = bookings.where(F.col("ingested_at") > F.timestamp_micros(F.lit(covered)))
-        additions, found = pin_and_measure(
-            _day_totals(bookings), days=F.collect_set(day), undated=F.count_if(day.isNull()) > 0
+        bookings = clean_sales(bronze.stream(AT_ONCE), BOOKINGS).select(
+            utc_date("booking_timestamp").alias("booking_date"),
+            "movie",
+            F.lit(1).alias("total_bookings"),
+            F.col("total_amount").alias("total_revenue"),
+            (F.col("ingested_at") < first_load_until if first_load_until else F.lit(True)).alias("early"),
         )
-        if found["days"] or found["undated"]:
-            touched = stored.where(day.isin(list(found["days"])) | (day.isNull() & F.lit(found["undated"])))
-            self._store(additions.unionByName(touched.select(additions.columns)), refreshed=True)
+        stored = self.table.latest()
+        require_matching_checkpoint(bronze.spark, self.target, stored and stored - 1)
+        require_same_input(self.target, bronze)
+        writer = bookings.writeStream.foreachBatch(self._add).trigger(availableNow=True)
+        writer.start(checkpointLocation=self.target.checkpoint).awaitTermination()
 
     def read(self) -> DataFrame:
         """The totals of every day and movie."""
-        return self.table.read().drop("last_ingested_at")
+        return self.table.read()
+
+    def _add(self, bookings: DataFrame, batch_id: int) -> None:
+        day, is_added = F.unix_date("booking_date"), ~F.col("early") | F.lit(batch_id > 0)
+        totals, found = pin_and_measure(
+            _summed(bookings, "early"),
+            days=F.collect_set(F.when(is_added, day)),
+            undated=F.count_if(is_added & day.isNull()) > 0,
+        )
+        if batch_id == 0:
+            self._store(totals.where(~is_added), version=0)
+        if found["days"] or found["undated"]:
+            touched = self.read().where(day.isin(list(found["days"])) | (day.isNull() & F.lit(found["undated"])))
+            self._store(totals.where(is_added).unionByName(touched, allowMissingColumns=True), batch_id + 1)
 
-    def _store(self, totals: DataFrame, refreshed: bool) -> None:
-        """Add totals up and write each day as one file. A day has at most two rows per movie here."""
-        writers = totals.sparkSession.sparkContext.defaultParallelism
-        days = totals.repartition(writers, "booking_date").groupBy("booking_date", "movie")
-        sums = (F.sum(name).alias(name) for name in ("total_bookings", "total_revenue"))
-        latest = F.max("last_ingested_at").alias("last_ingested_at")
-        self.table.replace_days(days.agg(*sums, latest, F.lit(refreshed).alias("refreshed")))
+    def _store(self, totals: DataFrame, version: int) -> None:
+        """Add totals up and write each day as one file. A day has at most three rows per movie here."""
+        days = totals.repartition(totals.sparkSession.sparkContext.defaultParallelism, "booking_date")
+        self.table.replace_days(_summed(days).withColumn("refreshed", F.lit(version > 0)), version)
 
 
-def _day_totals(bookings: DataFrame) -> DataFrame:
-    return bookings.groupBy(utc_date("booking_timestamp").alias("booking_date"), "movie").agg(
-        F.count("*").alias("total_bookings"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.max("ingested_at").alias("last_ingested_at"),
-    )
+def _summed(rows: DataFrame, *more_keys: str) -> DataFrame:
+    sums = (sum_if_it_fits(name).alias(name) for name in ("total_bookings", "total_revenue"))
+    return rows.groupBy(*_KEYS, *more_keys).agg(*sums)
 
 
 def daily_gold_late_refresh(
     spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_LOAD_UNTIL, keep_in: str | None = None
 ) -> DataFrame:
     """Store daily revenue as it stood at the cutoff, refresh it with all later arrivals and return it."""
-    bookings = Tables(spark, data_dir).sales(BOOKINGS)
     daily = DailyRevenue(spark, folder_to_keep(spark, keep_in, "daily-revenue"))
-    daily.refresh(bookings.where(F.col("ingested_at") < cutoff))
-    daily.refresh(bookings)
+    daily.refresh(Tables(spark, data_dir).source(BRONZE, BOOKINGS), cutoff)
     return daily.read()

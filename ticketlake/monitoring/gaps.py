@@ -46,8 +46,13 @@ def _runs_in_word(base: Column, bits: Column) -> Column:
     return F.arrays_zip(offsets_of(starts, 0).alias("run_start"), offsets_of(ends, 63).alias("run_end"))
 
 
+def lost_offsets(records: DataFrame, tables: Tables) -> DataFrame:
+    """The ranges of offsets that are neither among broker records nor in landing or bronze."""
+    layers = [records, *map(tables.landed, FEEDS), *map(tables.bronze, FEEDS)]
+    return missing_ranges(stack(layer.select(*_PARTITION, "msg_offset") for layer in layers))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ranges of offsets that are neither on the broker nor in landing or bronze."""
     tables = Tables(spark, data_dir)
-    layers = [tables.records(), *map(tables.landed, FEEDS), *map(tables.bronze, FEEDS)]
-    return missing_ranges(stack(layer.select(*_PARTITION, "msg_offset") for layer in layers))
+    return lost_offsets(tables.records(), tables)

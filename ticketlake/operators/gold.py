@@ -3,6 +3,9 @@
 Sales are first reduced to *totals*: four sums per group, for all of a feed's tables in one scan and
 one shuffle. Totals can be added to each other, which is how gold accumulates over batches, and each
 gold table is a plain projection of them.
+
+A few absurd messages can take a sum beyond 64 bits. That group's sum and mean are then null, which
+ranks it first in reports, and all other groups carry on.
 """
 
 from __future__ import annotations
@@ -12,12 +15,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.numbers import mean_to_cents
-from ticketlake.operators.frames import stack, top_rows
+from ticketlake.functions.numbers import mean_to_cents, sum_if_it_fits
+from ticketlake.operators.frames import stack, top_rows, top_rows_per_group
 from ticketlake.operators.layers import clean_names, valid_sales
 from ticketlake.plans.gold import MEAN_PRICE, QUANTITY, REVENUE, ROWS, UPDATED_AT, GoldTable, Measure
 
 _TOTALS = (ROWS.total, REVENUE.total, QUANTITY.total, MEAN_PRICE.total)
+_STACKED_MEASURES = {"total_rows": ROWS, "total_revenue": REVENUE, "total_quantity": QUANTITY}
 
 
 def totals_of(sales: DataFrame, tables: Sequence[GoldTable]) -> DataFrame:
@@ -26,9 +30,9 @@ def totals_of(sales: DataFrame, tables: Sequence[GoldTable]) -> DataFrame:
     keys = list(dict.fromkeys(table.key for table in tables))
     sums = (
         F.count("*").alias(ROWS.total),
-        F.sum(feed.amount).alias(REVENUE.total),
-        F.sum(feed.quantity).alias(QUANTITY.total),
-        F.sum("price").alias(MEAN_PRICE.total),
+        F.try_sum(feed.amount).alias(REVENUE.total),
+        F.try_sum(feed.quantity).alias(QUANTITY.total),
+        F.try_sum("price").alias(MEAN_PRICE.total),
     )
     if len(keys) == 1:
         return sales.groupBy(*keys).agg(F.lit(keys[0]).alias("grouped_by"), *sums)
@@ -39,7 +43,7 @@ def totals_of(sales: DataFrame, tables: Sequence[GoldTable]) -> DataFrame:
 def add_totals(*totals: DataFrame) -> DataFrame:
     """The sum of totals, with one row per group."""
     groups = [column for column in totals[0].columns if column not in _TOTALS]
-    return stack(totals).groupBy(*groups).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    return stack(totals).groupBy(*groups).agg(*(sum_if_it_fits(name).alias(name) for name in _TOTALS))
 
 
 def totals_from_bronze(bronze: DataFrame, tables: Sequence[GoldTable]) -> DataFrame:
@@ -67,7 +71,7 @@ def table_rows(totals: DataFrame, table: GoldTable, *extra_columns: str) -> Data
 def presentation_order(table: GoldTable) -> list[Column]:
     """The order in which a table is shown. Ties go to the smaller key, and a null key is the smallest."""
     by_key = F.col(table.key).asc_nulls_first()
-    return [F.desc(table.column_of(table.ranked_by)), by_key] if table.ranked_by else [by_key]
+    return [F.desc_nulls_first(table.column_of(table.ranked_by)), by_key] if table.ranked_by else [by_key]
 
 
 def leading_rows(rows: DataFrame, table: GoldTable) -> DataFrame:
@@ -82,15 +86,35 @@ def stack_tables(tables: Mapping[GoldTable, DataFrame], *extra_columns: str) ->
             F.lit(table.name).alias("gold_table"),
             *extra_columns,
             F.col(table.key).cast("string").alias("group_key"),
-            _column_or_null(table, ROWS).alias("total_rows"),
-            _column_or_null(table, REVENUE).alias("total_revenue"),
-            _column_or_null(table, QUANTITY).alias("total_quantity"),
+            *(_column_or_null(table, measure).alias(name) for name, measure in _STACKED_MEASURES.items()),
             F.col(table.mean_column).alias("average"),
         )
         for table, rows in tables.items()
     )
 
 
+def leading_of_all(totals: DataFrame, tables: Sequence[GoldTable]) -> DataFrame:
+    """The stacked :func:`leading_rows` of several tables, in one pass over their totals."""
+
+    def as_row_of(table: GoldTable) -> Column:
+        def held(measure: Measure) -> Column:
+            return _value_of(measure) if table.column_of(measure) else F.lit(None).cast("bigint")
+
+        return F.struct(
+            (F.col("grouped_by") == table.key).alias("applies"),
+            F.lit(table.leading).alias("shown"),
+            (-_value_of(table.ranked_by) if table.ranked_by else F.col(table.key).cast("bigint")).alias("place"),
+            F.lit(table.name).alias("gold_table"),
+            F.col(table.key).cast("string").alias("group_key"),
+            *(held(measure).alias(name) for name, measure in _STACKED_MEASURES.items()),
+            _value_of(table.measures[table.mean_column]).alias("average"),
+        )
+
+    rows = totals.select(F.inline(F.array(*map(as_row_of, tables)))).where("applies")
+    ranked = top_rows_per_group(rows, ["gold_table"], ["place", "group_key"], max(table.leading for table in tables))
+    return ranked.where("row_rank <= shown").select("gold_table", "row_rank", "group_key", *_STACKED_MEASURES, "average")
+
+
 def _value_of(measure: Measure) -> Column:
     total = F.col(measure.total)
     return mean_to_cents(total, F.col(ROWS.total)) if measure.per_row else total

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.errors import VerificationError
 from ticketlake.functions.times import utc_date
 from ticketlake.operators.frames import stack
 from ticketlake.operators.layers import is_valid, to_silver, validation_rules, with_payload
 from ticketlake.plans.feeds import FEEDS, Feed
-from ticketlake.session import side_by_side
-from ticketlake.sources.scratch import folder_to_keep
-from ticketlake.sources.staged import SnapshotTable
+from ticketlake.plans.layers import LANDING, SILVER, TRIGGER_SECONDS
+from ticketlake.sources.lake import Lake
+from ticketlake.sources.pace import DRAIN, LIVE, Pace
+from ticketlake.sources.parquet import ParquetSource
+from ticketlake.sources.scratch import scratch_folder, store_and_count
+from ticketlake.sources.staged import BatchTable
+from ticketlake.streaming.guards import require_same_input
+from ticketlake.streaming.runner import start_batches, starting_together
 from ticketlake.tables import Tables, across_feeds
 
 
@@ -42,39 +47,54 @@ def with_reject_reason(landed: DataFrame, feed: Feed) -> DataFrame:
     return with_payload(landed, feed).withColumn("reason", reason)
 
 
-def split_off_rejects(landed: DataFrame, feed: Feed, silver: SnapshotTable, quarantine: SnapshotTable) -> None:
-    """Store every landed message in one of two tables, parsing it once, and verify that none went missing."""
-    rejected = F.col("reason").isNotNull()
-    checked = (
-        with_reject_reason(landed, feed)
-        .withColumns({"msg_value": F.when(rejected, F.col("msg_value")), "ingested_at": F.current_timestamp()})
-        .drop("msg_key", "topic")
-        .persist(StorageLevel.DISK_ONLY)
-    )
-    try:
-        silver.replace(to_silver(checked.where(~rejected), feed))
-        quarantine.replace(
-            checked.where(rejected).select(
+class RejectSplitter:
+    """Takes landed messages straight to a lake's silver table, and those that silver would drop to `quarantine`.
+
+    It runs in place of the feed's bronze and silver streams, and refuses a silver table that they feed.
+    """
+
+    def __init__(self, lake: Lake, feed: Feed) -> None:
+        self._feed, self._target = feed, lake.target(SILVER, feed)
+        self._silver = BatchTable(lake.spark, self._target.table)
+        self.quarantine = BatchTable(lake.spark, f"{lake.layer_folder(SILVER, feed)}/quarantine")
+
+    def start(self, landing: ParquetSource, pace: Pace = LIVE) -> StreamingQuery:
+        """Start or resume splitting. Every batch takes effect once."""
+        landed = landing.stream(pace)
+        require_same_input(self._target, landing, mode="with quarantine")
+        return start_batches(landed, self._split, self._silver, self._target, pace, TRIGGER_SECONDS[SILVER])
+
+    def _split(self, landed: DataFrame, batch_id: int) -> None:
+        """Parse every message once, store it in one of the two tables, and verify that none went missing."""
+        feed, rejected = self._feed, F.col("reason").isNotNull()
+        checked = with_reject_reason(landed, feed).withColumns(
+            {
+                "msg_value": F.when(rejected, F.col("msg_value")),
+                "ingested_at": F.current_timestamp(),
+                "outcome": F.when(rejected, "rejected").otherwise("accepted"),
+            }
+        )
+        with scratch_folder(landed.sparkSession, "parsed") as folder:
+            checked, expected = store_and_count(checked.drop("msg_key", "topic"), folder, partition_by="outcome")
+            rejects = checked.where("outcome = 'rejected'").select(
                 F.lit(feed.name).alias("feed"), "msg_partition", "msg_offset", "kafka_timestamp", "msg_value", "reason"
             )
-        )
-    finally:
-        checked.unpersist()
-    expected, stored = landed.count(), silver.read().count() + quarantine.read().count()
-    if stored != expected:
-        raise VerificationError(f"{expected} {feed.name} were landed but {stored} are in silver or quarantine")
+            self.quarantine.append(rejects, batch_id)
+            self._silver.append(to_silver(checked.where("outcome = 'accepted'"), feed), batch_id)
+        stored = sum(table.read_batch(batch_id).count() for table in (self._silver, self.quarantine))
+        if stored != expected:
+            raise VerificationError(f"{expected} {feed.name} were landed but {stored} are in silver or quarantine")
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Split every feed's landed messages into silver and quarantine, and return the quarantined ones."""
-    tables, folder = Tables(spark, data_dir), folder_to_keep(spark, keep_in, "quarantine")
-
-    def split(feed: Feed) -> DataFrame:
-        quarantine = SnapshotTable(spark, f"{folder}/quarantine/{feed.name}")
-        split_off_rejects(tables.landed(feed), feed, SnapshotTable(spark, f"{folder}/silver/{feed.name}"), quarantine)
-        return quarantine.read()
-
-    return stack(side_by_side(spark, split, FEEDS))
+    tables, lake = Tables(spark, data_dir), Lake.for_job(spark, "quarantine", keep_in)
+    splitters = {feed: RejectSplitter(lake, feed) for feed in FEEDS}
+    with starting_together() as streams:
+        for feed, splitter in splitters.items():
+            streams.queries.append(splitter.start(tables.source(LANDING, feed), DRAIN))
+        streams.await_end()
+    return stack(splitter.quarantine.read() for splitter in splitters.values())
 
 
 def silver_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.display import text_table
-from ticketlake.functions.numbers import sum_or_zero
+from ticketlake.functions.numbers import sum_if_it_fits, sum_or_zero
 from ticketlake.operators.frames import stack
 from ticketlake.operators.gold import totals_of
 from ticketlake.operators.layers import to_silver
@@ -41,8 +41,7 @@ def stored_tables(lake: Lake, feed: Feed, layers: Sequence[str] = LAYERS) -> lis
     found = []
     for layer in layers:
         if layer == GOLD:
-            folders = {table.name: lake.gold_table(table).current_folder() for table in GOLD_TABLES[feed]}
-            found += [StoredTable(name, GOLD, lake.spark.read.parquet(folder)) for name, folder in folders.items()]
+            found += [StoredTable(table.name, GOLD, lake.gold_table(table).read()) for table in GOLD_TABLES[feed]]
         else:
             found.append(StoredTable(layer, layer, lake.source(layer, feed).read_as_stored()))
     return found
@@ -74,10 +73,10 @@ def layer_totals(lake: Lake, feeds: Sequence[Feed]) -> DataFrame:
         if layer == GOLD:
             by_hour = next(table for table in GOLD_TABLES[feed] if table.key == feed.time_part("hour"))
             rows = lake.gold_table(by_hour).read()
-            count, revenue = sum_or_zero(by_hour.column_of(ROWS)), sum_or_zero(by_hour.column_of(REVENUE))
+            count, revenue = sum_or_zero(by_hour.column_of(ROWS)), _revenue(by_hour.column_of(REVENUE))
         else:
             rows = lake.source(layer, feed).read()
-            count, revenue = F.count("*"), sum_or_zero(feed.amount) if layer == SILVER else F.lit(None)
+            count, revenue = F.count("*"), _revenue(feed.amount) if layer == SILVER else F.lit(None)
         return rows.agg(
             F.lit(feed.name).alias("feed"),
             F.lit(layer).alias("layer"),
@@ -88,6 +87,10 @@ def layer_totals(lake: Lake, feeds: Sequence[Feed]) -> DataFrame:
     return stack(measure(feed, layer) for feed in feeds for layer in LAYERS)
 
 
+def _revenue(column: str) -> Column:
+    return F.when(F.count("*") > 0, sum_if_it_fits(column)).otherwise(0)
+
+
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and gold for the bookings feed, then report the shape of all its seven tables."""
     inputs, lake = Tables(spark, data_dir), Lake.for_job(spark, "layer-summary")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,8 +28,10 @@ _NEW_SESSION = {
 }
 
 _TUNING = {
-    # The JVM's case mappings, which Spark 3 used too, clean names four times as fast as those of ICU.
+    # The JVM's case mappings clean ASCII names four times as fast as those of ICU, and to the same result.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # The last value of a repeated JSON field counts, as it does in bronze.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # No job here drops late rows, so state only grows. RocksDB keeps it off the heap and saves only changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,9 +60,13 @@ _LOCAL_TUNING = {
 }
 _FEWEST_LOCAL_PARTITIONS = 8
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# What this module last set that to, which tells its own value from the user's.
+_SIZED_PARTITIONS = "spark.ticketlake.sizedPartitions"
 # Rows take several times as much room in a shuffle as in Parquet.
 _STORED_BYTES_PER_PARTITION = 32 << 20
+_STORED_BYTES_PER_STATE_PARTITION = 256 << 20
 _MOST_PARTITIONS = 1 << 16
 
 
@@ -77,7 +84,7 @@ def tune(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # A stateful stream never merges its partitions, and the default of 200 would swamp one machine.
         partitions = max(spark.sparkContext.defaultParallelism, _FEWEST_LOCAL_PARTITIONS)
-        settings = {**_TUNING, **_LOCAL_TUNING, "spark.sql.shuffle.partitions": str(partitions)}
+        settings = {**_TUNING, **_LOCAL_TUNING, _SHUFFLE_PARTITIONS: str(partitions)}
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -85,14 +92,28 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def size_shuffles(spark: SparkSession, stored_bytes: Callable[[], int]) -> None:
-    """Start shuffles with enough partitions for large input, unless the session says how many to start with.
+    """Start shuffles with enough partitions for the largest input so far, unless the user says how many.
 
     Adaptive execution merges partitions that turn out small, but never divides those of an aggregation.
     """
-    if spark.conf.get(_INITIAL_PARTITIONS, None) is None:
+    current = spark.conf.get(_INITIAL_PARTITIONS, None)
+    if current == spark.conf.get(_SIZED_PARTITIONS, None):
         needed = min(stored_bytes() // _STORED_BYTES_PER_PARTITION, _MOST_PARTITIONS)
-        if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        if needed > int(current or spark.conf.get(_SHUFFLE_PARTITIONS)):
             spark.conf.set(_INITIAL_PARTITIONS, needed)
+            spark.conf.set(_SIZED_PARTITIONS, needed)
+
+
+@contextmanager
+def sized_state(spark: SparkSession, stored_bytes: int) -> Iterator[None]:
+    """Give a stream that first starts in this block enough state partitions for its input. They stay for good."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    needed = min(stored_bytes // _STORED_BYTES_PER_STATE_PARTITION, _MOST_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, max(needed, int(usual)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -6,8 +6,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ticketlake.plans.layers import RECORD_COLUMNS, ddl
 from ticketlake.sources.pace import LIVE, Pace
@@ -32,6 +33,9 @@ class Broker(Protocol):
     def subscribe(self, topics: Sequence[str] | None, pace: Pace = LIVE) -> DataFrame:
         """A stream of the topics' records from the earliest on; None subscribes to every topic."""
 
+    def read(self) -> DataFrame:
+        """The records that all topics hold now."""
+
     def publish(self, records: DataFrame) -> None:
         """Send each record to its topic."""
 
@@ -47,16 +51,23 @@ class KafkaBroker:
 
     def subscribe(self, topics: Sequence[str] | None, pace: Pace = LIVE) -> DataFrame:
         """Stream the topics. Offsets that the broker no longer has are skipped; `offset_gaps` finds them."""
+        limit = {"maxOffsetsPerTrigger": pace.max_records} if pace.max_records else {}
+        return self._load(self.spark.readStream.options(**limit), topics)
+
+    def read(self) -> DataFrame:
+        """Read every topic from its earliest offset to the latest at the time of each scan."""
+        return self._load(self.spark.read.option("endingOffsets", "latest"), None)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, topics: Sequence[str] | None) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             "maxRecordsPerPartition": _RECORDS_PER_TASK,
             **({"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}),
-            **({"maxOffsetsPerTrigger": pace.max_records} if pace.max_records else {}),
             **self.options,
         }
-        records = self.spark.readStream.format(self.connector).options(**options).load()
+        records = reader.format(self.connector).options(**options).load()
         return records.withColumnsRenamed(_KAFKA_NAMES).select(*RECORD_COLUMNS)
 
     def publish(self, records: DataFrame) -> None:
@@ -87,6 +98,10 @@ class FolderBroker:
         records = self.records.stream(self.intake or pace)
         return records if topics is None else records.where(F.col("topic").isin(*topics))
 
+    def read(self) -> DataFrame:
+        """All stored records."""
+        return self.records.read()
+
     def publish(self, records: DataFrame) -> None:
         """Add records to the folder under the partitions, offsets and times that they have."""
         records.select(*RECORD_COLUMNS).write.mode("append").parquet(self.path)

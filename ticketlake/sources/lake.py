@@ -2,9 +2,11 @@
 
     <root>/<layer>/<feed>/generation-<n>/table
     <root>/<layer>/<feed>/generation-<n>/checkpoint
+    <root>/gold/<feed>/<gold table>
 
 Only the highest generation counts. A reset starts the next one, so a table and its checkpoint are
-always cleared together, in one step, and nothing is deleted.
+always cleared together, in one step, and nothing is deleted. The table of the gold layer holds its
+running sums; the gold tables themselves are plain Parquet at paths that never change.
 """
 
 from __future__ import annotations
@@ -18,10 +20,12 @@ from ticketlake.plans.feeds import Feed
 from ticketlake.plans.gold import GOLD_TABLES, GoldTable
 from ticketlake.plans.layers import GOLD, ddl, layer_columns
 from ticketlake.session import tune
+from ticketlake.sources.compacted import SENT_DATE, CompactedSource
 from ticketlake.sources.files import Files
-from ticketlake.sources.parquet import ParquetSource
+from ticketlake.sources.plain import PlainTable
 from ticketlake.sources.scratch import folder_to_keep
-from ticketlake.sources.staged import DayTable, SnapshotTable
+from ticketlake.sources.staged import DayTable
+from ticketlake.sources.totals import StoredTotals
 
 _GENERATION = "generation-"
 
@@ -56,27 +60,28 @@ class Lake:
         """Whether the layer was ever started for the feed."""
         return self._files.exists(self._home(layer, feed))
 
+    def layer_folder(self, layer: str, feed: Feed) -> str:
+        """The layer's current folder. A reset leaves everything in it behind."""
+        return self._folder(layer, feed, self._generation(layer, feed))
+
     def target(self, layer: str, feed: Feed) -> StreamTarget:
         """The layer's current table and checkpoint."""
-        return StreamTarget.under(self._folder(layer, feed, self._generation(layer, feed)))
+        return StreamTarget.under(self.layer_folder(layer, feed))
 
-    def source(self, layer: str, feed: Feed, may_be_empty: bool = False) -> ParquetSource:
+    def source(self, layer: str, feed: Feed, may_be_empty: bool = False) -> CompactedSource:
         """The feed's landing, bronze or silver table, for reading."""
-        path, schema = self.target(layer, feed).table, ddl(layer_columns(layer, feed))
-        return ParquetSource(self.spark, f"{layer} {feed.name}", path, schema, may_be_empty)
+        folder, columns = self.layer_folder(layer, feed), layer_columns(layer, feed)
+        days = DayTable(self.spark, f"{folder}/compacted", SENT_DATE, {**columns, SENT_DATE: "date"})
+        path = StreamTarget.under(folder).table
+        return CompactedSource(self.spark, f"{layer} {feed.name}", path, ddl(columns), may_be_empty, days=days)
 
-    def gold_table(self, table: GoldTable) -> SnapshotTable:
+    def gold_table(self, table: GoldTable) -> PlainTable:
         """One stored gold table."""
-        return SnapshotTable(self.spark, f"{self.target(GOLD, table.feed).table}/{table.name}")
-
-    def gold_totals(self, feed: Feed) -> SnapshotTable:
-        """The sums from which the gold stream derives a feed's tables, as of the batch that numbers the version."""
-        return SnapshotTable(self.spark, f"{self.target(GOLD, feed).table}/totals")
+        return PlainTable(self.spark, f"{self._home(GOLD, table.feed)}/{table.name}")
 
-    def compacted_table(self, layer: str, feed: Feed) -> DayTable:
-        """The copy of a layer's table in large files, by `sent_date`. A reset clears it along with the table."""
-        path = f"{self._folder(layer, feed, self._generation(layer, feed))}/compacted"
-        return DayTable(self.spark, path, "sent_date", {**layer_columns(layer, feed), "sent_date": "date"})
+    def gold_totals(self, feed: Feed) -> StoredTotals:
+        """The sums from which the gold stream derives a feed's tables. Versions are numbered by batch."""
+        return StoredTotals(self.spark, self.target(GOLD, feed).table)
 
     def job_folder(self, job: str) -> str:
         """The folder of a job that keeps tables of its own beside the layers."""
@@ -88,16 +93,20 @@ class Lake:
         Its next start rebuilds it from the earliest input. Other layers are not touched.
         """
         generation = self._generation(layer, feed)
-        note = f"{self._folder(layer, feed, generation + 1)}/reset_at"
+        retired, note = self._folder(layer, feed, generation), f"{self._folder(layer, feed, generation + 1)}/reset_at"
         self._files.create_text(note, datetime.now(timezone.utc).isoformat())
-        return self._folder(layer, feed, generation)
+        if layer == GOLD:
+            self._files.create_folder(retired)
+            for stored in filter(PlainTable.exists, map(self.gold_table, GOLD_TABLES[feed])):
+                self._files.rename(stored.path, f"{retired}/{stored.name}")
+        return retired
 
     def unused_folders(self, layer: str, feed: Feed) -> list[str]:
         """What resets and replaced tables have left behind in a layer, for its owner to archive or delete."""
         if layer == GOLD:
             tables = [self.gold_totals(feed), *map(self.gold_table, GOLD_TABLES[feed])]
         else:
-            tables = [self.compacted_table(layer, feed)]
+            tables = [self.source(layer, feed).days]
         retired = self._files.numbered(self._home(layer, feed), _GENERATION)[:-1]
         replaced = [folder for table in tables for folder in table.unused_folders()]
         return [self._folder(layer, feed, generation) for generation in retired] + replaced

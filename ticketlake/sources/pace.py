@@ -16,12 +16,14 @@ class Pace:
         drain: Work off what is there at the start, within the limits, and then stop.
         max_files: The most files that one batch reads from a folder; None means no limit.
         max_records: The most records that one batch reads from Kafka; None means no limit.
+        max_bytes: The most stored bytes that one batch reads from a folder, in place of `max_files`.
     """
 
     seconds: float | None = None
     drain: bool = False
     max_files: int | None = 10_000
     max_records: int | None = 100_000_000
+    max_bytes: int | None = None
 
     def schedule(self, writer: DataStreamWriter, default_seconds: float) -> DataStreamWriter:
         """The writer with this pace's trigger."""

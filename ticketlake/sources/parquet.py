@@ -5,10 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketlake.sources.files import Files
 from ticketlake.sources.pace import LIVE, Pace
+from ticketlake.sources.staged import BATCH_FOLDER
+
+# By default Spark silently skips a new file that is dated a week before the newest one, as a restored file may be.
+_NEVER_TOO_OLD = "100000d"
 
 
 @dataclass(frozen=True)
@@ -27,8 +32,25 @@ class ParquetSource:
 
     def read(self) -> DataFrame:
         """The rows that are there now."""
+        return self._scan().drop(BATCH_FOLDER)
+
+    def size(self) -> int:
+        """The stored bytes."""
+        return Files(self.spark).size(self.path)
+
+    def files(self) -> DataFrame:
+        """The data files, none of which is opened: `file`, `modified` and `bytes`."""
         Files(self.spark).require_data(self.path, self.name)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        listed = self.spark.read.format("binaryFile").load(self.path)
+        return listed.select("_metadata.file_path", "modificationTime", "length").toDF("file", "modified", "bytes")
+
+    def rows_in(self, files: DataFrame, modified_since: int | None = None) -> DataFrame:
+        """The rows of some of the files. Knowing the earliest of their times, in microseconds, spares older files."""
+        rows = self._scan()
+        if modified_since is not None:
+            rows = rows.where(F.unix_micros("_metadata.file_modification_time") >= modified_since)
+        chosen = rows.withColumn("file", F.col("_metadata.file_path")).join(files, "file", "semi")
+        return chosen.drop("file", BATCH_FOLDER)
 
     def read_as_stored(self) -> DataFrame:
         """The rows with the schema found in the files in place of the declared one."""
@@ -38,12 +60,19 @@ class ParquetSource:
     def stream(self, pace: Pace = LIVE) -> DataFrame:
         """The rows that are there now and all that are added later, oldest files first."""
         files = Files(self.spark)
-        if self.may_be_empty:
-            files.create_folder(self.path)
-        else:
+        if not self.may_be_empty:
             files.require_data(self.path, self.name)
-        reader = self.spark.readStream.schema(self.schema)
-        if pace.max_files:
+        elif "*" not in self.path:
+            files.create_folder(self.path)
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", _NEVER_TOO_OLD)
+        if pace.max_bytes:
+            reader = reader.option("maxBytesPerTrigger", pace.max_bytes)
+        elif pace.max_files:
             reader = reader.option("maxFilesPerTrigger", pace.max_files)
         # A file stream takes folders and globs only, so one file is named by a glob that matches just it.
-        return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]" if files.is_file(self.path) else self.path)
+        path = f"{self.path[:-1]}[{self.path[-1]}]" if files.is_file(self.path) else self.path
+        return reader.parquet(path).drop(BATCH_FOLDER)
+
+    def _scan(self) -> DataFrame:
+        Files(self.spark).require_data(self.path, self.name)
+        return self.spark.read.schema(self.schema).parquet(self.path)

@@ -6,7 +6,9 @@ tasks and not the job.
 
 from __future__ import annotations
 
+import atexit
 import logging
+import shutil
 import tempfile
 from typing import Any
 
@@ -21,13 +23,14 @@ log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. A single-machine session without one gets a temporary one."""
+    """The folder that every executor can reach. A single-machine session without one gets one until it exits."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not is_local(spark):
             raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ticketlake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -57,16 +60,18 @@ def pin_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame
     return pin(observed), measured.get
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows as a new Parquet table and read them back. Unlike :func:`pin`, this tells Spark their size."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_and_count(rows: DataFrame, path: str, where: Column | None = None) -> tuple[DataFrame, int]:
+def store_and_count(
+    rows: DataFrame, path: str, where: Column | None = None, partition_by: str | None = None
+) -> tuple[DataFrame, int]:
     """:func:`store` rows and count them, or those that meet a condition, in the same pass."""
     observed, measured = _observed(rows, {"count": F.count("*") if where is None else F.count_if(where)})
-    return store(observed, path), measured.get["count"]
+    return store(observed, path, partition_by), measured.get["count"]
 
 
 def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:

@@ -9,7 +9,7 @@ one writer at a time and any number of readers.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from datetime import timedelta
 from typing import ClassVar
 
@@ -23,6 +23,8 @@ from ticketlake.sources.files import Files, OwnFolder
 
 # How long a replaced folder stays, so that queries that are reading it can finish.
 KEEP_REPLACED = timedelta(minutes=30)
+# The partition column that Spark finds in a table that is written batch by batch.
+BATCH_FOLDER = "batch"
 
 
 class StagedTable:
@@ -64,16 +66,16 @@ class StagedTable:
         return max(self.numbers(), default=-1) + 1 if number is None else number
 
     def _write(
-        self, rows: DataFrame, number: int, *partition_by: str, verify: Callable[[str], None] | None = None
+        self, rows: DataFrame, number: int, *partition_by: str, finish: Callable[[str], None] | None = None
     ) -> None:
-        """Store rows under a number, unless a write with that number has finished before."""
+        """Store rows under a number, unless that write has finished before. `finish` gets the draft folder."""
         if self.has(number):
             return
         draft = OwnFolder(self._files, self.path, "_draft")
         try:
             rows.write.parquet(draft.path, partitionBy=partition_by or None)
-            if verify:
-                verify(draft.path)
+            if finish:
+                finish(draft.path)
         except Exception:
             draft.remove()
             raise
@@ -89,10 +91,10 @@ class StagedTable:
             return numbers
         raise MissingTableError(f"{self.name} is missing: nothing was stored in {self.path}")
 
-    def _drop_replaced(self, below: int) -> None:
+    def _drop_replaced(self, below: int, in_use: Container[int] = ()) -> None:
         """Remove lower-numbered folders that this object wrote, once they have been out of use long enough."""
         now = time.monotonic()
-        for number in [number for number in self._written if number < below]:
+        for number in [number for number in self._written if number < below and number not in in_use]:
             if now - self._replaced_at.setdefault(number, now) > self._keep_seconds:
                 self._written.pop(number).remove()
                 del self._replaced_at[number]
@@ -101,16 +103,17 @@ class StagedTable:
 class BatchTable(StagedTable):
     """A table that only grows. To other tools it is ordinary Parquet, partitioned by `batch`."""
 
-    prefix = "batch="
+    prefix = f"{BATCH_FOLDER}="
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch."""
         self._write(rows, batch_id)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
+    def read(self, id_column: str | None = None) -> DataFrame:
+        """The rows of all batches, with the id of their batch if a column is named for it."""
         self._files.require_data(self.path, self.name)
-        return self._read(self.path).drop("batch")
+        rows = self._read(self.path)
+        return rows.withColumnRenamed(BATCH_FOLDER, id_column) if id_column else rows.drop(BATCH_FOLDER)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
@@ -129,14 +132,10 @@ class SnapshotTable(StagedTable):
         self._drop_replaced(below=version)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read(self.current_folder())
-
-    def current_folder(self) -> str:
-        """The folder of the current rows. Without data files there, the error names the table."""
+        """The current rows. Without data files, the error names the table."""
         folder = self.folder(self._required_numbers()[-1])
         self._files.require_data(folder, self.name)
-        return folder
+        return self._read(folder)
 
     def unused_folders(self) -> list[str]:
         """The versions that have been replaced."""
@@ -153,22 +152,36 @@ class DayTable(StagedTable):
         self._day_column = day_column
         self._columns = columns
 
-    def replace_days(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
+    def replace_days(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+        note: DataFrame | None = None,
+    ) -> None:
         """Replace the days that occur in the rows, all in one step; other days keep their files.
 
-        `verify` is given the written rows before any reader is, and keeps them out by raising.
+        `verify` is given the written rows before any reader is, and keeps them out by raising. A `note`
+        is stored with the version.
         """
 
-        def verify_draft(draft: str) -> None:
-            verify(self._read_days(draft, [draft]))
+        def finish(draft: str) -> None:
+            if verify:
+                verify(self._read_days(draft, [draft]))
+            if note is not None:
+                note.write.parquet(f"{draft}/_note/rows")
 
-        self._write(rows, self._number_or_next(None), self._day_column, verify=verify_draft if verify else None)
+        self._write(rows, self._number_or_next(version), self._day_column, finish=finish)
 
-    def read(self) -> DataFrame:
-        """The current rows of every day."""
-        newest = self._newest_per_day(self._required_numbers())
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of every day as of a version, by default the latest."""
+        newest = self._newest_per_day([n for n in self._required_numbers() if version is None or n <= version])
         return self._read_days(self.path, [f"{self.folder(number)}/{day}" for day, number in newest.items()])
 
+    def read_note(self, version: int) -> DataFrame:
+        """The note that was stored with a version."""
+        return self.spark.read.parquet(f"{self.folder(version)}/_note/rows")
+
     def unused_folders(self) -> list[str]:
         """The folders of days that a later write has replaced."""
         numbers = self.numbers()
@@ -217,9 +230,9 @@ class KeyedTable(StagedTable):
         """The current row of every key. Null keys equal each other."""
         return self._current_rows().drop(self._NUMBER)
 
-    def read_shuffled_by(self, key: str) -> DataFrame:
-        """The current rows, for a reader that would shuffle them by one of the keys anyway; it then need not."""
-        return self._newest(self._read(*self._folders_in_use()).repartition(key)).drop(self._NUMBER)
+    def read_some(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows of the keys that a step keeps. It is applied first, so no other row is shuffled."""
+        return self._newest(choose(self._read(*self._folders_in_use()))).drop(self._NUMBER)
 
     def read_last_upsert(self) -> DataFrame:
         """The rows that the latest upsert inserted or changed."""

@@ -7,69 +7,84 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.numbers import sum_or_zero
 from ticketlake.functions.times import utc_period
-from ticketlake.operators.layers import is_valid, sale_amount
+from ticketlake.operators.joins import broadcast_if_small, total_bytes
+from ticketlake.operators.layers import to_silver
 from ticketlake.plans.feeds import MATCHES, Feed
-from ticketlake.plans.layers import SILVER, TRIGGER_SECONDS
-from ticketlake.sources.lake import Lake, StreamTarget
+from ticketlake.plans.layers import BRONZE, SILVER, TRIGGER_SECONDS
+from ticketlake.sources.lake import Lake
+from ticketlake.sources.parquet import ParquetSource
 from ticketlake.sources.staged import BatchTable
-from ticketlake.streaming.layers import start_silver
-from ticketlake.streaming.replay import Replay, play_once, replay_by_period
-from ticketlake.streaming.runner import StreamGroup, start_batches, starting_together
+from ticketlake.streaming.guards import require_same_input
+from ticketlake.streaming.replay import BATCH, Queue, play_to_end, replay_by
+from ticketlake.streaming.runner import StreamGroup, start_batches
 from ticketlake.tables import Tables
 
 
 class BacklogCatchUp:
     """Takes a backlog into a lake's silver table at one "day", "week" or "month" of `ingested_at` per batch.
 
-    A run that was cut short is resumed by running it again.
+    What is queued and streamed is only a plan: which files hold rows of which period. Each batch then
+    reads its period where it lies. Running again finishes what was cut short and takes the files that
+    have been added since; late rows of an earlier period get a batch of their own.
     """
 
-    def __init__(self, lake: Lake, feed: Feed, period: str = "week") -> None:
-        self._lake = lake
-        self._feed = feed
-        self._period = period
-        self._folder = lake.job_folder(f"backlog-{feed.name}-by-{period}")
-        self.log_target = StreamTarget.under(f"{self._folder}/log")
-        self.batch_log = BatchTable(lake.spark, self.log_target.table)
+    def __init__(self, lake: Lake, feed: Feed, bronze: ParquetSource, period: str = "week") -> None:
+        self._feed, self._bronze, self._period = feed, bronze, period
+        self._folder = f"{lake.layer_folder(SILVER, feed)}/backlog"
+        self._target = lake.target(SILVER, feed)
+        self._silver = BatchTable(lake.spark, self._target.table)
+        self.batch_log = BatchTable(lake.spark, f"{self._folder}/log")
 
-    def run(self, bronze: DataFrame) -> DataFrame:
+    def run(self) -> DataFrame:
         """Work off the backlog, stop, and return the batch log."""
-        play_once(self._lake.spark, self._folder, lambda: [self.queue(bronze)], self.start)
+        periods = self.queue()
+        play_to_end([periods], self.start(periods))
         return self.batch_log.read()
 
-    def queue(self, bronze: DataFrame) -> Replay:
-        """Line the whole backlog up by period, unless an earlier run has."""
-        return replay_by_period(bronze, "ingested_at", self._period, f"{self._folder}/queue")
-
-    def start(self, periods: Replay) -> StreamGroup:
-        """Start the ordinary silver stream and, on the same batches, the stream that keeps the log."""
-        pace, silver, log = periods.pace, self._lake.target(SILVER, self._feed), self.log_target
-        with starting_together() as streams:
-            streams.queries.append(start_silver(periods.source, self._feed, silver, pace))
-            bronze, seconds = periods.stream(), TRIGGER_SECONDS[SILVER]
-            streams.queries.append(start_batches(bronze, self.log_batch, self.batch_log, log, pace, seconds))
-        return streams
-
-    def log_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch's counts to the log unless they are there."""
-        kept = is_valid(self._feed)
-        amount = F.when(kept, sale_amount(self._feed))
-        rows = batch.select("ingested_at", amount.alias("amount"), kept.cast("bigint").alias("silver_rows"))
+    def queue(self) -> Queue:
+        """Plan the batches for the files that no earlier run has planned. Only `ingested_at` is read."""
+        require_same_input(self._target, self._bronze, mode=f"by {self._period}")
+        period, moment = F.unix_date(utc_period("ingested_at", self._period)), F.unix_micros("ingested_at")
+
+        def plan(rows: DataFrame) -> DataFrame:
+            spans = (F.count("*").alias("rows"), F.min(moment).alias("first"), F.max(moment).alias("last"))
+            return rows.groupBy(period.alias(BATCH), "file").agg(*spans)
+
+        def arrivals(rows: DataFrame) -> DataFrame:
+            return rows.select("ingested_at", F.col("_metadata.file_path").alias("file"))
+
+        return replay_by(self._bronze, f"{self._folder}/queue", plan, arrivals)
+
+    def start(self, periods: Queue) -> StreamGroup:
+        """Start the stream that carries the plan out."""
+        seconds = TRIGGER_SECONDS[SILVER]
+        query = start_batches(periods.stream(), self._take, self._silver, self._target, periods.pace, seconds)
+        return StreamGroup([query])
+
+    def _take(self, files: DataFrame, batch_id: int) -> None:
+        first, last, input_rows, size = files.agg(
+            F.min("first"), F.max("last"), sum_or_zero("rows"), total_bytes(files)
+        ).first()
+        first, last = (F.timestamp_micros(F.lit(moment).cast("bigint")) for moment in (first, last))
+        rows = self._bronze.rows_in(broadcast_if_small(files, size)).where(F.col("ingested_at").between(first, last))
+        self._silver.append(to_silver(rows, self._feed), batch_id)
+
+        stored = self._silver.read_batch(batch_id).select(self._feed.amount, F.lit(1).alias("silver_rows"))
         if batch_id:
             so_far = self.batch_log.read_batch(batch_id - 1).select("silver_rows")
-            rows = rows.unionByName(so_far, allowMissingColumns=True)
-        entry = rows.agg(
-            utc_period(F.min("ingested_at"), self._period).alias(f"{self._period}_start"),
+            stored = stored.unionByName(so_far, allowMissingColumns=True)
+        entry = stored.agg(
+            utc_period(first, self._period).alias(f"{self._period}_start"),
             F.lit(batch_id + 1).alias("batch_number"),
-            F.count("ingested_at").alias("input_rows"),
-            F.count("amount").alias("kept_rows"),
-            sum_or_zero("amount").alias("batch_revenue"),
-            F.sum("silver_rows").alias("silver_rows"),
+            F.lit(input_rows).cast("bigint").alias("input_rows"),
+            F.count(self._feed.amount).alias("kept_rows"),
+            sum_or_zero(self._feed.amount).alias("batch_revenue"),
+            sum_or_zero("silver_rows").alias("silver_rows"),
         )
         self.batch_log.append(entry.where(F.col("input_rows") > 0), batch_id)
 
 
 def backlog_catch_up(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Take all bronze matches into silver a week at a time and return the log of the batches."""
-    catch_up = BacklogCatchUp(Lake.for_job(spark, "backlog", keep_in), MATCHES)
-    return catch_up.run(Tables(spark, data_dir).bronze(MATCHES))
+    bronze = Tables(spark, data_dir).source(BRONZE, MATCHES)
+    return BacklogCatchUp(Lake.for_job(spark, "backlog", keep_in), MATCHES, bronze).run()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.errors import UsageError
-from ticketlake.functions.numbers import sum_or_zero
+from ticketlake.functions.numbers import sum_if_it_fits
 from ticketlake.functions.times import DAY, HOUR, micros, utc_date
 from ticketlake.plans.feeds import BOOKINGS
 from ticketlake.sources.scratch import pin_and_measure
@@ -31,7 +31,7 @@ class DailyClose(StreamJob):
     """
 
     feeds = (BOOKINGS,)
-    needs_arrival_order = True
+    reads_in_order = (*BOOKINGS.payload_types, "total_amount", "ingested_at")
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
@@ -42,10 +42,7 @@ class DailyClose(StreamJob):
     def changes(self, bookings: DataFrame) -> DataFrame:
         """The bookings that have a time, with their day."""
         return bookings.where(F.col("booking_timestamp").isNotNull()).select(
-            utc_date("booking_timestamp").alias("booking_date"),
-            *BOOKINGS.payload_types,
-            "total_amount",
-            "ingested_at",
+            utc_date("booking_timestamp").alias("booking_date"), *self.reads_in_order
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -58,14 +55,14 @@ class DailyClose(StreamJob):
         on_time = batch.select(
             *_KEYS,
             F.when(~is_late, F.lit(1).cast("bigint")).alias("closed_bookings"),
-            F.when(~is_late, F.col("total_amount")).alias("closed_revenue"),
+            F.when(~is_late, F.col("total_amount")).otherwise(0).alias("closed_revenue"),
             F.col("ingested_at").alias("last_arrival"),
         )
         if self.table.exists():
             on_time = on_time.unionByName(self.table.read())
         totals = on_time.groupBy(*_KEYS).agg(
             F.sum("closed_bookings").alias("closed_bookings"),
-            F.sum("closed_revenue").alias("closed_revenue"),
+            sum_if_it_fits("closed_revenue").alias("closed_revenue"),
             F.max("last_arrival").alias("last_arrival"),
         )
         totals, measured = pin_and_measure(totals, clock=F.max(F.unix_micros("last_arrival")))
@@ -80,12 +77,11 @@ class DailyClose(StreamJob):
 
     def read(self) -> DataFrame:
         """The closed totals per day and city beside those of the bookings that came too late."""
-        late = self.late.read().select(
-            *_KEYS, F.lit(1).alias("late_bookings"), F.col("total_amount").alias("late_revenue")
-        )
-        both = self.closed.read().unionByName(late, allowMissingColumns=True)
-        measures = ("closed_bookings", "closed_revenue", "late_bookings", "late_revenue")
-        return both.groupBy(*_KEYS).agg(*(sum_or_zero(name).alias(name) for name in measures))
+        measures, none = ("closed_bookings", "closed_revenue", "late_bookings", "late_revenue"), F.lit(0)
+        closed = self.closed.read().select(*_KEYS, "closed_bookings", "closed_revenue", none, none)
+        late = self.late.read().select(*_KEYS, none, none, F.lit(1), "total_amount")
+        both = closed.union(late).toDF(*_KEYS, *measures)
+        return both.groupBy(*_KEYS).agg(*(sum_if_it_fits(name).alias(name) for name in measures))
 
 
 def _closing_micros() -> Column:

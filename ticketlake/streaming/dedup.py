@@ -22,7 +22,7 @@ class FirstBookings(AppendJob):
     """
 
     feeds = (BOOKINGS,)
-    needs_arrival_order = True
+    reads_in_order = ("booking_id", *_ARRIVAL, *_VALUES)
 
     def changes(self, bookings: DataFrame) -> DataFrame:
         """Every arriving `row`, and once for each of their ids its `rows_so_far`."""

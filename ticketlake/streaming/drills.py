@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.errors import CheckpointMismatchError, VerificationError
+from ticketlake.functions.times import utc_date
+from ticketlake.operators.layers import to_bronze
 from ticketlake.plans.feeds import BOOKINGS, EVENTS, FEEDS
-from ticketlake.plans.layers import BRONZE, LANDING
+from ticketlake.plans.layers import BRONZE, GOLD, LANDING, TRIGGER_SECONDS
 from ticketlake.reports.inspection import layer_totals
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.pace import DRAIN
 from ticketlake.sources.scratch import scratch_folder
 from ticketlake.streaming.flow import start_layers
 from ticketlake.streaming.gold import BatchReport
+from ticketlake.streaming.guards import last_logged_batch
 from ticketlake.streaming.layers import start_bronze
 from ticketlake.streaming.replay import replay_in_order
+from ticketlake.streaming.runner import start_appending
 from ticketlake.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -38,11 +42,16 @@ def _stop_bookings_gold(report: BatchReport) -> None:
         raise PlannedStop(f"the restart drill stops gold batch {report.batch_id} here on purpose")
 
 
+def _times_sent(spark: SparkSession, data_dir: str) -> int:
+    return Tables(spark, data_dir).records().select("kafka_timestamp").distinct().count()
+
+
 def all_feeds_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop all twelve layer streams half way, one in mid-batch, restart them and count what each layer holds."""
     lake = Lake.for_job(spark, "restart-drill")
     with scratch_folder(spark, "replay") as folder:
-        halves = replay_in_order(Tables(spark, data_dir).records(), "kafka_timestamp", folder, batches=2)
+        halves = replay_in_order(Tables(spark, data_dir).broker.records, "kafka_timestamp", folder, batches=2)
+        halves.release()
         broker = halves.as_broker()
         with start_layers(lake, broker, pace=DRAIN, report=_stop_bookings_gold) as streams:
             for query in streams.queries:
@@ -51,7 +60,12 @@ def all_feeds_restart(spark: SparkSession, data_dir: str) -> DataFrame:
                 except StreamingQueryException as failure:
                     if PlannedStop.__name__ not in str(failure):
                         raise
-        halves.release()
+        checkpoint = lake.target(GOLD, BOOKINGS).checkpoint
+        started, finished = (last_logged_batch(spark, f"{checkpoint}/{name}") for name in ("offsets", "commits"))
+        if started == finished:
+            raise VerificationError("the drill left no gold batch open, so a restart would prove nothing")
+        if not halves.release() and _times_sent(spark, data_dir) > 1:
+            raise VerificationError("the drill held no records back for the restart")
         with start_layers(lake, broker, pace=DRAIN) as streams:
             streams.await_end()
     return layer_totals(lake, FEEDS)
@@ -62,9 +76,10 @@ def reset_and_rebuild_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.for_job(spark, "reset-drill")
     landing = Tables(spark, data_dir).source(LANDING, EVENTS)
     with scratch_folder(spark, "first-attempt") as folder:
-        oldest_part = replay_in_order(landing.read(), "kafka_timestamp", folder).source
+        (first_date,) = landing.read().agg(F.min(utc_date("kafka_timestamp"))).first()
+        first_day = landing.stream(DRAIN).where(utc_date("kafka_timestamp") == F.lit(first_date))
         soon_lost = replace(lake.target(BRONZE, EVENTS), checkpoint=f"{folder}/checkpoint")
-        start_bronze(oldest_part, EVENTS, soon_lost, DRAIN).awaitTermination()
+        start_appending(to_bronze(first_day, EVENTS), soon_lost, DRAIN, TRIGGER_SECONDS[BRONZE]).awaitTermination()
 
     try:
         start_bronze(landing, EVENTS, lake.target(BRONZE, EVENTS), DRAIN).stop()

@@ -14,8 +14,9 @@ from ticketlake.sources.broker import Broker
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.pace import AT_ONCE, LIVE, Pace
 from ticketlake.streaming.gold import CUMULATIVE, BatchReport, log_report, stacked_gold, start_gold
+from ticketlake.streaming.guards import require_same_input
 from ticketlake.streaming.layers import start_bronze, start_landing, start_silver
-from ticketlake.streaming.replay import play_once, replay_in_any_order
+from ticketlake.streaming.replay import play_to_end, replay_in_any_order
 from ticketlake.streaming.runner import StreamGroup, starting_together
 from ticketlake.tables import Tables
 
@@ -60,14 +61,9 @@ def start_layers(
 
 def _broker_to_gold(spark: SparkSession, data_dir: str, feed: Feed, keep_in: str | None) -> DataFrame:
     lake = Lake.for_job(spark, f"broker-to-gold-{feed.name}", keep_in)
-    folder = lake.job_folder(f"replay-records-{feed.name}")
-    play_once(
-        spark,
-        folder,
-        queue=lambda: [replay_in_any_order(Tables(spark, data_dir).broker.records, folder)],
-        start=lambda records: start_layers(lake, records.as_broker(), [feed], pace=AT_ONCE),
-        overlap=True,
-    )
+    records = replay_in_any_order(Tables(spark, data_dir).broker.records, f"{lake.layer_folder(LANDING, feed)}/replay")
+    require_same_input(lake.target(LANDING, feed), records.source)
+    play_to_end([records], start_layers(lake, records.as_broker(), [feed], pace=AT_ONCE), overlap=True)
     return stacked_gold(lake, feed)
 
 

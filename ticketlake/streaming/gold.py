@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ticketlake.display import text_table
 from ticketlake.errors import UsageError
@@ -15,13 +18,16 @@ from ticketlake.operators.gold import add_totals, presentation_order, stack_tabl
 from ticketlake.operators.layers import to_silver
 from ticketlake.plans.feeds import BOOKINGS, EVENTS, MATCHES, Feed
 from ticketlake.plans.gold import GOLD_TABLES, UPDATED_AT, GoldTable
-from ticketlake.plans.layers import GOLD, TRIGGER_SECONDS
+from ticketlake.plans.layers import BRONZE, GOLD, TRIGGER_SECONDS
 from ticketlake.session import side_by_side
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.pace import LIVE, Pace
 from ticketlake.sources.parquet import ParquetSource
+from ticketlake.sources.plain import PART
+from ticketlake.sources.scratch import pin_and_measure
+from ticketlake.sources.totals import Bucket, bucket_name
 from ticketlake.streaming.guards import require_same_input
-from ticketlake.streaming.replay import play_once, replay_by_period
+from ticketlake.streaming.replay import play_to_end, replay_by_period
 from ticketlake.streaming.runner import StreamGroup, start_batches
 from ticketlake.tables import Tables
 
@@ -52,6 +58,7 @@ class GoldWriter:
 
     The totals are stored first, under the batch id, and the four tables are derived from the stored
     totals. A batch that is repeated after a stop finds its totals there and gives the same tables.
+    Large cumulative tables are kept in buckets, and a batch reads and writes only those that it touches.
     """
 
     def __init__(self, lake: Lake, feed: Feed, mode: str, report: Callable[[BatchReport], None] = log_report) -> None:
@@ -62,30 +69,54 @@ class GoldWriter:
         self._mode = mode
         self._report = report
         self._stored = {table: lake.gold_table(table) for table in GOLD_TABLES[feed]}
+        self._keys = list(dict.fromkeys(table.key for table in self._stored))
+        self._leading_buckets: dict[GoldTable, set[Bucket]] = {}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with a batch and report it. An empty batch changes no row."""
-        row_count = batch.count()
-        if row_count or not self.totals.exists():
-            self._add_to_totals(batch, batch_id)
+        row_count, totals = batch.count(), totals_of(batch, GOLD_TABLES[self._feed])
+        if (row_count or not self.totals.exists()) and not self.totals.has(batch_id):
+            counts, new_totals = dict.fromkeys(self._keys, 1), totals
+            if self._mode == CUMULATIVE:
+                counts, new_totals = self._accumulated(totals, row_count)
+            self.totals.replace_buckets(stamped(new_totals), counts, batch_id)
         due = [table for table, stored in self._stored.items() if row_count or not stored.exists()]
-        self._report(BatchReport(self._feed, batch_id, row_count, self._publish(due) if due else {}))
-
-    def _add_to_totals(self, batch: DataFrame, batch_id: int) -> None:
-        totals = totals_of(batch, GOLD_TABLES[self._feed])
-        if self._mode == CUMULATIVE and self.totals.exists():
-            totals = add_totals(totals, self.totals.read().drop(UPDATED_AT))
-        self.totals.replace(stamped(totals), batch_id)
-
-    def _publish(self, tables: list[GoldTable]) -> dict[str, list[Row]]:
-        totals = self.totals.read()
-
-        def publish(table: GoldTable) -> tuple[str, list[Row]]:
-            stored = self._stored[table]
-            stored.replace(table_rows(totals, table, UPDATED_AT))
+        publish = functools.partial(self._publish, stamped(totals).schema, self.totals.written_by(batch_id))
+        leading = side_by_side(batch.sparkSession, publish, due) if due else []
+        self._report(BatchReport(self._feed, batch_id, row_count, dict(leading)))
+
+    def _accumulated(self, totals: DataFrame, row_count: int) -> tuple[dict[str, int], DataFrame]:
+        """The number of buckets per key, and the new totals of the buckets that have to be written."""
+        counts = {key: self.totals.buckets_needed(key, row_count) for key in self._keys}
+        stored = {bucket for key in self._keys for bucket in self.totals.buckets(key)}
+        if max(counts.values()) > 1:
+            groups = {key: F.count_if(F.col("grouped_by") == key) for key in self._keys}
+            totals, groups = pin_and_measure(totals, **groups)
+            counts = {key: self.totals.buckets_needed(key, groups[key]) for key in self._keys}
+            touched = set(map(Bucket.named, totals.agg(F.collect_set(bucket_name(counts))).first()[0]))
+            stored = {bucket for bucket in stored if bucket in touched or bucket.of != counts[bucket.key]}
+        return counts, add_totals(totals, self.totals.read(stored, totals.schema)) if stored else totals
+
+    def _publish(self, schema: StructType, changed: set[Bucket], table: GoldTable) -> tuple[str, list[Row]]:
+        stored, buckets = self._stored[table], self.totals.buckets(table.key)
+        count = max((bucket.of for bucket in buckets), default=1)
+        if count == 1:
+            stored.replace(table_rows(self.totals.read(buckets, schema), table, UPDATED_AT))
             return table.name, stored.read().orderBy(presentation_order(table)).take(table.leading)
 
-        return dict(side_by_side(totals.sparkSession, publish, tables))
+        def rows_of(some: set[Bucket]) -> DataFrame:
+            totals = self.totals.read(some, schema).withColumn(PART, bucket_name({table.key: count}))
+            return table_rows(totals, table, UPDATED_AT, PART)
+
+        kept = set(map(str, buckets - changed)) & stored.parts()
+        due = {bucket for bucket in buckets if str(bucket) not in kept}
+        stored.replace_parts(rows_of(due), kept)
+        # Totals only grow, so a leading row either led before or has just changed.
+        contenders = rows_of(due | (buckets & self._leading_buckets.get(table, buckets)))
+        shown = F.struct(*contenders.drop(PART).columns)
+        leading = contenders.orderBy(presentation_order(table)).select(PART, shown).take(table.leading)
+        self._leading_buckets[table] = {Bucket.named(part) for part, _ in leading}
+        return table.name, [row for _, row in leading]
 
 
 def start_gold(
@@ -111,14 +142,9 @@ def stacked_gold(lake: Lake, feed: Feed) -> DataFrame:
 
 def _gold_of_last_month(spark: SparkSession, data_dir: str, feed: Feed, keep_in: str | None) -> DataFrame:
     lake = Lake.for_job(spark, f"gold-{feed.name}", keep_in)
-    folder = lake.job_folder(f"replay-silver-{feed.name}")
-    silver = to_silver(Tables(spark, data_dir).bronze(feed), feed)
-    play_once(
-        spark,
-        folder,
-        queue=lambda: [replay_by_period(silver, "kafka_timestamp", "month", folder)],
-        start=lambda months: StreamGroup([start_gold(months.source, feed, lake, months.pace, LATEST_BATCH)]),
-    )
+    bronze, folder = Tables(spark, data_dir).source(BRONZE, feed), f"{lake.layer_folder(GOLD, feed)}/replay"
+    months = replay_by_period(bronze, "kafka_timestamp", "month", folder, lambda rows: to_silver(rows, feed))
+    play_to_end([months], StreamGroup([start_gold(months.source, feed, lake, months.pace, LATEST_BATCH)]))
     return stacked_gold(lake, feed)
 
 

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import functools
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.errors import UsageError
+from ticketlake.functions.numbers import floor_div
+from ticketlake.operators.joins import lookup_side
 from ticketlake.operators.layers import clean_sales, to_bronze, to_landing
 from ticketlake.plans.feeds import Feed
 from ticketlake.plans.layers import BROKER, BRONZE, GOLD, TRIGGER_SECONDS
+from ticketlake.session import sized_state
 from ticketlake.sources.broker import Broker
 from ticketlake.sources.lake import Lake, StreamTarget
 from ticketlake.sources.pace import AT_ONCE, LIVE, Pace
+from ticketlake.sources.parquet import ParquetSource
 from ticketlake.sources.scratch import folder_to_keep
 from ticketlake.sources.staged import BatchTable, KeyedTable, StagedTable
 from ticketlake.streaming.guards import require_same_input
-from ticketlake.streaming.replay import DEFAULT_BATCHES, Replay, play_once, replay_in_any_order, replay_in_order
+from ticketlake.streaming.replay import BATCH, Queue, Replay, play, play_to_end, replay_in_any_order, replay_in_order
 from ticketlake.streaming.runner import StreamGroup, start_batches
 from ticketlake.tables import Tables
 
@@ -33,7 +39,8 @@ class StreamJob(ABC):
 
     feeds: ClassVar[tuple[Feed, ...]]
     layer: ClassVar[str] = BRONZE
-    needs_arrival_order: ClassVar[bool] = False
+    # For a job that needs one feed's bronze rows in their order of arrival: the columns that it reads.
+    reads_in_order: ClassVar[tuple[str, ...]] = ()
     table: StagedTable
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -55,42 +62,70 @@ class StreamJob(ABC):
 
     def start(self, *inputs: DataFrame, pace: Pace = LIVE) -> StreamingQuery:
         """Start or resume the job on one stream per feed, with the columns of `layer`."""
-        sales = (self._as_sales(rows, feed) for rows, feed in zip(inputs, self.feeds, strict=True))
-        changes = self.changes(*sales)
-        return start_batches(changes, self._store_once, self.table, self.target, pace, TRIGGER_SECONDS[GOLD])
+        return self._start([self._as_sales(feed, rows) for feed, rows in zip(self.feeds, inputs, strict=True)], pace)
 
-    def follow(self, lake: Lake, broker: Broker | None = None, pace: Pace = LIVE) -> StreamingQuery:
+    def follow(self, lake: Lake, broker: Broker | None = None, pace: Pace = LIVE) -> StreamGroup:
         """Start or resume the job on a live lake, or on the broker if that is what it reads."""
         if self.layer == BROKER:
             if broker is None:
                 raise UsageError(f"{type(self).__name__} needs a broker to read from")
-            return self.start(*(broker.subscribe([feed.topic], pace) for feed in self.feeds), pace=pace)
+            return StreamGroup([self.start(*(broker.subscribe([feed.topic], pace) for feed in self.feeds), pace=pace)])
         sources = [lake.source(self.layer, feed) for feed in self.feeds]
-        # A file limit could split one bronze batch, whose rows count as arriving together.
-        intake = Pace(max_files=None) if self.needs_arrival_order else pace
-        inputs = [source.stream(intake) for source in sources]
+        if self.reads_in_order:
+            return self._follow_in_order(*sources, pace)
+        inputs = [source.stream(pace) for source in sources]
         require_same_input(self.target, *sources)
-        return self.start(*inputs, pace=pace)
+        with sized_state(self.spark, sum(source.size() for source in sources)):
+            return StreamGroup([self.start(*inputs, pace=pace)])
 
-    def backfill(self, tables: Tables, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Stream whole stored tables through the job, stop, and return its result.
+    def backfill(self, tables: Tables) -> DataFrame:
+        """Stream whole stored tables through the job, in batches that follow their size, and return its result.
 
-        In the folder of an earlier backfill, it carries on from that one's checkpoint and state.
+        In the folder of an earlier backfill, it carries on from that one's state and takes the new files.
         """
-        play_once(self.spark, self.folder, lambda: self._replays(tables, batches), self._start_on_replays)
+        sources = [tables.source(self.layer, feed) for feed in self.feeds]
+        replays = list(map(self._replay, self.feeds, sources))
+        play_to_end(replays, self._start_on(replays, sources))
         return self.read()
 
-    def _replays(self, tables: Tables, batches: int) -> list[Replay]:
-        sources = {f"{self.folder}/replay/{feed.name}": tables.source(self.layer, feed) for feed in self.feeds}
-        if self.needs_arrival_order:
-            return [replay_in_order(source.read(), "ingested_at", path, batches) for path, source in sources.items()]
-        return [replay_in_any_order(source, path, batches) for path, source in sources.items()]
-
-    def _start_on_replays(self, *replays: Replay) -> StreamGroup:
+    def _replay(self, feed: Feed, source: ParquetSource) -> Replay:
+        folder, as_sales = f"{self.folder}/replay/{feed.name}", functools.partial(self._as_sales, feed)
+        if self.reads_in_order:
+            return replay_in_order(source, "ingested_at", folder, lambda rows: as_sales(rows)[self.reads_in_order])
+        return replay_in_any_order(source, folder, as_sales)
+
+    def _follow_in_order(self, bronze: ParquetSource, pace: Pace) -> StreamGroup:
+        """Spark's file limit could split a bronze batch, whose rows arrive together. So a queue makes the cuts."""
+        (feed,) = self.feeds
+        arriving = bronze.stream(AT_ONCE).withColumn("file", F.col("_metadata.file_path"))
+        sales = self._as_sales(feed, arriving).select(*self.reads_in_order, "file")
+        queue = Queue(self.spark, f"{self.folder}/replay/{feed.name}", sales.drop("file").schema)
+        job = self._start_on([queue], [bronze])
+
+        def take(rows: DataFrame, load: int) -> None:
+            queue.clean_up()
+            queue.add(_in_whole_bronze_batches(rows, pace.max_files), load)
+            play([queue], job)
+
+        with starting_together() as streams:
+            streams.queries += job.queries
+            play([queue], job)
+            streams.queries.insert(0, queue.start_intake(bronze, sales, take, pace))
+            if pace.drain:
+                streams.queries[0].awaitTermination()
+                play_to_end([queue], job)
+        return streams
+
+    def _start_on(self, replays: Sequence[Replay], sources: Sequence[ParquetSource]) -> StreamGroup:
         require_same_input(self.target, *(replay.source for replay in replays))
-        return StreamGroup([self.start(*(replay.stream() for replay in replays), pace=AT_ONCE)])
+        with sized_state(self.spark, sum(source.size() for source in sources)):
+            return StreamGroup([self._start([replay.stream() for replay in replays], AT_ONCE)])
+
+    def _start(self, sales: Sequence[DataFrame], pace: Pace) -> StreamingQuery:
+        changes = self.changes(*sales)
+        return start_batches(changes, self._store_once, self.table, self.target, pace, TRIGGER_SECONDS[GOLD])
 
-    def _as_sales(self, rows: DataFrame, feed: Feed) -> DataFrame:
+    def _as_sales(self, feed: Feed, rows: DataFrame) -> DataFrame:
         if self.layer == BROKER:
             rows = to_landing(rows.where(F.col("topic") == feed.topic))
         return clean_sales(rows if self.layer == BRONZE else to_bronze(rows, feed), feed)
@@ -103,6 +138,17 @@ class StreamJob(ABC):
             self.store(batch, batch_id)
 
 
+def _in_whole_bronze_batches(rows: DataFrame, max_files: int | None) -> DataFrame:
+    """Rows with a BATCH number in place of their `file`. Only a bronze batch that is too large alone exceeds the limit."""
+    if not max_files:
+        return rows.drop("file").withColumn(BATCH, F.lit(0))
+    arrivals = rows.groupBy("ingested_at").agg(F.count_distinct("file").alias("files"))
+    # One row per bronze batch, so these windows are small.
+    per_batch = F.greatest(floor_div(F.lit(max_files), F.max("files").over(Window.partitionBy())), F.lit(1))
+    number = floor_div(F.row_number().over(Window.orderBy("ingested_at")) - 1, per_batch)
+    return rows.drop("file").join(lookup_side(arrivals.select("ingested_at", number.alias(BATCH))), "ingested_at")
+
+
 class AppendJob(StreamJob):
     """A job whose rows, once written, never change."""
 

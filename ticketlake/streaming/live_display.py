@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,23 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.display import text_table
-from ticketlake.operators.gold import leading_rows, stack_tables, table_rows, totals_of
+from ticketlake.operators.gold import leading_of_all, totals_of
 from ticketlake.plans.feeds import BOOKINGS, Feed
 from ticketlake.plans.gold import GOLD_TABLES
 from ticketlake.plans.layers import BRONZE, GOLD, LANDING, SILVER, TRIGGER_SECONDS
 from ticketlake.sources.lake import Lake, StreamTarget
 from ticketlake.sources.pace import AT_ONCE, LIVE, Pace
 from ticketlake.sources.parquet import ParquetSource
-from ticketlake.sources.scratch import pin, scratch_folder
+from ticketlake.sources.scratch import scratch_folder
 from ticketlake.sources.staged import BatchTable
 from ticketlake.streaming.flow import start_layers
-from ticketlake.streaming.guards import require_same_input
-from ticketlake.streaming.replay import play, replay_in_any_order
-from ticketlake.streaming.runner import start_batches
+from ticketlake.streaming.guards import last_logged_batch, require_same_input
+from ticketlake.streaming.replay import replay_in_order
+from ticketlake.streaming.runner import StreamGroup, start_batches
 from ticketlake.tables import Tables
 
 log = logging.getLogger(__name__)
 
+_POLL_SECONDS = 0.1
+
 
 class LiveDisplay:
     """Logs the leading rows of a feed's four summaries at every look, and keeps what it showed in `looks`.
@@ -44,23 +47,38 @@ class LiveDisplay:
         require_same_input(self._target, silver)
         return start_batches(sales, self._look, self.looks, self._target, pace, TRIGGER_SECONDS[GOLD])
 
+    def finished_looks(self) -> int:
+        """How many looks have ended."""
+        last = last_logged_batch(self.looks.spark, f"{self._target.checkpoint}/commits")
+        return 0 if last is None else last + 1
+
     def _look(self, batch: DataFrame, batch_id: int) -> None:
         tables = GOLD_TABLES[self._feed]
-        totals = pin(totals_of(batch, tables))
-        leading = stack_tables({table: leading_rows(table_rows(totals, table), table) for table in tables}, "row_rank")
+        leading = leading_of_all(totals_of(batch, tables), tables)
         self.looks.append(leading.select(F.lit(batch_id + 1).alias("look_number"), "*"), batch_id)
         shown = self.looks.read_batch(batch_id).drop("look_number")
         rows = shown.orderBy("gold_table", "row_rank").take(sum(table.leading for table in tables))
         log.info(text_table(f"{self._feed.name}, look {batch_id + 1}", rows))
 
 
-def gold_live_display(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the bookings feed while the broker's records are replayed, and return what each look showed."""
+def gold_live_display(spark: SparkSession, data_dir: str, looks: int = 2, pace: Pace = LIVE) -> DataFrame:
+    """Watch the bookings feed while the broker's records are replayed, and return what each look showed.
+
+    The records' time is cut into `looks` equal spans. Each is let through once the look before has ended.
+    """
     lake = Lake.for_job(spark, "live-display")
     display = LiveDisplay(spark, BOOKINGS, lake.job_folder("watch-bookings"))
     with scratch_folder(spark, "replay") as folder:
-        records = replay_in_any_order(Tables(spark, data_dir).broker.records, folder)
-        with start_layers(lake, records.as_broker(), [BOOKINGS], [LANDING, BRONZE, SILVER], AT_ONCE) as streams:
-            streams.queries.append(display.start(lake.source(SILVER, BOOKINGS, may_be_empty=True), AT_ONCE))
-            play([records], streams)
+        records = replay_in_order(Tables(spark, data_dir).broker.records, "kafka_timestamp", folder, batches=looks)
+        records.release()
+        with start_layers(lake, records.as_broker(), [BOOKINGS], [LANDING, BRONZE, SILVER], AT_ONCE) as layers:
+            layers.catch_up()
+            watcher = display.start(lake.source(SILVER, BOOKINGS), pace)
+            with StreamGroup([watcher]):
+                for look in itertools.count(1):
+                    while display.finished_looks() < look and not watcher.awaitTermination(_POLL_SECONDS):
+                        continue
+                    if not records.release():
+                        break
+                    layers.catch_up()
     return display.looks.read()

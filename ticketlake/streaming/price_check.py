@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.operators.joins import lookup_side
 from ticketlake.operators.quantiles import exact_percentiles
@@ -15,7 +14,7 @@ from ticketlake.sources.lake import Lake
 from ticketlake.sources.pace import LIVE, Pace
 from ticketlake.sources.staged import SnapshotTable
 from ticketlake.streaming.job import AppendJob
-from ticketlake.streaming.replay import DEFAULT_BATCHES
+from ticketlake.streaming.runner import StreamGroup
 from ticketlake.tables import Tables
 
 # A price more than this many times above or below the usual one raises an alert.
@@ -48,15 +47,15 @@ class PriceAlerts(AppendJob):
             .where(F.col("alert").isNotNull())
         )
 
-    def follow(self, lake: Lake, broker: Broker | None = None, pace: Pace = LIVE) -> StreamingQuery:
+    def follow(self, lake: Lake, broker: Broker | None = None, pace: Pace = LIVE) -> StreamGroup:
         """Learn from the lake's bronze table on the first start, then follow its landing table."""
         self.learn(Tables(self.spark, lake.root).sales(BOOKINGS))
         return super().follow(lake, broker, pace)
 
-    def backfill(self, tables: Tables, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    def backfill(self, tables: Tables) -> DataFrame:
         """Learn from the stored bronze table, then check the stored landing table."""
         self.learn(tables.sales(BOOKINGS))
-        return super().backfill(tables, batches)
+        return super().backfill(tables)
 
 
 def stream_price_check(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:

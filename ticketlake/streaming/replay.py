@@ -1,48 +1,56 @@
-"""Feeding a stored table to a stream batch by batch, for backfills and for trying jobs on history."""
+"""Feeding a stored table to a stream batch by batch, for backfills and for trying jobs on history.
+
+A replay remembers the files that it has taken. Run again in the same folder, it finishes what was cut
+short and then takes only the files that have been added since.
+"""
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ticketlake.functions.numbers import floor_div
 from ticketlake.functions.times import utc_period
+from ticketlake.plans.layers import GOLD, TRIGGER_SECONDS
+from ticketlake.session import tune
 from ticketlake.sources.broker import FolderBroker
 from ticketlake.sources.files import Files, OwnFolder
-from ticketlake.sources.pace import AT_ONCE, LIVE, Pace
+from ticketlake.sources.lake import StreamTarget
+from ticketlake.sources.pace import AT_ONCE, DRAIN, Pace
 from ticketlake.sources.parquet import ParquetSource
+from ticketlake.streaming.guards import require_same_input
 from ticketlake.streaming.runner import StreamGroup
 
-log = logging.getLogger(__name__)
+# The session setting for the stored bytes that one batch of a replay takes.
+BATCH_BYTES_SETTING = "spark.ticketlake.batchBytes"
+# The column that says in which batch a queued row is released.
+BATCH = "replay_batch"
 
-DEFAULT_BATCHES = 3
+_FEWEST_BATCHES = 3
+_BATCH_BYTES_PER_CORE = 256 << 20
+_LOAD = "load-"
 
-_BATCH = "replay_batch"
+Step = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class Replay:
-    """A source and the pace at which a stream must read it to get the intended batches.
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
-    Where batches have to be cut by value, each is a folder of any number of files that waits under
-    `folder` until :meth:`release` moves it into the source. The position survives a restart.
-    `own_copy` is that folder, if this run wrote it.
-    """
 
-    source: ParquetSource
-    pace: Pace
-    folder: str | None = None
-    own_copy: OwnFolder | None = None
+class Replay:
+    """A table that is read where it lies, at the pace that gives the intended batches."""
+
+    def __init__(self, source: ParquetSource, pace: Pace, prepare: Step = _unchanged) -> None:
+        self.source, self.pace, self._prepare = source, pace, prepare
 
     def stream(self) -> DataFrame:
         """The replayed rows as a stream."""
-        return self.source.stream(self.pace)
+        return self._prepare(self.source.stream(self.pace))
 
     def as_broker(self) -> FolderBroker:
         """Replayed records as a broker to subscribe to."""
@@ -50,57 +58,99 @@ class Replay:
 
     def release(self) -> bool:
         """Let the next batch through; False if none was waiting."""
-        if self.folder is None:
-            return False
-        files = Files(self.source.spark)
-        waiting = files.numbered(f"{self.folder}/waiting", f"{_BATCH}=")
-        if not waiting:
-            return False
-        files.create_folder(f"{self.folder}/released")
-        files.rename(f"{self.folder}/waiting/{_BATCH}={waiting[0]}", f"{self.folder}/released/batch{waiting[0]}")
-        return True
-
-
-def replay_by(rows: DataFrame, batch_number: Column, folder: str) -> Replay:
-    """Replay rows in one batch per number, lowest first, or resume the replay that `folder` holds.
-
-    The rows are written once, without a shuffle. The first batch is released at once.
-    """
-    spark = rows.sparkSession
-    files, batches, copy = Files(spark), f"{folder}/batches", None
-    if not files.exists(batches):
-        copy = OwnFolder(files, folder, "draft")
+        return False
+
+    def clean_up(self) -> None:
+        """Remove the copies that this run has made, once they have been played."""
+
+
+class Queue(Replay):
+    """Batches that are cut by value. A file stream cuts only by file, so each waits as a folder of copied rows."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+        released = ParquetSource(spark, "replayed input", f"{folder}/{_LOAD}*/released/*", schema, may_be_empty=True)
+        super().__init__(released, AT_ONCE)
+        self._files, self._folder = Files(tune(spark)), folder
+        self._own_loads: list[OwnFolder] = []
+
+    def start_intake(
+        self, table: ParquetSource, rows: DataFrame, take: Callable[[DataFrame, int], None], pace: Pace
+    ) -> StreamingQuery:
+        """Pass the streamed rows of a table's new files to a function, which is to :meth:`add` them."""
+        target = StreamTarget(self._folder, f"{self._folder}/intake")
+        require_same_input(target, table)
+        writer = pace.schedule(rows.writeStream.foreachBatch(take), TRIGGER_SECONDS[GOLD])
+        return writer.start(queryName=target.checkpoint, checkpointLocation=target.checkpoint)
+
+    def add(self, rows: DataFrame, load: int) -> None:
+        """Line rows up by their BATCH number, without a shuffle, unless this load has been added before."""
+        if self._files.exists(f"{self._folder}/{_LOAD}{load}"):
+            return
+        copy = OwnFolder(self._files, self._folder, "draft")
         waiting = f"{copy.path}/waiting"
-        rows.withColumn(_BATCH, batch_number).write.parquet(waiting, partitionBy=_BATCH)
-        if not files.names(waiting):
-            rows.limit(0).write.parquet(f"{waiting}/{_BATCH}=0")
-        copy.publish_as(batches)
-    source = ParquetSource(spark, "replayed input", f"{batches}/released/*", rows.schema)
-    replay = Replay(source, AT_ONCE, batches, copy)
-    if not files.names(f"{batches}/released"):
-        replay.release()
-    return replay
-
-
-def replay_by_period(rows: DataFrame, time: str, unit: str, folder: str) -> Replay:
+        rows.write.parquet(waiting, partitionBy=BATCH)
+        if load == 0 and not self._files.names(waiting):
+            # Streams create their tables with their first batch.
+            rows.drop(BATCH).limit(0).write.parquet(f"{waiting}/{BATCH}=0")
+        copy.publish_as(f"{self._folder}/{_LOAD}{load}")
+        self._own_loads.append(copy)
+
+    def release(self) -> bool:
+        """Move the lowest batch of the oldest load into the source. The position survives a restart."""
+        for load in self._files.numbered(self._folder, _LOAD):
+            folder = f"{self._folder}/{_LOAD}{load}"
+            if waiting := self._files.numbered(f"{folder}/waiting", f"{BATCH}="):
+                self._files.create_folder(f"{folder}/released")
+                self._files.rename(f"{folder}/waiting/{BATCH}={waiting[0]}", f"{folder}/released/batch{waiting[0]}")
+                return True
+        return False
+
+    def last_released(self) -> int | None:
+        """The number of the batch that was let through last."""
+        loads = (f"{self._folder}/{_LOAD}{load}" for load in reversed(self._files.numbered(self._folder, _LOAD)))
+        return next((batches[-1] for load in loads if (batches := self._files.numbered(f"{load}/released", "batch"))), None)
+
+    def clean_up(self) -> None:
+        """Remove the loads that this run has added."""
+        while self._own_loads:
+            self._own_loads.pop().remove()
+
+
+def batches_for(source: ParquetSource) -> int:
+    """In how many batches a table is replayed: a few at least, and more as it outgrows the cluster."""
+    spark = source.spark
+    usual = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return max(math.ceil(source.size() / int(spark.conf.get(BATCH_BYTES_SETTING, str(usual)))), _FEWEST_BATCHES)
+
+
+def replay_by(source: ParquetSource, folder: str, cut: Step, prepare: Step = _unchanged) -> Queue:
+    """Queue the `prepare`d rows of a table's new files by the BATCH number that `cut` gives them."""
+    rows = prepare(source.stream(AT_ONCE))
+    queue = Queue(source.spark, folder, cut(rows).drop(BATCH).schema)
+    queue.start_intake(source, rows, lambda new, load: queue.add(cut(new), load), DRAIN).awaitTermination()
+    return queue
+
+
+def replay_by_period(source: ParquetSource, time: str, unit: str, folder: str, prepare: Step = _unchanged) -> Queue:
     """Replay rows in one batch per UTC "day", "week" or "month" of a time that is never null."""
-    return replay_by(rows, F.unix_date(utc_period(time, unit)), folder)
+    return replay_by(source, folder, lambda rows: rows.withColumn(BATCH, F.unix_date(utc_period(time, unit))), prepare)
 
 
-def replay_in_order(rows: DataFrame, time: str, folder: str, batches: int = DEFAULT_BATCHES) -> Replay:
+def replay_in_order(
+    source: ParquetSource, time: str, folder: str, prepare: Step = _unchanged, batches: int | None = None
+) -> Queue:
     """Replay rows in equal spans of a time that is never null. Equal times share a batch."""
     moment = F.unix_micros(time)
-    first, last = rows.agg(F.zeroifnull(F.min(moment)), F.zeroifnull(F.max(moment))).first()
-    return replay_by(rows, floor_div(moment - first, (last - first) // batches + 1), folder)
+    first, last = source.read().agg(F.zeroifnull(F.min(moment)), F.zeroifnull(F.max(moment))).first()
+    span = floor_div(moment - first, (last - first) // (batches or batches_for(source)) + 1)
+    return replay_by(source, folder, lambda rows: rows.withColumn(BATCH, span), prepare)
 
 
-def replay_in_any_order(source: ParquetSource, folder: str, batches: int = DEFAULT_BATCHES) -> Replay:
-    """Replay a table in several batches. If it has enough files it is read in place, with no copy."""
-    rows = source.read()
-    file_count = len(rows.inputFiles())
-    if file_count < batches:
-        return replay_in_order(rows, "kafka_timestamp", folder, batches)
-    return Replay(source, Pace(seconds=0, max_files=min(math.ceil(file_count / batches), LIVE.max_files)))
+def replay_in_any_order(source: ParquetSource, folder: str, prepare: Step = _unchanged) -> Replay:
+    """Replay a table for a job whose result does not depend on the cuts. Only a single file has to be copied."""
+    if Files(source.spark).is_file(source.path):
+        return replay_in_order(source, "kafka_timestamp", folder, prepare)
+    return Replay(source, Pace(seconds=0, max_bytes=math.ceil(source.size() / batches_for(source))), prepare)
 
 
 def play(replays: Sequence[Replay], streams: StreamGroup, overlap: bool = False) -> None:
@@ -115,26 +165,9 @@ def play(replays: Sequence[Replay], streams: StreamGroup, overlap: bool = False)
     streams.catch_up()
 
 
-def play_once(
-    spark: SparkSession,
-    folder: str,
-    queue: Callable[[], Sequence[Replay]],
-    start: Callable[..., StreamGroup],
-    overlap: bool = False,
-) -> None:
-    """Queue replays, start streams on them, play them to the end and remove the copies that this run made.
-
-    A run that was cut short is resumed by running it again. A finished one leaves a note in `folder`
-    and is not repeated, because the streams would take a fresh copy of the same rows for new ones.
-    """
-    files, note = Files(spark), f"{folder}/replayed_at"
-    if files.exists(note):
-        log.warning("nothing is replayed: %s finished its replay at %s", folder, files.read_text(note))
-        return
-    replays = queue()
-    with start(*replays) as streams:
+def play_to_end(replays: Sequence[Replay], streams: StreamGroup, overlap: bool = False) -> None:
+    """:func:`play` replays, stop the streams and remove the copies that this run made."""
+    with streams:
         play(replays, streams, overlap)
-    files.create_text(note, datetime.now(timezone.utc).isoformat())
     for replay in replays:
-        if replay.own_copy:
-            replay.own_copy.remove()
+        replay.clean_up()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,14 +21,18 @@ from ticketlake.tables import Tables
 UNKNOWN_ROUTE = "UNKNOWN TOPIC"
 
 
+def route_of_topic() -> Column:
+    """The label of the feed whose topic a record has."""
+    return F.coalesce(*(F.when(F.col("topic") == feed.topic, feed.route) for feed in FEEDS), F.lit(UNKNOWN_ROUTE))
+
+
 def label_records(records: DataFrame) -> DataFrame:
     """Each record's coordinates, the `route` that its topic calls for and whether its payload is JSON."""
-    routes = (F.when(F.col("topic") == feed.topic, feed.route) for feed in FEEDS)
     return records.select(
         "topic",
         "msg_partition",
         "msg_offset",
-        F.coalesce(*routes, F.lit(UNKNOWN_ROUTE)).alias("route"),
+        route_of_topic().alias("route"),
         is_standard_json(F.col("msg_value")).alias("parsed_ok"),
     )
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticketlake.functions.numbers import sum_if_it_fits
 from ticketlake.functions.times import MINUTE, micros, period_number
+from ticketlake.operators.joins import lookup_side
 from ticketlake.plans.feeds import BOOKINGS
+from ticketlake.sources.scratch import pin
 from ticketlake.streaming.job import UpsertJob
 from ticketlake.tables import Tables
 
@@ -18,43 +21,77 @@ class UserSessions(UpsertJob):
     """Sessions that a booking may extend or join however late it comes.
 
     Spark's session windows need a watermark, which drops late rows, or else emit every session with
-    every batch. The state here is one row per user and slot of `SESSION_GAP`: bookings in one slot
-    always share a session, a batch writes only the slots that it touches, and a busy account is
-    spread over its slots. Neighbouring slots are joined on reading, at most 48 per user and day.
+    every batch. Here the stored sessions are the state. A batch is first reduced to one row per user and
+    slot of `SESSION_GAP`, so even the busiest account has at most 48 a day. Those rows are joined up
+    with the stored sessions within their reach, and only the sessions that change are written. A
+    session that has become part of an earlier one is stored with no bookings.
     """
 
     feeds = (BOOKINGS,)
-    keys = ("user_name", "slot")
+    keys = ("user_name", "session_start")
 
     def changes(self, bookings: DataFrame) -> DataFrame:
-        """The span and totals of each user's bookings per slot."""
-        return (
-            bookings.where(F.col("booking_timestamp").isNotNull())
-            .groupBy("user_name", period_number("booking_timestamp", SESSION_GAP).alias("slot"))
-            .agg(
-                F.min("booking_timestamp").alias("first_booking"),
-                F.max("booking_timestamp").alias("last_booking"),
-                F.count("*").alias("bookings"),
-                F.sum("total_amount").alias("amount"),
-            )
+        """Every booking that has a time, as a session of its own."""
+        return bookings.where(F.col("booking_timestamp").isNotNull()).select(
+            "user_name",
+            F.col("booking_timestamp").alias("session_start"),
+            F.col("booking_timestamp").alias("session_end"),
+            F.lit(1).alias("total_bookings"),
+            "total_amount",
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert the sessions that the batch starts, extends or joins."""
+        pieces = batch.groupBy("user_name", period_number("session_start", SESSION_GAP).alias("slot")).agg(*_totals())
+        if self.table.exists():
+            pieces = pin(pieces)
+            pieces = pieces.unionByName(self._stored_near(pieces), allowMissingColumns=True)
+        self.table.upsert(_changed_sessions(pieces), batch_id)
+
     def read(self) -> DataFrame:
         """One row per session as of the last finished batch, open sessions included."""
-        in_order = Window.partitionBy("user_name").orderBy("slot")
-        pause = F.unix_micros("first_booking") - F.unix_micros(F.lag("last_booking").over(in_order))
-        slots = self.table.read_shuffled_by("user_name").withColumn("starts_session", pause > micros(SESSION_GAP))
-        return (
-            slots.withColumn("session", F.count_if("starts_session").over(in_order))
-            .groupBy("user_name", "session")
-            .agg(
-                F.min("first_booking").alias("session_start"),
-                F.max("last_booking").alias("session_end"),
-                F.sum("bookings").alias("total_bookings"),
-                F.sum("amount").alias("total_amount"),
+        return self.table.read().where(F.col("total_bookings") > 0)
+
+    def _stored_near(self, pieces: DataFrame) -> DataFrame:
+        """Other users' sessions are dropped as they are scanned, before anything is shuffled."""
+        reach = lookup_side(
+            pieces.groupBy("user_name").agg(
+                (F.min(F.unix_micros("session_start")) - micros(SESSION_GAP)).alias("earliest"),
+                (F.max(F.unix_micros("session_end")) + micros(SESSION_GAP)).alias("latest"),
             )
-            .drop("session")
         )
+        stored = self.table.read_some(lambda rows: rows.join(reach, "user_name"))
+        near = (F.unix_micros("session_end") >= F.col("earliest")) & (F.unix_micros("session_start") <= F.col("latest"))
+        return stored.where(near & (F.col("total_bookings") > 0)).drop("earliest", "latest")
+
+
+def _totals() -> list[Column]:
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("total_bookings").alias("total_bookings"),
+        sum_if_it_fits("total_amount").alias("total_amount"),
+    ]
+
+
+def _changed_sessions(pieces: DataFrame) -> DataFrame:
+    """Join up new pieces, which have a `slot`, and stored ones. A stored start that is no longer one is emptied."""
+    in_order = Window.partitionBy("user_name").orderBy("session_start", "slot")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("session_start") - F.unix_micros(reached)
+    stored_starts = F.collect_list(F.when(F.col("slot").isNull(), F.col("session_start")))
+    sessions = (
+        pieces.withColumn("starts_session", pause > micros(SESSION_GAP))
+        .withColumn("session", F.count_if("starts_session").over(in_order))
+        .groupBy("user_name", "session")
+        .agg(*_totals(), stored_starts.alias("stored_starts"), F.count("slot").alias("new_pieces"))
+        .where(F.col("new_pieces") > 0)
+        .withColumn("start", F.explode(F.array_union(F.array("session_start"), "stored_starts")))
+    )
+    bookings = F.when(F.col("start") == F.col("session_start"), F.col("total_bookings")).otherwise(0)
+    return sessions.select(
+        "user_name", F.col("start").alias("session_start"), "session_end", bookings.alias("total_bookings"), "total_amount"
+    )
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:

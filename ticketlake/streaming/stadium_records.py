@@ -19,7 +19,7 @@ class StadiumRecords(AppendJob):
     """Appends each record in the batch that brings it. The `standing` record of each stadium is the job's state."""
 
     feeds = (MATCHES,)
-    needs_arrival_order = True
+    reads_in_order = ("stadium", "match_id", "tickets_sold", *_ARRIVAL)
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
@@ -27,7 +27,7 @@ class StadiumRecords(AppendJob):
 
     def changes(self, matches: DataFrame) -> DataFrame:
         """The columns that decide and describe a record."""
-        return matches.select("stadium", "match_id", "tickets_sold", *_ARRIVAL)
+        return matches.select(*self.reads_in_order)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Append the matches that beat both the standing record and all earlier matches of the batch."""

@@ -1,4 +1,7 @@
-"""Running totals by time window, artist and place. None has a watermark, so a late row always counts."""
+"""Running totals by time window, artist and place. None has a watermark, so a late row always counts.
+
+A revenue beyond 64 bits is null, as in gold.
+"""
 
 from __future__ import annotations
 
@@ -27,7 +30,7 @@ class HourlyRevenue(UpsertJob):
             .agg(
                 F.count("*").alias("total_bookings"),
                 F.sum("seats").alias("total_seats"),
-                F.sum("total_amount").alias("total_revenue"),
+                F.try_sum("total_amount").alias("total_revenue"),
             )
         )
 
@@ -44,7 +47,7 @@ class SlidingEventTickets(UpsertJob):
         totals = events.groupBy(F.window("kafka_timestamp", "60 minutes", "15 minutes"), "event_type").agg(
             F.count("*").alias("total_events"),
             F.sum("tickets").alias("total_tickets"),
-            F.sum("total_revenue").alias("total_revenue"),
+            F.try_sum("total_revenue").alias("total_revenue"),
         )
         return totals.select(F.col("window.start").alias("window_start"), *totals.columns[1:])
 
@@ -60,7 +63,7 @@ class ArtistLocationTotals(UpsertJob):
         return events.groupBy(*self.keys).agg(
             F.count("*").alias("total_events"),
             F.sum("tickets").alias("total_tickets_sold"),
-            F.sum("total_revenue").alias("total_revenue"),
+            F.try_sum("total_revenue").alias("total_revenue"),
             mean_to_cents(F.sum("price"), F.count("*")).alias("avg_ticket_price"),
             F.max("event_timestamp").alias("last_event"),
         )

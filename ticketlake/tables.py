@@ -13,7 +13,6 @@ from ticketlake.plans.feeds import FEEDS, Feed
 from ticketlake.plans.layers import BROKER, BRONZE, COMMIT_COLUMNS, LANDING, ddl, layer_columns
 from ticketlake.session import size_shuffles
 from ticketlake.sources.broker import FolderBroker
-from ticketlake.sources.files import Files
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.parquet import ParquetSource
 
@@ -30,17 +29,25 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self._lake = Lake(spark, str(data_dir))
-        self.broker = FolderBroker(spark, self._export_path("broker_records"))
-        size_shuffles(spark, self._stored_bytes)
+
+    @property
+    def broker(self) -> FolderBroker:
+        """The recorded broker."""
+        broker = FolderBroker(self.spark, self._export_path("broker_records"))
+        size_shuffles(self.spark, broker.records.size)
+        return broker
 
     def source(self, layer: str, feed: Feed) -> ParquetSource:
-        """A feed's landing or bronze table, or the broker's records of all topics."""
+        """A feed's landing or bronze table, or the broker's records of all topics. Shuffles are sized for it."""
         if layer == BROKER:
             return self.broker.records
         if self._lake.has(layer, feed):
-            return self._lake.source(layer, feed)
-        path = self._export_path(f"{_EXPORT_PREFIXES[layer]}_{feed.name}")
-        return ParquetSource(self.spark, f"{layer} {feed.name}", path, ddl(layer_columns(layer, feed)))
+            source = self._lake.source(layer, feed)
+        else:
+            path = self._export_path(f"{_EXPORT_PREFIXES[layer]}_{feed.name}")
+            source = ParquetSource(self.spark, f"{layer} {feed.name}", path, ddl(layer_columns(layer, feed)))
+        size_shuffles(self.spark, source.size)
+        return source
 
     def records(self) -> DataFrame:
         """The records on the broker, all topics together."""
@@ -63,12 +70,6 @@ class Tables:
         """A feed's valid, cleaned sales."""
         return clean_sales(self.bronze(feed), feed)
 
-    def _stored_bytes(self) -> int:
-        """The size of the largest stage of the data, all feeds together."""
-        files = Files(self.spark)
-        stages = ({self.source(layer, feed).path for feed in FEEDS} for layer in (BROKER, LANDING, BRONZE))
-        return max(sum(map(files.size, paths)) for paths in stages)
-
     def _export_path(self, table: str) -> str:
         return f"{self._lake.root}/{table}.parquet"
 
