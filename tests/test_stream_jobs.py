@@ -22,7 +22,7 @@ from ticketlake.streaming import totals
 from ticketlake.streaming.daily_close import DailyClose, stream_daily_close
 from ticketlake.streaming.dedup import FirstBookings, stream_booking_dedup
 from ticketlake.streaming.price_check import PriceAlerts, stream_price_check
-from ticketlake.streaming.replay import BATCH_BYTES_SETTING, play, replay_in_order
+from ticketlake.streaming.replay import BATCH_BYTES_SETTING, play, replay_in_spans
 from ticketlake.streaming.runner import StreamGroup
 from ticketlake.streaming.sessions import UserSessions, stream_user_sessions
 from ticketlake.streaming.stadium_records import StadiumRecords, stream_stadium_records
@@ -62,7 +62,7 @@ def test_a_crash_and_other_batch_cuts_change_nothing(spark, awkward_dir, tmp_pat
     tables = Tables(spark, awkward_dir)
     order = "ingested_at" if job_class.layer == BRONZE else "kafka_timestamp"
     halves = [
-        replay_in_order(tables.source(job_class.layer, feed), order, f"{tmp_path}/{feed.name}", batches=2)
+        replay_in_spans(tables.source(job_class.layer, feed), order, f"{tmp_path}/{feed.name}", spans=2)
         for feed in job_class.feeds
     ]
 
@@ -135,7 +135,8 @@ def test_a_file_limit_holds_without_splitting_a_bronze_batch(spark, tmp_path):
     lake = Lake(spark, f"{tmp_path}/lake")
     for minute in range(3):
         for offset in (2, 1):
-            row = sale(booking_id=str(minute), msg_offset=offset, seats=offset, ingested_at=NOON + timedelta(minutes=minute))
+            arrival = NOON + timedelta(minutes=minute)
+            row = sale(booking_id=str(minute), msg_offset=offset, seats=offset, ingested_at=arrival)
             add_file(lake.target(BRONZE, BOOKINGS).table, "bronze_bookings", [row])
     job = FirstBookings(spark, f"{tmp_path}/job")
     with job.follow(lake, pace=Pace(seconds=0, max_files=3)) as streams:

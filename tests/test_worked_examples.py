@@ -84,7 +84,7 @@ EXAMPLES = {
                 sale(MATCHES, msg_offset=4, team2=None),
             ]
         },
-        [("matches", 0, verdict, 1, at) for verdict, at in (("mismatch", 2), ("missing", 3), ("ok", 1), ("unknown", 4))],
+        [("matches", 0, said, 1, at) for said, at in {"mismatch": 2, "missing": 3, "ok": 1, "unknown": 4}.items()],
     ),
     "ingest_latency": (
         {

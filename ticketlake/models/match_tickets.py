@@ -21,7 +21,7 @@ from ticketlake.tables import Tables
 log = logging.getLogger(__name__)
 
 # The slots into which each trait is hashed. No trait shares any with another, however many names it gains.
-_SLOTS = {"team1": 1 << 12, "team2": 1 << 12, "stadium": 1 << 16, "price_band": 1 << 14, "weekday": 256, "day_part": 256}
+_SLOTS = {"team1": 4096, "team2": 4096, "stadium": 65536, "price_band": 16384, "weekday": 256, "day_part": 256}
 _TRAITS = list(_SLOTS)
 _BANDS_PER_DOUBLING = 6
 # Each effect is pulled towards zero as if by this many average matches, which tames rare names.
@@ -67,7 +67,8 @@ def _with_traits(matches: DataFrame) -> DataFrame:
 def _hashed(rows: DataFrame) -> DataFrame:
     parts = [f"{trait}_slots" for trait in _TRAITS]
     for (trait, slots), part in zip(_SLOTS.items(), parts):
-        rows = FeatureHasher(numFeatures=slots, inputCols=[trait], categoricalCols=[trait], outputCol=part).transform(rows)
+        hasher = FeatureHasher(numFeatures=slots, inputCols=[trait], categoricalCols=[trait], outputCol=part)
+        rows = hasher.transform(rows)
     return VectorAssembler(inputCols=parts, outputCol="features").transform(rows).drop(*parts)
 
 

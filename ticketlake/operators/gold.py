@@ -112,7 +112,8 @@ def leading_of_all(totals: DataFrame, tables: Sequence[GoldTable]) -> DataFrame:
 
     rows = totals.select(F.inline(F.array(*map(as_row_of, tables)))).where("applies")
     ranked = top_rows_per_group(rows, ["gold_table"], ["place", "group_key"], max(table.leading for table in tables))
-    return ranked.where("row_rank <= shown").select("gold_table", "row_rank", "group_key", *_STACKED_MEASURES, "average")
+    shown = ranked.where("row_rank <= shown")
+    return shown.select("gold_table", "row_rank", "group_key", *_STACKED_MEASURES, "average")
 
 
 def _value_of(measure: Measure) -> Column:

@@ -26,7 +26,7 @@ from ticketlake.streaming.flow import start_layers
 from ticketlake.streaming.gold import BatchReport
 from ticketlake.streaming.guards import last_logged_batch
 from ticketlake.streaming.layers import start_bronze
-from ticketlake.streaming.replay import replay_in_order
+from ticketlake.streaming.replay import replay_in_spans
 from ticketlake.streaming.runner import start_appending
 from ticketlake.tables import Tables
 
@@ -50,7 +50,7 @@ def all_feeds_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop all twelve layer streams half way, one in mid-batch, restart them and count what each layer holds."""
     lake = Lake.for_job(spark, "restart-drill")
     with scratch_folder(spark, "replay") as folder:
-        halves = replay_in_order(Tables(spark, data_dir).broker.records, "kafka_timestamp", folder, batches=2)
+        halves = replay_in_spans(Tables(spark, data_dir).broker.records, "kafka_timestamp", folder, spans=2)
         halves.release()
         broker = halves.as_broker()
         with start_layers(lake, broker, pace=DRAIN, report=_stop_bookings_gold) as streams:

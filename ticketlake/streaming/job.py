@@ -26,7 +26,7 @@ from ticketlake.sources.scratch import folder_to_keep
 from ticketlake.sources.staged import BatchTable, KeyedTable, StagedTable
 from ticketlake.streaming.guards import require_same_input
 from ticketlake.streaming.replay import BATCH, Queue, Replay, play, play_to_end, replay_in_any_order, replay_in_order
-from ticketlake.streaming.runner import StreamGroup, start_batches
+from ticketlake.streaming.runner import StreamGroup, start_batches, starting_together
 from ticketlake.tables import Tables
 
 
@@ -139,7 +139,7 @@ class StreamJob(ABC):
 
 
 def _in_whole_bronze_batches(rows: DataFrame, max_files: int | None) -> DataFrame:
-    """Rows with a BATCH number in place of their `file`. Only a bronze batch that is too large alone exceeds the limit."""
+    """Rows with a BATCH number in place of their `file`. Only a single bronze batch can exceed the limit."""
     if not max_files:
         return rows.drop("file").withColumn(BATCH, F.lit(0))
     arrivals = rows.groupBy("ingested_at").agg(F.count_distinct("file").alias("files"))

@@ -21,7 +21,7 @@ from ticketlake.sources.scratch import scratch_folder
 from ticketlake.sources.staged import BatchTable
 from ticketlake.streaming.flow import start_layers
 from ticketlake.streaming.guards import last_logged_batch, require_same_input
-from ticketlake.streaming.replay import replay_in_order
+from ticketlake.streaming.replay import replay_in_spans
 from ticketlake.streaming.runner import StreamGroup, start_batches
 from ticketlake.tables import Tables
 
@@ -69,7 +69,7 @@ def gold_live_display(spark: SparkSession, data_dir: str, looks: int = 2, pace:
     lake = Lake.for_job(spark, "live-display")
     display = LiveDisplay(spark, BOOKINGS, lake.job_folder("watch-bookings"))
     with scratch_folder(spark, "replay") as folder:
-        records = replay_in_order(Tables(spark, data_dir).broker.records, "kafka_timestamp", folder, batches=looks)
+        records = replay_in_spans(Tables(spark, data_dir).broker.records, "kafka_timestamp", folder, looks)
         records.release()
         with start_layers(lake, records.as_broker(), [BOOKINGS], [LANDING, BRONZE, SILVER], AT_ONCE) as layers:
             layers.catch_up()

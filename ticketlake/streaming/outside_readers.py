@@ -57,6 +57,7 @@ def gold_for_outside_readers(spark: SparkSession, data_dir: str, keep_in: str |
             report = functools.partial(look, months)
             streams.queries.append(start_gold(months.source, feed, lake, months.pace, report=report))
     play_to_end(queues, streams)
+    seen = stack(table.read() for table in views.values())
     # Late rows of a month that has been seen before bring a newer view of it.
-    seen = top_rows_per_group(stack(map(BatchTable.read, views.values())), ["gold_table", "batch_month"], [F.desc("id")], 1)
+    seen = top_rows_per_group(seen, ["gold_table", "batch_month"], [F.desc("id")], 1)
     return seen.select("feed", "gold_table", "batch_month", "group_count", "total_rows", "total_revenue", "top_key")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -107,8 +107,10 @@ class Queue(Replay):
 
     def last_released(self) -> int | None:
         """The number of the batch that was let through last."""
-        loads = (f"{self._folder}/{_LOAD}{load}" for load in reversed(self._files.numbered(self._folder, _LOAD)))
-        return next((batches[-1] for load in loads if (batches := self._files.numbered(f"{load}/released", "batch"))), None)
+        for load in reversed(self._files.numbered(self._folder, _LOAD)):
+            if released := self._files.numbered(f"{self._folder}/{_LOAD}{load}/released", "batch"):
+                return released[-1]
+        return None
 
     def clean_up(self) -> None:
         """Remove the loads that this run has added."""
@@ -136,14 +138,26 @@ def replay_by_period(source: ParquetSource, time: str, unit: str, folder: str, p
     return replay_by(source, folder, lambda rows: rows.withColumn(BATCH, F.unix_date(utc_period(time, unit))), prepare)
 
 
-def replay_in_order(
-    source: ParquetSource, time: str, folder: str, prepare: Step = _unchanged, batches: int | None = None
-) -> Queue:
+def replay_in_spans(source: ParquetSource, time: str, folder: str, spans: int) -> Queue:
     """Replay rows in equal spans of a time that is never null. Equal times share a batch."""
     moment = F.unix_micros(time)
     first, last = source.read().agg(F.zeroifnull(F.min(moment)), F.zeroifnull(F.max(moment))).first()
-    span = floor_div(moment - first, (last - first) // (batches or batches_for(source)) + 1)
-    return replay_by(source, folder, lambda rows: rows.withColumn(BATCH, span), prepare)
+    span = floor_div(moment - first, (last - first) // spans + 1)
+    return replay_by(source, folder, lambda rows: rows.withColumn(BATCH, span))
+
+
+def replay_in_order(source: ParquetSource, time: str, folder: str, prepare: Step = _unchanged) -> Queue:
+    """Replay rows in batches of about equal size, along a time that is never null. Equal times share a batch."""
+    moment, count = F.unix_micros(time), batches_for(source)
+    (cuts,) = source.read().agg(F.percentile_approx(moment, [share / count for share in range(1, count)])).first()
+
+    def batch_among(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(moment <= cuts[middle], batch_among(low, middle)).otherwise(batch_among(middle + 1, high))
+
+    return replay_by(source, folder, lambda rows: rows.withColumn(BATCH, batch_among(0, len(cuts or []))), prepare)
 
 
 def replay_in_any_order(source: ParquetSource, folder: str, prepare: Step = _unchanged) -> Replay:

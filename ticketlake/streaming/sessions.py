@@ -89,9 +89,8 @@ def _changed_sessions(pieces: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.array_union(F.array("session_start"), "stored_starts")))
     )
     bookings = F.when(F.col("start") == F.col("session_start"), F.col("total_bookings")).otherwise(0)
-    return sessions.select(
-        "user_name", F.col("start").alias("session_start"), "session_end", bookings.alias("total_bookings"), "total_amount"
-    )
+    start = F.col("start").alias("session_start")
+    return sessions.select("user_name", start, "session_end", bookings.alias("total_bookings"), "total_amount")
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
