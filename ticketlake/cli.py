@@ -92,6 +92,11 @@ def build_parser() -> ArgumentParser:
     compact.add_argument("layer", choices=(LANDING, BRONZE, SILVER))
     compact.add_argument("--file-megabytes", type=int, default=TARGET_FILE_BYTES >> 20, help="the target file size")
     add("refresh-daily", commands.refresh_daily, _lake, _result)
+    reconcile = add("reconcile", commands.reconcile_layers, _feed, _lake, _result)
+    reconcile.add_argument("--mend", action="store_true", help="replace the faulty rows from landing")
+    add_field = add("add-field", commands.add_field, _feed, _lake)
+    add_field.add_argument("name", help="the field's name in the payload, and its column")
+    add_field.add_argument("--type", choices=("string", "int"), default="string")
     add("export", commands.export_broker, _data, _broker, _result)
     broker_report = add("broker-report", commands.report_broker, _data, _broker, _result)
     broker_report.add_argument("name", choices=commands.BROKER_REPORTS)

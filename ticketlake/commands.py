@@ -14,13 +14,15 @@ from ticketlake.jobs import all_jobs
 from ticketlake.maintenance.broker_export import BrokerCopy
 from ticketlake.maintenance.compaction import compact_by_day
 from ticketlake.maintenance.daily_revenue import DailyRevenue
+from ticketlake.maintenance.new_field import backfill_field
 from ticketlake.maintenance.publishing import publish_rows
+from ticketlake.maintenance.reconciliation import reconcile
 from ticketlake.monitoring.gaps import lost_offsets
 from ticketlake.monitoring.lag import group_lag
 from ticketlake.monitoring.partitions import partition_loads, topic_loads
 from ticketlake.plans.feeds import BOOKINGS
 from ticketlake.plans.gold import GOLD_TABLES
-from ticketlake.plans.layers import BRONZE, SILVER
+from ticketlake.plans.layers import BRONZE, LANDING, SILVER
 from ticketlake.reports.gold import gold_report, rebuild_gold
 from ticketlake.reports.inspection import layer_totals, stored_tables, summarise
 from ticketlake.sketches.audience import MovieAudience
@@ -162,6 +164,19 @@ def refresh_daily(spark: SparkSession, options: Namespace) -> DataFrame:
     return daily.read()
 
 
+def reconcile_layers(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the landed messages that are pending, lost, altered or miscounted in bronze."""
+    lake = Lake(spark, options.lake)
+    return reconcile(lake, options.feed, lake.source(LANDING, options.feed).read(), options.mend)
+
+
+def add_field(spark: SparkSession, options: Namespace) -> None:
+    """Have a feed's bronze and silver keep one more payload field, and fill it in for the stored rows."""
+    lake = Lake(spark, options.lake)
+    lake.add_field(options.feed, options.name, options.type)
+    backfill_field(lake, options.feed, options.name)
+
+
 def publish_bronze(spark: SparkSession, options: Namespace) -> None:
     """Publish bronze rows to their topics as keyed JSON messages."""
     tables = Tables(spark, options.data)

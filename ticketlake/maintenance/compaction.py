@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from ticketlake.plans.layers import SILVER
 from ticketlake.session import side_by_side
 from ticketlake.sources.compacted import SENT_DATE, CompactedSource
 from ticketlake.sources.lake import Lake
-from ticketlake.sources.scratch import pin, pin_and_measure
+from ticketlake.sources.scratch import pin, pin_and_measure, scratch_folder, store
 from ticketlake.tables import Tables
 
 TARGET_FILE_BYTES = 256 << 20
@@ -42,11 +44,30 @@ def compact_by_day(source: CompactedSource, target_file_bytes: int = TARGET_FILE
     if version is not None:
         (days,) = rows.agg(F.collect_set(SENT_DATE)).first()
         rows = rows.unionByName(source.days.read().where(F.col(SENT_DATE).isin(days)))
-    rewrite_days(source, rows, files, target_file_bytes)
+    _store_days(source, rows, files, target_file_bytes)
 
 
-def rewrite_days(
-    source: CompactedSource, rows: DataFrame, covered: DataFrame, target_file_bytes: int = TARGET_FILE_BYTES
+def amend_days(source: CompactedSource, days: Sequence[date], change: Callable[[DataFrame], DataFrame]) -> None:
+    """Compact a layer, and replace the rows of some days by what a step makes of them.
+
+    Batch readers see the change. Streams go on reading the files as they were appended, so they take no
+    row twice; to rebuild a later layer with the change, reset this one too.
+    """
+    if not days:
+        return
+    compact_by_day(source)
+    rows = source.days.read().where(F.col(SENT_DATE).isin(days)).drop(SENT_DATE)
+    changed = change(rows).select(rows.columns).withColumn(SENT_DATE, utc_date("kafka_timestamp"))
+    with scratch_folder(source.spark, "amended") as folder:
+        _store_days(source, store(changed, folder), source.days.read_note(source.days.latest()), emptied=days)
+
+
+def _store_days(
+    source: CompactedSource,
+    rows: DataFrame,
+    covered: DataFrame,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    emptied: Sequence[date] = (),
 ) -> None:
     """Make the rows the whole of their days, after verifying them. A busy day is written by several tasks."""
     days, found = pin_and_measure(rows.groupBy(SENT_DATE).count(), rows=sum_or_zero("count"))
@@ -72,7 +93,8 @@ def rewrite_days(
         if actual != expected:
             raise VerificationError(f"compacted {source.name} differs from its source: {actual} against {expected}")
 
-    source.replace_days(arranged.sortWithinPartitions(SENT_DATE, "kafka_timestamp"), covered, verify)
+    in_order = arranged.sortWithinPartitions(SENT_DATE, "kafka_timestamp")
+    source.days.replace_days(in_order, verify=verify, note=covered.select("file").hint("rebalance"), emptied=emptied)
 
 
 def _fingerprint(rows: DataFrame) -> Row:

@@ -26,15 +26,13 @@ def to_landing(records: DataFrame) -> DataFrame:
 
 
 def with_payload(landed: DataFrame, feed: Feed) -> DataFrame:
-    """Landed messages with the feed's seven payload columns added.
+    """Landed messages with the feed's seven payload columns and any fields that it has gained.
 
-    A message that is not a JSON object is null in all seven; a missing or mistyped field only in its own.
+    A message that is not a JSON object is null in all of them; a missing or mistyped field only in its own.
     """
-    json_types = {
-        feed.json_name(column): "string" if column == feed.event_time else kind
-        for column, kind in feed.payload_types.items()
-    }
-    fields = {column: F.col("_payload")[feed.json_name(column)] for column in feed.payload_types}
+    types = {**feed.payload_types, **feed.added_fields, feed.event_time: "string"}
+    json_types = {feed.json_name(column): kind for column, kind in types.items()}
+    fields = {column: F.col("_payload")[feed.json_name(column)] for column in types}
     fields[feed.event_time] = parse_iso_time(fields[feed.event_time])
     # Spark would push each later filter down as a JSON parse of its own; it pushes none through an explode.
     parsed = landed.withColumn("_payload", F.explode(F.array(typed_fields(F.col("msg_value"), json_types))))

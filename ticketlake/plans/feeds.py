@@ -6,7 +6,8 @@ under its own column names. Jobs are written once against :class:`Feed`.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 # Columns that senders spell differently in their JSON payloads.
 _JSON_NAMES = {"user_name": "user", "location_name": "location"}
@@ -30,6 +31,8 @@ class Feed:
     amount: str
     time_prefix: str
     optional_names: tuple[str, ...] = ()
+    # Optional payload fields that a lake has added, with their SQL types. It stays the same feed.
+    added_fields: Mapping[str, str] = field(default_factory=dict, compare=False)
 
     @property
     def event_time(self) -> str:

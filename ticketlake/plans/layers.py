@@ -35,10 +35,12 @@ def layer_columns(layer: str, feed: Feed) -> dict[str, str]:
     if layer == LANDING:
         return {"msg_key": "string", "msg_value": "string", **_COORDINATES}
     if layer == BRONZE:
-        return {"msg_key": "string", **_COORDINATES, **feed.payload_types, "ingested_at": "timestamp"}
+        payload = {**feed.payload_types, **feed.added_fields}
+        return {"msg_key": "string", **_COORDINATES, **payload, "ingested_at": "timestamp"}
     if layer == SILVER:
         return {
             **{name: kind for name, kind in feed.payload_types.items() if name != feed.event_time},
+            **feed.added_fields,
             feed.amount: "bigint",
             feed.event_time: "timestamp",
             **{feed.time_part(part): "int" for part in TIME_PARTS},

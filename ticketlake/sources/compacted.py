@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ SENT_DATE = "sent_date"
 class CompactedSource(ParquetSource):
     """Batch readers get the compacted `days` plus the files that those do not cover. Streams read the files.
 
-    Every write of days carries the list of the files that it covers, so both change in one step.
+    Every write of days carries the list of the files that it covers as its note, so both change in one step.
     """
 
     days: DayTable = field(kw_only=True)
@@ -42,7 +41,3 @@ class CompactedSource(ParquetSource):
         if found["oldest"] is None:
             return None
         return self.rows_in(broadcast_if_small(files, found["size"]), modified_since=found["oldest"])
-
-    def replace_days(self, rows: DataFrame, covered: DataFrame, verify: Callable[[DataFrame], None]) -> None:
-        """Store whole days, and note that the days now stand for the `covered` files."""
-        self.days.replace_days(rows, verify=verify, note=covered.select("file").hint("rebalance"))

@@ -11,14 +11,16 @@ running sums; the gold tables themselves are plain Parquet at paths that never c
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from ticketlake.errors import UsageError
 from ticketlake.plans.feeds import Feed
 from ticketlake.plans.gold import GOLD_TABLES, GoldTable
-from ticketlake.plans.layers import GOLD, ddl, layer_columns
+from ticketlake.plans.layers import GOLD, LAYERS, ddl, layer_columns
 from ticketlake.session import tune
 from ticketlake.sources.compacted import SENT_DATE, CompactedSource
 from ticketlake.sources.files import Files
@@ -70,11 +72,28 @@ class Lake:
 
     def source(self, layer: str, feed: Feed, may_be_empty: bool = False) -> CompactedSource:
         """The feed's landing, bronze or silver table, for reading."""
-        folder, columns = self.layer_folder(layer, feed), layer_columns(layer, feed)
+        folder, columns = self.layer_folder(layer, feed), layer_columns(layer, self.with_added_fields(feed))
         days = DayTable(self.spark, f"{folder}/compacted", SENT_DATE, {**columns, SENT_DATE: "date"})
         path = StreamTarget.under(folder).table
         return CompactedSource(self.spark, f"{layer} {feed.name}", path, ddl(columns), may_be_empty, days=days)
 
+    def add_field(self, feed: Feed, name: str, kind: str) -> None:
+        """Have bronze and silver keep one more payload field, a "string" or "int", from their next start on."""
+        feed = self.with_added_fields(feed)
+        if feed.added_fields.get(name) == kind:
+            return
+        columns = [column for layer in LAYERS if layer != GOLD for column in layer_columns(layer, feed)]
+        taken = {spelling.lower() for column in columns for spelling in (column, feed.json_name(column))}
+        if kind not in ("string", "int") or name.lower() in taken or not re.fullmatch(r"[A-Za-z]\w*", name):
+            raise UsageError(f"{name!r} must be a plain name that {feed.name} do not have yet, of type string or int")
+        self._files.create_text(f"{self.root}/fields/{feed.name}/{name}", kind)
+
+    def with_added_fields(self, feed: Feed) -> Feed:
+        """The feed as this lake stores it."""
+        folder = f"{self.root}/fields/{feed.name}"
+        kinds = {name: self._files.read_text(f"{folder}/{name}") for name in self._files.names(folder)}
+        return replace(feed, added_fields=kinds)
+
     def gold_table(self, table: GoldTable) -> PlainTable:
         """One stored gold table."""
         return PlainTable(self.spark, f"{self._home(GOLD, table.feed)}/{table.name}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Container, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -158,16 +158,19 @@ class DayTable(StagedTable):
         version: int | None = None,
         verify: Callable[[DataFrame], None] | None = None,
         note: DataFrame | None = None,
+        emptied: Sequence[date] = (),
     ) -> None:
         """Replace the days that occur in the rows, all in one step; other days keep their files.
 
         `verify` is given the written rows before any reader is, and keeps them out by raising. A `note`
-        is stored with the version.
+        is stored with the version. The `emptied` days are replaced even if they have no rows.
         """
 
         def finish(draft: str) -> None:
             if verify:
                 verify(self._read_days(draft, [draft]))
+            for day in emptied:
+                self._files.create_folder(f"{draft}/{self._day_column}={day.isoformat()}")
             if note is not None:
                 note.write.parquet(f"{draft}/_note/rows")
 

@@ -55,7 +55,7 @@ def start_layers(
             if pace.drain:
                 streams.await_end()
             for feed in feeds:
-                streams.queries.append(start(layer, feed))
+                streams.queries.append(start(layer, lake.with_added_fields(feed)))
     return streams
 
 
