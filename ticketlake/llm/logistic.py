@@ -8,6 +8,7 @@ _NEWTON_STEPS = 100
 _LONGEST_STEP = 1.0
 _PLATT_RIDGE = 1e-3
 _GRADIENT_STEPS = 300
+_FEWEST_USES = 3
 
 
 def sigmoid(log_odds: np.ndarray | float) -> np.ndarray | float:
@@ -35,12 +36,14 @@ def fit_platt(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def fit_hashed(features: np.ndarray, offsets: np.ndarray, targets: np.ndarray, slots: int) -> np.ndarray:
-    """Ridge-penalised weights such that a row's offset plus the weights of its feature slots fits its soft target."""
-    weights = np.zeros(slots)
-    per_row = features.shape[1]
-    # An upper bound of the curvature, so that every step lowers the loss.
-    curvature = np.bincount(features.ravel(), minlength=slots) * per_row / 4 + 1
+    """Ridge-penalised weights such that a row's offset plus the weights of its feature slots fits its soft target.
+
+    A slot that hardly any rows have gets no weight, since it could only memorise their noisy targets.
+    """
+    weights, per_row, uses = np.zeros(slots), features.shape[1], np.bincount(features.ravel(), minlength=slots)
+    # The divisor is an upper bound of the curvature, so every step lowers the loss.
+    rates = (uses >= _FEWEST_USES) / (uses * per_row / 4 + 1)
     for _ in range(_GRADIENT_STEPS):
         errors = sigmoid(offsets + weights[features].sum(axis=1)) - targets
-        weights -= (np.bincount(features.ravel(), np.repeat(errors, per_row), slots) + weights) / curvature
+        weights -= rates * (np.bincount(features.ravel(), np.repeat(errors, per_row), slots) + weights)
     return weights

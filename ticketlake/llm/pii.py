@@ -86,9 +86,8 @@ class SpanModel:
                 for shape in range(len(SHAPES))
             ]
         )
-        voted_on = spans.where(F.exists("votes", lambda vote: vote != 0))
         order = [F.xxhash64("doc_id", "start", "features")]
-        sample = top_rows_per_group(voted_on, ["shape", "votes"], order, examples_per_pattern)
+        sample = top_rows_per_group(spans, ["shape", "votes"], order, examples_per_pattern)
         examples = sorted(sample.select("shape", "votes", "features").collect())
         if not examples:
             return cls(accuracies, np.zeros(FEATURE_SLOTS))
