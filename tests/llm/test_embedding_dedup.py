@@ -61,7 +61,8 @@ def test_links_and_components_equal_those_of_all_pairs(request, session, leaf_si
 
 def test_pairs_are_exact_and_copies_hang_on_their_first(spark):
     rows = [(key, vector, 0) for key, vector in enumerate(clustered(2, 40, 3).tolist())]
-    expected = [(a[0], b[0], pytest.approx(cosine(a, b))) for a, b in itertools.combinations(rows, 2) if cosine(a, b) >= 0.9]
+    pairs = [(left[0], right[0], cosine(left, right)) for left, right in itertools.combinations(rows, 2)]
+    expected = [pytest.approx(pair) for pair in pairs if pair[2] >= 0.9]
     found = EmbeddingDedup(0.9, leaf_size=30).pairs(embeddings(spark, [*rows, (50, [1.0], 0), (51, [3.0], 0)]))
     assert rows_of(found) == [*expected, (50, 51, 1)]
 

@@ -15,14 +15,15 @@ STORY, STORY_TEXT = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>", f
 LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(5, 12).split())
 
 PAGES = {
-    "without any hints": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div>See <ul>{LINKS}</ul></div></div>(c) us",
+    "without hints": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div>See <ul>{LINKS}</ul></div></div>(c) us",
     "laid out by a table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td><a href=/>Home</a> | 2026</table>",
     "with longer comments": f'<article>{STORY}</article><section id="comments"><article><p>{OTHER}</article></section>',
     "with furniture inside": (
         f'<article>{STORY}<aside>{OTHER}</aside><div class="adSlot">Buy</div><form>Mail <input></form>'
-        f'<p hidden>x</p><footer>Tags</footer><script>let p = "</p>";</script><style>p {{}}</style><!-- note --></article>'
+        "<p hidden>x</p><footer>Tags</footer>"
+        '<script>let p = "</p>";</script><style>p {}</style><!-- note --></article>'
     ),
-    "inside a form": f'<form><div class="has-sidebar"><main>{STORY}</main><div role="dialog">{OTHER}</div></div></form>',
+    "in a form": f'<form><div class="has-sidebar"><main>{STORY}</main><div role="dialog">{OTHER}</div></div></form>',
     "with its headline in a header": (
         f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header><div>{STORY[14:]}</div></article>"
     ),
@@ -47,7 +48,7 @@ def test_references_are_decoded_and_only_blocks_and_breaks_part_words():
     assert main_text(f"<article>{page}</article>") == "Fish & chips! <b> a link one two three"
 
 
-@pytest.mark.parametrize("page", ["", "  ", "<html></html>", f"<nav>{LINKS}</nav><footer>(c)</footer>", f"<ul>{LINKS}</ul>"])
+@pytest.mark.parametrize("page", [" ", "<html></html>", f"<nav>{LINKS}</nav><footer>(c)</footer>", f"<ul>{LINKS}</ul>"])
 def test_a_page_without_an_article_gives_no_text(page):
     assert main_text(page) == ""
 

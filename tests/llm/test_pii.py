@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
 
+from tests.llm.pii_rules import spans_by_rule
 from tests.llm.samples import documents
 from ticketlake.llm.pii import estimate_accuracies, find_personal_data
 from ticketlake.llm.pii_labelers import LABELERS
@@ -35,25 +35,6 @@ PIECES = [*"@@..++--  ()0019aZ_%é😀\n", "ab@c.de", "1.2.3.4", "256.", "000255
 ODD = [None, "", "a" * 200_000 + "@", "1" * 100_000, "a@b" + ".c" * 50_000, "1.2.3.4 " * 3000]
 
 
-def passes_luhn(digits):
-    return sum(sum(divmod(int(digit) * (1 + at % 2), 10)) for at, digit in enumerate(digits[::-1])) % 10 == 0
-
-
-def spans_by_rule(text):
-    def digits(value):
-        return re.sub("[^0-9]", "", value)
-
-    rules = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: all(int(part) <= 255 for part in value.split("."))),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and passes_luhn(digits(value))),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
-    }
-    # Without a full stop the first two cannot match, and would take very long to find that out in a long run.
-    tried = {kind: rule for kind, rule in rules.items() if "." in text or kind in ("card", "phone")}
-    return [(kind, *m.span()) for kind, (pattern, valid) in tried.items() for m in re.finditer(pattern, text) if valid(m[0])]
-
-
 @pytest.fixture(scope="module")
 def found(spark):
     """Each text with its spans."""

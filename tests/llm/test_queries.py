@@ -16,7 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.test_pii import spans_by_rule
+from tests.llm.pii_rules import spans_by_rule
 from ticketlake.equivalent_sql import equivalent_sql
 from ticketlake.llm import queries
 
@@ -33,7 +33,8 @@ def texts(table):
 
 def summary(spans, kinds):
     listed = ",".join(":".join(map(str, span)) for span in spans)
-    return *(sum(span[0] == kind for span in spans) for kind in kinds), hashlib.sha256(listed.encode()).hexdigest(), listed
+    counts = (sum(span[0] == kind for span in spans) for kind in kinds)
+    return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
 
 @pytest.mark.parametrize("query", [queries.embedding_groups, queries.near_duplicate_groups])

@@ -7,7 +7,6 @@ from random import Random
 
 import pytest
 
-from tests.comparing import rows_of
 from tests.llm.samples import documents
 from ticketlake.llm.corpus import read_table
 from ticketlake.llm.markov import RandomnessModel, samples_from_corpus

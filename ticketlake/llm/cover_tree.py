@@ -106,7 +106,8 @@ class CoverTree:
             for row in np.flatnonzero(taken.any(axis=1)):
                 yield left.members(ours[[row]]), right.members(theirs[taken[row]])
             for row in np.flatnonzero(undecided.any(axis=1)):
-                waiting.append((level + 1, self._children(level, ours[[row]]), other._children(level, theirs[undecided[row]])))
+                partners = other._children(level, theirs[undecided[row]])
+                waiting.append((level + 1, self._children(level, ours[[row]]), partners))
 
     def _level(self, level: int) -> _Level:
         return self._levels[min(level, len(self._levels) - 1)]

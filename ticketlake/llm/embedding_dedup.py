@@ -87,7 +87,8 @@ class EmbeddingDedup:
         undecided, whole = nodes.select(F.col("node").alias("left"), F.col("node").alias("right")), []
         while True:
             in_question = undecided.select(F.explode(F.array("left", "right")).alias("node")).distinct()
-            crowded = nodes.where(F.col("size") > self.leaf_size).select("node", "size").join(in_question, "node", "semi")
+            too_large = nodes.where(F.col("size") > self.leaf_size).select("node", "size")
+            crowded = too_large.join(in_question, "node", "semi")
             if crowded.isEmpty():
                 return points, undecided, whole
             points, nodes = self._split(points, nodes, lookup_side(crowded))

@@ -18,6 +18,7 @@ _CLASS_OF = np.repeat(np.arange(len(_CLASSES)), [len(members) for members in _CL
 _CODES = bytes(max(_ALPHABET.find(chr(byte)), 0) for byte in range(256))
 # The share of each probability that comes from character classes, which keeps unknown words ordinary.
 _CLASS_SHARE = 0.5
+_PLAIN_WORD = r"(?<!\S)[A-Za-z][a-z]*(?=[\s.,])"
 
 
 @dataclass(frozen=True)
@@ -51,15 +52,15 @@ class RandomnessModel:
         return sum(self.log_ratios[before][after] for before, after in zip(codes, codes[1:]))
 
 
-def samples_from_corpus(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """Labelled samples for a corpus that has none: a few of each kind from every text.
+def samples_from_corpus(documents: DataFrame, sample_length: int = 100, text_column: str = "text") -> DataFrame:
+    """Labelled samples for a corpus that has none: a few of each kind from every text that is not empty.
 
-    Ordinary samples are a run of the text's own words, at a place that its hash picks, written as
-    programmers write names. Random samples are the text's digest in the usual encodings of keys.
+    Ordinary samples are up to `sample_length` characters of the text's own words, from a place that its
+    hash picks, written as programmers write names. Random samples are its digest, encoded as keys are.
     """
     text = F.col(text_column)
-    place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - 100, F.lit(1))).cast("int") + 1
-    words = F.regexp_extract_all(F.substring(text, place, F.lit(100)), F.lit(r"(?<!\S)[A-Za-z][a-z]*(?=[\s.,])"), 0)
+    place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - sample_length, F.lit(1))).cast("int") + 1
+    words = F.regexp_extract_all(F.substring(text, place, F.lit(sample_length)), F.lit(_PLAIN_WORD), 0)
     parts = documents.where(text != "").select(
         F.array_join(words, " ").alias("words"), F.unhex(F.sha2(text, 256)).alias("digest")
     )

@@ -134,14 +134,11 @@ def _picks(draws: Column, gap: Column, target: Column) -> Column:
     """The draws that fill a gap: in seeded order, or largest first where a few long documents make that miss."""
 
     def fill(preference: int, ordered: Column, room: int) -> Column:
-        filled = F.aggregate(
-            ordered,
-            F.struct(gap.alias("gap"), F.array().cast("array<bigint>").alias("picks")),
-            lambda state, item: F.when(
-                item["size"] <= room * state.gap,
-                F.struct((state.gap - item["size"]).alias("gap"), F.array_append(state.picks, item.draw).alias("picks")),
-            ).otherwise(state),
-        )
+        def offer(state: Column, item: Column) -> Column:
+            taken = (state.gap - item["size"]).alias("gap"), F.array_append(state.picks, item.draw).alias("picks")
+            return F.when(item["size"] <= room * state.gap, F.struct(*taken)).otherwise(state)
+
+        filled = F.aggregate(ordered, F.struct(gap.alias("gap"), F.array().cast("array<bigint>").alias("picks")), offer)
         miss = F.greatest(F.abs(filled.gap), target * _CLOSE_ENOUGH)
         return F.struct(miss.alias("miss"), F.lit(preference).alias("preference"), filled.picks.alias("picks"))
 

@@ -128,7 +128,8 @@ SHAPES = (
     ),
     Shape(
         "phone",
-        r"(?=[(0-9])(?<![\w+(.-])(?<![0-9)] )(?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![ .-]?[0-9])",
+        r"(?=[(0-9])(?<![\w+(.-])(?<![0-9)] )"
+        r"(?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![ .-]?[0-9])",
         well_formed=_matches(r"^\(?(?:0|[2-9][0-9]{2}[^0-9]+[2-9][0-9]{2}[^0-9])"),
         excluded=rf"^\(?{_any_of(gazetteers.TOLL_FREE_PREFIXES)}",
         cues=_PHONE_CUES,
@@ -253,10 +254,10 @@ def _candidates_of(number: int, shape: Shape, text: Column) -> Column:
         lengths = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
         return F.transform(sums_before(lengths), candidate)
 
-    return let(
-        F.regexp_extract_all(text, F.lit(shape.pattern), 0),
-        lambda values: F.when(F.size(values) > 0, let(F.split(text, shape.pattern), lambda gaps: located(values, gaps))),
-    )
+    def if_any(values: Column) -> Column:
+        return F.when(F.size(values) > 0, let(F.split(text, shape.pattern), lambda gaps: located(values, gaps)))
+
+    return let(F.regexp_extract_all(text, F.lit(shape.pattern), 0), if_any)
 
 
 def _judged(number: int, shape: Shape, span: Span, start: Column) -> Column:

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from ticketlake.llm.markov import RandomnessModel
 from ticketlake.llm.runtime import with_text_results
 
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
 # Known forms of secrets: a pattern whose last group is the secret, and the secret's least length.
 _RULES = {
-    "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 6),
+    "assign": (re.compile(rf"""(?ai)({_SECRET_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 6),
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 20),
     "hex": (re.compile(r"([0-9a-f]{24,})"), 24),
 }

@@ -80,8 +80,6 @@ def _no_votes() -> Column:
 
 def _with_votes_of(votes: Column, shingle: Column) -> Column:
     def vote(own: Column) -> Column:
-        return F.transform(
-            votes, lambda sum_, bit: F.when(F.getbit(own.hash, bit) == 1, sum_ + own.weight).otherwise(sum_ - own.weight)
-        )
+        return F.transform(votes, lambda so_far, bit: so_far + (F.getbit(own.hash, bit) * 2 - 1) * own.weight)
 
     return let(F.struct(F.xxhash64(shingle).alias("hash"), F.length(shingle).alias("weight")), vote)

@@ -119,5 +119,5 @@ def _examples_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             words = set(_spaced(text.as_py().decode(errors="replace")).split())
             by_label[label].update(set(itertools.chain.from_iterable(map(_terms_of, words))))
         if terms := list(positives.keys() | negatives.keys()):
-            columns = {"positives": [positives[term] for term in terms], "negatives": [negatives[term] for term in terms]}
-            yield pa.record_batch({"term": terms, **columns})
+            columns = ([examples[term] for term in terms] for examples in (positives, negatives))
+            yield pa.record_batch([terms, *columns], names=["term", "positives", "negatives"])

@@ -101,7 +101,7 @@ class ToxicityModel:
 
     def __call__(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         places, cosines = self._nearest(tf_idf(*self._counter(text), self._inverse_frequencies))
-        evidence = [(self._ids[place], self._labels[place], cosine) for place, cosine in zip(places[:_EVIDENCE], cosines)]
+        evidence = [(self._ids[at], self._labels[at], cosine) for at, cosine in zip(places[:_EVIDENCE], cosines)]
         return sigmoid(self._slope * self._vote(places, cosines) + self._intercept), evidence
 
     def _nearest(self, vector: Sparse, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
