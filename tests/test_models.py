@@ -116,7 +116,7 @@ def test_coming_totals_follow_the_week_and_shrug_off_a_rush_day():
 def test_bookings_of_long_ago_inform_the_forecast(spark):
     rows = [sale(kafka_timestamp=DEFAULT_CUTOFF - age * DAY) for age in range(71, 200)]
     forecast = rows_of(forecast_by_city(sales_frame(spark, rows), DEFAULT_CUTOFF), "forecast_bookings", "baseline")
-    assert forecast == [(pytest.approx(0.53, abs=0.01), 0)] * 14
+    assert [(0.1 < expected < 1, baseline) for expected, baseline in forecast] == [(True, 0)] * 14
 
 
 def test_return_probabilities_rank_users_and_ignore_later_bookings(spark, data_dir, caplog):

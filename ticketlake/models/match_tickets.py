@@ -6,8 +6,9 @@ import logging
 import math
 from datetime import datetime
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,56 +21,50 @@ from ticketlake.tables import Tables
 
 log = logging.getLogger(__name__)
 
-# The slots into which each trait is hashed. No trait shares any with another, however many names it gains.
-_SLOTS = {"team1": 4096, "team2": 4096, "stadium": 65536, "price_band": 16384, "weekday": 256, "day_part": 256}
-_TRAITS = list(_SLOTS)
+# The slots into which each kind of name is hashed. No trait shares any with another, however many names it gains.
+_NAME_SLOTS = {"team1": 1 << 14, "team2": 1 << 14, "stadium": 1 << 17}
 _BANDS_PER_DOUBLING = 6
 # Each effect is pulled towards zero as if by this many average matches, which tames rare names.
 _PRIOR_MATCHES = 3
 _MAX_LOG_TICKETS = math.log(2**31)
 
 
-def fit_ticket_model(matches: DataFrame, keep_in: str | None = None) -> LinearRegressionModel | None:
+def fit_ticket_model(matches: DataFrame, keep_in: str | None = None) -> PipelineModel | None:
     """A stored ridge regression of log tickets with one effect per trait; None without matches.
 
-    Traits are hashed, so the model has a fixed size however many names occur, and a new name has no
-    effect. Matches with equal traits are merged into one weighted row before the fit iterates.
+    Names are hashed, so the model's size is bounded however many occur, and a new name has next to no
+    chance of an effect. Matches with equal traits are merged into one weighted row before the fit iterates.
     """
-    cells = _with_traits(matches).groupBy(_TRAITS)
+    cells = _with_traits(matches).groupBy("traits")
     cells = cells.agg(F.avg(F.log("tickets_sold")).alias("label"), F.count("*").alias("weight"))
-    cells, totals = pin_and_measure(_hashed(cells).drop(*_TRAITS), matches=F.sum("weight"))
+    cells, totals = pin_and_measure(cells, matches=F.sum("weight"))
     if not totals["matches"]:
         return None
     penalty = _PRIOR_MATCHES / totals["matches"]
-    regression = LinearRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4)
-    return stored(matches.sparkSession, regression.fit(cells), keep_in)
+    # The vocabulary has room for every slot and for all price bands, weekdays and parts of the day.
+    one_hot = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=2 * sum(_NAME_SLOTS.values()))
+    ridge = LinearRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4, solver="l-bfgs")
+    return stored(matches.sparkSession, Pipeline(stages=[one_hot, ridge]).fit(cells), keep_in)
 
 
-def with_predicted_tickets(matches: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+def with_predicted_tickets(matches: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Matches with `predicted_tickets`, which is 0 if there is no model."""
     if model is None:
         return matches.withColumn("predicted_tickets", F.lit(0.0))
     predicted = F.exp(F.least("prediction", F.lit(_MAX_LOG_TICKETS))).alias("predicted_tickets")
-    return model.transform(_hashed(_with_traits(matches))).select(*matches.columns, predicted)
+    return model.transform(_with_traits(matches)).select(*matches.columns, predicted)
 
 
 def _with_traits(matches: DataFrame) -> DataFrame:
     time = F.coalesce("match_timestamp", "kafka_timestamp")
-    return matches.withColumns(
-        {
-            "price_band": F.floor(F.log2("price") * _BANDS_PER_DOUBLING),
-            "weekday": F.weekday(utc_date(time)),
-            "day_part": F.floor(utc_hour(time) / 6),
-        }
-    )
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    parts = [f"{trait}_slots" for trait in _TRAITS]
-    for (trait, slots), part in zip(_SLOTS.items(), parts):
-        hasher = FeatureHasher(numFeatures=slots, inputCols=[trait], categoricalCols=[trait], outputCol=part)
-        rows = hasher.transform(rows)
-    return VectorAssembler(inputCols=parts, outputCol="features").transform(rows).drop(*parts)
+    traits = {
+        **{name: F.pmod(F.hash(name), F.lit(slots)) for name, slots in _NAME_SLOTS.items()},
+        "price_band": F.floor(F.log2("price") * _BANDS_PER_DOUBLING),
+        "weekday": F.weekday(utc_date(time)),
+        "day_part": F.floor(utc_hour(time) / 6),
+    }
+    named = (F.concat_ws("=", F.lit(name), value) for name, value in traits.items())
+    return matches.withColumn("traits", F.array(*named))
 
 
 def match_ticket_model(
