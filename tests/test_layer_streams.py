@@ -263,6 +263,14 @@ def test_a_second_catch_up_takes_the_new_week_and_feeds_gold(spark, tmp_path):
     assert rows_of(stacked_gold(lake, MATCHES), "total_rows") == [(2,)] * 4
 
 
+def test_the_bronze_table_of_another_lake_can_be_a_backlog(spark, tmp_path):
+    site = Site(spark, tmp_path / "with space")
+    site.send(message(), message(seats=0))
+    site.run(LAYERS[:2])
+    catch_up = BacklogCatchUp(Lake(spark, f"{tmp_path}/other"), BOOKINGS, site.lake.source(BRONZE, BOOKINGS))
+    assert rows_of(catch_up.run(), "input_rows", "silver_rows") == [(2, 1)]
+
+
 def test_a_second_replay_through_all_layers_takes_the_new_records(spark, tmp_path):
     data, lake = write_tables(tmp_path / "data", broker_records=[message()]), f"{tmp_path}/lake"
     broker_to_gold_bookings(spark, data, lake)

@@ -75,6 +75,15 @@ EXAMPLES = {
         },
         [("movies", 0, 3, 6, 0.75, 1, 2, "z", 1), ("movies", 1, 1, 0, 0.25, 1, 0, None, 0)],
     ),
+    "topic_summary": (
+        {
+            "broker_records": [
+                message(topic="Movies", msg_partition=partition, kafka_timestamp=NOON + after, msg_value=value)
+                for partition, after, value in ((0, -TICK, b"1"), (0, 0 * TICK, None), (5, 59 * SECOND, b"22"))
+            ]
+        },
+        [("Movies", None, 2, 3, 3, NOON - TICK, NOON + 59 * SECOND, 2)],
+    ),
     "routing_key_audit": (
         {
             "bronze_matches": [
@@ -175,6 +184,14 @@ EXAMPLES = {
             ("bookings", "c", 2, 2, 2, "corrected", 7),
         ],
     ),
+    "net_revenue_per_movie": (
+        {"bronze_bookings": [spent(5, booking_id="moved", movie="A"), spent(7, booking_id="moved"), *[spent(1)] * 2]},
+        [("A", 1, 5, 0, 0), ("Nebula", 3, 9, 2, 8)],
+    ),
+    "movie_audience_pairs": (
+        {"bronze_bookings": [sale(user_name=f"U\0{n}", movie=movie) for n in range(3) for movie in ("M\0a", "M\0b")]},
+        [("M\0a", "M\0b", 3, 1, 1)],
+    ),
     "silver_reject_reasons": (
         {
             "bronze_bookings": [
@@ -236,12 +253,13 @@ EXAMPLES = {
 
 
 @pytest.fixture(scope="module")
-def results(spark, tmp_path_factory):
-    """All examples, run a few at a time."""
+def results(request, spark, tmp_path_factory):
+    """The selected examples, run a few at a time."""
     jobs = all_jobs()
-    folders = {name: write_tables(tmp_path_factory.mktemp(name), **tables) for name, (tables, _) in EXAMPLES.items()}
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test_example]
+    folders = {name: write_tables(tmp_path_factory.mktemp(name), **EXAMPLES[name][0]) for name in names}
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(lambda name: rows_of(jobs[name](spark, folders[name])), name) for name in EXAMPLES}
+        yield {name: pool.submit(lambda name: rows_of(jobs[name](spark, folders[name])), name) for name in names}
 
 
 @pytest.mark.parametrize("name", EXAMPLES)

@@ -81,17 +81,19 @@ class KafkaBroker:
 class FolderBroker:
     """Records kept as Parquet, for replays, backfills and work without a broker.
 
-    With an `intake`, the folder is read within its limits in place of the subscriber's.
+    With an `intake`, the folder is read within its limits in place of the subscriber's. With
+    `may_be_empty`, a subscriber waits for the first files.
     """
 
     spark: SparkSession
     path: str
     intake: Pace | None = None
+    may_be_empty: bool = False
 
     @property
     def records(self) -> ParquetSource:
         """The stored records of all topics."""
-        return ParquetSource(self.spark, "broker records", self.path, ddl(RECORD_COLUMNS))
+        return ParquetSource(self.spark, "broker records", self.path, ddl(RECORD_COLUMNS), self.may_be_empty)
 
     def subscribe(self, topics: Sequence[str] | None, pace: Pace = LIVE) -> DataFrame:
         """Stream the records whose topic is exactly one of those given."""

@@ -54,7 +54,7 @@ class Replay:
 
     def as_broker(self) -> FolderBroker:
         """Replayed records as a broker to subscribe to."""
-        return FolderBroker(self.source.spark, self.source.path, self.pace)
+        return FolderBroker(self.source.spark, self.source.path, self.pace, self.source.may_be_empty)
 
     def release(self) -> bool:
         """Let the next batch through; False if none was waiting."""
