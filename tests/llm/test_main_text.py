@@ -16,6 +16,11 @@ LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(5, 12).spl
 
 PAGES = {
     "without hints": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div>See <ul>{LINKS}</ul></div></div>(c) us",
+    "with unmarked notices and comments": (
+        f"<div>We store cookies. {prose(7, 15)}</div><ul>{LINKS}</ul><div><h1>Title</h1><div>{STORY[14:]}</div></div>"
+        f"<div>{f'<div><a href=/reader>A reader</a><p>{prose(8, 20)}</div>' * 4}</div><p>{prose(9, 12)}</p>"
+    ),
+    "in a wrapper that is named for its sidebar": f'<div class="with-sidebar"><div>{STORY}</div><nav>Up</nav></div>',
     "laid out by a table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td><a href=/>Home</a> | 2026</table>",
     "with longer comments": f'<article>{STORY}</article><section id="comments"><article><p>{OTHER}</article></section>',
     "with furniture inside": (

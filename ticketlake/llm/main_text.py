@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,10 +29,12 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
+    "cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies share sidebar signup social sponsor sponsored subscribe toolbar".split()
 )
+# A further part of the page must have this share of the largest sum. A notice is dense too, but small.
+_LEAST_SHARE = 0.3
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 # Parts of a text, which are content only together with what stands beside them.
 _TEXT_PARTS = INLINE | frozenset("blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
@@ -67,7 +70,11 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     body = parse_html(html)
-    parents = {child: element for element in body.walk() for child in element.elements()}
+    parents: dict[Element, Element] = {}
+    for element in body.walk():
+        if element.tag in _UNSEEN_TAGS:
+            element.children = []
+        parents.update(dict.fromkeys(element.elements(), element))
     _remove_furniture(body, parents)
     return _text_of(body, _content(body, parents, measure(body)))
 
@@ -118,16 +125,24 @@ def _text_and_length(html: str) -> tuple[str, int]:
 def _remove_furniture(body: Element, parents: dict[Element, Element]) -> None:
     """Pages wrap their article in forms and in classes such as `has-sidebar`, so the way to it is spared."""
     spared: set[Element] = set()
-    for landmark in ("main", "article"):
-        holder = next((element for element in body.walk() if element.tag == landmark), None)
-        headline = holder and next((element for element in holder.walk() if element.tag == "h1"), None)
-        if headline or holder and landmark == "main":
-            spared.update(_path_up(headline or holder, parents))
+    if main := next(_all("main", body), None):
+        spared.update(_path_up(main, parents))
+    for landmark in filter(None, (main, next(_all("article", body), None))):
+        if headline := next(_all("h1", landmark), None):
+            spared.update(_path_up(headline, parents))
+    if not spared and (headlines := list(_all("h1", body))):
+        sizes = measure(body)
+        around = (*_path_up(headlines[0], parents), *_path_up(headlines[-1], parents))
+        spared.update(element for element in around if 2 * sizes[element].characters > sizes[body].characters)
     for element in body.walk():
-        if element.tag in _UNSEEN_TAGS or element not in spared and _is_furniture(element):
+        if element not in spared and _is_furniture(element):
             element.children = []
 
 
+def _all(tag: str, within: Element) -> Iterator[Element]:
+    return (element for element in within.walk() if element.tag == tag)
+
+
 def _is_furniture(element: Element) -> bool:
     attributes = element.attributes
     if element.tag in _FURNITURE_TAGS or not attributes:
@@ -143,7 +158,7 @@ def _is_furniture(element: Element) -> bool:
 
 
 def _content(body: Element, parents: dict[Element, Element], densities: dict[Element, Density]) -> set[Element]:
-    """The densest part of every branch that reaches the threshold. An `article` around the densest is taken whole."""
+    """The densest part, and the large ones of branches that reach the threshold. An `article` is taken whole."""
     densest = densities[body].best
     if densest is None:
         return set()
@@ -152,13 +167,22 @@ def _content(body: Element, parents: dict[Element, Element], densities: dict[Ele
         if element.tag == "article":
             return {element}
     threshold = min(densities[element].composite for element in path)
-    content, waiting = set(), [body]
+    wrappers = set(path) - {body}
+
+    def belongs(part: Element) -> bool:
+        if part.tag in _TEXT_PARTS:
+            return parents[part] in wrappers
+        return densities[part].child_sum >= _LEAST_SHARE * densities[densest].child_sum
+
+    dense_parts, waiting = set(), [body]
     while waiting:
         element = waiting.pop()
         if densities[element].composite >= threshold:
-            content.add(densities[element].best or element)
+            dense_parts.add(densities[element].best or element)
             waiting.extend(element.elements())
-    return content
+    # A headline is too short to be dense.
+    headlines = (child for element in path for child in element.elements() if child.tag == "h1")
+    return {*filter(belongs, dense_parts), *(line for line in headlines if not densities[line].link_characters)}
 
 
 def _text_of(body: Element, content: set[Element]) -> str:
