@@ -34,6 +34,10 @@ PAGES = {
     ),
     "without end tags": f"<title>Tab</title><nav>{LINKS}</nav><div><h1>Title<p><b>{FIRST}<br>{SECOND}<p>End.",
     "with stray tags": f"</div></span><![if x]><![odd]><div>{STORY}</b></div></html></body>",
+    "with awkward attributes": f"""<svg/><DIV title="a > b" data-x='<p>'>{STORY}</DIV><P CLASS=ad>{OTHER}""",
+    "cut off inside a tag": STORY + "<a " * 100_000,
+    "cut off inside a comment": STORY + "<!-- " * 100_000,
+    "with an endless reference": STORY.replace("End.", "End&#" + "0" * 5000 + "46;"),
     "deeply nested": "<div>" * 5000 + STORY,
 }
 

@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import html
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+
+# A comment, a declaration or a tag. As in a browser, one that is left open runs to the end of the page. So
+# nothing is scanned twice, whereas the standard library's parser takes minutes on some broken pages.
+_MARKUP = re.compile(
+    r"(?s)<!(?=--).*?(?:-->|\Z)|<(?:[!?]|/(?![A-Za-z]))[^>]*>?"
+    r"""|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*)>?"""
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*(?:=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+_SELF_CLOSING = re.compile(r"""(?:\A|["'\s])/\Z""")
+# Elements whose content is not markup, and is skipped.
+_END_OF_RAW = {tag: re.compile(rf"(?i)</{tag}\b|\Z") for tag in ("script", "style", "textarea", "title")}
+# Eight digits are beyond Unicode already, and thousands would make the conversion to a number fail.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # Elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,7 +53,7 @@ class Element:
     """An element whose children are elements and decoded text, in page order."""
 
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     children: list[Element | str] = field(default_factory=list)
 
     def elements(self) -> list[Element]:
@@ -55,42 +69,51 @@ class Element:
             waiting.extend(reversed(element.elements()))
 
 
-def parse_html(html: str) -> Element:
+def parse_html(page: str) -> Element:
     """The page under one `body` element. Missing end tags are supplied and stray ones ignored."""
-    builder = _TreeBuilder()
-    # Browsers read marked sections as comments; the standard parser refuses those it does not know.
-    builder.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
-    builder.close()
+    builder, at = _TreeBuilder(), int(page.startswith("\ufeff"))
+    while markup := _MARKUP.search(page, at):
+        builder.add_text(page[at : markup.start()])
+        at, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["end"]:
+            builder.end(tag)
+        elif tag:
+            builder.start(tag, markup["attributes"])
+            if _SELF_CLOSING.search(markup["attributes"][-2:]):
+                builder.end(tag)
+            elif tag in _END_OF_RAW:
+                at = _END_OF_RAW[tag].search(page, at).start()
+    builder.add_text(page[at:])
     return builder.root
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.root = Element("body", {})
         self._open = [self.root]
         self._open_tags: Counter[str] = Counter()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag in _STYLING or tag in _FRAME:
             return
         if tag == "a":
             self._end(tag)
         elif tag not in INLINE and tag != "br":
             self._end_implied(_ENDED_BY.get(tag, set()))
-        element = Element(tag, dict(attrs))
+        element = Element(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
         self._open[-1].children.append(element)
         if tag not in _VOID:
             self._open.append(element)
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag == "p" and not self._open_tags[tag]:
             self._open[-1].children.append(Element("br", {}))
         self._end(tag)
 
-    def handle_data(self, data: str) -> None:
-        self._open[-1].children.append(data)
+    def add_text(self, text: str) -> None:
+        if text:
+            self._open[-1].children.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
 
     def _end_implied(self, siblings: set[str]) -> None:
         while (tag := self._open[-1].tag) == "p" or tag in _HEADINGS or tag in siblings:

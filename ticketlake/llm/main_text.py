@@ -147,13 +147,13 @@ def _is_furniture(element: Element) -> bool:
     attributes = element.attributes
     if element.tag in _FURNITURE_TAGS or not attributes:
         return element.tag in _FURNITURE_TAGS
-    names = _NAME_WORD.findall(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
+    names = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
     return (
         not _FURNITURE_WORDS.isdisjoint(map(str.lower, names))
         or attributes.get("role") in _FURNITURE_ROLES
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or "display:none" in (attributes.get("style") or "").replace(" ", "")
+        or "display:none" in attributes.get("style", "").replace(" ", "")
     )
 
 
