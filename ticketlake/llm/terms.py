@@ -6,8 +6,6 @@ the word. The runs let unseen inflections and compounds of a telling word count
 
 from __future__ import annotations
 
-import functools
-import itertools
 import math
 import re
 from collections import Counter
@@ -106,18 +104,16 @@ def _spaced(text: str) -> str:
     return f" {_NOT_IN_WORDS.sub(' ', text.casefold())} "
 
 
-@functools.lru_cache(maxsize=1 << 15)
-def _terms_of(word: str) -> tuple[str, ...]:
-    marked = f" {word} "
-    return marked, *(marked[at : at + _RUN] for at in range(len(marked) - _RUN + 1))
+def _terms_of(text: str) -> set[str]:
+    words = {f" {word} " for word in _spaced(text).split()}
+    return words | {word[at : at + _RUN] for word in words for at in range(len(word) - _RUN + 1)}
 
 
 def _examples_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         negatives, positives = by_label = Counter(), Counter()
         for text, label in zip(batch["text"], batch["label"].to_pylist()):
-            words = set(_spaced(text.as_py().decode(errors="replace")).split())
-            by_label[label].update(set(itertools.chain.from_iterable(map(_terms_of, words))))
+            by_label[label].update(_terms_of(text.as_py().decode(errors="replace")))
         if terms := list(positives.keys() | negatives.keys()):
             columns = ([examples[term] for term in terms] for examples in (positives, negatives))
             yield pa.record_batch([terms, *columns], names=["term", "positives", "negatives"])
