@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import numpy as np
@@ -34,7 +34,8 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms that go with `label` 1 among examples of binary `text`, the most significant first.
 
     A term must multiply the odds of the label, and pass a likelihood-ratio test at a false discovery rate
-    of 5% (Benjamini and Hochberg).
+    of 5% (Benjamini and Hochberg). A run that owes all its positives to one chosen word is left out, since
+    long texts would contain it by chance.
     """
     rate = examples.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
@@ -53,7 +54,7 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
     ranked = (
         testable.where(positives * (1 - rate) >= _LEAST_ODDS_RATIO * negatives * rate)
-        .select("term", (surprise(positives, rate) + surprise(negatives, 1 - rate)).alias("surprise"))
+        .select("term", positives, (surprise(positives, rate) + surprise(negatives, 1 - rate)).alias("surprise"))
         .orderBy(F.desc("surprise"), "term")
         .take(max_terms)
     )
@@ -63,7 +64,9 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         for rank, row in enumerate(ranked, 1)
         if math.exp(-row.surprise) <= _FALSE_DISCOVERY_RATE * rank / measured["tests"]
     )
-    return [row.term for row in ranked[: max(passed, default=0)]]
+    chosen = ranked[: max(passed, default=0)]
+    explained = {(run, row.positives) for row in chosen for run in _runs([row.term]) - {row.term}}
+    return [row.term for row in chosen if (row.term, row.positives) not in explained]
 
 
 class TermCounter:
@@ -106,7 +109,11 @@ def _spaced(text: str) -> str:
 
 def _terms_of(text: str) -> set[str]:
     words = {f" {word} " for word in _spaced(text).split()}
-    return words | {word[at : at + _RUN] for word in words for at in range(len(word) - _RUN + 1)}
+    return words | _runs(words)
+
+
+def _runs(words: Iterable[str]) -> set[str]:
+    return {word[at : at + _RUN] for word in words for at in range(len(word) - _RUN + 1)}
 
 
 def _examples_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
