@@ -22,8 +22,8 @@ _SHORTHANDS = {
 
 def equivalent_sql(job: Callable[..., object]) -> str | None:
     """A job's SQL as one statement that needs only the input tables; None if SQL cannot state its result."""
-    source = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not source.is_file():
+    package = job.__module__.rpartition(".")[0]
+    if not package or not (source := resources.files(package) / "sql" / f"{job.__name__}.sql").is_file():
         return None
     sql = source.read_text(encoding="utf-8")
     for definition in reversed(_shared_relations()):
