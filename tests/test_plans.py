@@ -54,7 +54,7 @@ def test_validating_parsed_messages_adds_no_json_parse(tables, plan_of):
 def test_four_gold_tables_take_one_scan_and_one_shuffle(tables, plan_of):
     plan = plan_of(totals_of(tables.sales(EVENTS), GOLD_TABLES[EVENTS]))
     assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 1)
-    assert "partial_sum" in plan
+    assert "partial_try_sum" in plan
 
 
 def test_sessions_are_stored_and_not_put_together_on_reading(spark, awkward_dir, plan_of):
