@@ -29,13 +29,14 @@ from ticketlake.errors import UsageError
 from ticketlake.llm.links import TALLY_COLUMNS, tally, with_links
 from ticketlake.llm.shingles import profiles, shingle_set
 from ticketlake.llm.signature_tree import similar_sets
-from ticketlake.operators.frames import top_rows_per_group
+from ticketlake.operators.frames import stack, top_rows_per_group
 from ticketlake.operators.joins import lookup_side
 from ticketlake.sources.scratch import pin, scratch_folder, store, store_and_count
 
 # What a set weighs in a block besides its shingles. It limits the number of short sets in one.
 _SHINGLES_PER_SET = 512
-_VOTERS_PER_FAMILY = 9
+# The members of a family whose majority makes its typical set. Any set would give the same links.
+_VOTERS = 9
 
 
 @dataclass(frozen=True)
@@ -68,22 +69,22 @@ class JaccardJoin:
         )
         with scratch_folder(documents.sparkSession, "jaccard") as folder:
             profiled = store(profiles(rows, self.shingle_words, self._ratio), f"{folder}/profiles")
-            candidates = profiled.where(F.col("prefix").isNotNull())
-            classes = lookup_side(candidates.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-            chosen = candidates.join(classes, ["id", "digest"])
-            members = store(_members(chosen), f"{folder}/members")
-            members, within_cores = self._with_cores(members, folder)
-            tallies = store(self._traverse(self._blocks(members)).unionByName(within_cores), f"{folder}/tallies")
+            classes = store(_classes(profiled), f"{folder}/classes")
+            members, within_cores = self._with_cores(_members(classes, folder), classes, folder)
+            tasks = self._tasks(_visits(members, folder), folder)
+            blocks = classes.select("id", "digest", "copies", "text").join(tasks, "digest")
+            tallies = store(stack([self._traverse(blocks), *within_cores]), f"{folder}/tallies")
             linked = with_links(profiled.select("id", "size", "digest"), classes, tallies)
             return pin(
                 linked.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links")
             )
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """The documents, unchanged, that are alone or have the smallest id of their group. A repeated row stays once."""
+        """The documents, unchanged, that have the smallest id of their group. A repeated row stays once."""
         by_id = self.groups(documents).where("n_links > 0").groupBy("doc_id")
         leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
-        affected = lookup_side(by_id.agg(leads.alias("leads"), F.count("*").alias("rows")).where("rows > 1 OR NOT leads"))
+        linked = by_id.agg(leads.alias("leads"), F.count("*").alias("rows"))
+        affected = lookup_side(linked.where("rows > 1 OR NOT leads"))
         repeated = documents.join(affected.where("leads"), "doc_id", "semi").dropDuplicates(["doc_id", "text"])
         return documents.join(affected, "doc_id", "anti").unionByName(repeated).to(documents.schema)
 
@@ -91,14 +92,14 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def _with_cores(self, members: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-        """Members plus `core`, and the tallies of the links within cores."""
-        crowded = members.groupBy("family").agg(F.sum(_weight()).alias("weight"))
+    def _with_cores(self, members: DataFrame, classes: DataFrame, folder: str) -> tuple[DataFrame, list[DataFrame]]:
+        """Members plus `core`, and the tallies of the links within cores if there are any."""
+        crowded = members.groupBy("family").agg(F.sum("weight").alias("weight"))
         crowded, count = store_and_count(crowded.where(F.col("weight") > self.block_shingles), f"{folder}/crowded")
         if not count:
-            return members.withColumn("core", F.lit(False)), members.sparkSession.createDataFrame([], TALLY_COLUMNS).limit(0)
-        crowd = members.join(lookup_side(crowded), "family", "semi")
-        voters = top_rows_per_group(crowd.select("family", "digest", "text"), ["family"], ["digest"], _VOTERS_PER_FAMILY)
+            return members.withColumn("core", F.lit(False)), []
+        crowd = classes.join(members.join(crowded, "family", "semi").select("digest", "family"), "digest")
+        voters = top_rows_per_group(crowd.select("family", "digest", "text"), ["family"], ["digest"], _VOTERS)
         typical = voters.groupBy("family").applyInArrow(lambda some: self._typical(some), "family long, typical binary")
         is_close = F.arrow_udf(lambda texts, sets: self._are_close(texts, sets), "boolean")
         close = crowd.join(store(typical, f"{folder}/typical"), "family").where(is_close("text", "typical"))
@@ -106,8 +107,8 @@ class JaccardJoin:
 
         totals = lookup_side(cores.groupBy("family").agg(F.sum("copies").alias("total"), F.min("id").alias("root")))
         gained = (F.col("total") - F.col("copies")).alias("gained")
-        flagged = members.join(lookup_side(cores.select("digest", F.lit(True).alias("core"))), "digest", "left")
-        return flagged.fillna(False, "core"), cores.join(totals, "family").select("id", "digest", gained, "root")
+        flagged = members.join(cores.select("digest", F.lit(True).alias("core")), "digest", "left")
+        return flagged.fillna(False, "core"), [cores.join(totals, "family").select("id", "digest", gained, "root")]
 
     def _typical(self, voters: pa.Table) -> pa.Table:
         """The shingles that most of a few members have."""
@@ -124,44 +125,29 @@ class JaccardJoin:
             close.append(overlap >= least * (len(shingles) + len(typical) - overlap))
         return pa.array(close, pa.bool_())
 
-    def _blocks(self, members: DataFrame) -> DataFrame:
-        """Each member once for every `task` that needs it, and whether it is on the task's `left` side."""
-        parts = members.select(
-            "digest", _weight().alias("weight"), F.struct("family", "core").alias("part"), F.explode("leaders").alias("leader")
-        )
-        met = pin(parts.select("leader", F.col("part").alias("other")).distinct())
-        alone = F.col("part") == F.col("other")
-        visits = pin(
-            parts.join(met, "leader")
-            .where(~(alone & F.col("part.core")))
-            .select(
-                "digest",
-                "weight",
-                F.array_sort(F.array("part", "other")).cast("string").alias("meeting"),
-                (F.col("part") <= F.col("other")).alias("first"),
-                alone.alias("alone"),
-            )
-            .distinct()
-        )
+    def _tasks(self, visits: DataFrame, folder: str) -> DataFrame:
+        """Cut both sides of each meeting into blocks, and send every visitor to each block of the other side.
+
+        A `task` has a `left` and a right block, unless it compares one block `within` itself.
+        """
+        first, alone, own, opposite = map(F.col, ("first", "alone", "own", "opposite"))
 
         def block_count(side: Column) -> Column:
             weight = F.when(side, F.col("weight"))
             return F.least(F.ceil(F.sum(weight) / self.block_shingles), F.count(weight))
 
-        sides = (F.col("first"), ~F.col("first") | F.col("alone"))
-        counts = lookup_side(visits.groupBy("meeting").agg(F.array(*map(block_count, sides)).alias("counts")))
-        own = F.pmod(F.xxhash64("digest"), F.col("counts")[(~F.col("first")).cast("int")])
-        opposite = F.explode(F.sequence(F.lit(0), F.col("counts")[F.col("first").cast("int")] - 1))
-        placed = visits.join(counts, "meeting").select("*", own.alias("own"), opposite.alias("opposite"))
-        left = F.when(F.col("alone"), F.col("own") <= F.col("opposite")).otherwise(F.col("first"))
-        blocks = F.when(left, F.array("own", "opposite")).otherwise(F.array("opposite", "own"))
-        tasks = placed.select(
-            "digest",
-            F.concat("meeting", blocks.cast("string")).alias("task"),
-            left.alias("left"),
-            (F.col("alone") & (F.col("own") == F.col("opposite"))).alias("within"),
+        sides = block_count(first).alias("first_blocks"), block_count(~first | alone).alias("second_blocks")
+        own_count = F.when(first, F.col("first_blocks")).otherwise(F.col("second_blocks"))
+        opposite_count = F.when(first, F.col("second_blocks")).otherwise(F.col("first_blocks"))
+        placed = visits.join(store(visits.groupBy("meeting").agg(*sides), f"{folder}/sides"), "meeting").select(
+            "*",
+            F.pmod(F.xxhash64("digest"), own_count).alias("own"),
+            F.explode(F.sequence(F.lit(0), opposite_count - 1)).alias("opposite"),
         )
-        return members.select("id", "digest", "copies", "text").join(tasks, "digest")
+        left = F.when(alone, own <= opposite).otherwise(first)
+        blocks = F.when(left, F.array(own, opposite)).otherwise(F.array(opposite, own))
+        task = F.concat("meeting", blocks.cast("string")).alias("task")
+        return placed.select("digest", task, left.alias("left"), (alone & (own == opposite)).alias("within"))
 
     def _traverse(self, blocks: DataFrame) -> DataFrame:
         def compare(task: pa.Table) -> pa.Table:
@@ -177,14 +163,43 @@ class JaccardJoin:
         return [shingle_set(text.as_py(), self.shingle_words) for text in texts]
 
 
-def _members(classes: DataFrame) -> DataFrame:
-    """The classes that share a prefix shingle with another, each with its `leaders` and `family`."""
-    holders = classes.select("id", "digest", F.explode("prefix").alias("shingle"))
+def _classes(profiled: DataFrame) -> DataFrame:
+    """One row for each set that could have a partner. Any of its texts stands for it."""
+    return (
+        profiled.where(F.col("prefix").isNotNull())
+        .groupBy("digest", "size")
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("prefix", "text")))
+    )
+
+
+def _members(classes: DataFrame, folder: str) -> DataFrame:
+    """The classes that share a prefix shingle with another, each with its `weight`, `leaders` and `family`."""
+    weight = (F.col("size") + _SHINGLES_PER_SET).alias("weight")
+    holders = classes.select("id", "digest", weight, F.explode("prefix").alias("shingle"))
     shared = holders.groupBy("shingle").agg(F.min("id").alias("leader"), F.count("*").alias("count")).where("count > 1")
-    led = holders.join(lookup_side(shared.drop("count")), "shingle")
-    families = led.groupBy("digest").agg(F.collect_set("leader").alias("leaders"), F.min("leader").alias("family"))
-    return classes.drop("prefix").dropDuplicates(["digest"]).join(families, "digest")
+    led = holders.join(store(shared.drop("count"), f"{folder}/shared"), "shingle").groupBy("digest", "weight")
+    members = led.agg(F.collect_set("leader").alias("leaders"), F.min("leader").alias("family"))
+    return store(members, f"{folder}/members")
+
 
+def _visits(members: DataFrame, folder: str) -> DataFrame:
+    """Each member once for every `meeting` that one of its leaders calls it to.
 
-def _weight() -> Column:
-    return F.col("size") + _SHINGLES_PER_SET
+    The sides of a meeting are parts: a family's core, or the rest of it. A member is in the `first` part
+    or the second, and a part that meets itself is `alone`.
+    """
+    part, other = F.col("part"), F.col("other")
+    parts = members.withColumn("part", F.struct("family", "core")).withColumn("leader", F.explode("leaders"))
+    met = store(parts.select("leader", part.alias("other")).distinct(), f"{folder}/met")
+    visits = (
+        parts.join(met, "leader")
+        .where((part != other) | ~F.col("core"))
+        .select(
+            "digest",
+            "weight",
+            F.array_sort(F.array(part, other)).cast("string").alias("meeting"),
+            (part <= other).alias("first"),
+            (part == other).alias("alone"),
+        )
+    )
+    return store(visits.distinct(), f"{folder}/visits")
