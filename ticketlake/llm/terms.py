@@ -1,7 +1,7 @@
 """Choosing the terms that bear on a label, and weighing them by TF-IDF.
 
 A term is a word or a run of four characters of one, in folded case, with a space marking each end of
-the word. The runs let unseen inflections and compounds of a telling word count too.
+the word. A run that several telling words share lets unseen inflections and compounds count too.
 """
 
 from __future__ import annotations
