@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import itertools
 import os
+import threading
+import weakref
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +19,10 @@ from tokenizers import Tokenizer
 from tests.comparing import rows_of
 from tests.llm.samples import documents, prose
 from ticketlake.errors import StorageError, UsageError
+from ticketlake.llm import word_encoder
 from ticketlake.llm.plane_file import Layout, ShardReader, ShardWriter
 from ticketlake.llm.token_output import read_tokens, write_tokens
-from ticketlake.llm.word_encoder import Encoder
+from ticketlake.llm.word_encoder import Encoder, shared_encoder
 
 ODD_TEXTS = [None, "", " \t\x0b", "It's 42°C\xa0— naïve 😀", "e ́ ΟΔΟΣ", "a<|startoftext|>b <|endoftext|>", "\0\x1c"]
 ROWS = [
@@ -68,6 +71,18 @@ def test_remembering_words_changes_no_id(name):
     check()
 
 
+def test_an_encoder_serves_the_next_task_and_is_freed_once_none_follows(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(word_encoder, "_REST_SECONDS", 1)
+    with shared_encoder(tokenizer_path) as encoder:
+        first = weakref.ref(encoder)
+    with shared_encoder(tokenizer_path) as encoder:
+        assert encoder is first()
+    freed = threading.Event()
+    weakref.finalize(encoder, freed.set)
+    del encoder
+    assert freed.wait(30)
+
+
 def shard_of(ids, layout):
     stream = io.BytesIO()
     writer = ShardWriter(stream, layout)

@@ -19,7 +19,7 @@ from ticketlake.sources.files import Files
 from ticketlake.sources.scratch import scratch_folder
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
 _ARCHIVE = "ticketlake-sources.zip"
 _shipping = threading.Lock()

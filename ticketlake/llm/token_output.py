@@ -31,7 +31,7 @@ from ticketlake.sources.files import Files
 from ticketlake.sources.scratch import scratch_folder, store
 
 _SHARD_COLUMNS = "shard int, file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
-_TOKENS_PER_BATCH = 1 << 21
+_TOKENS_PER_BATCH = 1 << 20
 
 
 def write_tokens(
@@ -87,11 +87,10 @@ def _write_shard(
         return
     # Spark runs one task per core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = shared_encoder(tokenizer_path)
     number = TaskContext.get().partitionId()
     name = f"{number:06}-{uuid.uuid4().hex}.planes"
     system, path = _locate(shards_uri)
-    with system.open_output_stream(f"{path}/{name}") as stream:
+    with shared_encoder(tokenizer_path) as encoder, system.open_output_stream(f"{path}/{name}") as stream:
         writer = ShardWriter(stream, layout)
         for batch in itertools.chain([first], batches):
             encoded = encoder.encode(batch["text"])

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import functools
 import itertools
-from collections.abc import Sequence
+import threading
+import time
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,11 @@ _PROBE = " One  two\tthree's\nfour,\r\n(five)\x0b6 7\x0c\u00e9 \u0301\u03a3 \u4e
 _WORDS_PER_CALL = 4096
 _WORDS_PER_SEQUENCE = 64
 _TEXTS_PER_CALL = 64
+_REST_SECONDS = 10
+
+# The encoders of this process that no task is using, by the path of their tokenizer, and since when.
+_resting: dict[str, Encoder] = {}
+_last_used: dict[str, float] = {}
 
 
 class Encoder:
@@ -76,10 +83,30 @@ class Encoder:
         return pa.array([encoding.ids for encoding in encodings], IDS)
 
 
-@functools.lru_cache(maxsize=1)
-def shared_encoder(path: str) -> Encoder:
-    """The encoder of this process, whose memory of words outlasts a task."""
-    return Encoder(path)
+@contextmanager
+def shared_encoder(path: str) -> Iterator[Encoder]:
+    """The encoder of this process. Its memory of words outlasts a task, but is freed if no other follows soon."""
+    _release_memory()
+    encoder = _resting.pop(path, None) or Encoder(path)
+    try:
+        yield encoder
+    finally:
+        _resting[path], _last_used[path] = encoder, time.monotonic()
+        expiry = threading.Timer(_REST_SECONDS, _expire, [path])
+        expiry.daemon = True
+        expiry.start()
+
+
+def _expire(path: str) -> None:
+    if time.monotonic() - _last_used[path] >= _REST_SECONDS:
+        _resting.pop(path, None)
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Allocators keep what they once needed, which counts against the executor for as long as the worker lives."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _pieces(items: list[str], size: int) -> list[list[str]]:
