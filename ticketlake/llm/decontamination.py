@@ -7,7 +7,7 @@ shingles then decides.
 
 Fingerprinting dozens of windows per word of a corpus would be wasted on nearly all of them. A window
 cannot be similar to any item unless that share of its weight lies in shingles which occur somewhere
-in the benchmark, so other windows are passed over. That changes no result.
+among the items of its size, so other windows are passed over. That changes no result.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.errors import UsageError
 from ticketlake.llm import simhash
-from ticketlake.llm.expressions import indices, let, scan
+from ticketlake.llm.expressions import indices, let, scan, total
 from ticketlake.operators.joins import broadcast_if_small, lookup_side
 from ticketlake.sources.scratch import pin, pin_and_measure
 
@@ -88,7 +88,8 @@ class Decontaminator:
         lightest = dict(items.groupBy("size").agg(F.min("weight")).collect()) or {1: 1}
         places = pin(self._stretches(documents.select("doc_id", "text"), items, lightest))
         # A passage that many documents share is examined once.
-        stretches = pin(places.dropDuplicates(["stretch"]).select("stretch", "known", self._shingles().alias("shingles")))
+        distinct = places.dropDuplicates(["stretch"])
+        stretches = pin(distinct.select("stretch", "known", self._shingles().alias("shingles")))
 
         windows = stretches.select("stretch", F.inline(self._windows(lightest)))
         candidates = self._near_items(windows, items).join(stretches, "stretch")
@@ -118,8 +119,9 @@ class Decontaminator:
         )
 
     def _stretches(self, documents: DataFrame, items: DataFrame, lightest: dict[int, int]) -> DataFrame:
-        """The stretches with enough weight in benchmark shingles: their `words`, and where those are `known`."""
-        vocabulary = self._each_shingle(items).groupBy("hash").agg(F.max("shingle_weight").alias("weight"))
+        """The stretches with enough weight in benchmark shingles: their `words`, and the `known` shingles."""
+        sizes = F.bit_or(_bit_of(F.col("size"))).alias("sizes")
+        vocabulary = self._each_shingle(items).groupBy("hash").agg(F.max("shingle_weight").alias("weight"), sizes)
         shingles = self._each_shingle(documents.select("doc_id", _words().alias("words")))
         hits = shingles.select("doc_id", "at", "hash").join(lookup_side(vocabulary), "hash")
 
@@ -129,15 +131,16 @@ class Decontaminator:
         longest = max(lightest)
         earliest = stretch_start(F.greatest(F.col("at") - longest + 1, F.lit(0)))
         firsts = F.explode(F.sequence(earliest, stretch_start(F.col("at")), F.lit(_STARTS_PER_STRETCH)))
+        known = F.struct((F.col("at") - F.col("first")).alias("at"), "weight", "sizes")
         marked, measured = pin_and_measure(
             hits.select("*", firsts.alias("first"))
             .groupBy("doc_id", "first")
-            .agg(F.sum("weight").alias("weight"), F.collect_set(F.col("at") - F.col("first")).alias("known"))
+            .agg(F.sum("weight").alias("weight"), F.collect_set(known).alias("known"))
             .where(F.col("weight") + _ROUNDING >= self.threshold * min(lightest.values()))
             .groupBy(F.col("doc_id").alias("marked_id"))
             .agg(
                 F.collect_list(F.struct("first", F.sort_array("known").alias("known"))).alias("marks"),
-                F.sum(F.size("known") * 4 + 128).alias("bytes"),
+                F.sum(F.size("known") * 40 + 128).alias("bytes"),
             ),
             size=F.zeroifnull(F.sum("bytes")),
         )
@@ -160,10 +163,17 @@ class Decontaminator:
         def running(weights: Column) -> Column:
             return scan(weights, F.lit(0), lambda so_far, weight: so_far + weight)
 
-        known = F.transform("shingles", lambda shingle, at: F.array_contains("known", at).cast("int") * F.length(shingle))
+        def occurs(size: Column) -> Column:
+            of_size = F.filter("known", lambda hit: hit.sizes.bitwiseAND(_bit_of(size["count"])) != 0)
+            return total(of_size.weight) + _ROUNDING >= self.threshold * size.weight
+
+        def weights_at(places: Column) -> Column:
+            return F.transform("shingles", lambda own, at: F.array_contains(places, at).cast("int") * F.length(own))
+
         running_sums = F.struct(
             running(F.transform("shingles", lambda shingle: F.length(shingle))).alias("weight"),
-            running(known).alias("known"),
+            running(let(F.col("known.at"), weights_at)).alias("known"),
+            F.filter(sizes, occurs).alias("sizes"),
             simhash.running_votes(F.col("shingles")).alias("votes"),
         )
 
@@ -179,7 +189,7 @@ class Decontaminator:
                 fingerprint = simhash.fingerprint_between(sums.votes[start], sums.votes[end(size)])
                 return F.struct(start.alias("start"), size["count"].alias("size"), fingerprint.alias("window_print"))
 
-            return F.transform(F.filter(sizes, could_match), window)
+            return F.transform(F.filter(sums.sizes, could_match), window)
 
         starts = indices(F.least(F.size("shingles"), F.lit(_STARTS_PER_STRETCH)))
         return let(running_sums, lambda sums: F.flatten(F.transform(starts, lambda start: starting_at(start, sums))))
@@ -212,5 +222,10 @@ def _words() -> Column:
     return F.array_remove(F.split(F.lower("text"), _BETWEEN_WORDS), "")
 
 
+def _bit_of(size: Column) -> Column:
+    """The bit that stands for a size of item. Sizes that share one are only told apart later."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), size % 64)
+
+
 def _same_row() -> Column:
     return F.expr("row.doc_id <=> found.doc_id AND row.text_hash = found.text_hash")
