@@ -55,6 +55,13 @@ def test_without_both_labels_all_texts_score_alike(spark, known, score):
     assert rows_of(scores, "score") == [(pytest.approx(score),)] * 2
 
 
+def test_an_id_with_many_texts_does_not_lift_the_bound_on_examples(spark):
+    table = documents(spark, [(1, text_of(seed)) for seed in range(100)])
+    score, _ = ToxicityModel.fit(table, labels(spark, [(1, 0)]), max_examples=8)("")
+    # The smoothed share of toxic labels among 8 clean examples.
+    assert score == pytest.approx(1 / (8 + 2))
+
+
 @pytest.mark.parametrize("count", [1, 15, 2000])
 def test_the_index_finds_exactly_the_nearest_and_breaks_ties_by_place(count):
     random = np.random.default_rng(0)

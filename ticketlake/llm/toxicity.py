@@ -64,8 +64,9 @@ class ToxicityModel:
         `max_terms` that bounds the model. Document frequencies count all documents.
 
         Labels with a null id, without a document, or with a value other than 0 and 1 are skipped. A text
-        that repeats with the same label is one example. Without examples of both labels every text gets
-        the same score: the smoothed share of toxic labels, which is 0.5 if there are none at all.
+        that repeats with the same label is one example, and the bound holds however many texts share an id.
+        Without examples of both labels every text gets the same score: the smoothed share of toxic labels,
+        which is 0.5 if there are none at all.
         """
         usable = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).dropna().where("label IN (0, 1)")
         sample = usable.join(documents.select("doc_id"), "doc_id", "semi").distinct()
@@ -79,8 +80,9 @@ class ToxicityModel:
         )
         counter = TermCounter(telling_terms(examples, max_terms))
         inverse_frequencies = counter.inverse_frequencies(documents)
-        counted = with_text_results(examples, "text", counter, TERM_FIELDS).drop("text").collect()
-        vectors = [(row.doc_id, row.label, tf_idf(row.terms, row.counts, inverse_frequencies)) for row in counted]
+        counted = with_text_results(examples, "text", counter, TERM_FIELDS).withColumn("draw", F.xxhash64("text"))
+        chosen = counted.drop("text").orderBy("draw", "label").take(max_examples)
+        vectors = [(row.doc_id, row.label, tf_idf(row.terms, row.counts, inverse_frequencies)) for row in chosen]
         return cls(counter, inverse_frequencies, vectors, neighbours)
 
     def score(self, documents: DataFrame, threshold: float = 0.7) -> DataFrame:
