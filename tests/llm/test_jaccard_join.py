@@ -31,7 +31,7 @@ TEXTS = [
     *(edited(POPULAR, seed, changes=1 + seed % 4) for seed in range(60)),
     *(f"{PASSAGE} {prose(seed, seed % 12)}" for seed in range(100, 140)),
 ]
-ROWS = [*enumerate(TEXTS), (None, POPULAR), (None, None), *[(900, prose(6, 9))] * 2]
+ROWS = [*enumerate(TEXTS), (None, POPULAR), *[(900, prose(6, 9))] * 2, *[(None, None), (901, prose(7, 9))] * 100]
 
 
 @functools.cache

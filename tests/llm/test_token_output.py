@@ -50,6 +50,13 @@ def test_the_files_hold_every_text_in_order_of_ids(request, tmp_path, tokenizer_
     assert rows_of(read_tokens(spark, str(folder)), "start", "doc_id", "n_tokens", "ids") == expected
 
 
+def test_an_id_that_holds_half_of_all_rows_spans_several_shards(split_spark, tmp_path, tokenizer_path):
+    manifest = write_tokens(documents(split_spark, [(None, None), (5, "")] * 700), str(tmp_path), tokenizer_path, 1)
+    assert max(rows_of(manifest, "n_documents")) < (350,)
+    stored = rows_of(read_tokens(split_spark, str(tmp_path)), "start", "doc_id")
+    assert stored == list(enumerate([5] * 700 + [None] * 700))
+
+
 def test_no_documents_give_an_empty_set_that_is_not_overwritten(spark, tmp_path, tokenizer_path):
     assert write_tokens(documents(spark, []), str(tmp_path), tokenizer_path, 1).isEmpty()
     assert read_tokens(spark, str(tmp_path)).isEmpty()

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.llm.repeats import with_salt
 from ticketlake.llm.runtime import prepare_workers
 
 _CHUNK_BYTES = 4 << 20
@@ -60,7 +61,7 @@ def profiles(rows: DataFrame, width: int, threshold: Fraction, chunk_bytes: int
     def profile(chunk: pa.Table, totals: pa.Table) -> pa.Table:
         return _profiles_of(chunk, totals, width, threshold)
 
-    chunks = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(count))).groupBy("chunk")
+    chunks = with_salt(rows, "id").withColumn("chunk", F.pmod(F.xxhash64("id", "salt"), F.lit(count))).groupBy("chunk")
     asked = chunks.applyInArrow(ask, _PACKED_COLUMNS)
     answered = asked.groupBy("bucket").applyInArrow(_totals, "chunk long, bucket long, counts binary")
     return chunks.cogroup(answered.groupBy("chunk")).applyInArrow(profile, _PROFILE_COLUMNS)

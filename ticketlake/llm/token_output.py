@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.errors import UsageError
 from ticketlake.llm.plane_file import Layout, ShardReader, ShardWriter
+from ticketlake.llm.repeats import with_salt
 from ticketlake.llm.runtime import prepare_workers
 from ticketlake.llm.word_encoder import shared_encoder
 from ticketlake.operators.running import sum_before, with_running
@@ -40,12 +41,12 @@ def write_tokens(
     """Encode every `text`, end it with `end_id`, and store the ids in ascending order of `doc_id`.
 
     `tokenizer_path` names a file of the `tokenizers` library that every executor can read. Returns the
-    manifest. A folder that already holds a token set is refused. Each shard is one range of ids, so
-    shards follow Spark's advisory partition size.
+    manifest. A folder that already holds a token set is refused. Each shard is one range of ids and
+    follows Spark's advisory partition size; an id with very many rows spans several.
 
     A null or empty text gives just the end id, and no text is cut short. Rows that share an id are all
-    written, in the order of their texts; rows without an id come last. Other columns are ignored.
-    No rows give a set without shards.
+    written, the shortest text first and equally long ones in the order of their hashes; rows without an
+    id come last. Other columns are ignored. No rows give a set without shards.
     """
     spark = documents.sparkSession
     files = Files(spark)
@@ -54,10 +55,10 @@ def write_tokens(
     prepare_workers(spark)
     files.create_folder(f"{folder}/shards")
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    rows = documents.select(F.col("doc_id").cast("bigint"), text.alias("text"))
-    by_id = F.asc_nulls_last("doc_id")
+    rows = with_salt(documents.select(F.col("doc_id").cast("bigint"), text.alias("text")), "doc_id")
+    order = F.asc_nulls_last("doc_id"), F.octet_length("text"), F.xxhash64("text"), F.col("salt")
     write = functools.partial(_write_shard, files.qualified(f"{folder}/shards"), tokenizer_path, end_id, layout)
-    shards = rows.repartitionByRange(by_id).sortWithinPartitions(by_id, "text").mapInArrow(write, _SHARD_COLUMNS)
+    shards = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _SHARD_COLUMNS)
     with scratch_folder(spark, "shards") as scratch:
         manifest = with_running(store(shards, scratch), [], ["shard"], first_token=sum_before("n_tokens"))
         manifest.write.mode("append").parquet(f"{folder}/manifest")
