@@ -53,6 +53,7 @@ def test_rows_go_from_a_table_to_the_broker_through_the_lake_and_into_reports(sp
     run(f"compact bookings silver {lake}")
     run(f"follow hourly-revenue {lake} --drain")
     assert "Ember" in run(f"show hourly-revenue {lake}")
+    assert "lake/bronze/bookings/generation-1/table/" in run(f"erase {lake} --cutoff 2020-01-01")
 
     run(f"reset bookings gold {lake}")
     assert "revenue_per_movie is missing" in run(f"report bookings {lake}", exit_code=1)

@@ -97,6 +97,8 @@ def build_parser() -> ArgumentParser:
     add_field = add("add-field", commands.add_field, _feed, _lake)
     add_field.add_argument("name", help="the field's name in the payload, and its column")
     add_field.add_argument("--type", choices=("string", "int"), default="string")
+    erase = add("erase", commands.erase_users, _lake)
+    erase.add_argument("--cutoff", type=_utc_time, required=True, metavar="TIME", help="users seen since then stay")
     add("export", commands.export_broker, _data, _broker, _result)
     broker_report = add("broker-report", commands.report_broker, _data, _broker, _result)
     broker_report.add_argument("name", choices=commands.BROKER_REPORTS)

@@ -14,6 +14,7 @@ from ticketlake.jobs import all_jobs
 from ticketlake.maintenance.broker_export import BrokerCopy
 from ticketlake.maintenance.compaction import compact_by_day
 from ticketlake.maintenance.daily_revenue import DailyRevenue
+from ticketlake.maintenance.erasure import NAMED_LAYERS, erase_inactive_users
 from ticketlake.maintenance.new_field import backfill_field
 from ticketlake.maintenance.publishing import publish_rows
 from ticketlake.maintenance.reconciliation import reconcile
@@ -177,6 +178,15 @@ def add_field(spark: SparkSession, options: Namespace) -> None:
     backfill_field(lake, options.feed, options.name)
 
 
+def erase_users(spark: SparkSession, options: Namespace) -> None:
+    """Erase inactive users from bronze and silver bookings, and list the replaced files, to delete."""
+    lake = Lake(spark, options.lake)
+    erase_inactive_users(lake, lake.source(LANDING, BOOKINGS).read(), options.cutoff)
+    for layer in NAMED_LAYERS:
+        for path in lake.source(layer, BOOKINGS).replaced_paths():
+            print(path)
+
+
 def publish_bronze(spark: SparkSession, options: Namespace) -> None:
     """Publish bronze rows to their topics as keyed JSON messages."""
     tables = Tables(spark, options.data)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ticketlake.errors import VerificationError
 from ticketlake.functions.numbers import sum_or_zero
 from ticketlake.functions.times import utc_date
+from ticketlake.operators.frames import stack
 from ticketlake.operators.joins import broadcast_if_small, total_bytes
 from ticketlake.operators.layers import to_silver
 from ticketlake.plans.feeds import EVENTS
@@ -29,22 +30,30 @@ _FEWEST_SMALL_FILES = 64
 _ROWS_PER_BATCH = 200_000
 
 
-def compact_by_day(source: CompactedSource, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact_by_day(
+    source: CompactedSource,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    also_days: Sequence[date] = (),
+    change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
     """Store an append-only layer by the UTC `sent_date` of `kafka_timestamp`, in files of about the target size.
 
     Only files that have come since the last compaction are read, and only their days are written. The new
     files are compared with the old before batch readers of the layer switch over to them. The small files
     are only read, so the streams that write and follow them can keep running.
+
+    `also_days` are written even without new rows. All that is written first passes through `change`, a step
+    that keeps every row on its day.
     """
-    files, version = pin(source.files()), source.days.latest()
+    files, version = pin(source.remaining_files()), source.days.latest()
     arrived = source.rows_beyond(files, version)
-    if arrived is None:
-        return
-    rows = arrived.withColumn(SENT_DATE, utc_date("kafka_timestamp"))
+    parts = [] if arrived is None else [arrived.withColumn(SENT_DATE, utc_date("kafka_timestamp"))]
     if version is not None:
-        (days,) = rows.agg(F.collect_set(SENT_DATE)).first()
-        rows = rows.unionByName(source.days.read().where(F.col(SENT_DATE).isin(days)))
-    _store_days(source, rows, files, target_file_bytes)
+        touched = parts[0].agg(F.collect_set(SENT_DATE)).first()[0] if parts else []
+        if days := [*touched, *also_days]:
+            parts.append(source.days.read().where(F.col(SENT_DATE).isin(days)))
+    if parts:
+        _store_days(source, change(stack(parts)), files, target_file_bytes)
 
 
 def amend_days(source: CompactedSource, days: Sequence[date], change: Callable[[DataFrame], DataFrame]) -> None:

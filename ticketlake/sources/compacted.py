@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.errors import MissingTableError
 from ticketlake.operators.joins import broadcast_if_small, total_bytes
 from ticketlake.sources.parquet import ParquetSource
 from ticketlake.sources.scratch import pin_and_measure
@@ -30,9 +32,30 @@ class CompactedSource(ParquetSource):
         if version is None:
             return super().read()
         compacted = self.days.read(version).drop(SENT_DATE)
-        newer = self.rows_beyond(self.files(), version)
+        newer = self.rows_beyond(self.remaining_files(), version)
         return compacted if newer is None else compacted.unionByName(newer)
 
+    def remaining_files(self) -> DataFrame:
+        """:meth:`files` without those that their owner has deleted since the days took their place."""
+        if not self.days.exists():
+            return self.files()
+        try:
+            return self.files(skip_deleted=True)
+        except MissingTableError:
+            return self.spark.sql("SELECT string(NULL) file, timestamp(NULL) modified, bigint(NULL) bytes LIMIT 0")
+
+    def replaced_paths(self) -> Iterator[str]:
+        """The earlier versions of days, and the appended files that the days cover.
+
+        Batch readers need none of them. Streams need the files that they have not read yet, so once those
+        are deleted no stream can start on this layer from its beginning.
+        """
+        version = self.days.latest()
+        if version is not None:
+            yield from self.days.unused_folders()
+            covered = self.remaining_files().join(self.days.read_note(version), "file", "semi")
+            yield from (row.file for row in covered.toLocalIterator())
+
     def rows_beyond(self, files: DataFrame, version: int | None) -> DataFrame | None:
         """The rows of those of the listed files that a version of the days does not cover; None if it covers all."""
         if version is not None:

@@ -38,10 +38,13 @@ class ParquetSource:
         """The stored bytes."""
         return Files(self.spark).size(self.path)
 
-    def files(self) -> DataFrame:
-        """The data files, none of which is opened: `file`, `modified` and `bytes`."""
+    def files(self, skip_deleted: bool = False) -> DataFrame:
+        """The data files, none of which is opened: `file`, `modified` and `bytes`.
+
+        A file that a stream has logged but that is gone is an error, unless `skip_deleted` is set.
+        """
         Files(self.spark).require_data(self.path, self.name)
-        listed = self.spark.read.format("binaryFile").load(self.path)
+        listed = self.spark.read.format("binaryFile").option("ignoreMissingFiles", skip_deleted).load(self.path)
         return listed.select("_metadata.file_path", "modificationTime", "length").toDF("file", "modified", "bytes")
 
     def rows_in(self, files: DataFrame, modified_since: int | None = None) -> DataFrame:
