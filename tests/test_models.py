@@ -11,6 +11,7 @@ import pytest
 
 from tests.builders import sale, sales_frame, write_tables
 from tests.comparing import rows_of
+from tests.shuffles import rows_shuffled_for
 from ticketlake.models.elasticity import price_elasticity
 from ticketlake.models.forecast import coming_totals, daily_bookings_forecast, forecast_by_city
 from ticketlake.models.holdout import DEFAULT_CUTOFF, HORIZON, sent_before
@@ -203,3 +204,18 @@ def test_a_niche_pair_in_a_large_catalogue_is_recommended_by_taste(spark):
     rows = [*hits, *bookings("niche a", "fan", 8), *bookings("niche b", "fan", 7)]
     best = Recommender(sales_frame(spark, rows), DEFAULT_CUTOFF, count=1).by_taste()
     assert rows_of(best.where("user_name = 'Fan-7'"), "movie") == [("Niche B",)]
+
+
+def test_recommending_shuffles_no_row_per_booking_and_related_movie(spark):
+    random = np.random.default_rng(6)
+    rows = [
+        sale(user_name=f"user {user}", movie=f"genre {user % 4} part {part}")
+        for user in range(800)
+        for part in random.choice(40, 15, replace=False)
+    ]
+    recommender = Recommender(sales_frame(spark, rows), DEFAULT_CUTOFF)
+    assert recommender.related_movies().count() > 160 * 35
+    best = recommender.by_taste()
+    assert rows_shuffled_for(best) < 2 * len(rows)
+    genres = [(int(user.split()[1]) % 4, int(movie.split()[1])) for user, movie in rows_of(best, "user_name", "movie")]
+    assert len(genres) == 8000 and all(liked == offered for liked, offered in genres)

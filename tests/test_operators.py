@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
+from tests.shuffles import rows_shuffled_for
 from ticketlake.operators.components import with_component
 from ticketlake.operators.overlap import shared_members
 from ticketlake.operators.pagerank import pagerank
 from ticketlake.operators.quantiles import exact_percentiles
+from ticketlake.operators.ranking import best_new_items
 from ticketlake.operators.running import group_sum, max_before, sum_before, with_running
 from ticketlake.operators.typos import typo_links
 
@@ -142,6 +144,47 @@ def test_shared_members_equal_a_count_of_all_pairs(split_spark, items_per_tile,
     assert rows_of(result) == sorted((*pair, count) for pair, count in expected.items())
 
 
+def test_shared_members_send_a_row_once_however_large_the_catalogue(spark):
+    memberships = spark.range(20_000).selectExpr("id div 2 AS member", "if(id < 200, id, id % 2) AS item")
+    result = shared_members(memberships, 200, 20_000, items_per_tile=10)
+    assert rows_shuffled_for(result) < 21_000
+    assert rows_of(result) == [(0, 1, 9901), *((item, item + 1, 1) for item in range(2, 200, 2))]
+
+
+@pytest.mark.parametrize(
+    ("members", "boost_count", "rows_per_shard", "boosts_per_tile"),
+    [(1500, 900, 250_000, 2_000_000), (200, 40, 400, 30), (200, 0, 400, 2_000_000), (0, 5, 10, 2_000_000)],
+)
+def test_best_new_items_equal_a_ranking_of_all_items(
+    split_spark, members, boost_count, rows_per_shard, boosts_per_tile
+):
+    random = Random(5)
+    appeals = sorted((random.randint(-8, 8) / 4 for _ in range(40)), reverse=True)
+    pairs = random.sample(list(itertools.permutations(range(40), 2)), boost_count)
+    boosts = {pair: random.randint(1, 16) / 4 for pair in pairs}
+    baskets = [range(40), range(38), *(random.sample(range(40), random.randint(1, 8)) for _ in range(members))]
+    expected = []
+    for member, basket in enumerate(baskets):
+        scores = [appeal + sum(boosts.get((own, item), 0) for own in basket) for item, appeal in enumerate(appeals)]
+        ranking = sorted((-score, item) for item, score in enumerate(scores) if item not in basket)
+        expected += [(str(member), rank, item, -score) for rank, (score, item) in enumerate(ranking[:3], 1)]
+    rows = [(str(member), item) for member, basket in enumerate(baskets) for item in basket]
+    frames = (
+        split_spark.createDataFrame(rows, "member string, item bigint"),
+        split_spark.createDataFrame(list(enumerate(appeals)), "item bigint, appeal double"),
+        split_spark.createDataFrame([(*pair, boosts[pair]) for pair in pairs], "source long, item long, boost double"),
+    )
+    assert rows_of(best_new_items(*frames, 3, rows_per_shard, boosts_per_tile)) == sorted(expected)
+
+
+def test_best_new_items_reach_the_least_appealing_item_past_empty_tiles(split_spark):
+    memberships = split_spark.createDataFrame([("a", 0), ("b", 1)], "member string, item bigint")
+    items = split_spark.range(100).selectExpr("id AS item", "double(-id) AS appeal")
+    boosts = split_spark.createDataFrame([(1, 96, 97.0)], "source bigint, item bigint, boost double")
+    best = best_new_items(memberships, items, boosts, 1, boosts_per_tile=1)
+    assert rows_of(best) == [("a", 1, 1, -1.0), ("b", 1, 96, 1.0)]
+
+
 def test_pagerank_spreads_the_score_of_dead_ends_evenly(split_spark):
     nodes, weights = "abcde", {("a", "b"): 3, ("a", "c"): 1, ("b", "c"): 2, ("c", "a"): 1, ("c", "d"): 5}
     outflow = {node: sum(weight for (source, _), weight in weights.items() if source == node) for node in nodes}

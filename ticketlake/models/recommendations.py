@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.numbers import sum_or_zero
 from ticketlake.models.holdout import DEFAULT_CUTOFF, age_in_days, sent_before
-from ticketlake.operators.frames import stack, top_rows_per_group
 from ticketlake.operators.joins import broadcast_if_small, lookup_side, total_bytes
 from ticketlake.operators.overlap import shared_members
+from ticketlake.operators.ranking import best_new_items
 from ticketlake.operators.running import sum_before, with_running
 from ticketlake.plans.feeds import BOOKINGS
 from ticketlake.sources.scratch import folder_to_keep, pin, pin_and_measure
@@ -43,13 +43,12 @@ class Recommender:
 
     def by_taste(self) -> DataFrame:
         """Each user's best movies by demand and taste."""
-        liked = self._seen.select("user_name", F.col("movie").alias("liked"))
-        related = liked.join(lookup_side(self.related_movies()), "liked")
-        return self._best(F.log(F.sum("weight") + _SMALLEST_DEMAND), related.select("user_name", "movie", "taste"))
+        return self._best(F.log(F.sum("weight") + _SMALLEST_DEMAND), self.related_movies())
 
     def by_audience(self) -> DataFrame:
         """The baseline: each user's movies with the most users so far."""
-        return self._best(F.count("*").cast("double"))
+        unrelated = self._seen.select(F.col("movie").alias("liked"), "movie", F.lit(0.0).alias("taste")).limit(0)
+        return self._best(F.count("*").cast("double"), unrelated)
 
     def related_movies(self) -> DataFrame:
         """Each `liked` movie with every `movie` whose shared users exceed chance by a standard deviation."""
@@ -68,24 +67,16 @@ class Recommender:
             .select("liked", "movie", F.log(observed / expected).alias("taste"))
         )
 
-    def _best(self, appeal: Column, *tastes: DataFrame) -> DataFrame:
-        """Exactly the best of all movies: one that no taste raises must be among the most appealing unseen ones."""
+    def _best(self, appeal: Column, related: DataFrame) -> DataFrame:
+        """Exactly the best of all movies. They are ranked under their position by appeal, which also breaks ties."""
         movies = self._seen.groupBy("movie").agg(appeal.alias("appeal"))
-        movies = with_running(movies, [], [F.desc("appeal"), F.asc("movie")], position=sum_before(F.lit(1)))
+        movies = with_running(movies, [], [F.desc("appeal"), F.asc("movie")], item=sum_before(F.lit(1)))
         movies = lookup_side(movies)
-        users = self._seen.groupBy("user_name").agg((F.count("*") + self._count - 1).alias("last"))
-        appealing = users.withColumn("position", F.explode(F.sequence(F.lit(0), "last"))).join(movies, "position")
-        terms = [
-            appealing.select("user_name", "movie", F.lit(0.0).alias("taste")),
-            self._seen.select("user_name", "movie", F.lit(None).alias("taste")),
-            *tastes,
-        ]
-        # A null term rules a movie out.
-        taste = F.when(F.count("taste") == F.count("*"), F.sum("taste"))
-        unseen = stack(terms).groupBy("user_name", "movie").agg(taste.alias("taste")).dropna()
-        scored = unseen.join(movies, "movie").withColumn("score", F.col("appeal") + F.col("taste"))
-        best = top_rows_per_group(scored, ["user_name"], [F.desc("score"), F.asc("position")], self._count)
-        return best.select("user_name", "row_rank", "movie", "score")
+        seen = self._seen.join(movies, "movie").select(F.col("user_name").alias("member"), "item")
+        liked = movies.select(F.col("movie").alias("liked"), F.col("item").alias("source"))
+        boosts = related.join(movies, "movie").join(liked, "liked").withColumnRenamed("taste", "boost")
+        best = best_new_items(seen, movies.select("item", "appeal"), boosts, self._count)
+        return best.join(movies, "item").select(F.col("member").alias("user_name"), "row_rank", "movie", "score")
 
 
 def count_hits(recommendations: DataFrame, booked: DataFrame) -> int:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MEMBERS_PER_PRODUCT = 4096
+from ticketlake.operators.joins import lookup_side
+from ticketlake.operators.sparse import sparse_product
 
 
 def shared_members(
@@ -24,45 +25,47 @@ def shared_members(
 
     `memberships` holds `row_count` distinct (`member`, `item`) rows for `item_count` items. Joining it
     to itself would emit a row for every two items of every member. Instead, members are hashed into
-    shards and items into tiles, and a task multiplies the 0/1 matrices of one shard and two tiles. It
-    sees a bounded block, whatever one member or item holds, and emits counts that are already summed.
-    Each row is sent once per tile, which suits a catalogue of thousands of items.
+    shards, and a task multiplies the sparse 0/1 matrix of a shard by itself and emits counts that are
+    already summed. A row is sent once, however large the catalogue. Only the items of a member who has
+    more than `items_per_tile` are hashed into tiles and sent once per tile, so that a task sees a
+    bounded block of two tiles, whatever one member or item holds.
     """
-    tiles = max(1, math.ceil(item_count / items_per_tile))
-    shards = max(1, math.ceil(row_count * min(2, tiles) / tiles / rows_per_block))
-    chunk = _MEMBERS_PER_PRODUCT
+    shards = max(1, math.ceil(row_count / rows_per_block))
+    multiply = sparse_product()
 
-    def multiply(block: pd.DataFrame) -> pd.DataFrame:
-        # Unlike Arrow, pandas would take names for equal that differ only after a null character.
-        coded = {name: pa.array(block[name]).dictionary_encode() for name in ("member", "item")}
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches)
+        coded = {name: block[name].dictionary_encode().combine_chunks() for name in ("member", "item")}
         members, items = (column.indices.to_numpy() for column in coded.values())
-        names = coded["item"].dictionary.to_numpy(zero_copy_only=False)
-        counts = np.zeros((len(names), len(names)), np.float64)
-        for rows in block.groupby(members // chunk).indices.values():
-            present, columns = np.unique(items[rows], return_inverse=True)
-            matrix = np.zeros((chunk, len(present)), np.float32)
-            matrix[members[rows] % chunk, columns] = 1
-            counts[np.ix_(present, present)] += matrix.T @ matrix
-        first, second = np.nonzero(np.triu(counts, 1))
-        if block["low_tile"].iat[0] != block["high_tile"].iat[0]:
-            tile_of = np.empty(len(names), np.int64)
-            tile_of[items] = block["tile"]
-            across = tile_of[first] != tile_of[second]
-            first, second = first[across], second[across]
-        shared = counts[first, second].astype(np.int64)
-        return pd.DataFrame({"first": names[first], "second": names[second], "shared": shared})
+        names = coded["item"].dictionary
+        tile, low_tile, high_tile = (block[name].to_numpy() for name in ("tile", "low_tile", "high_tile"))
+        low, high = tile == low_tile, tile == high_tile
+        pieces = multiply((items[low], members[low]), (members[high], items[high], np.ones(high.sum())))
+        for first, second, shared in pieces:
+            once = (first < second) | (low_tile[0] != high_tile[0])
+            pairs = [names.take(first[once]), names.take(second[once]), shared[once].astype(np.int64)]
+            yield pa.record_batch(pairs, ["first", "second", "shared"])
 
-    blocks = memberships.select(
-        "member",
-        "item",
+    blocks = _with_tile_counts(memberships, item_count, items_per_tile).select(
+        "*",
         F.pmod(F.xxhash64("member"), F.lit(shards)).alias("shard"),
-        F.pmod(F.xxhash64("item"), F.lit(tiles)).alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("other_tile"),
+        F.pmod(F.xxhash64("item"), "tiles").alias("tile"),
+        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other_tile"),
     ).withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
     item_type = memberships.schema["item"].dataType.simpleString()
     return (
-        blocks.groupBy("shard", "low_tile", "high_tile")
-        .applyInPandas(multiply, f"first {item_type}, second {item_type}, shared bigint")
+        blocks.drop("other_tile")
+        .groupBy("shard", "tiles", "low_tile", "high_tile")
+        .applyInArrow(count_pairs, f"first {item_type}, second {item_type}, shared bigint")
         .groupBy(F.least("first", "second").alias("item_a"), F.greatest("first", "second").alias("item_b"))
         .agg(F.sum("shared").alias("shared"))
     )
+
+
+def _with_tile_counts(memberships: DataFrame, item_count: int, items_per_tile: int) -> DataFrame:
+    """`member`, `item` and the number of `tiles` that the member's own items fill."""
+    if item_count <= items_per_tile:
+        return memberships.select("member", "item", F.lit(1).alias("tiles"))
+    tiles = memberships.groupBy("member").agg(F.ceil(F.count("*") / items_per_tile).alias("tiles"))
+    large = lookup_side(tiles.where(F.col("tiles") > 1))
+    return memberships.select("member", "item").join(large, "member", "left").fillna({"tiles": 1})
