@@ -8,16 +8,20 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import NOON, add_file, frame, message, write_tables
 from tests.comparing import rows_of
-from ticketlake.errors import StorageError
+from tests.scans import rows_read_by
+from ticketlake.errors import StorageError, VerificationError
 from ticketlake.maintenance.erasure import ERASED, NAMED_LAYERS, erase_inactive_users, inactive_user_erasure
+from ticketlake.operators.layers import to_silver
 from ticketlake.plans.feeds import BOOKINGS
 from ticketlake.plans.layers import BRONZE, LANDING, SILVER
 from ticketlake.sources.files import OwnFolder
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.pace import DRAIN
+from ticketlake.sources.staged import DayTable
 from ticketlake.streaming.flow import start_layers
 
 EARLIER = NOON - timedelta(microseconds=1)
@@ -31,6 +35,12 @@ def names_in_files(root):
     return {row.get("user_name") for file in files for row in pq.ParquetFile(file).read().to_pylist()}
 
 
+def append_to_layers(lake, rows):
+    bronze = frame(lake.spark, "bronze_bookings", rows)
+    bronze.write.parquet(lake.target(BRONZE, BOOKINGS).table, mode="append")
+    to_silver(bronze, BOOKINGS).write.parquet(lake.target(SILVER, BOOKINGS).table, mode="append")
+
+
 def test_the_job_leaves_an_erased_name_in_no_file(spark, tmp_path, monkeypatch):
     lake = Lake(spark, str(tmp_path / "lake"))
     monkeypatch.setattr(Lake, "for_job", lambda *_: lake)
@@ -73,3 +83,42 @@ def test_a_lake_survives_an_interrupted_erasure_and_its_streams_go_on(spark, tmp
     assert names(BRONZE) == [None, "", " ada", "ADA", "Cy", ERASED, ERASED]
     assert names(SILVER) == ["", "Ada", "Cy", ERASED, ERASED]
     assert names_in_files(tmp_path).isdisjoint({"Bo", "BO "})
+
+
+def test_erasing_reads_a_layer_once_each_to_plan_write_and_verify(spark, tmp_path):
+    lake, landed, count = Lake(spark, str(tmp_path)), frame(spark, "landed_bookings", []), 500
+    append_to_layers(lake, [message(user_name=f"user {number}", kafka_timestamp=EARLIER) for number in range(count)])
+    scans = rows_read_by(spark, lambda: erase_inactive_users(lake, landed, NOON)) // count
+    # The search for active users takes one more, unless file statistics spare it.
+    assert scans - 3 * len(NAMED_LAYERS) in (0, 1)
+
+
+@pytest.mark.parametrize("session", ["spark", "split_spark"])
+def test_a_later_cutoff_reaches_compacted_days_and_new_files_and_keeps_odd_rows(request, session, tmp_path):
+    spark, day = request.getfixturevalue(session), timedelta(days=1)
+    lake, landed = Lake(spark, str(tmp_path)), frame(spark, "landed_bookings", [])
+    repeated = message(user_name=" éva", kafka_timestamp=NOON - day)
+    nameless = [message(user_name=name, price=None, kafka_timestamp=NOON - 2 * day) for name in (None, " ", ERASED)]
+    append_to_layers(lake, [repeated, repeated, *nameless])
+    erase_inactive_users(lake, landed, NOON - day)
+    append_to_layers(lake, [message(user_name="ÉVA", kafka_timestamp=EARLIER), message()])
+    erase_inactive_users(lake, landed, NOON)
+    bronze, silver = (lake.source(layer, BOOKINGS) for layer in NAMED_LAYERS)
+    assert rows_of(bronze.read(), "user_name") == [(None,), (" ",), ("Ada",), *[(ERASED,)] * 4]
+    assert rows_of(silver.read(), "user_name") == [("Ada",), *[(ERASED,)] * 3]
+    assert [Path(folder).name for folder in bronze.days.unused_folders()] == ["sent_date=2026-03-01"]
+
+
+@pytest.mark.parametrize(("column", "value", "error"), [("price", 1, "revenue"), ("user_name", "Bo", "differs")])
+def test_readers_never_see_an_erasure_that_was_written_wrongly(spark, tmp_path, monkeypatch, column, value, error):
+    lake, write = Lake(spark, str(tmp_path)), DayTable._write
+
+    # The damage is made up for the test.
+    def write_wrongly(table, rows, *arguments, **options):
+        write(table, rows.withColumn(column, F.lit(value)), *arguments, **options)
+
+    append_to_layers(lake, OLD)
+    monkeypatch.setattr(DayTable, "_write", write_wrongly)
+    with pytest.raises(VerificationError, match=error):
+        erase_inactive_users(lake, frame(spark, "landed_bookings", []), NOON)
+    assert not any(lake.source(layer, BOOKINGS).days.exists() for layer in NAMED_LAYERS)

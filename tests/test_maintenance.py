@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.builders import NOON, add_file, frame, message, sale, write_tables
@@ -133,6 +134,26 @@ def test_readers_see_newer_rows_but_never_a_compaction_that_differs_from_its_sou
     assert (scattered.days.read().count(), scattered.read().count()) == (400, 401)
 
 
+def test_tasks_that_are_observed_twice_do_not_fail_a_sound_compaction(scattered, monkeypatch):
+    observed = Observation.get.fget
+
+    def as_after_a_rerun(observation):
+        return {name: 2 * value if name == "checksum" else value for name, value in observed(observation).items()}
+
+    monkeypatch.setattr(Observation, "get", property(as_after_a_rerun))
+    compact_by_day(scattered)
+    assert_same_rows(scattered.days.read().drop("sent_date"), scattered.read_as_stored())
+
+
+@pytest.mark.parametrize("times", [[None], [None, NOON]])
+def test_a_compaction_that_would_lose_a_row_without_a_time_is_refused(spark, tmp_path, times):
+    bronze = Lake(spark, str(tmp_path)).source(BRONZE, BOOKINGS)
+    add_file(bronze.path, "bronze_bookings", [sale(kafka_timestamp=time) for time in times])
+    with pytest.raises(VerificationError):
+        compact_by_day(bronze)
+    assert bronze.read().count() == len(times)
+
+
 def test_a_later_compaction_rewrites_only_the_days_that_gained_rows(scattered):
     compact_by_day(scattered)
     before = set(scattered.read().inputFiles())

inactive_user_erasure: verify in the passes that rewrite a layer

Symptom: Erasing scanned bronze and silver seven times each and looked every row's user up in five of those scans.
Evidence: On 1.04 million bookings the job read 19,479,811 rows in 20 Parquet scans; finding days, totals before, totals after, file planning and the source checksum each took a scan of their own beside the write and the read-back.
Fix: File planning now also takes the row count and revenue, the write observes the checksum, and one read of the new files verifies all three. Only days that are already compacted are searched for inactive users, and the join and the new name share one cleaned name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1399 -> 868 s, shuffle 3.11 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 4.82 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 12262 -> 4588 s, shuffle 55.64 -> 35.06 GB, spill 0.00 -> 0.00 GB, read 43.10 -> 29.00 GB, longest task 118 -> 18 s, peak JVM execution memory of a task 453 -> 436 MB; with hot keys, at 1 GB of input CPU 1314 -> 1075 s, shuffle 3.11 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 4.81 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.errors import VerificationError
@@ -17,7 +17,6 @@ from ticketlake.operators.joins import broadcast_if_small, total_bytes
 from ticketlake.operators.layers import to_silver
 from ticketlake.plans.feeds import EVENTS
 from ticketlake.plans.layers import SILVER
-from ticketlake.session import side_by_side
 from ticketlake.sources.compacted import SENT_DATE, CompactedSource
 from ticketlake.sources.lake import Lake
 from ticketlake.sources.scratch import pin, pin_and_measure, scratch_folder, store
@@ -35,6 +34,7 @@ def compact_by_day(
     target_file_bytes: int = TARGET_FILE_BYTES,
     also_days: Sequence[date] = (),
     change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    kept_sums: dict[str, Column] | None = None,
 ) -> None:
     """Store an append-only layer by the UTC `sent_date` of `kafka_timestamp`, in files of about the target size.
 
@@ -43,7 +43,8 @@ def compact_by_day(
     are only read, so the streams that write and follow them can keep running.
 
     `also_days` are written even without new rows. All that is written first passes through `change`, a step
-    that keeps every row on its day.
+    that keeps every row on its day. The row count and the sum of each of the `kept_sums` must be the same
+    in the new files as before that step.
     """
     files, version = pin(source.remaining_files()), source.days.latest()
     arrived = source.rows_beyond(files, version)
@@ -53,7 +54,7 @@ def compact_by_day(
         if days := [*touched, *also_days]:
             parts.append(source.days.read().where(F.col(SENT_DATE).isin(days)))
     if parts:
-        _store_days(source, change(stack(parts)), files, target_file_bytes)
+        _store_days(source, stack(parts), files, target_file_bytes, change=change, kept_sums=kept_sums)
 
 
 def amend_days(source: CompactedSource, days: Sequence[date], change: Callable[[DataFrame], DataFrame]) -> None:
@@ -77,28 +78,40 @@ def _store_days(
     covered: DataFrame,
     target_file_bytes: int = TARGET_FILE_BYTES,
     emptied: Sequence[date] = (),
+    change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    kept_sums: dict[str, Column] | None = None,
 ) -> None:
     """Make the rows the whole of their days, after verifying them. A busy day is written by several tasks."""
-    days, found = pin_and_measure(rows.groupBy(SENT_DATE).count(), rows=sum_or_zero("count"))
+    summed = {"rows": F.lit(1), **(kept_sums or {})}
+    totals = [sum_or_zero(value).alias(name) for name, value in summed.items()]
+    days, before = pin_and_measure(rows.groupBy(SENT_DATE).agg(*totals), **{name: sum_or_zero(name) for name in summed})
     if source.days.exists():
         stored = source.days.read().groupBy("_metadata.file_path", "_metadata.file_size").count()
         size, count = stored.agg(F.sum("file_size"), F.sum("count")).first()
     else:
-        size, count = source.size(), found["rows"]
+        size, count = source.size(), before["rows"]
     rows_per_file = max(1, math.floor(target_file_bytes * count / size)) if count else _ROWS_PER_BATCH
-    days = days.select(SENT_DATE, F.ceil(F.col("count") / rows_per_file).alias("files"))
+    days = days.select(SENT_DATE, F.ceil(F.col("rows") / rows_per_file).alias("files"))
     # One row per calendar day, so this window is small.
     days = days.withColumn("first_file", F.sum("files").over(Window.orderBy(SENT_DATE)) - F.col("files"))
     days, planned = pin_and_measure(days, files=sum_or_zero("files"), size=total_bytes(days))
 
+    changed, fingerprint, seen = change(rows), _fingerprint(rows), Observation()
     # A row's place in the scan spreads even exact copies, and is the same when a task is retried.
-    placed = rows.withColumn("place", F.xxhash64(F.monotonically_increasing_id()))
+    placed = changed.observe(seen, fingerprint).withColumn("place", F.xxhash64(F.monotonically_increasing_id()))
     file_number = (F.col("first_file") + F.pmod("place", "files")).cast("int")
     arranged = placed.join(broadcast_if_small(days, planned["size"]), SENT_DATE)
     arranged = arranged.repartitionById(max(planned["files"], 1), file_number).select(rows.columns)
 
     def verify(written: DataFrame) -> None:
-        expected, actual = side_by_side(source.spark, _fingerprint, [rows, written.select(rows.columns)])
+        after = written.agg(*totals, fingerprint).first().asDict()
+        actual = after.pop("checksum")
+        if after != before:
+            raise VerificationError(f"rewriting would change {source.name} from {before} to {after}")
+        if not before["rows"] or actual == seen.get["checksum"]:
+            return
+        # Tasks that run again after an executor is lost are observed twice, so it takes a scan to prove a difference.
+        (expected,) = changed.agg(fingerprint).first()
         if actual != expected:
             raise VerificationError(f"compacted {source.name} differs from its source: {actual} against {expected}")
 
@@ -106,10 +119,10 @@ def _store_days(
     source.days.replace_days(in_order, verify=verify, note=covered.select("file").hint("rebalance"), emptied=emptied)
 
 
-def _fingerprint(rows: DataFrame) -> Row:
-    """The row count and a checksum that ignores the order of rows but not their repeats."""
+def _fingerprint(rows: DataFrame) -> Column:
+    """Aggregate: a `checksum` that ignores the order of rows but not their repeats."""
     row_hash = F.xxhash64(*(part for name in rows.columns for part in (F.col(name), F.isnull(name))))
-    return rows.agg(F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(28,0)")).alias("checksum")).first()
+    return F.sum(row_hash.cast("decimal(28,0)")).alias("checksum")
 
 
 def silver_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

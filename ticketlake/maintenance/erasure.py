@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.errors import VerificationError
 from ticketlake.functions.numbers import sum_if_it_fits
 from ticketlake.functions.text import clean_name
 from ticketlake.functions.times import utc_date
@@ -42,21 +41,20 @@ def erase_inactive_users(lake: Lake, landed: DataFrame, cutoff: datetime) -> Non
 
 
 def _erase(source: CompactedSource, user: Column, active: DataFrame) -> None:
-    inactive = user.isNotNull() & F.col("active_user").isNull()
+    inactive = F.col("_user").isNotNull() & F.col("active_user").isNull()
 
     def looked_up(rows: DataFrame) -> DataFrame:
-        return rows.join(active, user == F.col("active_user"), "left")
+        return rows.withColumn("_user", user).join(active, F.col("_user") == F.col("active_user"), "left")
 
     def without_names(rows: DataFrame) -> DataFrame:
         name = F.when(inactive, ERASED).otherwise(F.col("user_name"))
-        erased = looked_up(rows).withColumn("user_name", name).select(rows.columns)
-        before, after = side_by_side(source.spark, _totals, [rows, erased])
-        if after != before:
-            raise VerificationError(f"erasing would change {source.name} from {before} to {after}")
-        return erased
+        return looked_up(rows).withColumn("user_name", name).select(rows.columns)
 
-    (days,) = looked_up(source.read()).where(inactive).agg(F.collect_set(utc_date("kafka_timestamp"))).first()
-    compact_by_day(source, also_days=days, change=without_names)
+    # Rows that have not been compacted yet are rewritten in any case, so only the others are searched.
+    days = []
+    if source.days.exists():
+        (days,) = looked_up(source.days.read()).where(inactive).agg(F.collect_set(SENT_DATE)).first()
+    compact_by_day(source, also_days=days, change=without_names, kept_sums=_totals())
 
 
 def _user(layer: str) -> Column:
@@ -65,9 +63,9 @@ def _user(layer: str) -> Column:
     return F.when(~name.isin("", ERASED), name)
 
 
-def _totals(rows: DataFrame) -> Row:
-    revenue = F.sum(sale_amount(BOOKINGS).cast("decimal(28,0)"))
-    return rows.agg(F.count("*").alias("rows"), revenue.alias("revenue")).first()
+def _totals() -> dict[str, Column]:
+    """What must add up to the same after an erasure, beside the number of rows."""
+    return {"revenue": sale_amount(BOOKINGS).cast("decimal(28,0)")}
 
 
 def _daily_counts(lake: Lake, layer: str) -> DataFrame:
