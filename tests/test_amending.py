@@ -9,9 +9,12 @@ import pytest
 
 from tests.builders import NOON, add_file, frame, message, payload_of
 from tests.comparing import rows_of
-from ticketlake.errors import UsageError
+from tests.scans import rows_read_by
+from ticketlake.errors import UsageError, VerificationError
+from ticketlake.maintenance import reconciliation
+from ticketlake.maintenance.compaction import amend_days, compact_by_day
 from ticketlake.maintenance.new_field import backfill_field
-from ticketlake.maintenance.reconciliation import reconcile
+from ticketlake.maintenance.reconciliation import compare_layers, reconcile
 from ticketlake.plans.feeds import BOOKINGS
 from ticketlake.plans.layers import BRONZE, LANDING, SILVER
 from ticketlake.sources.lake import Lake
@@ -38,6 +41,53 @@ def test_each_kind_of_damage_is_found_and_mended(spark, tmp_path):
     assert mended == [(0, 7), *((offset, 100) for offset in (1, 1, 2, 3, 4))]
 
 
+def test_mending_measures_offsets_and_file_sizes_only_once(spark, tmp_path):
+    lake, count = Lake(spark, str(tmp_path)), 500
+    lost, sound = message(kafka_timestamp=NOON - timedelta(days=1)), [message() for _ in range(count)]
+    add_file(lake.target(BRONZE, BOOKINGS).table, "bronze_bookings", sound)
+    landed = frame(spark, "landed_bookings", [lost, *sound])
+    # One scan for the bounds, one for each comparison, and three to plan, write and verify the compaction.
+    assert rows_read_by(spark, lambda: reconcile(lake, BOOKINGS, landed, mend=True)) // count == 6
+
+
+@pytest.mark.parametrize("session", ["spark", "split_spark"])
+def test_compacted_bronze_is_mended_beside_null_and_one_sided_partitions(request, session, tmp_path):
+    lake = Lake(request.getfixturevalue(session), str(tmp_path))
+    bronze = lake.source(BRONZE, BOOKINGS)
+    unplaced, repeated, only_stored, only_landed = (message(msg_partition=n, msg_offset=5) for n in (None, 0, 1, 2))
+    empty = {**message(msg_offset=4), "msg_value": None}
+    add_file(bronze.path, "bronze_bookings", [unplaced, repeated, only_stored])
+    compact_by_day(bronze)
+    landed = frame(lake.spark, "landed_bookings", [unplaced, empty, repeated, repeated, only_landed])
+    assert rows_of(reconcile(lake, BOOKINGS, landed, mend=True)) == [
+        (None, 5, "pending", 1, 0),
+        (0, 4, "lost", 1, 0),
+        (0, 5, "miscounted", 2, 1),
+        (2, 5, "pending", 1, 0),
+    ]
+    assert rows_of(bronze.read(), "msg_partition", "price") == [(None, 100), (0, None), (0, 100), (0, 100), (1, 100)]
+    assert rows_of(compare_layers(landed, bronze.read(), BOOKINGS), "finding") == [("pending",)] * 2
+
+
+@pytest.mark.parametrize(("in_landing", "in_bronze"), [(0, 0), (0, 1), (1, 0)])
+def test_an_empty_layer_needs_no_mending(spark, tmp_path, in_landing, in_bronze):
+    lake, row = Lake(spark, str(tmp_path)), message()
+    add_file(lake.target(BRONZE, BOOKINGS).table, "bronze_bookings", [row] * in_bronze)
+    findings = reconcile(lake, BOOKINGS, frame(spark, "landed_bookings", [row] * in_landing), mend=True)
+    assert rows_of(findings, "finding") == [("pending",)] * in_landing
+
+
+def test_a_mend_that_loses_the_newest_message_does_not_pass_as_pending(spark, tmp_path, monkeypatch):
+    def amend_wrongly(source, days, change):
+        amend_days(source, days, lambda rows: change(rows).where("msg_offset = 1"))
+
+    lake, sound, doubled = Lake(spark, str(tmp_path)), message(msg_offset=1), message(msg_offset=2)
+    add_file(lake.target(BRONZE, BOOKINGS).table, "bronze_bookings", [sound, doubled, doubled])
+    monkeypatch.setattr(reconciliation, "amend_days", amend_wrongly)
+    with pytest.raises(VerificationError, match="still differ"):
+        reconcile(lake, BOOKINGS, frame(spark, "landed_bookings", [sound, doubled]), mend=True)
+
+
 def test_a_new_field_is_filled_in_once_and_streams_take_no_row_again(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
 

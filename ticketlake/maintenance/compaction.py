@@ -35,7 +35,7 @@ def compact_by_day(
     also_days: Sequence[date] = (),
     change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     kept_sums: dict[str, Column] | None = None,
-) -> None:
+) -> int | None:
     """Store an append-only layer by the UTC `sent_date` of `kafka_timestamp`, in files of about the target size.
 
     Only files that have come since the last compaction are read, and only their days are written. The new
@@ -45,6 +45,8 @@ def compact_by_day(
     `also_days` are written even without new rows. All that is written first passes through `change`, a step
     that keeps every row on its day. The row count and the sum of each of the `kept_sums` must be the same
     in the new files as before that step.
+
+    Returns the number of rows that it planned per file; None if there was nothing to write.
     """
     files, version = pin(source.remaining_files()), source.days.latest()
     arrived = source.rows_beyond(files, version)
@@ -53,8 +55,9 @@ def compact_by_day(
         touched = parts[0].agg(F.collect_set(SENT_DATE)).first()[0] if parts else []
         if days := [*touched, *also_days]:
             parts.append(source.days.read().where(F.col(SENT_DATE).isin(days)))
-    if parts:
-        _store_days(source, stack(parts), files, target_file_bytes, change=change, kept_sums=kept_sums)
+    if not parts:
+        return None
+    return _store_days(source, stack(parts), files, target_file_bytes, change=change, kept_sums=kept_sums)
 
 
 def amend_days(source: CompactedSource, days: Sequence[date], change: Callable[[DataFrame], DataFrame]) -> None:
@@ -65,11 +68,12 @@ def amend_days(source: CompactedSource, days: Sequence[date], change: Callable[[
     """
     if not days:
         return
-    compact_by_day(source)
+    rows_per_file = compact_by_day(source)
     rows = source.days.read().where(F.col(SENT_DATE).isin(days)).drop(SENT_DATE)
     changed = change(rows).select(rows.columns).withColumn(SENT_DATE, utc_date("kafka_timestamp"))
+    covered = source.days.read_note(source.days.latest())
     with scratch_folder(source.spark, "amended") as folder:
-        _store_days(source, store(changed, folder), source.days.read_note(source.days.latest()), emptied=days)
+        _store_days(source, store(changed, folder), covered, emptied=days, rows_per_file=rows_per_file)
 
 
 def _store_days(
@@ -80,17 +84,16 @@ def _store_days(
     emptied: Sequence[date] = (),
     change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     kept_sums: dict[str, Column] | None = None,
-) -> None:
-    """Make the rows the whole of their days, after verifying them. A busy day is written by several tasks."""
+    rows_per_file: int | None = None,
+) -> int:
+    """Make the rows the whole of their days, after verifying them. A busy day is written by several tasks.
+
+    Returns `rows_per_file`, which takes a pass over the stored days to estimate unless it is given.
+    """
     summed = {"rows": F.lit(1), **(kept_sums or {})}
     totals = [sum_or_zero(value).alias(name) for name, value in summed.items()]
     days, before = pin_and_measure(rows.groupBy(SENT_DATE).agg(*totals), **{name: sum_or_zero(name) for name in summed})
-    if source.days.exists():
-        stored = source.days.read().groupBy("_metadata.file_path", "_metadata.file_size").count()
-        size, count = stored.agg(F.sum("file_size"), F.sum("count")).first()
-    else:
-        size, count = source.size(), before["rows"]
-    rows_per_file = max(1, math.floor(target_file_bytes * count / size)) if count else _ROWS_PER_BATCH
+    rows_per_file = rows_per_file or _rows_per_file(source, before["rows"], target_file_bytes)
     days = days.select(SENT_DATE, F.ceil(F.col("rows") / rows_per_file).alias("files"))
     # One row per calendar day, so this window is small.
     days = days.withColumn("first_file", F.sum("files").over(Window.orderBy(SENT_DATE)) - F.col("files"))
@@ -117,6 +120,17 @@ def _store_days(
 
     in_order = arranged.sortWithinPartitions(SENT_DATE, "kafka_timestamp")
     source.days.replace_days(in_order, verify=verify, note=covered.select("file").hint("rebalance"), emptied=emptied)
+    return rows_per_file
+
+
+def _rows_per_file(source: CompactedSource, new_rows: int, target_file_bytes: int) -> int:
+    """How many rows fill a file, judging by the stored days or, before there are any, by the appended files."""
+    if source.days.exists():
+        stored = source.days.read().groupBy("_metadata.file_path", "_metadata.file_size").count()
+        size, count = stored.agg(F.sum("file_size"), F.sum("count")).first()
+    else:
+        size, count = source.size(), new_rows
+    return max(1, math.floor(target_file_bytes * count / size)) if count else _ROWS_PER_BATCH
 
 
 def _fingerprint(rows: DataFrame) -> Column:

@@ -20,20 +20,29 @@ PENDING = "pending"
 _MESSAGE = ["msg_partition", "msg_offset"]
 
 
-def compare_layers(landed: DataFrame, bronze: DataFrame, feed: Feed) -> DataFrame:
+def offset_bounds(landed: DataFrame, bronze: DataFrame) -> DataFrame:
+    """A lookup of each partition's `oldest` landed offset and the highest that bronze has `reached`, or null."""
+    in_landing = landed.select("msg_partition", F.col("msg_offset").alias("landed"))
+    in_bronze = bronze.select("msg_partition", F.col("msg_offset").alias("stored"))
+    partitions = in_landing.unionByName(in_bronze, allowMissingColumns=True).groupBy("msg_partition")
+    return lookup_side(partitions.agg(F.min("landed").alias("oldest"), F.max("stored").alias("reached")))
+
+
+def compare_layers(landed: DataFrame, bronze: DataFrame, feed: Feed, bounds: DataFrame | None = None) -> DataFrame:
     """The landed messages with a `finding`, their rows on each side and the `days` on which those were sent.
 
     A message is "pending" if bronze has not reached its offset, and else "lost" if bronze lacks it,
     "altered" if a payload column differs, or "miscounted". Copies fold together before the shuffle.
+    A caller that has the layers' :func:`offset_bounds` saves a scan of each by passing them.
     """
 
     def side(rows: DataFrame, is_landed: bool) -> DataFrame:
         payload, day = F.struct(*feed.payload_types).alias("payload"), utc_date("kafka_timestamp").alias("day")
         return rows.select(*_MESSAGE, payload, day, F.lit(is_landed).alias("is_landed"))
 
-    oldest = lookup_side(landed.groupBy("msg_partition").agg(F.min("msg_offset").alias("oldest")))
-    reached = lookup_side(bronze.groupBy("msg_partition").agg(F.max("msg_offset").alias("reached")))
-    still_landed = bronze.join(oldest, "msg_partition").where("msg_offset >= oldest")
+    if bounds is None:
+        bounds = offset_bounds(landed, bronze)
+    still_landed = bronze.join(bounds, "msg_partition").where("msg_offset >= oldest")
     messages = (
         side(to_bronze(landed, feed), True)
         .union(side(still_landed, False))
@@ -51,7 +60,7 @@ def compare_layers(landed: DataFrame, bronze: DataFrame, feed: Feed) -> DataFram
         .when(F.col("differs"), "altered")
         .when(F.col("landed_rows") != F.col("bronze_rows"), "miscounted")
     )
-    judged = messages.where("landed_rows > 0").join(reached, "msg_partition", "left").withColumn("finding", finding)
+    judged = messages.where("landed_rows > 0").join(bounds, "msg_partition", "left").withColumn("finding", finding)
     return judged.where("finding IS NOT NULL").select(*_MESSAGE, "finding", "landed_rows", "bronze_rows", "days")
 
 
@@ -63,12 +72,15 @@ def reconcile(lake: Lake, feed: Feed, landed: DataFrame, mend: bool = False) ->
     """
     bronze = lake.source(BRONZE, feed)
     findings = SnapshotTable(lake.spark, lake.job_folder(f"reconciliation-{feed.name}"))
-    findings.replace(compare_layers(landed, bronze.read(), feed))
+    stored = bronze.read()
+    # Mending adds no pending message and puts back every one that it takes out, so the bounds hold after it too.
+    bounds = offset_bounds(landed, stored)
+    findings.replace(compare_layers(landed, stored, feed, bounds))
     faulty = findings.read().where(F.col("finding") != PENDING)
     (days,) = faulty.select(F.explode("days").alias("day")).agg(F.collect_set("day")).first()
     if mend and days:
         fresh = to_bronze(landed.join(faulty, _MESSAGE, "semi"), feed)
         amend_days(bronze, days, lambda rows: rows.join(faulty, _MESSAGE, "anti").unionByName(fresh))
-        if left := compare_layers(landed, bronze.read(), feed).where(F.col("finding") != PENDING).count():
+        if left := compare_layers(landed, bronze.read(), feed, bounds).where(F.col("finding") != PENDING).count():
             raise VerificationError(f"{left} messages of {bronze.name} still differ from landing")
     return findings.read().drop("days")
