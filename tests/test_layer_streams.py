@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tests.builders import NOON, TABLE_COLUMNS, add_file, arrow_table, frame, message, sale, write_tables
 from tests.comparing import assert_same_rows, expected_by_sql, rows_of
 from tests.crashes import finished_batches, forget_last_batch
+from tests.scans import rows_read_by
 from ticketlake.errors import CheckpointMismatchError, MissingTableError, UsageError, VerificationError
 from ticketlake.operators.layers import to_silver
 from ticketlake.plans.feeds import BOOKINGS, MATCHES
@@ -141,6 +142,25 @@ def test_a_report_holds_the_leading_rows_of_each_table(spark, site):
         assert site.lake.gold_table(table).read().columns == [table.key, *table.measures, "gold_updated_at"]
 
 
+def test_cumulative_gold_reads_a_new_batch_once(spark, site):
+    count = 500
+    site.send(*(message() for _ in range(count)))
+    site.run(LAYERS[:3])
+    assert rows_read_by(spark, lambda: site.run([GOLD])) // count == 1
+
+
+def test_cumulative_gold_counts_null_keys_repeats_and_empty_batches(spark, site):
+    row, reports = sale(city=None, booking_timestamp=None), []
+    silver = to_silver(frame(spark, "bronze_bookings", [row, row, sale(movie="other")]), BOOKINGS)
+    odd, empty = silver.withColumn("movie", F.nullif("movie", F.lit("Nebula"))), silver.where("price = 1")
+    writer = GoldWriter(site.lake, BOOKINGS, CUMULATIVE, reports.append)
+    for batch_id, batch in [(0, empty), (1, odd), (1, odd), (2, empty), (3, odd)]:
+        writer.apply(batch, batch_id)
+    assert [report.row_count for report in reports] == [0, 3, 3, 0, 3]
+    assert not writer.totals.has(2) and not reports[3].leading
+    assert site.revenue("total_bookings") == [(None, 800, 4), ("Other", 400, 2)]
+
+
 def test_a_gold_batch_that_died_between_its_tables_is_completed(spark, site, monkeypatch):
     silver = to_silver(frame(spark, "bronze_bookings", [sale()]), BOOKINGS)
     GoldWriter(site.lake, BOOKINGS, CUMULATIVE).apply(silver, 0)

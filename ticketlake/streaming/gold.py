@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from ticketlake.display import text_table
 from ticketlake.errors import UsageError
+from ticketlake.functions.numbers import sum_where
 from ticketlake.operators.gold import add_totals, presentation_order, stack_tables, stamped, table_rows, totals_of
 from ticketlake.operators.layers import to_silver
 from ticketlake.plans.feeds import BOOKINGS, EVENTS, MATCHES, Feed
-from ticketlake.plans.gold import GOLD_TABLES, UPDATED_AT, GoldTable
+from ticketlake.plans.gold import GOLD_TABLES, ROWS, UPDATED_AT, GoldTable
 from ticketlake.plans.layers import BRONZE, GOLD, TRIGGER_SECONDS
 from ticketlake.session import side_by_side
 from ticketlake.sources.lake import Lake
@@ -74,25 +75,34 @@ class GoldWriter:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with a batch and report it. An empty batch changes no row."""
-        row_count, totals = batch.count(), totals_of(batch, GOLD_TABLES[self._feed])
-        if (row_count or not self.totals.exists()) and not self.totals.has(batch_id):
+        totals, is_new = totals_of(batch, GOLD_TABLES[self._feed]), not self.totals.has(batch_id)
+        if is_new and self._mode == CUMULATIVE:
+            totals, row_count, groups = self._measured(totals)
+        else:
+            row_count, groups = batch.count(), {}
+        if is_new and (row_count or not self.totals.exists()):
             counts, new_totals = dict.fromkeys(self._keys, 1), totals
             if self._mode == CUMULATIVE:
-                counts, new_totals = self._accumulated(totals, row_count)
+                counts, new_totals = self._accumulated(totals, groups)
             self.totals.replace_buckets(stamped(new_totals), counts, batch_id)
         due = [table for table, stored in self._stored.items() if row_count or not stored.exists()]
         publish = functools.partial(self._publish, stamped(totals).schema, self.totals.written_by(batch_id))
         leading = side_by_side(batch.sparkSession, publish, due) if due else []
         self._report(BatchReport(self._feed, batch_id, row_count, dict(leading)))
 
-    def _accumulated(self, totals: DataFrame, row_count: int) -> tuple[dict[str, int], DataFrame]:
+    def _measured(self, totals: DataFrame) -> tuple[DataFrame, int, dict[str, int]]:
+        """A batch's pinned totals, its row count and its number of groups per key, all from one scan of it."""
+        groups = {key: F.count_if(F.col("grouped_by") == key) for key in self._keys}
+        # Null is a group too, so the groups of any one key hold every row once.
+        rows = sum_where(F.col("grouped_by") == self._keys[0], ROWS.total)
+        pinned, found = pin_and_measure(totals, rows=rows, **groups)
+        return pinned, found["rows"], {key: found[key] for key in self._keys}
+
+    def _accumulated(self, totals: DataFrame, groups: dict[str, int]) -> tuple[dict[str, int], DataFrame]:
         """The number of buckets per key, and the new totals of the buckets that have to be written."""
-        counts = {key: self.totals.buckets_needed(key, row_count) for key in self._keys}
+        counts = {key: self.totals.buckets_needed(key, groups[key]) for key in self._keys}
         stored = {bucket for key in self._keys for bucket in self.totals.buckets(key)}
         if max(counts.values()) > 1:
-            groups = {key: F.count_if(F.col("grouped_by") == key) for key in self._keys}
-            totals, groups = pin_and_measure(totals, **groups)
-            counts = {key: self.totals.buckets_needed(key, groups[key]) for key in self._keys}
             touched = set(map(Bucket.named, totals.agg(F.collect_set(bucket_name(counts))).first()[0]))
             stored = {bucket for bucket in stored if bucket in touched or bucket.of != counts[bucket.key]}
         return counts, add_totals(totals, self.totals.read(stored, totals.schema)) if stored else totals
